@@ -51,8 +51,11 @@ def whole_millis_between(start: str, end: str) -> Column:
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) div {MILLISECOND}")
 
 
+def midnight(day: Column) -> Column:
+    """The instant at which a date begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY)
+
+
 def falls_on(timestamp: str, day: Column) -> Column:
     """Whether the timestamp lies on the date `day`, as a range that a Parquet scan can skip rows by."""
-    midnight = F.unix_date(day).cast("bigint") * DAY
-    value = F.col(timestamp)
-    return (value >= F.timestamp_micros(midnight)) & (value < F.timestamp_micros(midnight + DAY))
+    return (F.col(timestamp) >= midnight(day)) & (F.col(timestamp) < midnight(F.date_add(day, 1)))

@@ -36,6 +36,12 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, 9)
 
 
+def worst_first() -> list[Column]:
+    """The order of server-days from least to most healthy: unscored ones first, ties by their labels."""
+    ties = ["server_name", "server_id", "server_type", "location"]
+    return [comparable("server_health_score"), *map(F.col, ties)]
+
+
 def _band(value: Column | str, bottom: str, top: str) -> Column:
     level = comparable(value)
     return F.when(level < MIDDLE_BAND, bottom).when(level < TOP_BAND, "orange").when(level >= TOP_BAND, top)

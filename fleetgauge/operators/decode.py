@@ -17,7 +17,8 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def _with_object(rows: DataFrame, text: Column, element_type: str, seal_field: str) -> DataFrame:
     """Add `fields`: the text's one JSON object, or null."""
     rows = _evaluated_once(rows, "_text", text)
-    rows = _evaluated_once(rows, "_parsed", json_text.parse_enclosed(F.col("_text"), element_type, seal_field))
+    parsed = json_text.parse_enclosed(F.col("_text"), element_type, seal_field)
+    rows = _evaluated_once(rows, "_parsed", parsed)
     fields = json_text.enclosed_object(F.col("_parsed"), F.col("_text"), seal_field)
     return _evaluated_once(rows, "fields", fields).drop("_text", "_parsed")
 
@@ -44,7 +45,8 @@ def decode_readings(
     )
 
     def unreadable(names: Sequence[str]) -> Column:
-        return F.expr(" OR ".join(f"(fields.{name} IS NOT NULL AND reading.{name} IS NULL)" for name in names))
+        lost = [f"(fields.{name} IS NOT NULL AND reading.{name} IS NULL)" for name in names]
+        return F.expr(" OR ".join(lost))
 
     reason = (
         F.when(fields.isNull(), F.when(_utf8(payload).isNull(), "bad_encoding").otherwise("bad_json"))
@@ -52,7 +54,8 @@ def decode_readings(
         .when(unreadable(METRICS), "bad_metric")
     )
     parsed = _with_object(rows, _utf8(payload), f"struct<{as_text}>", seal_field="server_id")
-    return _evaluated_once(parsed, "reading", typed).select(*rows.columns, "reading.*", reason.alias("reason"))
+    decoded = _evaluated_once(parsed, "reading", typed)
+    return decoded.select(*rows.columns, "reading.*", reason.alias("reason"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -65,9 +68,21 @@ def refused(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL")
 
 
+def with_arrival_time(decoded: DataFrame) -> DataFrame:
+    """Stamp rows with the time of their ingest, whatever time the payload itself claims."""
+    return decoded.withColumn("ingest_timestamp", F.current_timestamp())
+
+
 def with_marked_fields(messages: DataFrame) -> DataFrame:
     """Add `fields`, a map of every top-level key to its value in the form of `json_text.mark_strings`.
 
     It is null unless the payload is exactly one JSON object, and lists a repeated key each time.
     """
     return _with_object(messages, json_text.mark_strings(_utf8("payload")), "map<string, string>", "seal")
+
+
+def with_marked_field(messages: DataFrame, name: str) -> DataFrame:
+    """Add just one of the values of `with_marked_fields`, under its own name; the last if it is repeated."""
+    key = json_text.marked(name)
+    parsed = _with_object(messages, json_text.mark_strings(_utf8("payload")), f"struct<{key}: string>", key)
+    return parsed.withColumn(name, F.col("fields")[key]).drop("fields")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import health
 from fleetgauge.schemas import LABELS
 
+Aggregate = Callable[[DataFrame], DataFrame]
+
 USAGE_TOTALS = {
     "cpu_sum": "sum(cpu_usage)",
     "cpu_count": "count(cpu_usage)",
@@ -135,12 +137,23 @@ def location_performance(readings: DataFrame) -> DataFrame:
 def locations_from_servers(servers: DataFrame) -> DataFrame:
     """`location_performance` from rows of `LOCATION_SERVERS`."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in LOCATION_SERVERS.totals]
-    return with_location_figures(
-        servers.groupBy("location", "server_type", "metric_date").agg(F.count("*").alias("num_servers"), *sums)
-    )
+    groups = servers.groupBy("location", "server_type", "metric_date")
+    return with_location_figures(groups.agg(F.count("*").alias("num_servers"), *sums))
 
 
 def with_location_figures(totals: DataFrame) -> DataFrame:
     """Add the means and the share of high readings to sums of the `LOCATION_SERVERS` totals."""
     high = health.percentage("high_utilization_count", "readings")
     return totals.withColumns(_means() | {"high_utilization_percentage": high})
+
+
+def stamped(gold_rows: DataFrame) -> DataFrame:
+    """Add the processing time that the gold tables store."""
+    return gold_rows.withColumn("gold_processing_timestamp", F.current_timestamp())
+
+
+AGGREGATES: dict[str, Aggregate] = {
+    "gold_hourly": hourly_metrics,
+    "gold_health": server_health,
+    "gold_location": location_performance,
+}

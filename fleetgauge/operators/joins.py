@@ -1,13 +1,20 @@
-"""Joins on labels, where null is a value like any other."""
+"""Joins and unions on labels, where null is a value like any other."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. The key columns appear once, with the left side's values."""
+    """An equi-join in which null matches null. The key columns appear once, with the left side's values.
+
+    It is also the join to use when one key may hold a large share of the left side. Nothing is hinted:
+    Spark broadcasts the right side if its measured size allows, and otherwise splits the hot key's
+    partition among many tasks. It can only do that when both sides are shuffled for the join itself,
+    which null-safe keys ensure even where one side was just aggregated by the same columns.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -16,3 +23,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed rows, and the stored rows whose key is not among them."""
     return join_null_safe(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return functools.reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

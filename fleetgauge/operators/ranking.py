@@ -14,6 +14,20 @@ from fleetgauge.sources.scratch import materialize
 
 Rank = Callable[[Column], Column]
 
+# The percentiles that reports give: the median and two tails.
+PERCENTILES = (50, 95, 99)
+
+# A group of up to this many rows may be held as one array of numbers: about a megabyte.
+SMALL_GROUP = 100_000
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most `limit` rows, and those of larger groups, None if there are none."""
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    if large.isEmpty():
+        return rows, None
+    return join_null_safe(rows, large, keys, "left_anti"), join_null_safe(rows, large, keys, "left_semi")
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """The first `limit` rows of every group, numbered in `position`.
@@ -93,7 +107,8 @@ def values_at_ranks(
     )
 
     wanted = {name: rank(F.col("value_count")) for name, rank in ranks.items()}
-    holds_rank = F.exists(F.array(*wanted.values()), lambda r: (r > F.col("_before")) & (r <= F.col("_through")))
+    first, last = F.col("_before") + 1, F.col("_through")
+    holds_rank = F.exists(F.array(*wanted.values()), lambda rank: rank.between(first, last))
     searched = join_null_safe(histogram, bands.where(holds_rank | (F.col("value_count") == 0)), piece)
 
     in_band = Window.partitionBy(*piece).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)

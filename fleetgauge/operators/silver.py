@@ -1,5 +1,7 @@
 """From bronze rows to validated, enriched readings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,13 @@ def invalid_rows(bronze: DataFrame) -> DataFrame:
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per reading however often it was delivered, with its first and last arrival."""
-    return readings.groupBy(*READING_FIELDS, "metric_date").agg(
+    return readings.groupBy(*READING_FIELDS).agg(
         F.min("ingest_timestamp").alias("ingest_timestamp"),
         F.max("ingest_timestamp").alias("last_ingest_timestamp"),
         F.count("*").alias("copies"),
     )
+
+
+def newest_date(rows: DataFrame) -> date | None:
+    """The greatest `metric_date` of silver or gold rows; None without rows."""
+    return rows.agg(F.max("metric_date")).first()[0]

@@ -30,6 +30,8 @@ REFRESH_ATTEMPTS = """
 
 BRONZE = f"{READING}, ingest_timestamp timestamp"
 
+BRONZE_MESSAGES = f"message_id bigint, publish_time timestamp, {BRONZE}"
+
 REJECTED_MESSAGES = f"{MESSAGES}, reason string, ingest_timestamp timestamp"
 
 REJECTED_LINES = "source_file string, line binary, reason string"
@@ -40,24 +42,24 @@ SILVER = f"""
     {READING}, processing_delay_ms bigint, is_high_utilization boolean, metric_date date, hour_of_day bigint,
     ingest_timestamp timestamp, silver_processing_timestamp timestamp"""
 
-DEDUPLICATED_SILVER = f"{BRONZE}, last_ingest_timestamp timestamp, copies bigint, metric_date date"
+DEDUPLICATED_SILVER = f"{BRONZE}, last_ingest_timestamp timestamp, copies bigint"
 
 # The sums and counts behind the means are stored too, so that new readings merge without the old ones.
-_USAGE_TOTALS = "cpu_sum double, cpu_count bigint, memory_sum double, memory_count bigint"
-_DISK_TOTALS = "disk_sum double, disk_count bigint"
+USAGE_TOTALS = "cpu_sum double, cpu_count bigint, memory_sum double, memory_count bigint"
+DISK_TOTALS = "disk_sum double, disk_count bigint"
 
 GOLD_HOURLY = f"""
     {_LABELS}, metric_date date, hour_of_day bigint, num_metrics bigint,
     avg_cpu_usage double, max_cpu_usage double, avg_memory_usage double, max_memory_usage double,
     avg_disk_io double, total_network_in double, total_network_out double, high_utilization_count bigint,
-    gold_processing_timestamp timestamp, {_USAGE_TOTALS}, {_DISK_TOTALS}"""
+    gold_processing_timestamp timestamp, {USAGE_TOTALS}, {DISK_TOTALS}"""
 
 GOLD_HEALTH = f"""
     {_LABELS}, metric_date date, avg_daily_cpu double, avg_daily_memory double,
     peak_cpu double, peak_memory double, total_metrics bigint,
     high_utilization_minutes bigint, high_utilization_percentage double,
     daily_network_in double, daily_network_out double,
-    gold_processing_timestamp timestamp, server_health_score double, {_USAGE_TOTALS}"""
+    gold_processing_timestamp timestamp, server_health_score double, {USAGE_TOTALS}"""
 
 GOLD_LOCATION = """
     location string, server_type string, metric_date date, num_servers bigint,
@@ -65,10 +67,12 @@ GOLD_LOCATION = """
     total_network_in double, total_network_out double,
     high_utilization_count bigint, high_utilization_percentage double, gold_processing_timestamp timestamp"""
 
+GOLD = {"gold_hourly": GOLD_HOURLY, "gold_health": GOLD_HEALTH, "gold_location": GOLD_LOCATION}
+
 LOCATION_SERVERS = f"""
     location string, server_type string, metric_date date, server_id string, readings bigint,
     high_utilization_count bigint, total_network_in double, total_network_out double,
-    {_USAGE_TOTALS}, {_DISK_TOTALS}"""
+    {USAGE_TOTALS}, {DISK_TOTALS}"""
 
 # Stored for bookkeeping and left out of reports.
 BOOKKEEPING_COLUMNS = (

@@ -1,16 +1,15 @@
-"""The input datasets: Parquet files or folders that lie side by side in one data folder."""
+"""The inputs of reports: Parquet files or folders that lie side by side in one data folder.
+
+A warehouse is a data folder too. There, bronze stands for `raw_readings`, silver for its valid rows and
+the refresh job's log for `refresh_attempts`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
-
-SCHEMAS = {
-    "raw_readings": schemas.BRONZE,
-    "metric_messages": schemas.MESSAGES,
-    "fleet_servers": schemas.FLEET_SERVERS,
-    "panel_selections": schemas.PANEL_SELECTIONS,
-    "refresh_attempts": schemas.REFRESH_ATTEMPTS,
-}
+from fleetgauge.operators.silver import valid_readings
+from fleetgauge.sources import files
+from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -18,6 +17,56 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(dataset_path(data_dir, name))
+
+
+def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, f"{data_dir}/{name}/snapshots")
+
+
+def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading, invalid and repeated ones too."""
+    if _has_table(spark, data_dir, "bronze"):
+        return Warehouse(spark, data_dir).bronze.read()
+    return _read(spark, data_dir, "raw_readings", schemas.BRONZE)
+
+
+def read_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver readings: as stored if there is a silver table, else validated on the way."""
+    if _has_table(spark, data_dir, "silver"):
+        return without_bookkeeping(Warehouse(spark, data_dir).silver)
+    return valid_readings(read_raw_readings(spark, data_dir))
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting messages, one row per delivery."""
+    return _read(spark, data_dir, "metric_messages", schemas.MESSAGES)
+
+
+def read_fleet_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders' configuration, one row per server."""
+    return _read(spark, data_dir, "fleet_servers", schemas.FLEET_SERVERS)
+
+
+def read_panel_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's filter settings, one row per request."""
+    return _read(spark, data_dir, "panel_selections", schemas.PANEL_SELECTIONS)
+
+
+def read_refresh_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the refresh, one row per try of a task."""
+    if _has_table(spark, data_dir, "refresh_attempts"):
+        return Warehouse(spark, data_dir).refresh_attempts.read()
+    return _read(spark, data_dir, "refresh_attempts", schemas.REFRESH_ATTEMPTS)
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse whose bronze table starts as the folder's readings, which are not copied."""
+    warehouse = Warehouse.temporary(spark)
+    if _has_table(spark, data_dir, "bronze"):
+        bronze = Warehouse(spark, data_dir).bronze
+        warehouse.bronze.attach(map(bronze.locate, bronze.snapshot().folders))
+    else:
+        warehouse.bronze.attach([dataset_path(data_dir, "raw_readings")])
+    return warehouse

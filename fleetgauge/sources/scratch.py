@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import functools
 import tempfile
 import uuid
 
@@ -8,26 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources import files
 
+# The folder made in each shared folder by each application.
+_working_folders: dict[tuple[str, str], str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgauge-"))
     return context.getCheckpointDir()
 
 
-@functools.lru_cache(maxsize=16)
-def _working_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.create_temporary_folder(spark, shared_folder)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that lasts until the application ends."""
-    return f"{_working_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _working_folders:
+        _working_folders[key] = files.create_temporary_folder(spark, shared)
+    return f"{_working_folders[key]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

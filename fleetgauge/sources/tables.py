@@ -1,23 +1,30 @@
 """Parquet tables that change in one step or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and appending to it twice
-stores them twice. So every write here goes to a new folder, and only then a small numbered JSON file,
-the snapshot, says which folders make up the table. The snapshot also notes how far each job has got,
-which makes a repeated batch harmless. No data is ever deleted; see `Table.superseded_folders`.
+stores them twice. So every write here is a plain Spark write to a new folder, and only then does a small
+numbered JSON file, the snapshot, say which folders make up the table. The snapshot also notes how far
+each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see
+`Table.superseded_folders`.
 """
 
+import contextlib
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from fleetgauge.functions import clock
 from fleetgauge.sources import files
 
 Marks = dict[str, int | str]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# What Spark calls the partition of rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -26,10 +33,6 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
-    @property
-    def marks(self) -> Marks:
-        return {self.writer: self.number}
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -40,34 +43,72 @@ class Snapshot:
     appended: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch has been stored already."""
+        return batch is not None and self.marks.get(batch.writer, -1) >= batch.number
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was published, so the job can simply run again."""
 
 
+def is_attached(folder: str) -> bool:
+    """Whether the folder lies outside its table. Its rows can be of any date."""
+    return not folder.startswith("data/")
+
+
 def date_of(folder: str) -> str:
-    """The date, as YYYY-MM-DD, whose rows a folder of a partitioned table holds."""
+    """The date, as YYYY-MM-DD or `NO_DATE`, whose rows one of a dated table's own folders holds."""
     return folder.rpartition("=")[2]
 
 
 def dates_of(folders: Iterable[str]) -> set[str]:
-    """The dates that some folders of a partitioned table hold."""
-    return {date_of(folder) for folder in folders}
+    """The dates of a dated table's own folders."""
+    return {date_of(folder) for folder in folders if not is_attached(folder)}
 
 
-def on_dates(folders: Iterable[str], dates: set[str]) -> list[str]:
-    """Those folders of a partitioned table that hold one of the dates."""
-    return [folder for folder in folders if date_of(folder) in dates]
+def on_dates(folders: Iterable[str], dates: Collection[str]) -> list[str]:
+    """Those of a dated table's own folders that hold one of the dates."""
+    return [folder for folder in folders if not is_attached(folder) and date_of(folder) in dates]
 
 
-class Table:
-    """A table at `path` with a declared schema, optionally partitioned by a date column."""
+def marks_of(batch: Batch | None) -> Marks:
+    """The marks that record a batch as stored."""
+    return {batch.writer: batch.number} if batch else {}
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_date: str | None = None):
+class Table:
+    """A table at `path` with a declared schema.
+
+    by_date: a date or timestamp column by whose UTC date the rows are partitioned.
+    rebalance: gather each date's rows before writing. Aggregates leave their shuffle with every date in
+        every task, and would otherwise write a small file for each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by_date: str | None = None,
+        rebalance: bool = False,
+    ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by_date = by_date
+        self.rebalance = rebalance
+        self._has_date_column = by_date is not None and self.schema[by_date].dataType == DateType()
+
+    @property
+    def date(self) -> Column:
+        """The date by which a row is partitioned."""
+        return F.col(self.by_date) if self._has_date_column else clock.utc_date(self.by_date)
+
+    @property
+    def date_name(self) -> Column:
+        """A row's partition, in the form that `date_of` gives."""
+        return F.coalesce(self.date.cast("string"), F.lit(NO_DATE))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest state, or that of `version`. Version 0 is the table before anything was written."""
@@ -77,86 +118,113 @@ class Table:
             path = self._snapshot_path(version) if version else None
         return Snapshot(**files.read_json(self.spark, path)) if path else Snapshot()
 
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether the batch is part of the table already."""
-        return self.snapshot().marks.get(batch.writer, -1) >= batch.number
-
-    def read(self, dates: set[str] | None = None) -> DataFrame:
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some dates. Later writes don't affect the result."""
         folders = self.snapshot().folders
-        return self.scan(folders if dates is None else on_dates(folders, dates))
+        if dates is None:
+            return self.scan(folders)
+        candidates = [folder for folder in folders if is_attached(folder) or date_of(folder) in dates]
+        return self.scan(candidates).where(self.date_name.isin(sorted(dates)))
 
-    def scan(self, folders: list[str]) -> DataFrame:
+    def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
+        if not folders:
+            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(0).select(columns).limit(0)
         reader = self.spark.read.schema(self.schema)
-        if self.by_date and folders:
+        if self._has_date_column:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        else:
+            reader = reader.option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.locate, folders)).selectExpr(*map("`{}`".format, self.schema.names))
 
     def dates_in(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into: one short string per calendar day."""
-        return {day for (day,) in rows.select(F.col(self.by_date).cast("string")).distinct().collect()}
+        return {day for (day,) in rows.select(self.date_name).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless their batch was added before."""
-        if not (batch and self.has_applied(batch)):
-            self.publish(self.stage(rows), marks=batch.marks if batch else None)
+    def append(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
+        """Add rows, unless their batch was added before. Several jobs may append at once."""
+        if not self.snapshot().holds(batch):
+            self._add(self.stage(rows), batch, marks)
 
-    def attach(self, path: str) -> None:
-        """Add existing Parquet files to an unpartitioned table where they lie, without copying them."""
-        folder = files.qualified(self.spark, path)
-        if folder not in self.snapshot().folders:
-            self.publish([folder])
+    def attach(self, paths: Iterable[str], batch: Batch | None = None) -> None:
+        """Add existing Parquet files where they lie, without copying them. They must not change later.
 
-    def replace(self, rows: DataFrame, dates: set[str] | None = None, marks: Marks | None = None) -> None:
-        """Put `rows` in the place of the whole table, or of just the given dates."""
-        folders = self.snapshot().folders
-        self.publish(self.stage(rows), folders if dates is None else on_dates(folders, dates), marks)
+        Without a batch, it is the paths themselves that can only be attached once.
+        """
+        folders = [files.qualified(self.spark, path) for path in paths]
+        self._add(folders, batch or Batch(f"attached-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(folders))}", 0))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
-    ) -> DataFrame:
-        """Fold `rows` into a partitioned table and return them as stored; none if the batch is a repeat.
+    def _add(self, folders: list[str], batch: Batch | None, marks: Marks | None = None) -> None:
+        marks = marks_of(batch) | (marks or {})
+        while not (base := self.snapshot()).holds(batch) and (folders or marks or not base.version):
+            with contextlib.suppress(ConcurrentWriteError):
+                return self.publish(base, folders, marks=marks)
 
-        Dates that the table holds already become `combine(stored, new)`. Other dates are neither read
-        nor written.
-        """
-        if batch and self.has_applied(batch):
-            return self.scan([])
-        new = self.stage(rows)
-        stored = on_dates(self.snapshot().folders, dates_of(new))
-        overlapping = on_dates(new, dates_of(stored))
-        merged = self.stage(combine(self.scan(stored), self.scan(overlapping))) if stored else []
-        added = [folder for folder in new if folder not in overlapping] + merged
-        self.publish(added, stored, batch.marks if batch else None)
-        return self.scan(new)
+    def replace(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
+        """Put `rows` in the place of the whole table, unless their batch did so before."""
+        base = self.snapshot()
+        if not base.holds(batch):
+            self.publish(base, self.stage(rows), base.folders, marks_of(batch) | (marks or {}))
 
-    def stage(self, rows: DataFrame, split_by: str | None = None, rows_per_file: int = 0) -> list[str]:
-        """Write rows to new folders that no reader sees until they are published.
+    def merge(
+        self, rows: DataFrame, combine: Combine, batch: Batch | None = None, affected: Combine | None = None
+    ) -> None:
+        """Fold `rows` into a dated table, unless their batch was folded in before.
 
-        An unpartitioned table can still get one folder per value of an extra column, `split_by`.
+        The stored dates that the new rows fall on become `combine(stored, new)`; other dates are neither
+        read nor written. Where a new row can change stored rows of another date, `affected(stored, new)`
+        must pick those rows, and their dates are the ones rewritten.
         """
-        target = f"{self.path}/data/write=w{uuid.uuid4().hex}"
-        columns = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        writer = rows.selectExpr(*columns, *filter(None, [split_by])).write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        partition = split_by or self.by_date
-        writer.parquet(target, partitionBy=partition)
-        return files.matching(self.spark, f"{target}/{partition}=*") if partition else [target]
+        base = self.snapshot()
+        if base.holds(batch):
+            return
+        new = self.stage(rows)
+        dates = dates_of(new)
+        if affected and new and base.folders:
+            dates = self.dates_in(affected(self.scan(base.folders), self.scan(new)))
+        if stored := on_dates(base.folders, dates):
+            new = self.stage(combine(self.scan(stored), self.scan(new)))
+        self.publish(base, new, stored, marks_of(batch))
+
+    def swap(self, old: Collection[str], new: list[str], marks: Marks | None = None) -> None:
+        """Exchange folders for staged ones that bring no new rows. Appends may go on meanwhile."""
+        while set(old).issubset((base := self.snapshot()).folders):
+            with contextlib.suppress(ConcurrentWriteError):
+                return self.publish(base, new, old, marks, new_rows=False)
+        raise ConcurrentWriteError(self.path)
+
+    def stage(self, rows: DataFrame, label: str = "rows") -> list[str]:
+        """Write rows to new folders, named after `label`, that no reader sees until they are published."""
+        folder = f"data/write={label}-{uuid.uuid4().hex}"
+        casts = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
+        rows = rows.selectExpr(*casts)
+        if not self.by_date:
+            rows.write.parquet(self.locate(folder))
+            return [folder]
+        partition = self.by_date if self._has_date_column else f"{self.by_date}_date"
+        rows = rows.withColumn(partition, self.date)
+        if self.rebalance:
+            rows = rows.hint("rebalance", partition)
+        rows.write.parquet(self.locate(folder), partitionBy=partition)
+        written = files.matching(self.spark, f"{self.locate(folder)}/{partition}=*")
+        return [f"{folder}/{path.rpartition('/')[2]}" for path in written]
 
     def publish(
-        self, add: list[str], remove: Iterable[str] = (), marks: Marks | None = None, new_rows: bool = True
+        self,
+        base: Snapshot,
+        add: list[str],
+        remove: Iterable[str] = (),
+        marks: Marks | None = None,
+        new_rows: bool = True,
     ) -> None:
-        """Switch to a new snapshot. `new_rows` is false when `add` only rearranges rows of `remove`."""
-        current, removed = self.snapshot(), set(remove)
-        if not removed.issubset(current.folders):
-            raise ConcurrentWriteError(self.path)
+        """Switch from `base`, which must still be the newest snapshot, to one with other folders."""
+        removed = set(remove)
         following = Snapshot(
-            version=current.version + 1,
-            folders=[folder for folder in current.folders if folder not in removed] + add,
+            version=base.version + 1,
+            folders=[folder for folder in base.folders if folder not in removed] + add,
             appended=add if new_rows else [],
-            marks=current.marks | (marks or {}),
+            marks=base.marks | (marks or {}),
         )
         try:
             files.create_json(self.spark, self._snapshot_path(following.version), asdict(following))
@@ -164,13 +232,17 @@ class Table:
             raise ConcurrentWriteError(self.path) from error
 
     def superseded_folders(self, keep_from_version: int) -> list[str]:
-        """The table's own folders that only snapshots before `keep_from_version` use.
+        """The paths of the table's own folders that only snapshots before `keep_from_version` use.
 
-        They can be expired once no reader or incremental job is behind that version.
+        The storage's owner can expire them once no reader or incremental job is behind that version.
         """
         kept = set(self.snapshot(keep_from_version).folders)
         earlier = {folder for v in range(1, keep_from_version) for folder in self.snapshot(v).folders}
-        return sorted(folder for folder in earlier - kept if folder.startswith(f"{self.path}/data/"))
+        return sorted(self.locate(folder) for folder in earlier - kept if not is_attached(folder))
+
+    def locate(self, folder: str) -> str:
+        """The full path of one of the table's folders."""
+        return folder if is_attached(folder) else f"{self.path}/{folder}"
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:012d}.json"
