@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on microseconds since the epoch, independent of the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def start_of_hour(hour_number: Column) -> Column:
     return F.timestamp_micros(hour_number * HOUR)
 
 
+def first_hour_of(day: date | None) -> Column:
+    """The number, since the epoch, of the date's first hour; null without a date."""
+    return F.unix_date(F.lit(day).cast("date")).cast("bigint") * 24
+
+
 def utc_date(timestamp: str) -> Column:
     """The timestamp's calendar date."""
     return F.expr(f"date_from_unix_date(int({_floored(timestamp, DAY)} div {DAY}))")

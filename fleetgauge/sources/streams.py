@@ -10,6 +10,9 @@ from fleetgauge.sources import files
 DEFAULT_BATCH_BYTES = 64 * 2**30
 DEFAULT_BATCH_MESSAGES = 100_000_000
 
+# A batch size that takes everything that is waiting.
+ALL_WAITING = 2**62
+
 # Spark otherwise ignores files a week older than the newest it has seen, which would lose backfills.
 _ANY_FILE_AGE = "36500d"
 

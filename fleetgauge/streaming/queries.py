@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.schemas import LABELS
 from fleetgauge.sources.datasets import dataset_path, read_valid_readings, trial_warehouse
-from fleetgauge.sources.streams import message_stream, reading_stream
+from fleetgauge.sources.streams import ALL_WAITING, message_stream, reading_stream
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 from fleetgauge.streaming import alerts, ingest, live_gold, status, windows
 
@@ -21,6 +21,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_stream(spark, dataset_path(data_dir, "raw_readings"))
 
 
+def _ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For jobs that need their batches in order. Stored files follow none, so they make one batch."""
+    return reading_stream(spark, dataset_path(data_dir, "raw_readings"), ALL_WAITING)
+
+
 def _drained(start: Callable[[DataFrame, Warehouse], StreamingQuery], stream: DataFrame) -> Warehouse:
     warehouse = Warehouse.temporary(stream.sparkSession)
     start(stream, warehouse).awaitTermination()
@@ -83,6 +88,18 @@ def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_bookkeeping(windows.sliding_load_table(warehouse))
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final server-hours, each published once its two-hour grace period is over."""
+    warehouse = _drained(windows.start_closed_hours, _ordered_readings(spark, data_dir))
+    return windows.closed_hours_table(warehouse).read()
+
+
+def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each time a server stayed highly utilized, with when it opened and cleared."""
+    warehouse = _drained(alerts.start_overload_alerts, _ordered_readings(spark, data_dir))
+    return alerts.overload_alerts_table(warehouse).read()
+
+
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server's newest reading."""
     warehouse = _drained(status.start_latest_state, _readings(spark, data_dir))
