@@ -1,15 +1,14 @@
 """CPU values that stand out from the server's own last day, or from the other servers of its type."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock, outliers
-from fleetgauge.operators.hours import server_hours
 from fleetgauge.operators.joins import join_null_safe, union_all
 from fleetgauge.operators.ranking import medians
+from fleetgauge.operators.runs import slice_length
 from fleetgauge.sources.scratch import materialize
 
-BASELINE_HOURS = 24
 MIN_BASELINE_POINTS = 10
 
 MIN_PEERS = 5
@@ -18,57 +17,58 @@ MIN_PEER_SPREAD = 1e-6
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_DEVIATION = 1.4826
 
-_MOMENTS = ("points", "total", "squares")
+# Sums are taken around the middle of the scale, which keeps them small and their differences precise.
+_CENTRE = 50
+_MOMENTS = {
+    "points": "1L",
+    "total": f"cpu_usage - {_CENTRE}",
+    "squares": f"(cpu_usage - {_CENTRE}) * (cpu_usage - {_CENTRE})",
+}
 
 
 def rolling_anomalies(readings: DataFrame) -> DataFrame:
     """The instants whose CPU is unusual against the same server's instants of the 24 hours before.
 
     A sliding frame would sort a whole server in one task and add up a day's points again for every row.
-    Instead a baseline is put together from three running sums: the earlier points of the point's own
-    hour, the 23 whole hours before, and the rest of the hour that lies a day back. A task needs only two
-    hours of a server at once, and nothing is ever subtracted, so no precision is lost.
+    Instead a server is split by time of day. Both ends of a point's baseline then lie in its own part,
+    and the slices of time between them join that part as one row of sums, placed just before its slice.
     """
+    length = slice_length(readings.sparkSession)
     values = readings.where("cpu_usage IS NOT NULL")
     instants = values.groupBy("server_id", "timestamp").agg(F.max("cpu_usage").alias("cpu_usage"))
-    points = instants.withColumns(
-        {
-            "hour": clock.period_number("timestamp", clock.HOUR),
-            "offset": F.expr(f"pmod(unix_micros(timestamp), {clock.HOUR})"),
-        }
-    )
-    own_moments = {"points": F.lit(1), "total": F.col("cpu_usage"), "squares": F.expr("cpu_usage * cpu_usage")}
-
-    hours = points.groupBy("server_id", "hour").agg(*[F.sum(own_moments[name]).alias(name) for name in _MOMENTS])
-    between = server_hours().rangeBetween(1 - BASELINE_HOURS, -1)
-    whole_hours = hours.withColumns({name: F.zeroifnull(F.sum(name).over(between)) for name in _MOMENTS})
-
-    # Each point is sent to its own hour and to the one a day later; the whole hours come first in each.
-    twice = points.withColumn("is_day_old", F.explode(F.lit([False, True])))
-    placed = twice.withColumn("hour", F.expr(f"hour + if(is_day_old, {BASELINE_HOURS}, 0)"))
-    parts = union_all([placed, whole_hours.withColumns({"offset": F.lit(-1), "is_day_old": F.lit(False)})])
-
-    hour = Window.partitionBy("server_id", "hour")
-    earlier = hour.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    not_earlier = hour.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def in_baseline(name: str) -> Column:
-        amount, is_day_old = F.coalesce(name, own_moments[name]), F.col("is_day_old")
-        recent = F.sum(F.when(~is_day_old, amount)).over(earlier)
-        return recent + F.zeroifnull(F.sum(F.when(is_day_old, amount)).over(not_earlier))
-
-    baselines = parts.withColumns({name: in_baseline(name) for name in _MOMENTS})
-    judged = baselines.where(f"timestamp IS NOT NULL AND NOT is_day_old AND points >= {MIN_BASELINE_POINTS}")
-    mean = "try_divide(total, points)"
-    deviation = f"sqrt(greatest(try_divide(squares - total * {mean}, points - 1), 0))"
+    moments = [f"{amount} AS {name}" for name, amount in _MOMENTS.items()]
+    points = instants.selectExpr("server_id", "cpu_usage", "unix_micros(timestamp) AS at", *moments)
+
+    slices = points.groupBy("server_id", F.expr(f"at - pmod(at, {length})").alias("at"))
+    sums = slices.agg(*[F.sum(name).alias(name) for name in _MOMENTS])
+    between = sums.withColumns(_trailing_moments(Window.partitionBy("server_id"), clock.DAY - length))
+
+    part = F.expr(f"pmod(at, {clock.DAY}) div {length}")
+    parts = union_all([points.withColumn("part", part), between.withColumns({"part": part, "at": F.col("at") - 1})])
+    baselines = parts.withColumns(_trailing_moments(Window.partitionBy("server_id", "part"), clock.DAY))
+
+    judged = baselines.where(f"cpu_usage IS NOT NULL AND points >= {MIN_BASELINE_POINTS}")
+    mean = f"({_CENTRE} + try_divide(total, points))"
+    deviation = "sqrt(greatest(try_divide(squares - total * try_divide(total, points), points - 1), 0))"
     return judged.select(
-        *instants.columns,
+        "server_id",
+        F.timestamp_micros("at").alias("timestamp"),
+        "cpu_usage",
         F.col("points").alias("baseline_points"),
         F.expr(mean).alias("baseline_mean"),
         outliers.z_score("cpu_usage", mean, deviation).alias("z_score"),
     ).where(outliers.is_unusual("z_score"))
 
 
+def _trailing_moments(series: WindowSpec, span: int) -> dict[str, Column]:
+    """The sums over the `span` before each row, as differences of running sums, which take one pass."""
+
+    def until(name: str, lag: int) -> Column:
+        return F.zeroifnull(F.sum(name).over(series.orderBy("at").rangeBetween(Window.unboundedPreceding, -lag)))
+
+    return {name: until(name, 1) - until(name, span + 1) for name in _MOMENTS}
+
+
 def peer_outliers(readings: DataFrame) -> DataFrame:
     """The servers whose daily mean CPU is far from the median of their type, in robust deviations."""
     peers = ["server_type", "metric_date"]

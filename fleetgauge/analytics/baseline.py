@@ -5,8 +5,6 @@ thousand of them. Such a server is clipped to the end within one expression. Sho
 distinct values than one array may hold, its values stay spread out and each pass is a job of its own.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,9 @@ MIN_VALUES = 10
 # Added to the clipping distance, so that rounding noise never discards a value of a constant server.
 TOLERANCE = 1e-6
 
-_FIT = ("total_values", "kept_values", "rounds", "mean", "deviation")
+# A fit keeps the values from `low` to `high`. The first pass only measures and so doesn't count.
+_FIRST_FIT = """
+    struct(0D AS low, 100D AS high, 0L AS kept, -1L AS clips, 0D AS mean, 0D AS deviation, false AS is_final)"""
 
 
 def robust_baselines(readings: DataFrame, small_server: int = SMALL_GROUP) -> DataFrame:
@@ -30,88 +30,67 @@ def robust_baselines(readings: DataFrame, small_server: int = SMALL_GROUP) -> Da
     small, large = split_by_size(histogram, ["server_id"], small_server)
     fits = _clip_in_arrays(small)
     if large is not None:
-        fits = fits.unionByName(_clip_in_passes(large))
-    return fits.where(F.col("total_values") >= MIN_VALUES).selectExpr(
+        fits = fits.unionByName(_clip_in_passes(materialize(large)))
+    return fits.selectExpr(
         "server_id",
         "total_values",
-        "kept_values",
-        "bigint(rounds) AS rounds",
-        "mean AS baseline_cpu",
-        f"mean + {UNUSUAL_DEVIATIONS} * deviation AS alert_limit",
+        "fit.kept AS kept_values",
+        "fit.clips AS rounds",
+        "fit.mean AS baseline_cpu",
+        f"fit.mean + {UNUSUAL_DEVIATIONS} * fit.deviation AS alert_limit",
     )
 
 
-def _reach(deviation: Column) -> Column:
-    return deviation * UNUSUAL_DEVIATIONS + TOLERANCE
+def _servers(histogram: DataFrame, *more: Column) -> DataFrame:
+    servers = histogram.groupBy("server_id").agg(F.sum("copies").alias("total_values"), *more)
+    return servers.where(F.col("total_values") >= MIN_VALUES)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, not again for each element of an array in the body."""
-    return F.transform(F.array(value), body)[0]
+def _terms(fit: Column, cpu: Column, copies: Column) -> list[Column]:
+    """What a value adds to a pass's count, sum and sum of squares. They are taken around the last mean."""
+    excess = cpu - fit.mean
+    return [copies, copies * excess, copies * excess * excess]
 
 
-def _clip_in_arrays(histogram: DataFrame) -> DataFrame:
-    def weighted_sum(kept: Column, term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(kept, F.lit(0.0), lambda total, value: total + term(value.cpu) * value.copies)
-
-    def fit(kept: Column, rounds: Column) -> Column:
-        count = weighted_sum(kept, lambda cpu: F.lit(1))
-
-        def around(mean: Column) -> Column:
-            squares = weighted_sum(kept, lambda cpu: (cpu - mean) * (cpu - mean))
-            return F.struct(
-                kept.alias("kept"),
-                count.cast("bigint").alias("kept_values"),
-                rounds.alias("rounds"),
-                mean.alias("mean"),
-                F.sqrt(F.try_divide(squares, count - 1)).alias("deviation"),
-            )
-
-        return _let(weighted_sum(kept, lambda cpu: cpu) / count, around)
-
-    def clip(state: Column, _: Column) -> Column:
-        def stays(value: Column) -> Column:
-            return F.abs(value.cpu - state.mean) <= _reach(state.deviation)
-
-        has_outliers = ~stays(F.element_at(state.kept, 1)) | ~stays(F.element_at(state.kept, -1))
-        clipped = _let(F.filter(state.kept, stays), lambda kept: fit(kept, state.rounds + 1))
-        return F.when(has_outliers, clipped).otherwise(state)
-
-    servers = histogram.groupBy("server_id").agg(
-        F.expr("sum(copies) AS total_values"), F.expr("sort_array(collect_list(struct(cpu, copies))) AS values")
+def _next_fit(fit: Column, kept: Column, excess: Column, squares: Column) -> Column:
+    mean = fit.mean + excess / kept
+    deviation = F.sqrt(F.greatest(squares - excess * excess / kept, F.lit(0)) / (kept - 1))
+    reach = deviation * UNUSUAL_DEVIATIONS + TOLERANCE
+    return F.struct(
+        F.greatest(fit.low, mean - reach).alias("low"),
+        F.least(fit.high, mean + reach).alias("high"),
+        kept.cast("bigint").alias("kept"),
+        (fit.clips + (kept != fit.kept).cast("int")).alias("clips"),
+        mean.alias("mean"),
+        deviation.alias("deviation"),
+        (kept == fit.kept).alias("is_final"),
     )
-    # Every pass but the last discards a value, so one step per value is always enough.
-    final = F.aggregate("values", fit(F.col("values"), F.lit(0)), clip)
-    return servers.select("server_id", "total_values", F.inline(F.array(final))).select("server_id", *_FIT)
+
+
+def _clip_in_arrays(histogram: DataFrame) -> DataFrame:
+    def clip(fit: Column, _: Column) -> Column:
+        def add(sums: Column, value: Column) -> Column:
+            return F.array([sums[place] + term for place, term in enumerate(_terms(fit, value.cpu, value.copies))])
+
+        kept = F.filter("values", lambda value: value.cpu.between(fit.low, fit.high))
+        refitted = F.aggregate(kept, F.lit([0.0] * 3), add, lambda sums: _next_fit(fit, sums[0], sums[1], sums[2]))
+        return F.when(fit.is_final, fit).otherwise(refitted)
+
+    # Every pass but the first and the last discards a value, so these steps are always enough.
+    final = F.aggregate(F.expr("sequence(0, size(values))"), F.expr(_FIRST_FIT), clip)
+    servers = _servers(histogram, F.expr("collect_list(struct(cpu, copies)) AS values"))
+    return servers.select("server_id", "total_values", final.alias("fit"))
 
 
 def _clip_in_passes(histogram: DataFrame) -> DataFrame:
-    histogram = materialize(histogram)
-    active = histogram.groupBy("server_id").agg(F.expr("sum(copies) AS total_values")).selectExpr(
-        "*", "-1L AS kept_values", "-1 AS rounds", "0D AS mean", "0D AS low", "100D AS high"
-    )
-    finished = []
+    fit = F.col("fit")
+    sums = [F.sum(term) for term in _terms(fit, F.col("cpu"), F.col("copies"))]
+    active, finished = _servers(histogram).withColumn("fit", F.expr(_FIRST_FIT)), []
     while True:
-        # Sums are taken around the previous mean, which the final pass has found already.
-        kept = join_null_safe(histogram, active, ["server_id"]).where("cpu BETWEEN low AND high")
-        sums = kept.groupBy(active.columns).agg(
-            F.expr("sum(copies) AS remaining"),
-            F.expr("sum(copies * (cpu - mean)) AS excess"),
-            F.expr("sum(copies * (cpu - mean) * (cpu - mean)) AS squares"),
-        )
-        variance = "try_divide(greatest(squares - excess * excess / remaining, 0), remaining - 1)"
-        updates = {
-            "is_final": F.expr("remaining = kept_values"),
-            "rounds": F.expr("rounds + int(remaining != kept_values)"),
-            "kept_values": F.col("remaining"),
-            "mean": F.expr("mean + excess / remaining"),
-            "deviation": F.sqrt(F.expr(variance)),
-        }
-        fits = materialize(sums.withColumns(updates))
-        finished.append(fits.where("is_final").select("server_id", *_FIT))
-
-        mean, reach = F.col("mean"), _reach(F.col("deviation"))
-        limits = {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
-        active = fits.where("NOT is_final").withColumns(limits).select(active.columns)
+        kept = join_null_safe(histogram, active, ["server_id"]).where("cpu BETWEEN fit.low AND fit.high")
+        refitted = kept.groupBy(active.columns).agg(_next_fit(fit, *sums).alias("next_fit"))
+        fits = materialize(refitted.selectExpr("server_id", "total_values", "next_fit AS fit"))
+        finished.append(fits.where("fit.is_final"))
+        active = fits.where("NOT fit.is_final")
         if active.isEmpty():
             return union_all(finished)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 from fleetgauge.functions.health import MIDDLE_BAND, TOP_BAND
+from fleetgauge.operators import ranking
 from fleetgauge.operators.hours import hourly_means
-from fleetgauge.operators.ranking import PERCENTILES, SMALL_GROUP, percentile_rank, split_by_size, values_at_ranks
+from fleetgauge.operators.ranking import PERCENTILES, SMALL_GROUP, percentile_rank
+from fleetgauge.sources.scratch import materialize
 
 # The memory trend is fitted to a server's last week, and needs two days' worth of hours in it.
 TREND_HOURS = 168
@@ -25,7 +27,7 @@ def usage_percentiles(readings: DataFrame, small_server: int = SMALL_GROUP) -> D
     servers are searched band by band across the cluster.
     """
     usage = readings.selectExpr("server_id", *[f"{name}_usage AS {name}" for name in _RESOURCES])
-    small, large = split_by_size(usage, ["server_id"], small_server)
+    small, large = ranking.split_by_size(usage, ["server_id"], small_server)
     servers = _by_sorting(small)
     if large is not None:
         servers = servers.unionByName(_by_searching(large))
@@ -52,9 +54,11 @@ def _by_sorting(usage: DataFrame) -> DataFrame:
 
 
 def _by_searching(usage: DataFrame) -> DataFrame:
+    keys = ["server_id", "resource"]
     values = usage.unpivot("server_id", list(_RESOURCES), "resource", "value")
+    counted = materialize(ranking.count_values(values, keys))
     ranks = {f"p{percent}": percentile_rank(percent) for percent in PERCENTILES}
-    found = values_at_ranks(values, ["server_id", "resource"], ranks, tallies={"readings": F.lit(True)})
+    found = ranking.values_at_ranks(counted, keys, ranks, tallies={"readings": F.lit(True)})
     percentiles = [
         F.expr(f"max({rank}) FILTER (WHERE resource = '{name}') AS {name}_{rank}")
         for name in _RESOURCES

@@ -14,8 +14,7 @@ from fleetgauge.analytics import (
     sketches,
     utilization,
 )
-from fleetgauge.operators.gold import server_health
-from fleetgauge.sources.datasets import read_raw_readings, read_valid_readings
+from fleetgauge.sources.datasets import read_gold, read_raw_readings, read_valid_readings
 from fleetgauge.sources.warehouse import Warehouse
 
 
@@ -46,7 +45,7 @@ def unhealthy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_servers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's three least healthy servers per day, next to its average."""
-    return health.worst_by_location(server_health(read_valid_readings(spark, data_dir)))
+    return health.worst_by_location(read_gold(spark, data_dir, "gold_health"))
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

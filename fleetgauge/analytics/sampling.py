@@ -16,7 +16,7 @@ from fleetgauge.sources.scratch import materialize
 SAMPLE_SIZE = 100
 DEFAULT_SEED = 42
 
-_BUCKETS = 8192
+_BUCKETS = 2048
 _STRATUM = ("location", "server_type", "metric_date")
 _CONTENT = ("server_id", "server_name", "timestamp", *METRICS)
 

@@ -3,8 +3,9 @@
 WITH spans AS (
   SELECT
     server_id, is_high, timestamp AS since,
-    least(lead(timestamp, 1, timestamp) OVER (PARTITION BY server_id ORDER BY timestamp), since + INTERVAL 1 HOUR) AS until
+    least(lead(timestamp, 1, timestamp) OVER series, since + INTERVAL 1 HOUR) AS until
   FROM utilization_instants
+  WINDOW series AS (PARTITION BY server_id ORDER BY timestamp)
 ),
 pieces AS (
   SELECT *, epoch_us(least(until, metric_date + INTERVAL 1 DAY)) - epoch_us(greatest(since, metric_date)) AS micros

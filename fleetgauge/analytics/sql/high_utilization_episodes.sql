@@ -1,7 +1,8 @@
 -- The unbroken runs of a server's high instants.
 -- Uses: utilization_instants
 WITH marked AS (
-  SELECT *, (lag(is_high) OVER series AND timestamp <= lag(timestamp) OVER series + INTERVAL 1 HOUR) IS NOT TRUE AS is_new
+  SELECT
+    *, (lag(is_high) OVER series AND timestamp <= lag(timestamp) OVER series + INTERVAL 1 HOUR) IS NOT TRUE AS is_new
   FROM utilization_instants
   WINDOW series AS (PARTITION BY server_id ORDER BY timestamp)
 )

@@ -12,5 +12,7 @@ WITH troubled AS (
 SELECT
   location, min(hour_start) AS window_start, max(hour_start) + INTERVAL 1 HOUR AS window_end,
   max(len(overloaded)) AS peak_overloaded, list_unique(flatten(list(overloaded)))::BIGINT AS affected_servers
-FROM (SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY location ORDER BY hour_start)) AS run FROM troubled)
+FROM (
+  SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY location ORDER BY hour_start)) AS run FROM troubled
+)
 GROUP BY location, run

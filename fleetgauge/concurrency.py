@@ -1,14 +1,17 @@
-"""Submitting independent Spark jobs side by side, so that one's last tasks don't leave the cluster idle."""
+"""Keeping the cluster busy when one job, or one small input, would leave most of it idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# More tasks than this per input partition would only make for more, smaller files.
+_MAX_SPREAD = 4
+
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run all jobs to their end, then return their results or raise the first one's error.
@@ -18,3 +21,9 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share out rows that are costly to process if their source has too few partitions; large ones stay put."""
+    cores, partitions = scanned.sparkSession.sparkContext.defaultParallelism, scanned.rdd.getNumPartitions()
+    return scanned.repartition(min(cores, partitions * _MAX_SPREAD)) if 0 < partitions < cores else scanned

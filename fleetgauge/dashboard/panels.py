@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.dashboard.selection import DEFAULT_SELECTION, Selection
 from fleetgauge.functions.health import health_band, usage_band, worst_first
-from fleetgauge.operators.ranking import with_running_totals
 from fleetgauge.schemas import LABELS, SERVER_TYPES
 
 WORST_SERVERS = 20
@@ -28,8 +27,8 @@ def filter_options(health: DataFrame) -> DataFrame:
             'location', location, NULL,
             'metric_date', NULL, metric_date) AS (filter_name, label, metric_date)"""
     ).distinct()
-    order = [F.desc("metric_date"), F.asc_nulls_first("label")]
-    numbered = with_running_totals(options, ["filter_name"], order, {"position": F.lit(1)})
+    in_order = Window.partitionBy("filter_name").orderBy(F.desc("metric_date"), F.asc_nulls_first("label"))
+    numbered = options.withColumn("position", F.row_number().over(in_order).cast("bigint"))
     return numbered.where(f"metric_date IS NULL OR position <= {OFFERED_DATES}").selectExpr(
         "filter_name",
         "position",

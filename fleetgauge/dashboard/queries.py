@@ -1,31 +1,28 @@
-"""The dashboard's panels straight from a data folder, aggregating only the readings that they show."""
+"""The dashboard's panels over a data folder: from its gold tables, or from just the readings they show."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.dashboard import bulk, panels
 from fleetgauge.dashboard.export import export_dashboard
-from fleetgauge.dashboard.selection import DEFAULT_SELECTION, Selection
-from fleetgauge.functions import clock
-from fleetgauge.operators import gold
+from fleetgauge.dashboard.selection import Selection
+from fleetgauge.operators.silver import newest_date
 from fleetgauge.plans.rebuild import rebuild_gold
-from fleetgauge.sources.datasets import read_panel_selections, read_valid_readings
+from fleetgauge.sources.datasets import newest_reading_date, read_gold, read_panel_selections, read_valid_readings
 from fleetgauge.sources.warehouse import Warehouse
 
 
-def _newest_day(spark: SparkSession, data_dir: str, aggregate: gold.Aggregate) -> tuple[DataFrame, Selection]:
-    """Gold rows of the newest date, from a scan that skips other dates, and the selection of that date."""
-    readings = read_valid_readings(spark, data_dir)
-    selection = DEFAULT_SELECTION.resolve(readings)
-    day = F.lit(selection.metric_date).cast("date")
-    return aggregate(readings.where(clock.falls_on("timestamp", day))), selection
+def _newest_day(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Selection]:
+    """A gold table's rows of the newest date, from a scan that skips other dates, and that date's selection."""
+    is_stored = Warehouse(spark, data_dir).has(table)
+    day = newest_date(read_gold(spark, data_dir, table)) if is_stored else newest_reading_date(spark, data_dir)
+    return read_gold(spark, data_dir, table, day), Selection(metric_date=day)
 
 
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.server_health(read_valid_readings(spark, data_dir))
+    return read_gold(spark, data_dir, "gold_health")
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,7 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_worst_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty least healthy servers of the newest date."""
-    return panels.worst_servers(*_newest_day(spark, data_dir, gold.server_health))
+    return panels.worst_servers(*_newest_day(spark, data_dir, "gold_health"))
 
 
 def panel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,7 @@ def panel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and traffic by server type and hour of the newest date."""
-    return panels.hourly_load(*_newest_day(spark, data_dir, gold.hourly_metrics))
+    return panels.hourly_load(*_newest_day(spark, data_dir, "gold_hourly"))
 
 
 def panel_traffic_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +59,7 @@ def panel_traffic_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and high utilization by location and server type on the newest date."""
-    return panels.location_summary(*_newest_day(spark, data_dir, gold.location_performance))
+    return panels.location_summary(*_newest_day(spark, data_dir, "gold_location"))
 
 
 def panel_cpu_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +79,7 @@ def selections_worst_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selections_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly panel for every recorded dashboard request."""
-    hourly = gold.hourly_metrics(read_valid_readings(spark, data_dir))
-    return bulk.hourly_load(read_panel_selections(spark, data_dir), hourly)
+    return bulk.hourly_load(read_panel_selections(spark, data_dir), read_gold(spark, data_dir, "gold_hourly"))
 
 
 def selections_overview(spark: SparkSession, data_dir: str) -> DataFrame:

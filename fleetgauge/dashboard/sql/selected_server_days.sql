@@ -2,5 +2,5 @@
 -- Uses: dated_selections, server_health
 SELECT selection_id, server_health.*
 FROM dated_selections JOIN server_health ON selected_date = metric_date
-WHERE if(server_types IS NULL, server_type IS NOT NULL, len(server_types) = 0 OR list_contains(server_types, server_type))
-  AND if(locations IS NULL, location IS NOT NULL, len(locations) = 0 OR list_contains(locations, location))
+WHERE if(server_types IS NULL, server_type IS NOT NULL, server_types = [] OR list_contains(server_types, server_type))
+  AND if(locations IS NULL, location IS NOT NULL, locations = [] OR list_contains(locations, location))

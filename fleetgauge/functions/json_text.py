@@ -1,37 +1,50 @@
 """Strict reading of JSON payloads with Spark's own parser.
 
-`from_json` is lenient in ways that would let broken messages into bronze: it takes single quotes and
-ignores whatever follows the first value, and Spark's casts take dates without a time and numbers such
-as `1f`. The expressions here close those gaps without leaving the JVM.
+`from_json` is lenient in ways that would let broken messages into bronze: it takes single quotes, skips
+fields that it cannot read and ignores whatever follows the first value. Spark's casts take dates without
+a time and numbers such as `1f`. The expressions here close those gaps without leaving the JVM.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_ZONE_SUFFIX = r"T.*[Z+-]"
-_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_NUMBER = r"(?i)\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)|nan)\z"
 _STRING_MARK = "s"
 
+# How the parser writes a bare non-finite number that is read as text.
+_QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
-def parse_enclosed(text: Column, element_type: str, seal_field: str) -> Column:
-    """Parse `[<text>, <seal>]`, where the seal is an object that holds a hash of the text.
 
-    The parser only arrives at the seal, as the second element, if the text is exactly one JSON value.
-    Pass the result to `enclosed_object`.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def parse_sealed(text: Column, object_type: str) -> Column:
+    """Parse the text as the content of an array between two keys that are its own hash.
+
+    No text can forge these seals, so the parser finds both, with one element between them, only if the
+    text is exactly one JSON value. Pass the result to `sealed_object`.
     """
-    seal = F.concat(F.lit(f',{{"{seal_field}":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
-    return F.from_json(F.concat(F.lit("["), text, seal), f"array<{element_type}>", _PARSER_OPTIONS)
+    parts = [F.lit('{"sealed":{"'), _seal(text), F.lit('":['), text, F.lit('],"'), _seal(text), F.lit('":null}}')]
+    schema = f"sealed map<string, array<{object_type}>>, unparsed string"
+    return F.from_json(F.concat(*parts), schema, _PARSER_OPTIONS)
 
 
-def enclosed_object(parsed: Column, text: Column, seal_field: str) -> Column:
-    """The object that `parse_enclosed` found, or null unless the text was exactly one JSON object."""
-    sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)[seal_field] == F.xxhash64(text).cast("string"))
-    return F.when(sealed & ~_has_foreign_infinity(text), F.get(parsed, 0))
+def sealed_object(parsed: Column, text: Column) -> Column:
+    """What `parse_sealed` found, or null unless the text was exactly one JSON object of the wanted type."""
+    values = F.get(F.map_values(parsed["sealed"]), 0)
+    is_sealed = F.map_keys(parsed["sealed"]) == F.array_repeat(_seal(text), 2)
+    is_whole = parsed["unparsed"].isNull() & is_sealed & (F.size(values) == 1)
+    return F.when(is_whole & ~_has_foreign_infinity(text), F.get(values, 0))
 
 
 def _has_foreign_infinity(text: Column) -> Column:
@@ -42,16 +55,14 @@ def _has_foreign_infinity(text: Column) -> Column:
 
 def iso_timestamp(text: Column) -> Column:
     """The instant that an ISO-8601 date-time names, in UTC if it has no zone; null for any other text."""
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp"))
+    in_utc = F.when(text.rlike(rf"{_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
+    return in_utc.when(text.rlike(rf"{_DATE_TIME}{_ZONE}\z"), text).try_cast("timestamp")
 
 
 def number(text: Column) -> Column:
-    """The number that a field's text spells, or null. The parser hands on bare NaN and Infinity quoted."""
-    non_finite = text.isin(*_NON_FINITE, *[f'"{word}"' for word in _NON_FINITE])
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).when(
-        non_finite, F.btrim(text, F.lit('"')).try_cast("double")
-    )
+    """The number that a field's text spells, or null."""
+    spelled = F.when(text.rlike(_NUMBER), text).when(text.isin(*_QUOTED_NON_FINITE), F.btrim(text, F.lit('"')))
+    return spelled.try_cast("double")
 
 
 def mark_strings(text: Column) -> Column:
@@ -59,14 +70,9 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
 
 
-def marked(name: str) -> str:
-    """What `mark_strings` makes of a key."""
-    return _STRING_MARK + name
-
-
-def unmarked_string(value: Column) -> Column:
-    """The original of a marked key or string; null for values of any other JSON type."""
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
+def unmarked(key: Column) -> Column:
+    """The original of a key that `mark_strings` has marked."""
+    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
 
 
 def marked_type(value: Column) -> Column:

@@ -1,15 +1,18 @@
 """Readings whose mix of the five metrics doesn't fit their server type, by their Mahalanobis distance.
 
-Types are free text, so there may be any number of them. Each one's covariance matrix is therefore factored
-in column expressions, in the row that holds it, and scoring a reading is fifteen multiplications.
+Types are free text, so there may be any number of them. Each one's covariance matrix is therefore inverted
+in column expressions, in the row that holds it, and the readings find their type's fit by a join.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.models.features import level
 from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.schemas import METRICS
+from fleetgauge.sources.scratch import materialize
 
 MIN_READINGS = 100
 
@@ -20,7 +23,7 @@ RIDGE = 0.001
 SCORE_LIMIT = 20.515
 
 _AXES = range(len(METRICS))
-_LOWER_TRIANGLE = [(row, column) for row in _AXES for column in range(row + 1)]
+_CELLS = tuple(itertools.combinations_with_replacement(_AXES, 2))
 
 
 def misfit_readings(readings: DataFrame) -> DataFrame:
@@ -30,29 +33,35 @@ def misfit_readings(readings: DataFrame) -> DataFrame:
     levels = [level(metric).alias(f"x{axis}") for axis, metric in enumerate(METRICS)]
     vectors = readings.where(is_complete).select(*keys, *levels)
 
-    # With the covariance as L times its transpose, the distance is the length of z in L z = x - mean.
-    whitened = [
-        f"(x{row} - mean{row}{''.join(f' - l{row}{k} * z{k}' for k in range(row))}) / l{row}{row} AS z{row}"
-        for row in _AXES
-    ]
-    score = " + ".join(f"z{axis} * z{axis}" for axis in _AXES)
-    fitted = join_null_safe(vectors, _fit(vectors), ["server_type"])
-    misfits = fitted.selectExpr(*keys, *whitened, f"{score} AS score").where(F.col("score") > SCORE_LIMIT)
+    terms = [f"{1 if i == j else 2} * {_cell(i, j)} * (x{i} - mean{i}) * (x{j} - mean{j})" for i, j in _CELLS]
+    fitted = join_null_safe(vectors, materialize(_inverted(_moments(vectors))), ["server_type"])
+    misfits = fitted.withColumn("score", F.expr(" + ".join(terms))).where(F.col("score") > SCORE_LIMIT)
     return misfits.groupBy(keys).agg(F.max("score").alias("anomaly_score"))
 
 
-def _fit(vectors: DataFrame) -> DataFrame:
-    """Per type with enough readings, the means and the Cholesky factor L of the covariance matrix."""
-    moments = vectors.groupBy("server_type").agg(
+def _cell(i: int, j: int) -> str:
+    """The column that holds an entry of a symmetric matrix."""
+    return f"cell{min(i, j)}{max(i, j)}"
+
+
+def _moments(vectors: DataFrame) -> DataFrame:
+    """The means and the covariance matrix of every type with enough readings."""
+    types = vectors.groupBy("server_type").agg(
         F.expr("count(*) AS readings"),
-        *[F.expr(f"avg(x{axis}) AS mean{axis}") for axis in _AXES],
-        *[F.expr(f"covar_samp(x{row}, x{column}) AS c{row}{column}") for row, column in _LOWER_TRIANGLE],
+        *[F.expr(f"avg(x{i}) AS mean{i}") for i in _AXES],
+        *[F.expr(f"covar_samp(x{i}, x{j}) + {RIDGE if i == j else 0} AS {_cell(i, j)}") for i, j in _CELLS],
     )
+    return types.where(F.col("readings") >= MIN_READINGS)
+
+
+def _inverted(matrices: DataFrame) -> DataFrame:
+    """Sweeping a positive definite matrix on every pivot gives its negated inverse (Goodnight, 1979)."""
 
-    def factor(row: int, column: int) -> str:
-        rest = f"c{row}{column}" + "".join(f" - l{row}{k} * l{column}{k}" for k in range(column))
-        entry = f"sqrt({rest} + {RIDGE})" if row == column else f"({rest}) / l{column}{column}"
-        return f"{entry} AS l{row}{column}"
+    def swept(i: int, j: int, pivot: int) -> str:
+        if pivot in (i, j):
+            return f"{-1 if i == j else _cell(i, j)} / {_cell(pivot, pivot)}"
+        return f"{_cell(i, j)} - {_cell(i, pivot)} * {_cell(pivot, j)} / {_cell(pivot, pivot)}"
 
-    known = moments.where(F.col("readings") >= MIN_READINGS)
-    return known.selectExpr("*", *[factor(*entry) for entry in _LOWER_TRIANGLE])
+    for pivot in _AXES:
+        matrices = matrices.withColumns({_cell(i, j): F.expr(swept(i, j, pivot)) for i, j in _CELLS})
+    return matrices.withColumns({_cell(i, j): F.expr(f"-{_cell(i, j)}") for i, j in _CELLS})

@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.models import clustering, forecast, load_shapes, multivariate, overload, server_types
 from fleetgauge.models.evaluation import publish_tested
-from fleetgauge.operators.silver import newest_date
-from fleetgauge.sources.datasets import read_valid_readings
+from fleetgauge.sources.datasets import newest_reading_date, read_valid_readings
 from fleetgauge.sources.warehouse import Warehouse
 
 
 def cpu_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly CPU on the newest date, as forecast from the days before and as measured."""
-    readings = read_valid_readings(spark, data_dir)
-    forecasts = forecast.forecast_day(readings, newest_date(readings))
+    forecasts = forecast.forecast_day(read_valid_readings(spark, data_dir), newest_reading_date(spark, data_dir))
     return publish_tested(Warehouse.temporary(spark), "cpu_forecast", forecasts, forecast.forecast_errors)
 
 
 def overload_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each server-hour of the newest date, the risk that the next hour is overloaded, and whether it was."""
-    readings = read_valid_readings(spark, data_dir)
-    risks = overload.overload_risks(readings, newest_date(readings))
+    risks = overload.overload_risks(read_valid_readings(spark, data_dir), newest_reading_date(spark, data_dir))
     return publish_tested(Warehouse.temporary(spark), "overload_risk", risks, overload.ranking_quality)
 
 

@@ -9,53 +9,39 @@ from fleetgauge.functions import json_text
 from fleetgauge.schemas import LABELS, METRICS
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Catalyst copies a projection into later filters, but not a generator's input."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def _with_object(rows: DataFrame, text: Column, element_type: str, seal_field: str) -> DataFrame:
-    """Add `fields`: the text's one JSON object, or null."""
-    rows = _evaluated_once(rows, "_text", text)
-    parsed = json_text.parse_enclosed(F.col("_text"), element_type, seal_field)
-    rows = _evaluated_once(rows, "_parsed", parsed)
-    fields = json_text.enclosed_object(F.col("_parsed"), F.col("_text"), seal_field)
-    return _evaluated_once(rows, "fields", fields).drop("_text", "_parsed")
-
-
-def _utf8(payload: str) -> Column:
-    return F.try_validate_utf8(F.col(payload).cast("string"))
-
-
-def decode_readings(
-    rows: DataFrame, payload: str = "payload", times: Sequence[str] = ("timestamp",)
-) -> DataFrame:
+def decode_readings(rows: DataFrame, payload: str = "payload", times: Sequence[str] = ("timestamp",)) -> DataFrame:
     """Add the labels, metrics and `times` held by a binary JSON column, and a `reason` if it is refused.
 
     A payload is accepted, and `reason` null, when it is valid UTF-8 with exactly one JSON object whose
     times are ISO-8601 strings and whose metrics are numbers or strings spelling one. Missing fields
     give null and unknown ones are ignored. Ranges are left for silver to check.
     """
-    as_text = ", ".join(f"{name}: string" for name in (*LABELS, *times, *METRICS))
-    fields = F.col("fields")
-    typed = F.struct(
-        *[fields[name].alias(name) for name in LABELS],
-        *[json_text.iso_timestamp(fields[name]).alias(name) for name in times],
-        *[json_text.number(fields[name]).alias(name) for name in METRICS],
-    )
-
-    def unreadable(names: Sequence[str]) -> Column:
-        lost = [f"(fields.{name} IS NOT NULL AND reading.{name} IS NULL)" for name in names]
-        return F.expr(" OR ".join(lost))
-
-    reason = (
-        F.when(fields.isNull(), F.when(_utf8(payload).isNull(), "bad_encoding").otherwise("bad_json"))
-        .when(unreadable(times), "bad_timestamp")
-        .when(unreadable(METRICS), "bad_metric")
-    )
-    parsed = _with_object(rows, _utf8(payload), f"struct<{as_text}>", seal_field="server_id")
-    decoded = _evaluated_once(parsed, "reading", typed)
-    return decoded.select(*rows.columns, "reading.*", reason.alias("reason"))
+
+    def reading_with(metric_type: str) -> str:
+        types = dict.fromkeys((*LABELS, *times), "string") | dict.fromkeys(METRICS, metric_type)
+        return f"struct<{', '.join(map(':'.join, types.items()))}>"
+
+    # Reading numbers as text is three times slower, so only the payloads that need it are read that way.
+    text, plain, loose = F.col("_text"), F.col("_plain"), F.col("_loose")
+    parsed = _with_object(rows.withColumn("_text", _utf8(payload)), "_plain", text, reading_with("double"))
+    parsed = _with_object(parsed, "_loose", F.when(plain.isNull(), text), reading_with("string"))
+
+    sent = {name: f"coalesce(_plain.{name}, _loose.{name})" for name in (*LABELS, *times)}
+    reading = {
+        **{name: F.expr(sent[name]) for name in LABELS},
+        **{name: json_text.iso_timestamp(F.expr(sent[name])) for name in times},
+        **{name: F.coalesce(plain[name], json_text.number(loose[name])) for name in METRICS},
+    }
+    lost_time = " OR ".join(f"({name} IS NULL AND {sent[name]} IS NOT NULL)" for name in times)
+    lost_metric = " OR ".join(f"({name} IS NULL AND _loose.{name} IS NOT NULL)" for name in METRICS)
+    reason = F.expr(f"""
+        CASE
+            WHEN _text IS NULL THEN 'bad_encoding'
+            WHEN _plain IS NULL AND _loose IS NULL THEN 'bad_json'
+            WHEN {lost_time} THEN 'bad_timestamp'
+            WHEN {lost_metric} THEN 'bad_metric'
+        END AS reason""")
+    return parsed.withColumns(reading).select(*rows.columns, _evaluated_once(*reading, reason))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -68,21 +54,40 @@ def refused(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL")
 
 
-def with_arrival_time(decoded: DataFrame) -> DataFrame:
+def with_arrival_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time of their ingest, whatever time the payload itself claims."""
-    return decoded.withColumn("ingest_timestamp", F.current_timestamp())
+    return rows.withColumn("ingest_timestamp", F.current_timestamp())
 
 
-def with_marked_fields(messages: DataFrame) -> DataFrame:
-    """Add `fields`, a map of every top-level key to its value in the form of `json_text.mark_strings`.
+def with_field_types(messages: DataFrame) -> DataFrame:
+    """Add the arrays `names` and `types` of the payload's top-level fields, with a repeated key each time.
 
-    It is null unless the payload is exactly one JSON object, and lists a repeated key each time.
+    Both are null unless the payload is exactly one JSON object.
     """
-    return _with_object(messages, json_text.mark_strings(_utf8("payload")), "map<string, string>", "seal")
+    marked = messages.withColumn("_text", json_text.mark_strings(_utf8("payload")))
+    parsed = _with_object(marked, "_fields", F.col("_text"), "map<string, string>")
+    names = F.transform(F.map_keys("_fields"), json_text.unmarked).alias("names")
+    types = F.transform(F.map_values("_fields"), json_text.marked_type).alias("types")
+    return parsed.select(*messages.columns, _evaluated_once(names, types))
+
+
+def with_sender(messages: DataFrame) -> DataFrame:
+    """Add the payload's `server_id`, if the payload is exactly one JSON object and has it as a string."""
+    texts = messages.withColumn("_text", _utf8("payload"))
+    parsed = _with_object(texts, "_fields", F.col("_text"), "struct<server_id: variant>")
+    sender = F.expr("if(schema_of_variant(_fields.server_id) = 'STRING', string(_fields.server_id), NULL)")
+    return parsed.select(*messages.columns, sender.alias("server_id"))
+
+
+def _utf8(payload: str) -> Column:
+    return F.try_validate_utf8(F.col(payload).cast("string"))
+
+
+def _with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+    parsed = rows.withColumn(name, json_text.parse_sealed(text, object_type))
+    return parsed.withColumn(name, json_text.sealed_object(F.col(name), text))
 
 
-def with_marked_field(messages: DataFrame, name: str) -> DataFrame:
-    """Add just one of the values of `with_marked_fields`, under its own name; the last if it is repeated."""
-    key = json_text.marked(name)
-    parsed = _with_object(messages, json_text.mark_strings(_utf8("payload")), f"struct<{key}: string>", key)
-    return parsed.withColumn(name, F.col("fields")[key]).drop("fields")
+def _evaluated_once(*columns: Column | str) -> Column:
+    """Select costly columns. Catalyst copies a projection into later filters, but not a generator's input."""
+    return F.inline(F.array(F.struct(*columns)))

@@ -74,27 +74,31 @@ def percentile_rank(percent: int) -> Rank:
     return lambda count: F.call_function("div", count * percent + 99, F.lit(100))
 
 
+def count_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, every distinct `value` with its number of `copies`. Equal values collapse on the map side."""
+    return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+
+
 def values_at_ranks(
-    rows: DataFrame,
+    counted: DataFrame,
     keys: Sequence[str],
     ranks: dict[str, Rank],
     tallies: dict[str, Column] | None = None,
     resolution: int = 256,
 ) -> DataFrame:
-    """Per group, the exact entries of the finite column `value` at the given ascending ranks.
+    """Per group, the exact values at the given ascending ranks, from `count_values` of finite numbers.
 
     Each rank is a function of `value_count`, the group's number of non-null values, which is returned
-    too. `tallies` are conditions on `value` whose rows are counted on the way. Equal values collapse
-    before the first shuffle. The pieces are bands of values, `resolution` of them for every factor e,
-    and only the bands that hold a wanted rank are ever sorted.
+    too. `tallies` are conditions on `value` whose rows are counted on the way. The pieces are bands of
+    values, `resolution` of them for every factor e, and only those that hold a wanted rank are ever sorted.
     """
     value = F.col("value")
     tallies = {"value_count": value.isNotNull()} | (tallies or {})
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-    histogram = rows.groupBy(*keys, "value").agg(F.count("*").alias("_copies")).withColumn("_band", band)
+    histogram = counted.withColumn("_band", band)
     piece = [*keys, "_band"]
 
-    sizes = [F.sum(F.when(test, F.col("_copies")).otherwise(0)).alias(name) for name, test in tallies.items()]
+    sizes = [F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(name) for name, test in tallies.items()]
     group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_band"))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     through_band = F.sum("value_count").over(group.rowsBetween(Window.unboundedPreceding, 0))
@@ -112,7 +116,7 @@ def values_at_ranks(
     searched = join_null_safe(histogram, bands.where(holds_rank | (F.col("value_count") == 0)), piece)
 
     in_band = Window.partitionBy(*piece).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = searched.withColumn("_rank", F.col("_before") + F.sum("_copies").over(in_band))
+    ranked = searched.withColumn("_rank", F.col("_before") + F.sum("copies").over(in_band))
     return ranked.groupBy(*keys, *tallies).agg(
         *[F.min(F.when(F.col("_rank") >= rank, value)).alias(name) for name, rank in wanted.items()]
     )
@@ -121,5 +125,5 @@ def values_at_ranks(
 def medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, `value_count` and the exact `median` of `value`: the mean of the middle two if even."""
     middle = {"_lower": percentile_rank(50), "_upper": lambda count: percentile_rank(50)(count + 1)}
-    found = values_at_ranks(rows, keys, middle, resolution=2048)
+    found = values_at_ranks(count_values(rows, keys), keys, middle, resolution=2048)
     return found.select(*keys, "value_count", ((F.col("_lower") + F.col("_upper")) / 2).alias("median"))

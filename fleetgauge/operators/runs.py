@@ -5,15 +5,26 @@ cut into slices of time, and runs are found in each slice on its own. Only a sli
 can go on in a neighbouring slice, and only those two meet the rest of the server's.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 
-# The most of one server's series that a task sorts at once. Shorten it for extremely fast senders.
-TIME_SLICE = 15 * clock.MINUTE
+# A day is halved at least and at most this often: into slices of three hours, or of about ten seconds.
+_MIN_HALVINGS = 3
+_MAX_HALVINGS = 13
+
+
+def slice_length(spark: SparkSession) -> int:
+    """How much of one server's series a task may sort at once, in microseconds that divide a day.
+
+    The more tasks a shuffle has, the shorter the slices: a single day spreads over a quarter of them.
+    """
+    slices_per_day = int(spark.conf.get("spark.sql.shuffle.partitions")) / 4
+    return clock.DAY >> min(max(math.ceil(math.log2(slices_per_day)), _MIN_HALVINGS), _MAX_HALVINGS)
 
 
 def utilization_instants(readings: DataFrame) -> DataFrame:
@@ -41,7 +52,6 @@ def find_runs(
     peaks: Sequence[str] = (),
     opening: int = 0,
     weight: Column | None = None,
-    time_slice: int = TIME_SLICE,
 ) -> DataFrame:
     """The maximal runs of a server's consecutive instants that agree in the columns `same`.
 
@@ -83,7 +93,7 @@ def find_runs(
 
     single_instants = instants.withColumns(
         {
-            "_slice": clock.period_number("timestamp", time_slice),
+            "_slice": clock.period_number("timestamp", slice_length(instants.sparkSession)),
             "started_at": F.col("timestamp"),
             "ended_at": F.col("timestamp"),
             "instants": F.lit(1) if weight is None else weight,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.concurrency import spread
 from fleetgauge.operators.decode import accepted, decode_readings, with_arrival_time
 from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.schemas import READING_FIELDS
@@ -15,14 +16,15 @@ def backfill(messages: DataFrame, bronze: Table) -> DataFrame:
 
     Readings are the same when all ten fields are, with null equal to null and NaN to NaN.
     """
-    readings = accepted(decode_readings(messages)).groupBy(*READING_FIELDS)
-    replayed = materialize(readings.agg(F.min("message_id").alias("first_message_id")))
+    fingerprint = F.xxhash64(*READING_FIELDS).alias("fingerprint")
+    readings = accepted(decode_readings(spread(messages))).groupBy(*READING_FIELDS)
+    replayed = materialize(readings.agg(F.min("message_id").alias("first_message_id"), fingerprint))
 
     # An anti join against bronze itself would shuffle all of it, and could not split a much-copied row.
-    # The semi join narrows bronze in place if the replay is small, and copies collapse on the map side.
-    same_dates = bronze.read(bronze.dates_in(replayed)).select(*READING_FIELDS)
-    held = join_null_safe(same_dates, replayed, READING_FIELDS, "left_semi").distinct()
-    missing = materialize(join_null_safe(replayed, held, READING_FIELDS, "left_anti"))
+    # Fingerprints narrow bronze in place if the replay is small, and copies collapse on the map side.
+    same_dates = bronze.read(bronze.dates_in(replayed)).select(fingerprint, *READING_FIELDS)
+    held = join_null_safe(same_dates, replayed.select("fingerprint"), ["fingerprint"], "left_semi").distinct()
+    missing = join_null_safe(replayed, materialize(held), held.columns, "left_anti")
 
     bronze.append(with_arrival_time(missing))
     return missing.select("first_message_id", *READING_FIELDS)

@@ -4,7 +4,7 @@ import itertools
 import math
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.sources import files
@@ -13,6 +13,7 @@ from fleetgauge.sources.tables import Table, date_of, dates_of, is_attached, on_
 TARGET_FILE_BYTES = 256 * 2**20
 
 _LABEL = "compacted"
+_NO_DAY = -(2**31)
 
 
 class CompactionError(RuntimeError):
@@ -46,16 +47,20 @@ def _fragmented(folders: list[str]) -> list[str]:
     return [*filter(is_attached, folders), *on_dates(own, split | fresh)]
 
 
-def _rows_per_date(table: Table, rows: DataFrame) -> dict[str, int]:
+def _day_number(table: Table) -> Column:
+    return F.coalesce(F.unix_date(table.date), F.lit(_NO_DAY))
+
+
+def _rows_per_date(table: Table, rows: DataFrame) -> dict[int, int]:
     """One number per calendar day."""
-    return dict(rows.groupBy(table.date_name).count().collect())
+    return dict(rows.groupBy(_day_number(table)).count().collect())
 
 
-def _one_task_per_file(table: Table, rows: DataFrame, files_per_date: dict[str, int]) -> DataFrame:
+def _one_task_per_file(table: Table, rows: DataFrame, files_per_date: dict[int, int]) -> DataFrame:
     """Deal each date's rows out to its files in turn, so they fill evenly whatever the rows contain."""
 
-    def per_date(numbers: list[int]):
-        return F.map_from_arrays(F.lit(list(files_per_date)), F.lit(numbers))[table.date_name]
+    def per_date(numbers: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files_per_date)), F.lit(numbers))[_day_number(table)]
 
     counts = list(files_per_date.values())
     *first_files, total = itertools.accumulate(counts, initial=0)

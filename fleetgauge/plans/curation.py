@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.concurrency import side_by_side
+from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.operators.ranking import with_running_totals
 from fleetgauge.operators.runs import find_runs, greatest_per_instant
 from fleetgauge.operators.silver import distinct_readings, invalid_rows, silver_rows
 from fleetgauge.plans.rebuild import silver_marks
+from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.warehouse import Warehouse
 
 _IDENTITY = ("server_name", "server_type", "location")
@@ -53,7 +55,7 @@ def identity_versions(readings: DataFrame) -> DataFrame:
     Readings that lack one of the three are skipped. Where readings of one instant disagree, the
     greatest combination wins, so the order of arrival doesn't matter.
     """
-    versions = find_runs(greatest_per_instant(readings, _IDENTITY), same=_IDENTITY)
+    versions = find_runs(greatest_per_instant(_possible_changes(readings), _IDENTITY), same=_IDENTITY)
     numbered = with_running_totals(
         versions.select("server_id", *_IDENTITY, "started_at", "next_at"),
         keys=["server_id"],
@@ -70,6 +72,15 @@ def identity_versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def _possible_changes(readings: DataFrame) -> DataFrame:
+    """The readings that may start a version. Of a server-day with one combination, that is just the first."""
+    day = ["server_id", "metric_date"]
+    labelled = readings.select(*day, *_IDENTITY, "timestamp").dropna()
+    firsts = materialize(labelled.groupBy(*day, *_IDENTITY).agg(F.min("timestamp").alias("timestamp")))
+    mixed_days = materialize(firsts.groupBy(day).count().where("count > 1").select(day))
+    return firsts.union(join_null_safe(labelled, mixed_days, day, "left_semi"))
+
+
 def rebuild_identity_history(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace and return the table of `identity_versions`."""
     return warehouse.store("server_identity_history", identity_versions(readings))

@@ -109,5 +109,5 @@ def rebuilt_locations(warehouse: Warehouse, rebuilt_dates: set[str]) -> DataFram
         "avg_cpu_usage",
         "total_network_in",
         "high_utilization_count",
-        table.date_name.isin(sorted(rebuilt_dates)).alias("rebuilt"),
+        table.falls_on(rebuilt_dates).alias("rebuilt"),
     )

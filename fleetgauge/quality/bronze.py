@@ -1,11 +1,11 @@
 """What the bronze rows look like before validation, and why validation drops some of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock, health, validation
 from fleetgauge.operators.joins import union_all
-from fleetgauge.schemas import BRONZE_COLUMNS, LABELS, METRICS
+from fleetgauge.schemas import LABELS, METRICS
 
 # Each count of the validation report, with the column whose rule it is about.
 _BROKEN_RULES = {
@@ -33,37 +33,38 @@ def validation_report(bronze: DataFrame) -> DataFrame:
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Missing, distinct, non-finite and extreme values of every bronze column, all exact.
 
-    One scan counts each column's values, and every measure is then taken from these counts.
+    Each column is read once to count its values, and every measure is then taken from these counts.
     """
-
-    def cell(column: str) -> str:
-        if column in LABELS:
-            return f"'{column}', {column}, NULL, NULL"
-        return f"'{column}', NULL, {column}, NULL" if column in METRICS else f"'{column}', NULL, NULL, {column}"
-
-    stacked = f"stack({len(BRONZE_COLUMNS)}, {', '.join(map(cell, BRONZE_COLUMNS))})"
-    cells = bronze.selectExpr(f"{stacked} AS (column_name, text, number, instant)")
-    values = cells.groupBy(cells.columns).agg(F.count("*").alias("copies"))
-    # One weightless value per column keeps the columns of an empty table in the report.
-    listed = bronze.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(BRONZE_COLUMNS))).alias("column_name"), F.lit(0).alias("copies")
+    rows, number = bronze.withColumn("copies", F.lit(1)), validation.finite("value")
+    metrics = _profile(
+        rows,
+        METRICS,
+        F.expr("sum(if(isnan(value), copies, 0)) AS nan_rows"),
+        F.expr("sum(if(abs(value) = double('inf'), copies, 0)) AS infinite_rows"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+    )
+    times = _profile(
+        rows, ("timestamp", "ingest_timestamp"), F.expr("min(value) AS min_time"), F.expr("max(value) AS max_time")
+    )
+    labels = _profile(
+        bronze.groupBy(*LABELS).agg(F.count("*").alias("copies")),
+        LABELS,
+        F.expr("sum(if(value = '', copies, 0)) AS empty_rows"),
+        F.expr("bigint(max(length(value))) AS max_length"),
     )
+    return union_all([metrics, times, labels])
 
-    def rows_with(condition: str, columns: tuple[str, ...] = BRONZE_COLUMNS):
-        return F.when(F.col("column_name").isin(*columns), F.expr(f"sum(if({condition}, copies, 0))"))
 
-    is_null = "text IS NULL AND number IS NULL AND instant IS NULL"
-    columns = union_all([values, listed]).groupBy("column_name")
-    return columns.agg(
-        F.sum("copies").alias("total_rows"),
-        rows_with(is_null).alias("null_rows"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_values"),
-        rows_with("isnan(number)", METRICS).alias("nan_rows"),
-        rows_with("abs(number) = double('inf')", METRICS).alias("infinite_rows"),
-        F.min(validation.finite("number")).alias("min_number"),
-        F.max(validation.finite("number")).alias("max_number"),
-        F.min("instant").alias("min_time"),
-        F.max("instant").alias("max_time"),
-        rows_with("text = ''", LABELS).alias("empty_rows"),
-        F.expr("bigint(max(length(text))) AS max_length"),
+def _profile(rows: DataFrame, columns: tuple[str, ...], *measures: Column) -> DataFrame:
+    """The profile of columns of one type, from rows that each stand for their `copies`."""
+    # One weightless row keeps the columns of an empty table in the report.
+    weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
+    cells = union_all([rows, weightless]).unpivot("copies", list(columns), "column_name", "value")
+    values = cells.groupBy("column_name", "value").agg(F.sum("copies").alias("copies"))
+    return values.groupBy("column_name").agg(
+        F.expr("sum(copies) AS total_rows"),
+        F.expr("sum(if(value IS NULL, copies, 0)) AS null_rows"),
+        F.expr("count(value) AS distinct_values"),
+        *measures,
     )

@@ -1,10 +1,11 @@
-"""What senders really publish, and how the broker delivers it. Payloads never enter a shuffle."""
+"""What senders really publish, and how the broker delivers it. Payloads are never grouped or joined."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import clock, json_text
-from fleetgauge.operators.decode import with_marked_field, with_marked_fields
+from fleetgauge.concurrency import spread
+from fleetgauge.functions import clock
+from fleetgauge.operators.decode import with_field_types, with_sender
 from fleetgauge.schemas import LABELS, METRICS
 from fleetgauge.sources.scratch import materialize
 
@@ -14,14 +15,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     Messages are counted per shape, their list of fields and types. Only the shapes are taken apart.
     """
-    objects = with_marked_fields(messages).where("fields IS NOT NULL")
-    shaped = objects.select(
-        "message_id",
-        "publish_time",
-        F.map_keys("fields").alias("names"),
-        F.transform(F.map_values("fields"), json_text.marked_type).alias("types"),
-    )
-    shapes = shaped.groupBy("names", "types").agg(
+    objects = with_field_types(spread(messages)).where("names IS NOT NULL")
+    shapes = objects.groupBy("names", "types").agg(
         F.expr("count(DISTINCT message_id) AS messages"),
         F.expr("min(publish_time) AS first_seen"),
         F.expr("max(publish_time) AS last_seen"),
@@ -35,7 +30,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     name, json_type = F.col("field_name"), F.col("json_type")
     expected_type = F.when(name.isin("timestamp", *LABELS), "string").when(name.isin(*METRICS), "number")
     return (
-        fields.groupBy(json_text.unmarked_string(F.col("name")).alias("field_name"), "json_type")
+        fields.groupBy(F.col("name").alias("field_name"), "json_type")
         .agg(
             F.expr("sum(messages) AS messages"),
             F.expr("min(first_seen) AS first_seen"),
@@ -51,13 +46,13 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     Payloads are compared by their SHA-256. Every distinct payload has exactly one original, so an hour's
     republished messages are its messages less its originals, and copies never have to meet each other.
     """
-    deliveries = with_marked_field(messages, "server_id").select(
+    deliveries = with_sender(spread(messages)).select(
         "message_id",
         clock.hour_start("publish_time").alias("publish_hour"),
         F.unhex(F.sha2("payload", 256)).alias("digest"),
         F.length("payload").alias("payload_bytes"),
         F.isnull("attr_server_id").alias("is_unattributed"),
-        (F.col("attr_server_id") != json_text.unmarked_string(F.col("server_id"))).alias("is_mismatched"),
+        F.expr("attr_server_id != server_id AS is_mismatched"),
     )
     distinct = materialize(deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("deliveries")))
 

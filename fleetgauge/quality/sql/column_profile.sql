@@ -4,17 +4,20 @@ SELECT
   column_name, count(*) AS total_rows, count(*) - count(x) AS null_rows, count(DISTINCT x) AS distinct_values,
   count(*) FILTER (isnan(x)) AS nan_rows, count(*) FILTER (isinf(x)) AS infinite_rows,
   min(x) FILTER (isfinite(x)) AS min_number, max(x) FILTER (isfinite(x)) AS max_number
-FROM bronze_rows UNPIVOT INCLUDE NULLS (x FOR column_name IN (cpu_usage, memory_usage, disk_io, network_in, network_out))
+FROM bronze_rows
+UNPIVOT INCLUDE NULLS (x FOR column_name IN (cpu_usage, memory_usage, disk_io, network_in, network_out))
 GROUP BY ALL
 UNION ALL BY NAME
 SELECT
   column_name, count(*) AS total_rows, count(*) - count(x) AS null_rows, count(DISTINCT x) AS distinct_values,
   min(x) AS min_time, max(x) AS max_time
-FROM bronze_rows UNPIVOT INCLUDE NULLS (x FOR column_name IN (timestamp, ingest_timestamp))
+FROM bronze_rows
+UNPIVOT INCLUDE NULLS (x FOR column_name IN (timestamp, ingest_timestamp))
 GROUP BY ALL
 UNION ALL BY NAME
 SELECT
   column_name, count(*) AS total_rows, count(*) - count(x) AS null_rows, count(DISTINCT x) AS distinct_values,
   count(*) FILTER (x = '') AS empty_rows, max(length(x)) AS max_length
-FROM bronze_rows UNPIVOT INCLUDE NULLS (x FOR column_name IN (server_id, server_name, server_type, location))
+FROM bronze_rows
+UNPIVOT INCLUDE NULLS (x FOR column_name IN (server_id, server_name, server_type, location))
 GROUP BY ALL

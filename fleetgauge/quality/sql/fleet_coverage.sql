@@ -1,7 +1,8 @@
 -- Configured against reporting servers.
 -- Uses: valid_readings
 WITH seen AS (
-  SELECT server_id, count(DISTINCT timestamp) AS seen_instants, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+  SELECT
+    server_id, count(DISTINCT timestamp) AS seen_instants, min(timestamp) AS first_seen, max(timestamp) AS last_seen
   FROM valid_readings
   GROUP BY ALL
 )

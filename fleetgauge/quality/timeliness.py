@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
-from fleetgauge.operators.ranking import PERCENTILES, percentile_rank, values_at_ranks
+from fleetgauge.operators.ranking import PERCENTILES, count_values, percentile_rank, values_at_ranks
 from fleetgauge.sources.scratch import materialize
 
 
@@ -27,8 +27,9 @@ def ingest_delay_percentiles(readings: DataFrame) -> DataFrame:
         "negative_delays": F.col("value") < 0,
         "late_readings": F.col("value") > clock.REFRESH_PERIOD // clock.MILLISECOND,
     }
-    found = values_at_ranks(delays, ["location", "ingest_date"], ranks, tallies)
-    return found.selectExpr("location", "ingest_date", "value_count AS readings", *ranks, *tallies)
+    keys = ["location", "ingest_date"]
+    found = values_at_ranks(count_values(delays, keys), keys, ranks, tallies)
+    return found.selectExpr(*keys, "value_count AS readings", *ranks, *tallies)
 
 
 def refresh_freshness(readings: DataFrame, attempts: DataFrame) -> DataFrame:

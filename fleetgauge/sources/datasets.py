@@ -1,14 +1,18 @@
 """The inputs of reports: Parquet files or folders that lie side by side in one data folder.
 
-A warehouse is a data folder too. There, bronze stands for `raw_readings`, silver for its valid rows and
-the refresh job's log for `refresh_attempts`.
+A warehouse is a data folder too. There, bronze stands for `raw_readings` and the refresh job's log for
+`refresh_attempts`, and what is stored in silver or gold is not computed again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources import files
+from fleetgauge.functions import clock
+from fleetgauge.operators import gold
+from fleetgauge.operators.silver import newest_date, valid_readings
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 
 
@@ -21,24 +25,39 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(dataset_path(data_dir, name))
 
 
-def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return files.exists(spark, f"{data_dir}/{name}/snapshots")
-
-
 def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored reading, invalid and repeated ones too."""
-    if _has_table(spark, data_dir, "bronze"):
-        return Warehouse(spark, data_dir).bronze.read()
-    return _read(spark, data_dir, "raw_readings", schemas.BRONZE)
+    stored = Warehouse(spark, data_dir)
+    return stored.bronze.read() if stored.has("bronze") else _read(spark, data_dir, "raw_readings", schemas.BRONZE)
 
 
 def read_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver readings: as stored if there is a silver table, else validated on the way."""
-    if _has_table(spark, data_dir, "silver"):
-        return without_bookkeeping(Warehouse(spark, data_dir).silver)
+    stored = Warehouse(spark, data_dir)
+    if stored.has("silver"):
+        return without_bookkeeping(stored.silver)
     return valid_readings(read_raw_readings(spark, data_dir))
 
 
+def read_gold(spark: SparkSession, data_dir: str, name: str, day: date | None = None) -> DataFrame:
+    """The rows of a gold table, or those of one day: as stored if it is, else aggregated on the way."""
+    stored = Warehouse(spark, data_dir)
+    if stored.has(name):
+        return stored.gold[name].read([day.isoformat()] if day else None)
+    readings = read_valid_readings(spark, data_dir)
+    return gold.AGGREGATES[name](readings.where(clock.falls_on("timestamp", F.lit(day))) if day else readings)
+
+
+def newest_reading_date(spark: SparkSession, data_dir: str) -> date | None:
+    """The newest date that has a valid reading."""
+    readings = read_valid_readings(spark, data_dir)
+    if Warehouse(spark, data_dir).has("silver"):
+        return newest_date(readings)
+    # It is nearly always the newest date of any row. Trying that first scans one column instead of seven.
+    last_midnight = read_raw_readings(spark, data_dir).select(clock.midnight(F.max(clock.utc_date("timestamp"))))
+    return newest_date(readings.where(F.col("timestamp") >= last_midnight.scalar())) or newest_date(readings)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting messages, one row per delivery."""
     return _read(spark, data_dir, "metric_messages", schemas.MESSAGES)
@@ -56,17 +75,17 @@ def read_panel_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_refresh_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the refresh, one row per try of a task."""
-    if _has_table(spark, data_dir, "refresh_attempts"):
-        return Warehouse(spark, data_dir).refresh_attempts.read()
+    stored = Warehouse(spark, data_dir)
+    if stored.has("refresh_attempts"):
+        return stored.refresh_attempts.read()
     return _read(spark, data_dir, "refresh_attempts", schemas.REFRESH_ATTEMPTS)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse whose bronze table starts as the folder's readings, which are not copied."""
-    warehouse = Warehouse.temporary(spark)
-    if _has_table(spark, data_dir, "bronze"):
-        bronze = Warehouse(spark, data_dir).bronze
-        warehouse.bronze.attach(map(bronze.locate, bronze.snapshot().folders))
+    stored, trial = Warehouse(spark, data_dir), Warehouse.temporary(spark)
+    if stored.has("bronze"):
+        trial.bronze.attach(map(stored.bronze.locate, stored.bronze.snapshot().folders))
     else:
-        warehouse.bronze.attach([dataset_path(data_dir, "raw_readings")])
-    return warehouse
+        trial.bronze.attach([dataset_path(data_dir, "raw_readings")])
+    return trial

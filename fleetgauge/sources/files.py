@@ -1,10 +1,15 @@
 """Small files and folders on any file system that the cluster's Hadoop configuration can reach."""
 
 import json
+import threading
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere, this at least keeps one process's threads apart.
+_creating = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,6 +50,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
+def older_than(spark: SparkSession, pattern: str, moment: datetime) -> list[str]:
+    """The paths that match a glob pattern and were last modified before `moment`, in ascending order."""
+    old = [status for status in _matches(spark, pattern) if status.getModificationTime() < moment.timestamp() * 1000]
+    return [status.getPath().toString() for status in old]
+
+
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern."""
     statuses = _matches(spark, pattern)
@@ -70,8 +81,9 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(json.dumps(content).encode() + b"\n")
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    with _creating:
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path) if file_system.exists(location) else OSError(f"Cannot create {path}")
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

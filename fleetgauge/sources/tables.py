@@ -4,13 +4,14 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, and
 stores them twice. So every write here is a plain Spark write to a new folder, and only then does a small
 numbered JSON file, the snapshot, say which folders make up the table. The snapshot also notes how far
 each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see
-`Table.superseded_folders`.
+`Table.unused_folders`.
 """
 
 import contextlib
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was published, so the job can simply run again."""
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at `path`."""
+    return files.exists(spark, f"{path}/snapshots")
+
+
 def is_attached(folder: str) -> bool:
     """Whether the folder lies outside its table. Its rows can be of any date."""
     return not folder.startswith("data/")
@@ -99,32 +105,37 @@ class Table:
         self.by_date = by_date
         self.rebalance = rebalance
         self._has_date_column = by_date is not None and self.schema[by_date].dataType == DateType()
+        self._seen = Snapshot()
 
     @property
     def date(self) -> Column:
         """The date by which a row is partitioned."""
         return F.col(self.by_date) if self._has_date_column else clock.utc_date(self.by_date)
 
-    @property
-    def date_name(self) -> Column:
-        """A row's partition, in the form that `date_of` gives."""
-        return F.coalesce(self.date.cast("string"), F.lit(NO_DATE))
+    def falls_on(self, dates: Collection[str]) -> Column:
+        """Whether a row belongs to one of the dates, which are given in the form of `date_of`."""
+        days = F.lit([day for day in dates if day != NO_DATE]).cast("array<date>")
+        return F.coalesce(F.array_contains(days, self.date), F.lit(NO_DATE in dates))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest state, or that of `version`. Version 0 is the table before anything was written."""
-        if version is None:
-            path = files.last_matching(self.spark, f"{self.path}/snapshots/*.json")
-        else:
-            path = self._snapshot_path(version) if version else None
-        return Snapshot(**files.read_json(self.spark, path)) if path else Snapshot()
+        if version is not None:
+            return Snapshot(**files.read_json(self.spark, self._snapshot_path(version))) if version else Snapshot()
+        # Only the first call lists the snapshots; later ones look for successors of the one last seen.
+        newest = self._seen
+        if not newest.version and (path := files.last_matching(self.spark, f"{self.path}/snapshots/*.json")):
+            newest = Snapshot(**files.read_json(self.spark, path))
+        while newest.version and files.exists(self.spark, self._snapshot_path(newest.version + 1)):
+            newest = self.snapshot(newest.version + 1)
+        self._seen = newest
+        return newest
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some dates. Later writes don't affect the result."""
         folders = self.snapshot().folders
         if dates is None:
             return self.scan(folders)
-        candidates = [folder for folder in folders if is_attached(folder) or date_of(folder) in dates]
-        return self.scan(candidates).where(self.date_name.isin(sorted(dates)))
+        return self.scan([*filter(is_attached, folders), *on_dates(folders, dates)]).where(self.falls_on(dates))
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -140,7 +151,8 @@ class Table:
 
     def dates_in(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into: one short string per calendar day."""
-        return {day for (day,) in rows.select(self.date_name).distinct().collect()}
+        days = rows.select(self.date.alias("day")).distinct().selectExpr("string(day)")
+        return {day or NO_DATE for (day,) in days.collect()}
 
     def append(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Add rows, unless their batch was added before. Several jobs may append at once."""
@@ -230,15 +242,19 @@ class Table:
             files.create_json(self.spark, self._snapshot_path(following.version), asdict(following))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.path) from error
+        self._seen = following
 
-    def superseded_folders(self, keep_from_version: int) -> list[str]:
-        """The paths of the table's own folders that only snapshots before `keep_from_version` use.
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The paths of the table's own writes that are older than `since` and have not been part of it since.
 
-        The storage's owner can expire them once no reader or incremental job is behind that version.
+        The storage's owner can expire them, provided that no reader or incremental job is further behind.
         """
-        kept = set(self.snapshot(keep_from_version).folders)
-        earlier = {folder for v in range(1, keep_from_version) for folder in self.snapshot(v).folders}
-        return sorted(self.locate(folder) for folder in earlier - kept if not is_attached(folder))
+        earlier = files.older_than(self.spark, f"{self.path}/snapshots/*.json", since)
+        first = files.read_json(self.spark, earlier[-1])["version"] if earlier else 0
+        snapshots = map(self.snapshot, range(first, self.snapshot().version + 1))
+        used = {folder.split("/")[1] for state in snapshots for folder in state.folders if not is_attached(folder)}
+        written = files.older_than(self.spark, f"{self.path}/data/*", since)
+        return [path for path in written if path.rpartition("/")[2] not in used]
 
     def locate(self, folder: str) -> str:
         """The full path of one of the table's folders."""

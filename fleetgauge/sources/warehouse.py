@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.sources.scratch import scratch_path
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Table, is_table
 
 
 class Warehouse:
@@ -31,6 +31,10 @@ class Warehouse:
         """The table of that name; see `Table` for the options."""
         return Table(self.spark, f"{self.root}/{name}", schema, by_date, rebalance)
 
+    def has(self, name: str) -> bool:
+        """Whether the table of that name has ever been written."""
+        return is_table(self.spark, f"{self.root}/{name}")
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table with the columns of `rows`, and return what was stored."""
         table = self.table(name, rows.schema)

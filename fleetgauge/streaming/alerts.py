@@ -39,7 +39,7 @@ def overload_alerts_table(warehouse: Warehouse) -> Table:
 
 
 def out_of_order_table(warehouse: Warehouse) -> Table:
-    """Instants that reached the overload alerts in a later batch than a newer one of their server."""
+    """Readings that reached the overload alerts in a later batch than a newer one of their server."""
     return warehouse.table("overload_out_of_order", _INSTANT)
 
 
@@ -55,31 +55,25 @@ def start_overload_alerts(rows: DataFrame, warehouse: Warehouse, every: str | No
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         carried = progress.read()
-        with cached(_arriving_instants(readings, carried)) as arriving:
-            with cached(_runs(arriving.where("is_in_order"), carried)) as runs:
-                side_by_side(
-                    warehouse.spark,
-                    partial(alerts.merge, _alerts(runs), by_alert, batch),
-                    partial(out_of_order.append, arriving.where("NOT is_in_order"), batch),
-                )
-                # Last, so that a repeated batch starts from the same past as its first try.
-                progress.replace(upsert(carried, _instants_to_carry(runs), ["server_id"]), batch)
-
-    readings = valid_readings(rows).select("server_id", "timestamp", "is_high_utilization")
+        reached = carried.groupBy("server_id").agg(F.max("timestamp").alias("reached"))
+        compared = join_null_safe(readings, reached, ["server_id"], "left")
+        past = carried.join(readings.select("server_id").distinct(), "server_id", "left_semi")
+        with cached(_runs(past, compared.where("reached IS NULL OR timestamp >= reached"))) as runs:
+            side_by_side(
+                warehouse.spark,
+                partial(alerts.merge, _alerts(runs), by_alert, batch),
+                partial(out_of_order.append, compared.where("timestamp < reached"), batch),
+            )
+            # Last, so that a repeated batch starts from the same past as its first try.
+            progress.replace(upsert(carried, _instants_to_carry(runs), ["server_id"]), batch)
+
+    readings = valid_readings(rows).selectExpr("server_id", "timestamp", "is_high_utilization AS is_high")
     return start(readings, warehouse.checkpoint("overload_alerts"), handle, every)
 
 
-def _arriving_instants(readings: DataFrame, carried: DataFrame) -> DataFrame:
-    instants = readings.groupBy("server_id", "timestamp").agg(F.expr("any(is_high_utilization) AS is_high"))
-    reached = carried.groupBy("server_id").agg(F.expr("max(timestamp) AS reached"))
-    compared = join_null_safe(instants, reached, ["server_id"], "left")
-    return compared.selectExpr(*instants.columns, "reached IS NULL OR timestamp >= reached AS is_in_order")
-
-
-def _runs(instants: DataFrame, carried: DataFrame) -> DataFrame:
-    """The high runs and the last run of every server that has new instants."""
-    past = carried.join(instants.select("server_id").distinct(), "server_id", "left_semi")
-    together = past.unionByName(instants.selectExpr("server_id", "timestamp", "is_high", "1L AS weight"))
+def _runs(past: DataFrame, readings: DataFrame) -> DataFrame:
+    """The high runs and the last run of every server, from its carried instants and its new readings."""
+    together = past.unionByName(readings.selectExpr("server_id", "timestamp", "is_high", "1L AS weight"))
     merged = together.groupBy("server_id", "timestamp").agg(
         F.expr("any(is_high) AS is_high"), F.expr("max(weight) AS weight")
     )

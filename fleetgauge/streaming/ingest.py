@@ -3,7 +3,7 @@
 Input that cannot become a row goes to a reject table with its reason, so it never blocks the stream.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.concurrency import side_by_side
+from fleetgauge.concurrency import side_by_side, spread
 from fleetgauge.operators.decode import accepted, decode_readings, refused, with_arrival_time
 from fleetgauge.plans import refresh
 from fleetgauge.plans.incremental import append_to_silver
@@ -21,15 +21,12 @@ from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.runner import Handler, cached, start
 
 
-def _without_accepted(decoded: DataFrame, payload: str) -> DataFrame:
+def _decode(rows: DataFrame, payload: str = "payload", times: Sequence[str] = ("timestamp",)) -> DataFrame:
     """Only refused payloads are stored, so the others need not be cached with the batch."""
+    decoded = decode_readings(spread(rows), payload, times)
     return decoded.withColumn(payload, F.when(F.col("reason").isNotNull(), F.col(payload)))
 
 
-def _deliveries(messages: DataFrame) -> DataFrame:
-    return with_arrival_time(_without_accepted(decode_readings(messages), "payload"))
-
-
 def _route(decoded: DataFrame, batch: Batch, store: Handler, rejects: Table) -> None:
     with cached(decoded) as rows:
         side_by_side(
@@ -48,11 +45,11 @@ def start_ingest(
     """Append one stamped bronze row per accepted delivery, and call `after_batch` once it is stored."""
 
     def handle(deliveries: DataFrame, batch: Batch) -> None:
-        _route(deliveries, batch, warehouse.bronze.append, warehouse.rejected_messages)
+        _route(_decode(deliveries), batch, warehouse.bronze.append, warehouse.rejected_messages)
         if after_batch:
             after_batch()
 
-    return start(_deliveries(messages), warehouse.checkpoint("ingest"), handle, every)
+    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
 
 
 def start_silver_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -76,8 +73,10 @@ def start_deduplicating_ingest(
         append_new_messages(table, deliveries, batch)
         warehouse.bronze.attach(map(table.locate, table.snapshot().appended), batch)
 
-    handle = partial(_route, store=store, rejects=warehouse.rejected_messages)
-    return start(_deliveries(messages), warehouse.checkpoint("ingest"), handle, every)
+    def handle(deliveries: DataFrame, batch: Batch) -> None:
+        _route(_decode(deliveries), batch, store, warehouse.rejected_messages)
+
+    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
 
 
 def append_new_messages(table: Table, deliveries: DataFrame, batch: Batch) -> None:
@@ -99,9 +98,12 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 def start_json_load(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append archived JSON lines to bronze with their original ingest time. No file is loaded twice."""
-    decoded = decode_readings(lines, payload="line", times=("timestamp", "ingest_timestamp"))
-    handle = partial(_route, store=warehouse.bronze.append, rejects=rejected_lines(warehouse))
-    return start(_without_accepted(decoded, "line"), warehouse.checkpoint("json_load"), handle, every)
+
+    def handle(new_lines: DataFrame, batch: Batch) -> None:
+        decoded = _decode(new_lines, payload="line", times=("timestamp", "ingest_timestamp"))
+        _route(decoded, batch, warehouse.bronze.append, rejected_lines(warehouse))
+
+    return start(lines, warehouse.checkpoint("json_load"), handle, every)
 
 
 def drain_to_gold(

@@ -1,8 +1,8 @@
 """Running a stream whose batches are stored exactly once.
 
-Readings may be days late and must still count, so no watermark could ever release a state store. The
-streams keep their state in dated tables instead. A batch is aggregated on the map side, which a keyed
-state store cannot do for a hot server, and then touches only the dates it concerns.
+Readings may be days late and must still count, so no watermark could ever release a state store: it would
+grow with the whole history. The streams keep their state in dated tables instead. A batch is aggregated on
+the map side, whatever its busiest server sent, and then touches only the dates it concerns.
 """
 
 from collections.abc import Callable, Iterator
