@@ -8,6 +8,9 @@ a time and numbers such as `1f`. The expressions here close those gaps without l
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type for `parse_sealed` when all fields are wanted, as text.
+ANY_OBJECT = "map<string, string>"
+
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -24,27 +27,31 @@ _STRING_MARK = "s"
 _QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def object_with(fields: str) -> str:
+    """The type for `parse_sealed` when only some fields, given as a Spark schema, are wanted."""
+    return f"struct<seal string, {fields}>"
 
 
 def parse_sealed(text: Column, object_type: str) -> Column:
-    """Parse the text as the content of an array between two keys that are its own hash.
+    """Parse `[<seal>, <text>, <seal>]`, where a seal is an object that holds the text's hash.
 
-    No text can forge these seals, so the parser finds both, with one element between them, only if the
-    text is exactly one JSON value. Pass the result to `sealed_object`.
+    No text can forge its own hash, so the parser finds both seals with one element between them only if
+    the text is exactly one JSON value. Pass the result to `sealed_object`.
     """
-    parts = [F.lit('{"sealed":{"'), _seal(text), F.lit('":['), text, F.lit('],"'), _seal(text), F.lit('":null}}')]
-    schema = f"sealed map<string, array<{object_type}>>, unparsed string"
-    return F.from_json(F.concat(*parts), schema, _PARSER_OPTIONS)
+    seal = [F.lit('{"seal":"'), _hash(text), F.lit('"}')]
+    enclosed = F.concat(F.lit('{"items":['), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]}"))
+    return F.from_json(enclosed, f"items array<{object_type}>, unparsed string", _PARSER_OPTIONS)
 
 
 def sealed_object(parsed: Column, text: Column) -> Column:
     """What `parse_sealed` found, or null unless the text was exactly one JSON object of the wanted type."""
-    values = F.get(F.map_values(parsed["sealed"]), 0)
-    is_sealed = F.map_keys(parsed["sealed"]) == F.array_repeat(_seal(text), 2)
-    is_whole = parsed["unparsed"].isNull() & is_sealed & (F.size(values) == 1)
-    return F.when(is_whole & ~_has_foreign_infinity(text), F.get(values, 0))
+    first, found, last = (F.get(parsed["items"], place) for place in range(3))
+    is_sealed = (F.size(parsed["items"]) == 3) & (first["seal"] == _hash(text)) & (last["seal"] == first["seal"])
+    return F.when(parsed["unparsed"].isNull() & is_sealed & ~_has_foreign_infinity(text), found)
+
+
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _has_foreign_infinity(text: Column) -> Column:

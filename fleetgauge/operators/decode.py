@@ -18,10 +18,10 @@ def decode_readings(rows: DataFrame, payload: str = "payload", times: Sequence[s
     """
 
     def reading_with(metric_type: str) -> str:
-        types = dict.fromkeys((*LABELS, *times), "string") | dict.fromkeys(METRICS, metric_type)
-        return f"struct<{', '.join(map(':'.join, types.items()))}>"
+        texts = [f"{name} string" for name in (*LABELS, *times)]
+        return json_text.object_with(", ".join([*texts, *[f"{name} {metric_type}" for name in METRICS]]))
 
-    # Reading numbers as text is three times slower, so only the payloads that need it are read that way.
+    # Reading numbers as text is much slower, so only the payloads that need it are read that way.
     text, plain, loose = F.col("_text"), F.col("_plain"), F.col("_loose")
     parsed = _with_object(rows.withColumn("_text", _utf8(payload)), "_plain", text, reading_with("double"))
     parsed = _with_object(parsed, "_loose", F.when(plain.isNull(), text), reading_with("string"))
@@ -65,7 +65,7 @@ def with_field_types(messages: DataFrame) -> DataFrame:
     Both are null unless the payload is exactly one JSON object.
     """
     marked = messages.withColumn("_text", json_text.mark_strings(_utf8("payload")))
-    parsed = _with_object(marked, "_fields", F.col("_text"), "map<string, string>")
+    parsed = _with_object(marked, "_fields", F.col("_text"), json_text.ANY_OBJECT)
     names = F.transform(F.map_keys("_fields"), json_text.unmarked).alias("names")
     types = F.transform(F.map_values("_fields"), json_text.marked_type).alias("types")
     return parsed.select(*messages.columns, _evaluated_once(names, types))
@@ -74,7 +74,7 @@ def with_field_types(messages: DataFrame) -> DataFrame:
 def with_sender(messages: DataFrame) -> DataFrame:
     """Add the payload's `server_id`, if the payload is exactly one JSON object and has it as a string."""
     texts = messages.withColumn("_text", _utf8("payload"))
-    parsed = _with_object(texts, "_fields", F.col("_text"), "struct<server_id: variant>")
+    parsed = _with_object(texts, "_fields", F.col("_text"), json_text.object_with("server_id variant"))
     sender = F.expr("if(schema_of_variant(_fields.server_id) = 'STRING', string(_fields.server_id), NULL)")
     return parsed.select(*messages.columns, sender.alias("server_id"))
 

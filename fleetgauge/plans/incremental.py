@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge import schemas
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.operators import gold
 from fleetgauge.operators.joins import join_null_safe, union_all
 from fleetgauge.operators.silver import silver_rows
-from fleetgauge.plans.rebuild import BRONZE_VERSION, SILVER_VERSION, rebuild_gold_dates, rebuild_silver
+from fleetgauge.plans.rebuild import BRONZE_VERSION, SILVER_VERSION, rebuild_gold_dates, revalidate_bronze
 from fleetgauge.sources.tables import Batch, Snapshot, Table, dates_of
 from fleetgauge.sources.warehouse import Warehouse
 
@@ -21,8 +22,8 @@ def append_to_silver(bronze: Table, silver: Table) -> DataFrame:
     no row new again. Rows and progress are published together, so no run can append a row twice.
     """
     base = silver.snapshot()
-    if BRONZE_VERSION not in base.marks:
-        rebuild_silver(bronze, silver)
+    if not base.marks.get(BRONZE_VERSION):
+        revalidate_bronze(bronze, silver)
         return silver.read()
 
     versions = range(base.marks[BRONZE_VERSION] + 1, bronze.snapshot().version + 1)
@@ -33,30 +34,34 @@ def append_to_silver(bronze: Table, silver: Table) -> DataFrame:
     return silver.scan(appended)
 
 
-def refresh_touched_dates(warehouse: Warehouse) -> set[str]:
-    """Rebuild, in all gold tables, just the dates on which silver has changed since. Returns those dates.
+def rebuild_touched_dates(warehouse: Warehouse, name: str) -> set[str]:
+    """Rebuild just the dates of a gold table on which silver has changed since. Returns those dates.
 
     The date is part of every gold key, so the result equals a full rebuild however late a reading is.
     """
     silver = warehouse.silver.snapshot()
+    built_from = warehouse.gold[name].snapshot().marks.get(SILVER_VERSION)
+    if not built_from:
+        return rebuild_gold_dates(warehouse, name, silver)
+    if built_from == silver.version:
+        return set()
+    changed = set(silver.folders).symmetric_difference(warehouse.silver.snapshot(built_from).folders)
+    return rebuild_gold_dates(warehouse, name, silver, dates_of(changed))
 
-    def refresh_table(name: str) -> set[str]:
-        built_from = warehouse.gold[name].snapshot().marks.get(SILVER_VERSION)
-        if not built_from:
-            return rebuild_gold_dates(warehouse, name, silver)
-        if built_from == silver.version:
-            return set()
-        changed = set(silver.folders).symmetric_difference(warehouse.silver.snapshot(built_from).folders)
-        return rebuild_gold_dates(warehouse, name, silver, dates_of(changed))
 
-    rebuilt = side_by_side(warehouse.spark, *[partial(refresh_table, name) for name in warehouse.gold])
-    return set().union(*rebuilt)
+def _silver_task(warehouse: Warehouse) -> None:
+    append_to_silver(warehouse.bronze, warehouse.silver)
+
+
+# The tasks that make `refresh.refresh` incremental.
+TASKS = {"silver": _silver_task} | {name: partial(rebuild_touched_dates, name=name) for name in schemas.GOLD}
 
 
 def catch_up(warehouse: Warehouse) -> set[str]:
-    """The incremental refresh: append to silver, then rebuild the touched dates of gold and return them."""
-    append_to_silver(warehouse.bronze, warehouse.silver)
-    return refresh_touched_dates(warehouse)
+    """Append to silver, then rebuild the touched dates of all gold tables and return them."""
+    _silver_task(warehouse)
+    rebuilds = [partial(rebuild_touched_dates, warehouse, name) for name in warehouse.gold]
+    return set().union(*side_by_side(warehouse.spark, *rebuilds))
 
 
 def upsert_hourly(hourly: Table, new_readings: DataFrame, batch: Batch) -> DataFrame:

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.plans import backfill, curation, rebuild, refresh, retention
-from fleetgauge.sources.datasets import read_messages, read_valid_readings, trial_warehouse
+from fleetgauge.sources.datasets import read_messages, read_raw_readings, read_valid_readings, trial_warehouse
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table: every valid reading with its delay, high-utilization flag, date and hour."""
-    warehouse = trial_warehouse(spark, data_dir)
-    rebuild.rebuild_silver(warehouse.bronze, warehouse.silver)
+    warehouse = Warehouse.temporary(spark)
+    rebuild.rebuild_silver(read_raw_readings(spark, data_dir), warehouse.silver)
     return without_bookkeeping(warehouse.silver)
 
 

@@ -1,7 +1,7 @@
 """Rebuilding silver from bronze and gold from silver.
 
 Each table's snapshot notes which version of its source it was built from. That is how the incremental
-jobs and a resumed refresh know what is left to do.
+jobs know what is left to do. Version 0 stands for an unknown source, and makes them start afresh.
 """
 
 from pyspark.sql import DataFrame
@@ -23,10 +23,15 @@ def silver_marks(bronze: Snapshot) -> Marks:
     return {BRONZE_VERSION: bronze.version, ARCHIVE_VERSION: bronze.marks.get(ARCHIVE_VERSION, 0)}
 
 
-def rebuild_silver(bronze: Table, silver: Table) -> None:
-    """Create or wholly replace silver with the valid rows of bronze."""
+def rebuild_silver(rows: DataFrame, silver: Table, source: Snapshot | None = None) -> None:
+    """Create or wholly replace silver with the valid ones of any bronze rows, or of bronze as of `source`."""
+    silver.replace(silver_rows(rows), marks=silver_marks(source or Snapshot()))
+
+
+def revalidate_bronze(bronze: Table, silver: Table) -> None:
+    """Create or wholly replace silver with the valid rows of the bronze table."""
     source = bronze.snapshot()
-    silver.replace(silver_rows(bronze.scan(source.folders)), marks=silver_marks(source))
+    rebuild_silver(bronze.scan(source.folders), silver, source)
 
 
 def rebuild_gold(readings: DataFrame, warehouse: Warehouse, name: str) -> None:

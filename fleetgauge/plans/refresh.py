@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge import schemas
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.operators.joins import union_all
-from fleetgauge.plans.rebuild import SILVER_VERSION, rebuild_gold_dates, rebuild_silver
+from fleetgauge.plans.rebuild import rebuild_gold_dates, revalidate_bronze
 from fleetgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,12 @@ Task = Callable[[Warehouse], object]
 
 RETRY_DELAY = timedelta(minutes=5)
 
+# The log's marks hold the time of the last run and, under each task's name, its state in that run.
+_SCHEDULED_AT = "scheduled_at"
+
 
 def _silver_task(warehouse: Warehouse) -> None:
-    rebuild_silver(warehouse.bronze, warehouse.silver)
+    revalidate_bronze(warehouse.bronze, warehouse.silver)
 
 
 def _gold_task(name: str, warehouse: Warehouse) -> None:
@@ -54,14 +57,18 @@ class RefreshError(RuntimeError):
 
 
 def refresh(
-    warehouse: Warehouse, retry_delay: timedelta = RETRY_DELAY, tasks: Mapping[str, Task] = TASKS
+    warehouse: Warehouse,
+    retry_delay: timedelta = RETRY_DELAY,
+    tasks: Mapping[str, Task] = TASKS,
+    scheduled_at: datetime | None = None,
 ) -> dict[str, str]:
     """Run the tasks, record every try in `refresh_attempts` and return each task's final state.
 
     A failed task is tried once more after `retry_delay`. Only silver holds up other tasks.
     Raises `RefreshError` at the end if any task has not succeeded.
     """
-    scheduled_at = datetime.now(UTC)
+    scheduled_at = scheduled_at or datetime.now(UTC)
+    warehouse.refresh_attempts.mark({_SCHEDULED_AT: scheduled_at.isoformat()} | dict.fromkeys(tasks, "scheduled"))
     runs = {name: partial(_try_twice, name, task, warehouse, retry_delay) for name, task in tasks.items()}
     attempts = runs.pop("silver")() if "silver" in runs else []
     if attempts and attempts[-1].run_state != "success":
@@ -77,28 +84,27 @@ def refresh(
     return outcomes
 
 
-def resume(warehouse: Warehouse, retry_delay: timedelta = RETRY_DELAY) -> dict[str, str]:
+def resume(
+    warehouse: Warehouse, retry_delay: timedelta = RETRY_DELAY, tasks: Mapping[str, Task] = TASKS
+) -> dict[str, str]:
     """Run only the tasks that the last refresh left unfinished, whether they failed or were killed."""
-    silver_version = warehouse.silver.snapshot().version
-    if not silver_version or warehouse.refresh_attempts.snapshot().marks.get("silver") == "failed":
-        return refresh(warehouse, retry_delay)
-    unfinished = {
-        name: TASKS[name]
-        for name, table in warehouse.gold.items()
-        if table.snapshot().marks.get(SILVER_VERSION) != silver_version
-    }
-    return refresh(warehouse, retry_delay, unfinished)
+    states = warehouse.refresh_attempts.snapshot().marks
+    unfinished = {name: task for name, task in tasks.items() if states.get(name) != "success"}
+    scheduled_at = datetime.fromisoformat(states[_SCHEDULED_AT]) if states else None
+    return refresh(warehouse, retry_delay, unfinished, scheduled_at)
 
 
 def _try_twice(name: str, task: Task, warehouse: Warehouse, retry_delay: timedelta) -> list[Attempt]:
     def attempt(try_number: int) -> Attempt:
-        started_at, state = datetime.now(UTC), "success"
+        started_at = datetime.now(UTC)
         try:
             task(warehouse)
         except Exception:
             log.exception("Try %d of task %s failed", try_number, name)
-            state = "failed"
-        return Attempt(name, try_number, state, started_at, datetime.now(UTC))
+            return Attempt(name, try_number, "failed", started_at, datetime.now(UTC))
+        # Noted at once, so that the task isn't repeated if the run is killed later on.
+        warehouse.refresh_attempts.mark({name: "success"})
+        return Attempt(name, try_number, "success", started_at, datetime.now(UTC))
 
     first = attempt(1)
     if first.run_state == "success":

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from fleetgauge.functions import clock
 from fleetgauge.sources import files
 
-Marks = dict[str, int | str]
+Marks = dict[str, int | float | str | None]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # What Spark calls the partition of rows without a date.
@@ -167,6 +167,10 @@ class Table:
         folders = [files.qualified(self.spark, path) for path in paths]
         self._add(folders, batch or Batch(f"attached-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(folders))}", 0))
 
+    def mark(self, marks: Marks) -> None:
+        """Note a job's progress without changing any row."""
+        self._add([], None, marks)
+
     def _add(self, folders: list[str], batch: Batch | None, marks: Marks | None = None) -> None:
         marks = marks_of(batch) | (marks or {})
         while not (base := self.snapshot()).holds(batch) and (folders or marks or not base.version):

@@ -1,5 +1,6 @@
 """The folder that holds one installation's tables and stream checkpoints."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def unused_folders(self, name: str, since: datetime) -> list[str]:
+        """`Table.unused_folders` for the table of that name, whatever its columns."""
+        return self.table(name, StructType()).unused_folders(since)
+
     def checkpoint(self, stream: str) -> str:
         """Where the stream of that name records its progress."""
         return f"{self.root}/checkpoints/{stream}"

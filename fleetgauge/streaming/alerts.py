@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.concurrency import side_by_side
+from fleetgauge.concurrency import side_by_side, spread
 from fleetgauge.functions import outliers, validation
 from fleetgauge.operators.decode import accepted, decode_readings
 from fleetgauge.operators.joins import join_null_safe, upsert
@@ -133,12 +133,11 @@ def start_cpu_alerts(messages: DataFrame, warehouse: Warehouse, every: str | Non
     """Check arriving messages against the stored baselines, and append each unusual one once."""
     alerts, baselines = cpu_alerts_table(warehouse), cpu_baselines_table(warehouse).read()
 
-    def handle(readings: DataFrame, batch: Batch) -> None:
+    def handle(deliveries: DataFrame, batch: Batch) -> None:
+        readings = accepted(decode_readings(spread(deliveries))).where(validation.is_valid())
         z_score = outliers.z_score("cpu_usage", "baseline_mean", "deviation")
         scored = join_null_safe(readings, baselines, ["server_id"]).withColumn("z_score", z_score)
-        with cached(scored.where(outliers.is_unusual("z_score"))) as unusual:
+        with cached(scored.where(outliers.is_unusual("z_score")).select(alerts.schema.names)) as unusual:
             append_new_messages(alerts, unusual, batch)
 
-    valid = accepted(decode_readings(messages)).where(validation.is_valid())
-    readings = valid.select("message_id", "publish_time", "server_id", "timestamp", "cpu_usage")
-    return start(readings, warehouse.checkpoint("cpu_alerts"), handle, every)
+    return start(messages, warehouse.checkpoint("cpu_alerts"), handle, every)

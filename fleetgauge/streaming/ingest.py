@@ -36,6 +36,11 @@ def _route(decoded: DataFrame, batch: Batch, store: Handler, rejects: Table) ->
         )
 
 
+def readings_of(messages: DataFrame) -> DataFrame:
+    """The bronze rows that a stream of messages gives, for the live tables to work on."""
+    return with_arrival_time(accepted(decode_readings(messages))).select(*schemas.BRONZE_COLUMNS)
+
+
 def start_ingest(
     messages: DataFrame,
     warehouse: Warehouse,

@@ -20,6 +20,12 @@ def live_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"live_{name}", schemas.GOLD[name], by_date="metric_date", rebalance=True)
 
 
+def _aggregated_columns(rows: DataFrame) -> DataFrame:
+    """Spark cannot prune a batch's columns once it has been handed over, so they are chosen before."""
+    kept = [*schemas.LABELS, *schemas.METRICS, "is_high_utilization", "metric_date", "hour_of_day"]
+    return valid_readings(rows).selectExpr(*kept)
+
+
 def _start_rollup(
     rows: DataFrame, warehouse: Warehouse, name: str, rollup: gold.Rollup, every: str | None
 ) -> StreamingQuery:
@@ -31,7 +37,7 @@ def _start_rollup(
     def handle(readings: DataFrame, batch: Batch) -> None:
         table.merge(gold.stamped(rollup.build(readings)), add_up, batch)
 
-    return start(valid_readings(rows), warehouse.checkpoint(f"live_{name}"), handle, every)
+    return start(_aggregated_columns(rows), warehouse.checkpoint(f"live_{name}"), handle, every)
 
 
 def start_hourly(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -56,4 +62,4 @@ def start_location(rows: DataFrame, warehouse: Warehouse, every: str | None = No
             rebuilt = locations.stage(gold.stamped(gold.locations_from_servers(servers.scan(touched))))
             locations.publish(base, rebuilt, on_dates(base.folders, dates_of(touched)), marks_of(batch))
 
-    return start(valid_readings(rows), warehouse.checkpoint("live_gold_location"), handle, every)
+    return start(_aggregated_columns(rows), warehouse.checkpoint("live_gold_location"), handle, every)
