@@ -35,7 +35,8 @@ def fit_kmeans(
     """
     tasks = max(_MIN_TASKS, math.ceil(size / _POINTS_PER_TASK))
     laid_out = points.repartition(tasks, *keys).sortWithinPartitions(*keys).select("features")
-    fits = [partial(kmeans.copy().setSeed(seed).fit, laid_out) for seed in range(starts)]
+    # The block solver fails when there are fewer distinct points than clusters.
+    fits = [partial(kmeans.copy().setParams(seed=seed, solver="row").fit, laid_out) for seed in range(starts)]
     return min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
 

@@ -18,17 +18,18 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
-        return connection.sql(sql).to_arrow_table()
+        return _in_utc(connection.sql(sql).to_arrow_table())
+
+
+def _in_utc(table: pa.Table) -> pa.Table:
+    types = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _in_order(table: pa.Table) -> pa.Table:
     """The rows sorted by their exact columns, and only then by those that carry rounding noise."""
-    fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    keys = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in keys])
+    keys = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return _in_utc(table).sort_by([(field.name, "ascending") for field in keys])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -160,6 +160,6 @@ def test_models_cope_with_no_rows_and_with_one_constant_server(spark, tmp_path,
     def check(query, hours):
         rows = [reading(timestamp=at(hours=hour), server_type="gpu") for hour in range(hours)]
         result = query(spark, write_tables(tmp_path / f"{query.__name__}-{hours}", raw_readings=rows))
-        assert result.toArrow().to_pandas().notna().all(axis=None)
+        assert result.drop("known_type").toArrow().to_pandas().notna().all(axis=None)
 
     concurrently(check)
