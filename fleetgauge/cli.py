@@ -138,7 +138,7 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that a table has not used for some days. Nothing is deleted."""
     since = datetime.now(UTC) - timedelta(days=options.days)
-    for folder in warehouse.unused_folders(options.table, since):
+    for folder in warehouse.open(options.table).unused_folders(since):
         print(folder)
 
 
@@ -162,8 +162,17 @@ def _watch_cpu(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Show the first rows of a report on a warehouse or data folder, or write all of them as Parquet."""
-    rows = REPORTS[options.name](warehouse.spark, warehouse.root)
+    """Run a report on a warehouse or a data folder."""
+    _deliver(REPORTS[options.name](warehouse.spark, warehouse.root), options)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -180,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    batched, messages, ongoing, retried, loaded = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    batched, messages, ongoing, retried, loaded, shown = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     batched.add_argument("--batch-bytes", type=int, default=streams.DEFAULT_BATCH_BYTES, help="of files per batch")
     origin = messages.add_mutually_exclusive_group(required=True)
     origin.add_argument("--messages", metavar="PATH", help="Parquet files of deliveries")
@@ -189,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     ongoing.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, end once caught up")
     retried.add_argument("--retry-delay", type=_seconds, default=refresh.RETRY_DELAY, metavar="SECONDS")
     loaded.add_argument("--source", required=True, metavar="PATH")
+    shown.add_argument("--output", metavar="FOLDER", help="write all rows there, instead of showing the first few")
 
     variant = command("ingest", _ingest, messages, batched, ongoing).add_mutually_exclusive_group()
     variant.add_argument("--deduplicate", action="store_true", help="store a redelivered message only once")
@@ -220,9 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     command("live", _live, messages, batched, ongoing).add_argument("table", choices=LIVE_TABLES)
     watched = command("watch-cpu", _watch_cpu, messages, batched, ongoing)
     watched.add_argument("--relearn", action="store_true", help="replace the stored baselines first")
-    reported = command("report", _report)
+    reported = command("report", _report, shown)
     reported.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    reported.add_argument("--output", metavar="FOLDER", help="must not exist yet")
+    command("sql", _sql, shown).add_argument("query")
     return parser
 
 

@@ -48,7 +48,7 @@ class Dashboard:
 
 
 def export_dashboard(warehouse: Warehouse, selection: Selection = DEFAULT_SELECTION) -> Dashboard:
-    """Answer every panel from the stored gold tables and replace the tables `dashboard/<panel>`."""
+    """Answer every panel from the stored gold tables and replace the tables `dashboard_<panel>`."""
     health, hourly, locations = (warehouse.gold[f"gold_{name}"].read() for name in ("health", "hourly", "location"))
     has_data = bool(warehouse.gold["gold_health"].snapshot().folders)
     if not has_data:
@@ -57,7 +57,7 @@ def export_dashboard(warehouse: Warehouse, selection: Selection = DEFAULT_SELECT
 
     def store_all(builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         def store(name: str) -> tuple[str, DataFrame]:
-            return name, warehouse.store(f"dashboard/{name}", builders[name]())
+            return name, warehouse.store(f"dashboard_{name}", builders[name]())
 
         return dict(side_by_side(warehouse.spark, *[partial(store, name) for name in builders]))
 

@@ -102,8 +102,7 @@ def location_summary(locations: DataFrame, selection: Selection = DEFAULT_SELECT
 def cpu_heatmap(summary: DataFrame, server_types: Sequence[str] = SERVER_TYPES) -> DataFrame:
     """The mean CPU of `location_summary` as a grid with one column per given type; an empty cell is null."""
     shown = summary.where(F.col("server_type").isin(list(server_types)))
-    cells = [F.max(F.when(F.col("server_type") == kind, F.col("avg_cpu"))).alias(kind) for kind in server_types]
-    return shown.groupBy("location").agg(*cells)
+    return shown.groupBy("location").pivot("server_type", list(server_types)).max("avg_cpu")
 
 
 def health_bands(health: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,8 +25,10 @@ NEAR_LIMIT = 75
 REGULARIZATION = 1e-3
 TRAINING_STEPS = 20
 
-# Risks are given to this many decimals, beyond which only the order of summation shows.
-RISK_DECIMALS = 6
+# Weights are kept to this many decimals. Beyond them the order of summation shows, and reruns would differ.
+WEIGHT_DECIMALS = 5
+
+_LABEL = "double(next_overloaded) AS label"
 
 
 def hourly_examples(readings: DataFrame) -> DataFrame:
@@ -67,18 +69,25 @@ def overload_risks(readings: DataFrame, day: date | None) -> DataFrame:
     Until the history shows both outcomes, the hour's own share of high readings stands in for a model.
     """
     first_hour = clock.first_hour_of(day)
-    examples = materialize(hourly_examples(readings).where("next_overloaded IS NOT NULL")).withColumns(
-        {"features": array_to_vector("features"), "label": F.expr("double(next_overloaded)")}
+    examples = materialize(hourly_examples(readings).where("next_overloaded IS NOT NULL"))
+    training = examples.where(F.col("hour") < first_hour - 1)
+    risk = _learn_risk(training) if _has_both_outcomes(training) else F.col("high_share")
+    return examples.where(F.col("hour").between(first_hour, first_hour + 23)).select(
+        "server_id",
+        clock.start_of_hour(F.col("hour")).alias("hour_start"),
+        "high_share",
+        "next_overloaded",
+        risk.alias("risk"),
     )
-    training = examples.where(F.col("hour") + 1 < first_hour)
-    tested = examples.where(F.col("hour").between(first_hour, first_hour + 23))
 
-    risk = F.col("high_share")
-    if _has_both_outcomes(training):
-        model = LogisticRegression(regParam=REGULARIZATION, maxIter=TRAINING_STEPS).fit(training)
-        tested, risk = model.transform(tested), F.round(vector_to_array("probability")[1], RISK_DECIMALS)
-    hour_start = clock.start_of_hour(F.col("hour")).alias("hour_start")
-    return tested.select("server_id", hour_start, "high_share", "next_overloaded", risk.alias("risk"))
+
+def _learn_risk(examples: DataFrame) -> Column:
+    """The fitted model, as an expression of an example's features."""
+    labelled = examples.select(array_to_vector("features").alias("features"), F.expr(_LABEL))
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=TRAINING_STEPS).fit(labelled)
+    intercept, *weights = (round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _has_both_outcomes(examples: DataFrame) -> bool:
@@ -90,7 +99,7 @@ def ranking_quality(risks: DataFrame) -> Quality:
     scores = {"risk_auc": "risk", "high_share_auc": "high_share"}
     if not _has_both_outcomes(risks):
         return dict.fromkeys(scores)
-    labelled = risks.withColumn("label", F.expr("double(next_overloaded)"))
+    labelled = risks.selectExpr(*scores.values(), _LABEL)
     evaluators = [BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0) for score in scores.values()]
     areas = side_by_side(risks.sparkSession, *[partial(area.evaluate, labelled) for area in evaluators])
     return dict(zip(scores, areas))

@@ -53,7 +53,7 @@ def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each date's rows are after old readings were archived and gold was refreshed again."""
     warehouse = trial_warehouse(spark, data_dir)
     retention.archive_expired(warehouse)
-    refresh.refresh(warehouse, retry_delay=timedelta(0))
+    rebuild.rebuild_gold_dates(warehouse, "gold_hourly", warehouse.silver.snapshot())
     return retention.retention_summary(warehouse)
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.quality import bronze, messages, senders, timeliness
+from fleetgauge.quality import bronze, faults, messages, senders, timeliness
 from fleetgauge.sources.datasets import (
     read_fleet_servers,
+    read_gold,
     read_messages,
     read_raw_readings,
     read_refresh_attempts,
@@ -56,3 +57,18 @@ def refresh_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stored readings wait until a refresh makes them visible, per hour of arrival."""
     attempts = read_refresh_attempts(spark, data_dir)
     return timeliness.refresh_freshness(read_valid_readings(spark, data_dir), attempts)
+
+
+def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servers whose clock is unset, runs ahead or ticks in whole seconds."""
+    return faults.clock_faults(read_valid_readings(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server types and locations that differ from a more common one only in case or padding."""
+    return faults.label_variants(read_gold(spark, data_dir, "gold_health"))
+
+
+def metric_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a server keeps reporting but one of its metrics is missing."""
+    return faults.metric_outages(read_valid_readings(spark, data_dir))

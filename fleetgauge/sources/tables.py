@@ -37,12 +37,14 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its folders, those among them that brought new rows, and the jobs' progress."""
+    """One state of a table: its folders, those that brought new rows, the jobs' progress and how to read it."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    schema: dict | None = None
+    by_date: str | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been stored already."""
@@ -58,6 +60,11 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/snapshots")
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the tables in a folder."""
+    return [path.split("/")[-2] for path in files.matching(spark, f"{folder}/*/snapshots")]
+
+
 def is_attached(folder: str) -> bool:
     """Whether the folder lies outside its table. Its rows can be of any date."""
     return not folder.startswith("data/")
@@ -107,6 +114,14 @@ class Table:
         self._has_date_column = by_date is not None and self.schema[by_date].dataType == DateType()
         self._seen = Snapshot()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the schema that it was last written with."""
+        newest = cls(spark, path, StructType()).snapshot()
+        if not newest.version:
+            raise FileNotFoundError(f"There is no table at {path}.")
+        return cls(spark, path, StructType.fromJson(newest.schema), newest.by_date)
+
     @property
     def date(self) -> Column:
         """The date by which a row is partitioned."""
@@ -241,6 +256,8 @@ class Table:
             folders=[folder for folder in base.folders if folder not in removed] + add,
             appended=add if new_rows else [],
             marks=base.marks | (marks or {}),
+            schema=self.schema.jsonValue(),
+            by_date=self.by_date,
         )
         try:
             files.create_json(self.spark, self._snapshot_path(following.version), asdict(following))

@@ -1,6 +1,5 @@
 """The folder that holds one installation's tables and stream checkpoints."""
 
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.sources.scratch import scratch_path
-from fleetgauge.sources.tables import Table, is_table
+from fleetgauge.sources.tables import Table, is_table, tables_in
 
 
 class Warehouse:
@@ -42,9 +41,14 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def unused_folders(self, name: str, since: datetime) -> list[str]:
-        """`Table.unused_folders` for the table of that name, whatever its columns."""
-        return self.table(name, StructType()).unused_folders(since)
+    def open(self, name: str) -> Table:
+        """Any table that has been written, for a reader who doesn't know its schema."""
+        return Table.open(self.spark, f"{self.root}/{name}")
+
+    def create_views(self) -> None:
+        """Make the present state of every table available to `spark.sql` under the table's name."""
+        for name in tables_in(self.spark, self.root):
+            self.open(name).read().createOrReplaceTempView(name)
 
     def checkpoint(self, stream: str) -> str:
         """Where the stream of that name records its progress."""

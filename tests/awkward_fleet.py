@@ -61,7 +61,7 @@ def _measured(chance: random.Random, cpu: float, memory: float) -> dict:
 
 
 def _steady_servers(chance: random.Random) -> list[dict]:
-    """Hourly senders: one shifts its level, one leaks memory, two are overloaded for days and one is frozen."""
+    """One shifts its level, one leaks memory, two are overloaded for days, one is frozen and loses a metric."""
     loads = {
         "shifting": lambda hour: (20 if hour < 100 else 60, 30),
         "leaking": lambda hour: (30, 20 + hour / 4),
@@ -74,7 +74,10 @@ def _steady_servers(chance: random.Random) -> list[dict]:
         for name, load in loads.items()
         for hour in range(12 * 24)
     ]
-    return rows + [reading("frozen", at(minutes=50 * step), cpu_usage=50.0, memory_usage=75.0) for step in range(340)]
+    frozen = [reading("frozen", at(minutes=50 * step), cpu_usage=50.0, memory_usage=75.0) for step in range(340)]
+    for row in frozen[:4] + frozen[100:160] + frozen[-10:]:
+        row["disk_io"] = None
+    return rows + frozen
 
 
 def _erratic_servers(chance: random.Random) -> list[dict]:

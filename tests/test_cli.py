@@ -38,6 +38,7 @@ def test_from_messages_and_archives_to_dashboard_and_report(warehouse, tmp_path,
         f"live latest_state --messages {inbox}",
         f"report health_trend --output {tmp_path / 'trend'}",
         "unused bronze --days 0",
+        "sql 'SELECT reason FROM rejected_messages'",
     ]:
         assert run(line) == 0, line
 
@@ -46,7 +47,7 @@ def test_from_messages_and_archives_to_dashboard_and_report(warehouse, tmp_path,
     assert values(status.latest_state_table(warehouse).read(), "server_id") == ["sent"]
     assert pq.read_table(tmp_path / "trend").num_rows == 2
     printed = capsys.readouterr().out
-    assert "Stored the panels of 2025-03-21." in printed and "/bronze/data/" in printed
+    assert "Stored the panels of 2025-03-21." in printed and "/bronze/data/" in printed and "bad_json" in printed
 
 
 def test_a_table_can_be_rebuilt_from_another_data_folder(warehouse, tmp_path, run):

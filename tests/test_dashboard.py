@@ -74,7 +74,7 @@ def test_the_export_stores_every_panel_for_one_selection(spark, warehouse):
     stored = export_dashboard(warehouse, Selection(locations=["asia"], metric_date=FIRST_DAY)).panels
 
     assert set(stored) == {"filter_options", "worst_servers", "kpis", "hourly", "traffic", "location", "heatmap"}
-    assert all(warehouse.has(f"dashboard/{name}") for name in stored)
+    assert all(warehouse.open(f"dashboard_{name}").read().columns == stored[name].columns for name in stored)
     assert values(stored["worst_servers"], "server_name") == ["name-old"]
     assert values(stored["hourly"], "total_net_in") == [400.0]
     assert values(stored["heatmap"], "location", "web", "cache") == [("asia", 10.0, None)]

@@ -57,6 +57,9 @@ DEFINED_QUERIES = {
     quality.refresh_freshness: "refresh_freshness",
     quality.reporting_gaps: "reporting_gaps",
     quality.stuck_sensors: "stuck_sensors",
+    quality.sender_clock_faults: "clock_faults",
+    quality.label_variants: "label_variants",
+    quality.metric_outages: "metric_outages",
     analytics.high_utilization_episodes: "high_utilization_episodes",
     analytics.high_utilization_duration: "high_utilization_duration",
     analytics.location_overload_windows: "location_overload_windows",

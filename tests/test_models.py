@@ -34,9 +34,27 @@ def overloaded_where(readings, condition):
     return readings.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in changes.items()})
 
 
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (queries.cpu_forecast, "forecast_hours"),
+        (queries.overload_risk, "overload_outcomes"),
+        (queries.server_type_inference, "known_types"),
+        (queries.workload_clusters, "server_profiles"),
+    ],
+)
+def test_all_but_the_learned_columns_match_their_definition(spark, awkward_dir, concurrently, query, name):
+    def check(query, name):
+        expected = run_sql(definition(name), awkward_dir)
+        assert expected.num_rows
+        assert_same_rows(query(spark, awkward_dir).select(expected.column_names), expected)
+
+    concurrently(check)
+
+
 def test_the_forecast_beats_the_mean_without_seeing_the_day(warehouse, readings, last_day):
     stored = publish_tested(warehouse, "forecast", forecast.forecast_day(readings, last_day), forecast.forecast_errors)
-    hours, reported = stored.toArrow().to_pandas(), warehouse.table("forecast", stored.schema).snapshot().marks
+    hours, reported = stored.toArrow().to_pandas(), warehouse.open("forecast").snapshot().marks
     error, naive_error = ((hours[name] - hours.actual_cpu).abs().mean() for name in ("forecast_cpu", "naive_cpu"))
     assert len(hours) > 400 and hours.forecast_cpu.between(0, 100).all() and error < 0.75 * naive_error
     assert reported == pytest.approx({"tested_hours": len(hours), "forecast_error": error, "naive_error": naive_error})
@@ -62,7 +80,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_overload_risk_outranks_the_current_share_without_seeing_later_hours(warehouse, readings, last_day):
     risks = publish_tested(warehouse, "risks", overload.overload_risks(readings, last_day), overload.ranking_quality)
-    hours, reported = risks.toArrow().to_pandas(), warehouse.table("risks", risks.schema).snapshot().marks
+    hours, reported = risks.toArrow().to_pandas(), warehouse.open("risks").snapshot().marks
     area, naive_area = (area_under_roc(hours[score], hours.next_overloaded) for score in ("risk", "high_share"))
     assert hours.risk.between(0, 1).all() and area > max(0.85, naive_area)
     assert reported == pytest.approx({"risk_auc": area, "high_share_auc": naive_area})

@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark)
     rows = session.range(120_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, NULL, id % 1000) AS key")
 
     joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"])
-    placed = joined.select("key", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    placed = joined.select("id", "key", F.spark_partition_id().alias("task")).toArrow().to_pandas()
     hot_rows_per_task = placed[placed.key.isna()].task.value_counts()
     assert hot_rows_per_task.sum() == 40_000 and hot_rows_per_task.max() < 10_000
 

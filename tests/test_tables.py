@@ -20,6 +20,8 @@ def test_a_table_reads_as_empty_until_it_is_written(warehouse):
     assert not warehouse.has("bronze")
     assert warehouse.bronze.read().schema == warehouse.bronze.schema
     assert warehouse.bronze.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        warehouse.open("bronze")
 
 
 def test_a_batch_is_stored_once_even_by_another_process(spark, warehouse):
@@ -79,7 +81,7 @@ def test_unused_folders_are_those_replaced_or_abandoned_long_enough_ago(spark, w
     table.replace(rows)
     table.stage(rows, "underway")
 
-    labels = [path.rpartition("=")[2].partition("-")[0] for path in warehouse.unused_folders("bronze", yesterday)]
+    labels = [path.rpartition("=")[2].partition("-")[0] for path in table.unused_folders(yesterday)]
     assert labels == ["abandoned", "replaced"]
 
 
