@@ -15,11 +15,13 @@ from fleetgauge.dashboard.export import export_dashboard
 from fleetgauge.dashboard.selection import Selection
 from fleetgauge.models import queries as model_queries
 from fleetgauge.plans import backfill, compaction, curation, incremental, rebuild, refresh, retention
+from fleetgauge.plans import queries as job_queries
 from fleetgauge.quality import queries as quality_queries
 from fleetgauge.session import build_session
 from fleetgauge.sources import datasets, streams
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming import alerts, ingest, live_gold, status, windows
+from fleetgauge.streaming import queries as stream_queries
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +29,7 @@ Command = Callable[[Warehouse, argparse.Namespace], None]
 
 REPORTS = {
     name: report
-    for module in (dashboard_queries, quality_queries, analytics_queries, model_queries)
+    for module in (dashboard_queries, quality_queries, analytics_queries, model_queries, job_queries, stream_queries)
     for name, report in inspect.getmembers(module, inspect.isfunction)
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -48,6 +50,17 @@ _CURATED_TABLES = {
     "server_identity_history": curation.rebuild_identity_history,
 }
 
+_APPENDED_TABLES = (
+    "bronze",
+    "bronze_messages",
+    "silver",
+    "rejected_messages",
+    "refresh_attempts",
+    "closed_hours",
+    "late_readings",
+    "cpu_alerts",
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -86,8 +99,8 @@ def _drain(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _load_json(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Append archived JSON lines to bronze, skipping files that were loaded before."""
-    lines = streams.line_stream(warehouse.spark, options.source, options.batch_bytes)
-    ingest.start_json_load(lines, warehouse).awaitTermination()
+    archive = streams.archive_stream(warehouse.spark, options.source, options.batch_bytes)
+    ingest.start_json_load(archive, warehouse).awaitTermination()
 
 
 def _attach(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -126,8 +139,9 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite bronze's small files into few large ones per date."""
-    compaction.compact(warehouse.bronze, options.file_bytes)
+    """Rewrite the small files of bronze and the other growing tables into few large ones per date."""
+    for name in filter(warehouse.has, options.tables):
+        compaction.compact(warehouse.open(name), options.file_bytes)
 
 
 def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -136,10 +150,10 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the folders that a table has not used for some days. Nothing is deleted."""
+    """List the files and folders that a table has not used for some days. Nothing is deleted."""
     since = datetime.now(UTC) - timedelta(days=options.days)
-    for folder in warehouse.open(options.table).unused_folders(since):
-        print(folder)
+    for path in warehouse.open(options.table).unused_paths(since):
+        print(path)
 
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -216,7 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshed.add_argument("--incremental", action="store_true", help="handle only new rows and the dates they touch")
     refreshed.add_argument("--resume", action="store_true", help="run only what the last refresh left unfinished")
 
-    command("compact", _compact).add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+    compacted = command("compact", _compact)
+    compacted.add_argument("--tables", nargs="+", choices=_APPENDED_TABLES, default=_APPENDED_TABLES)
+    compacted.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     command("archive", _archive).add_argument("--days", type=int, default=retention.RETAINED_DAYS, help="to keep")
     unused = command("unused", _unused)
     unused.add_argument("table")

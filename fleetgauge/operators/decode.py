@@ -1,47 +1,36 @@
 """From JSON payloads to typed readings. Works alike on batch and streaming DataFrames."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import json_text
 from fleetgauge.schemas import LABELS, METRICS
 
+_TEXT_FIELDS = (*LABELS, "timestamp")
+
 
-def decode_readings(rows: DataFrame, payload: str = "payload", times: Sequence[str] = ("timestamp",)) -> DataFrame:
-    """Add the labels, metrics and `times` held by a binary JSON column, and a `reason` if it is refused.
+def decode_readings(messages: DataFrame) -> DataFrame:
+    """Add the ten fields of the reading in the binary column `payload`, and a `reason` if it is refused.
 
     A payload is accepted, and `reason` null, when it is valid UTF-8 with exactly one JSON object whose
-    times are ISO-8601 strings and whose metrics are numbers or strings spelling one. Missing fields
+    timestamp is an ISO-8601 string and whose metrics are numbers or strings spelling one. Missing fields
     give null and unknown ones are ignored. Ranges are left for silver to check.
     """
-
-    def reading_with(metric_type: str) -> str:
-        texts = [f"{name} string" for name in (*LABELS, *times)]
-        return json_text.object_with(", ".join([*texts, *[f"{name} {metric_type}" for name in METRICS]]))
-
     # Reading numbers as text is much slower, so only the payloads that need it are read that way.
     text, plain, loose = F.col("_text"), F.col("_plain"), F.col("_loose")
-    parsed = _with_object(rows.withColumn("_text", _utf8(payload)), "_plain", text, reading_with("double"))
-    parsed = _with_object(parsed, "_loose", F.when(plain.isNull(), text), reading_with("string"))
-
-    sent = {name: f"coalesce(_plain.{name}, _loose.{name})" for name in (*LABELS, *times)}
-    reading = {
-        **{name: F.expr(sent[name]) for name in LABELS},
-        **{name: json_text.iso_timestamp(F.expr(sent[name])) for name in times},
-        **{name: F.coalesce(plain[name], json_text.number(loose[name])) for name in METRICS},
-    }
-    lost_time = " OR ".join(f"({name} IS NULL AND {sent[name]} IS NOT NULL)" for name in times)
-    lost_metric = " OR ".join(f"({name} IS NULL AND _loose.{name} IS NOT NULL)" for name in METRICS)
-    reason = F.expr(f"""
-        CASE
-            WHEN _text IS NULL THEN 'bad_encoding'
-            WHEN _plain IS NULL AND _loose IS NULL THEN 'bad_json'
-            WHEN {lost_time} THEN 'bad_timestamp'
-            WHEN {lost_metric} THEN 'bad_metric'
-        END AS reason""")
-    return parsed.withColumns(reading).select(*rows.columns, _evaluated_once(*reading, reason))
+    parsed = _with_object(messages.withColumn("_text", _payload_text()), "_plain", text, _reading_type("double"))
+    parsed = _with_object(parsed, "_loose", F.when(plain.isNull(), text), _reading_type("string"))
+
+    sent = {name: F.expr(f"coalesce(_plain.{name}, _loose.{name})") for name in _TEXT_FIELDS}
+    metrics = {name: F.coalesce(plain[name], json_text.number(loose[name])) for name in METRICS}
+    reading = sent | {"timestamp": json_text.iso_timestamp(sent["timestamp"])} | metrics
+    reason = (
+        F.when(text.isNull(), "bad_encoding")
+        .when(plain.isNull() & loose.isNull(), "bad_json")
+        .when(F.isnull("timestamp") & sent["timestamp"].isNotNull(), "bad_timestamp")
+        .when(F.expr(" OR ".join(f"({name} IS NULL AND _loose.{name} IS NOT NULL)" for name in METRICS)), "bad_metric")
+    )
+    return parsed.withColumns(reading).select(*messages.columns, _evaluated_once(*reading, reason.alias("reason")))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -64,7 +53,7 @@ def with_field_types(messages: DataFrame) -> DataFrame:
 
     Both are null unless the payload is exactly one JSON object.
     """
-    marked = messages.withColumn("_text", json_text.mark_strings(_utf8("payload")))
+    marked = messages.withColumn("_text", json_text.mark_strings(_payload_text()))
     parsed = _with_object(marked, "_fields", F.col("_text"), json_text.ANY_OBJECT)
     names = F.transform(F.map_keys("_fields"), json_text.unmarked).alias("names")
     types = F.transform(F.map_values("_fields"), json_text.marked_type).alias("types")
@@ -73,14 +62,19 @@ def with_field_types(messages: DataFrame) -> DataFrame:
 
 def with_sender(messages: DataFrame) -> DataFrame:
     """Add the payload's `server_id`, if the payload is exactly one JSON object and has it as a string."""
-    texts = messages.withColumn("_text", _utf8("payload"))
+    texts = messages.withColumn("_text", _payload_text())
     parsed = _with_object(texts, "_fields", F.col("_text"), json_text.object_with("server_id variant"))
     sender = F.expr("if(schema_of_variant(_fields.server_id) = 'STRING', string(_fields.server_id), NULL)")
     return parsed.select(*messages.columns, sender.alias("server_id"))
 
 
-def _utf8(payload: str) -> Column:
-    return F.try_validate_utf8(F.col(payload).cast("string"))
+def _payload_text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
+
+
+def _reading_type(metric_type: str) -> str:
+    fields = [f"{name} string" for name in _TEXT_FIELDS] + [f"{name} {metric_type}" for name in METRICS]
+    return json_text.object_with(", ".join(fields))
 
 
 def _with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:

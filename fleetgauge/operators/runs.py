@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 
-# A day is halved at least and at most this often: into slices of three hours, or of about ten seconds.
-_MIN_HALVINGS = 3
+# A day is halved at least and at most this often: into slices of 90 minutes, or of about ten seconds.
+_MIN_HALVINGS = 4
 _MAX_HALVINGS = 13
 
 

@@ -45,12 +45,11 @@ def reading_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BA
     return _parquet_stream(spark, path, schemas.BRONZE, batch_bytes)
 
 
-def line_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The lines of text files, as bytes, each with the file it came from."""
-    lines = _file_reader(spark, batch_bytes).text(_watchable(spark, path))
-    return lines.select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").cast("binary").alias("line")
-    )
+def archive_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Bronze rows that were archived as JSON lines. One that cannot be read comes as its `unreadable_line`."""
+    reader = _file_reader(spark, batch_bytes).schema(f"{schemas.BRONZE}, unreadable_line string")
+    reader = reader.options(columnNameOfCorruptRecord="unreadable_line", allowSingleQuotes=False, timeZone="UTC")
+    return reader.json(_watchable(spark, path)).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def kafka_message_stream(

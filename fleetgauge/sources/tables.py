@@ -4,7 +4,7 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, and
 stores them twice. So every write here is a plain Spark write to a new folder, and only then does a small
 numbered JSON file, the snapshot, say which folders make up the table. The snapshot also notes how far
 each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see
-`Table.unused_folders`.
+`Table.unused_paths`.
 """
 
 import contextlib
@@ -136,10 +136,11 @@ class Table:
         """The newest state, or that of `version`. Version 0 is the table before anything was written."""
         if version is not None:
             return Snapshot(**files.read_json(self.spark, self._snapshot_path(version))) if version else Snapshot()
-        # Only the first call lists the snapshots; later ones look for successors of the one last seen.
+        # Listing the snapshots gets slow, so later calls just look for successors of the one last seen.
         newest = self._seen
-        if not newest.version and (path := files.last_matching(self.spark, f"{self.path}/snapshots/*.json")):
-            newest = Snapshot(**files.read_json(self.spark, path))
+        if not files.exists(self.spark, self._snapshot_path(newest.version)):
+            path = files.last_matching(self.spark, f"{self.path}/snapshots/*.json")
+            newest = Snapshot(**files.read_json(self.spark, path)) if path else Snapshot()
         while newest.version and files.exists(self.spark, self._snapshot_path(newest.version + 1)):
             newest = self.snapshot(newest.version + 1)
         self._seen = newest
@@ -169,26 +170,31 @@ class Table:
         days = rows.select(self.date.alias("day")).distinct().selectExpr("string(day)")
         return {day or NO_DATE for (day,) in days.collect()}
 
+    def create(self) -> None:
+        """Bring the table into being, without rows, unless it exists."""
+        self.add([])
+
     def append(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Add rows, unless their batch was added before. Several jobs may append at once."""
         if not self.snapshot().holds(batch):
-            self._add(self.stage(rows), batch, marks)
-
-    def attach(self, paths: Iterable[str], batch: Batch | None = None) -> None:
-        """Add existing Parquet files where they lie, without copying them. They must not change later.
+            self.add(self.stage(rows), batch, marks)
 
-        Without a batch, it is the paths themselves that can only be attached once.
-        """
+    def attach(self, paths: Iterable[str]) -> None:
+        """Add existing Parquet files where they lie, unless the same paths were before. They must not change."""
         folders = [files.qualified(self.spark, path) for path in paths]
-        self._add(folders, batch or Batch(f"attached-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(folders))}", 0))
+        self.add(folders, Batch(f"attached-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(folders))}", 0))
 
     def mark(self, marks: Marks) -> None:
         """Note a job's progress without changing any row."""
-        self._add([], None, marks)
+        self.add([], marks=marks)
 
-    def _add(self, folders: list[str], batch: Batch | None, marks: Marks | None = None) -> None:
+    def add(self, folders: list[str], batch: Batch | None = None, marks: Marks | None = None) -> None:
+        """Publish staged folders on top of whatever the table holds by now, unless that includes their batch."""
         marks = marks_of(batch) | (marks or {})
-        while not (base := self.snapshot()).holds(batch) and (folders or marks or not base.version):
+        while True:
+            base = self.snapshot()
+            if base.holds(batch) or (base.version and not folders and not marks):
+                return
             with contextlib.suppress(ConcurrentWriteError):
                 return self.publish(base, folders, marks=marks)
 
@@ -231,7 +237,7 @@ class Table:
         casts = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
         rows = rows.selectExpr(*casts)
         if not self.by_date:
-            rows.write.parquet(self.locate(folder))
+            (rows.hint("rebalance") if self.rebalance else rows).write.parquet(self.locate(folder))
             return [folder]
         partition = self.by_date if self._has_date_column else f"{self.by_date}_date"
         rows = rows.withColumn(partition, self.date)
@@ -265,8 +271,8 @@ class Table:
             raise ConcurrentWriteError(self.path) from error
         self._seen = following
 
-    def unused_folders(self, since: datetime) -> list[str]:
-        """The paths of the table's own writes that are older than `since` and have not been part of it since.
+    def unused_paths(self, since: datetime) -> list[str]:
+        """The table's own snapshots and writes that are older than `since` and have not been part of it since.
 
         The storage's owner can expire them, provided that no reader or incremental job is further behind.
         """
@@ -275,7 +281,7 @@ class Table:
         snapshots = map(self.snapshot, range(first, self.snapshot().version + 1))
         used = {folder.split("/")[1] for state in snapshots for folder in state.folders if not is_attached(folder)}
         written = files.older_than(self.spark, f"{self.path}/data/*", since)
-        return [path for path in written if path.rpartition("/")[2] not in used]
+        return earlier[:-1] + [path for path in written if path.rpartition("/")[2] not in used]
 
     def locate(self, folder: str) -> str:
         """The full path of one of the table's folders."""

@@ -15,7 +15,7 @@ from fleetgauge.operators.runs import find_runs
 from fleetgauge.operators.silver import valid_readings
 from fleetgauge.sources.tables import Batch, Table
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming.ingest import append_new_messages
+from fleetgauge.streaming.ingest import new_messages
 from fleetgauge.streaming.runner import cached, start
 
 # An overload alert opens at this many consecutive high instants.
@@ -40,7 +40,7 @@ def overload_alerts_table(warehouse: Warehouse) -> Table:
 
 def out_of_order_table(warehouse: Warehouse) -> Table:
     """Readings that reached the overload alerts in a later batch than a newer one of their server."""
-    return warehouse.table("overload_out_of_order", _INSTANT)
+    return warehouse.table("overload_out_of_order", _INSTANT, by_date="timestamp")
 
 
 def start_overload_alerts(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -138,6 +138,6 @@ def start_cpu_alerts(messages: DataFrame, warehouse: Warehouse, every: str | Non
         z_score = outliers.z_score("cpu_usage", "baseline_mean", "deviation")
         scored = join_null_safe(readings, baselines, ["server_id"]).withColumn("z_score", z_score)
         with cached(scored.where(outliers.is_unusual("z_score")).select(alerts.schema.names)) as unusual:
-            append_new_messages(alerts, unusual, batch)
+            alerts.append(new_messages(unusual, alerts), batch)
 
     return start(messages, warehouse.checkpoint("cpu_alerts"), handle, every)

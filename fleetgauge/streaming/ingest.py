@@ -3,7 +3,7 @@
 Input that cannot become a row goes to a reject table with its reason, so it never blocks the stream.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.concurrency import side_by_side, spread
+from fleetgauge.concurrency import spread
 from fleetgauge.operators.decode import accepted, decode_readings, refused, with_arrival_time
 from fleetgauge.plans import refresh
 from fleetgauge.plans.incremental import append_to_silver
@@ -21,24 +21,18 @@ from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.runner import Handler, cached, start
 
 
-def _decode(rows: DataFrame, payload: str = "payload", times: Sequence[str] = ("timestamp",)) -> DataFrame:
-    """Only refused payloads are stored, so the others need not be cached with the batch."""
-    decoded = decode_readings(spread(rows), payload, times)
-    return decoded.withColumn(payload, F.when(F.col("reason").isNotNull(), F.col(payload)))
-
-
-def _route(decoded: DataFrame, batch: Batch, store: Handler, rejects: Table) -> None:
-    with cached(decoded) as rows:
-        side_by_side(
-            rows.sparkSession,
-            partial(store, accepted(rows), batch),
-            partial(rejects.append, refused(rows), batch),
-        )
+def _start_consumer(messages: DataFrame, warehouse: Warehouse, store: Handler, every: str | None) -> StreamingQuery:
+    """Decode and stamp each batch once, `store` its accepted deliveries and set the others aside."""
 
+    def handle(deliveries: DataFrame, batch: Batch) -> None:
+        # Only refused payloads are stored, so the others need not be cached.
+        decoded = decode_readings(spread(deliveries)).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        with cached(decoded) as rows:
+            store(accepted(rows), batch)
+            warehouse.rejected_messages.append(refused(rows), batch)
 
-def readings_of(messages: DataFrame) -> DataFrame:
-    """The bronze rows that a stream of messages gives, for the live tables to work on."""
-    return with_arrival_time(accepted(decode_readings(messages))).select(*schemas.BRONZE_COLUMNS)
+    warehouse.bronze.create()
+    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
 
 
 def start_ingest(
@@ -47,14 +41,14 @@ def start_ingest(
     every: str | None = None,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Append one stamped bronze row per accepted delivery, and call `after_batch` once it is stored."""
+    """Append one stamped bronze row per accepted delivery, and call `after_batch` once a batch's are stored."""
 
-    def handle(deliveries: DataFrame, batch: Batch) -> None:
-        _route(_decode(deliveries), batch, warehouse.bronze.append, warehouse.rejected_messages)
+    def store(readings: DataFrame, batch: Batch) -> None:
+        warehouse.bronze.append(readings, batch)
         if after_batch:
             after_batch()
 
-    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
+    return _start_consumer(messages, warehouse, store, every)
 
 
 def start_silver_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -68,47 +62,50 @@ def stored_messages(warehouse: Warehouse) -> Table:
     return warehouse.table("bronze_messages", schemas.BRONZE_MESSAGES, by_date="publish_time")
 
 
-def start_deduplicating_ingest(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def start_deduplicating_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Ingest each accepted message once, however often and however late the broker delivers it."""
-    table = stored_messages(warehouse)
+    known = stored_messages(warehouse)
 
     def store(deliveries: DataFrame, batch: Batch) -> None:
-        append_new_messages(table, deliveries, batch)
-        warehouse.bronze.attach(map(table.locate, table.snapshot().appended), batch)
+        new = known.stage(new_messages(deliveries, known))
+        warehouse.bronze.append(known.scan(new), batch)
+        # Last, so that a repeated batch finds the same messages new as its first try.
+        known.add(new, batch)
 
-    def handle(deliveries: DataFrame, batch: Batch) -> None:
-        _route(_decode(deliveries), batch, store, warehouse.rejected_messages)
+    return _start_consumer(messages, warehouse, store, every)
 
-    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
 
-
-def append_new_messages(table: Table, deliveries: DataFrame, batch: Batch) -> None:
-    """Append one row per `message_id` that a table dated by `publish_time` doesn't hold yet.
+def new_messages(deliveries: DataFrame, known: Table) -> DataFrame:
+    """One row per `message_id` that a table dated by `publish_time` doesn't hold yet.
 
     A redelivery repeats its publish time, so only the ids of the batch's own dates need to be read.
     """
-    messages = deliveries.select(table.schema.names).distinct()
-    if table.snapshot().folders:
-        stored = table.read(table.dates_in(deliveries)).select("message_id")
-        messages = messages.join(stored, "message_id", "left_anti")
-    table.append(messages, batch)
+    messages = deliveries.select(known.schema.names).distinct()
+    if not known.snapshot().folders:
+        return messages
+    return messages.join(known.read(known.dates_in(deliveries)).select("message_id"), "message_id", "left_anti")
 
 
 def rejected_lines(warehouse: Warehouse) -> Table:
-    """The archived lines that could not be read, with their file and the reason."""
-    return warehouse.table("rejected_lines", schemas.REJECTED_LINES)
+    """The archived lines that could not be read, with their file."""
+    return warehouse.table("rejected_lines", schemas.REJECTED_LINES, by_date="loaded_at")
 
 
-def start_json_load(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_json_load(archive: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append archived JSON lines to bronze with their original ingest time. No file is loaded twice."""
+    rejects = rejected_lines(warehouse)
+
+    def handle(lines: DataFrame, batch: Batch) -> None:
+        with cached(lines) as rows:
+            warehouse.bronze.append(rows.where("unreadable_line IS NULL"), batch)
+            rejects.append(rows.where("unreadable_line IS NOT NULL"), batch)
 
-    def handle(new_lines: DataFrame, batch: Batch) -> None:
-        decoded = _decode(new_lines, payload="line", times=("timestamp", "ingest_timestamp"))
-        _route(decoded, batch, warehouse.bronze.append, rejected_lines(warehouse))
+    return start(archive.withColumn("loaded_at", F.current_timestamp()), warehouse.checkpoint("json"), handle, every)
 
-    return start(lines, warehouse.checkpoint("json_load"), handle, every)
+
+def readings_of(messages: DataFrame) -> DataFrame:
+    """The bronze rows that a stream of messages gives, for the live tables to work on."""
+    return with_arrival_time(accepted(decode_readings(messages))).select(*schemas.BRONZE_COLUMNS)
 
 
 def drain_to_gold(

@@ -88,7 +88,7 @@ def closed_hours_table(warehouse: Warehouse) -> Table:
 
 def late_readings_table(warehouse: Warehouse) -> Table:
     """Readings that came after their hour had closed."""
-    return warehouse.table("late_readings", schemas.BRONZE)
+    return warehouse.table("late_readings", schemas.BRONZE, by_date="ingest_timestamp")
 
 
 def start_closed_hours(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -99,7 +99,7 @@ def start_closed_hours(rows: DataFrame, warehouse: Warehouse, every: str | None
     goes to the late readings too.
     """
     closed, late = closed_hours_table(warehouse), late_readings_table(warehouse)
-    still_open = warehouse.table("open_hours", _OPEN_HOURS)
+    still_open = warehouse.table("open_hours", _OPEN_HOURS, rebalance=True)
     closes_at = F.unix_micros("hour_start") + clock.HOUR + GRACE_PERIOD
 
     def handle(readings: DataFrame, batch: Batch) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge.schemas import BRONZE_COLUMNS
-from fleetgauge.sources.streams import line_stream, message_stream, messages_from_kafka
+from fleetgauge.sources.streams import archive_stream, message_stream, messages_from_kafka
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming import alerts, ingest
 from tests.comparison import assert_same_rows
@@ -80,16 +80,16 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
     lines = [json.dumps(row, default=lambda time: time.isoformat()).encode() for row in rows]
     archive = tmp_path / "archive" / "day=1"
     archive.mkdir(parents=True)
-    # The last two lines are corrupted on purpose.
-    (archive / "readings.json").write_bytes(b"\n".join([*lines, b'{"cpu_usage": ', b'{"location": "\xfc"}']))
+    # These lines are corrupted on purpose.
+    lines += [b'{"cpu_usage": ', b'{"disk_io": "n/a"}', b'{"location": "\xfc"}']
+    (archive / "readings.json").write_bytes(b"\n".join(lines))
 
     for _ in range(2):
-        ingest.start_json_load(line_stream(spark, str(archive.parent)), warehouse).awaitTermination()
+        ingest.start_json_load(archive_stream(spark, str(archive.parent)), warehouse).awaitTermination()
     assert_same_rows(warehouse.bronze.read(), frame(spark, rows))
-    assert values(ingest.rejected_lines(warehouse).read(), "reason", "line") == [
-        ("bad_encoding", b'{"location": "\xfc"}'),
-        ("bad_json", b'{"cpu_usage": '),
-    ]
+    rejected = ingest.rejected_lines(warehouse).read()
+    assert values(rejected, "unreadable_line") == ['{"cpu_usage": ', '{"disk_io": "n/a"}', '{"location": "\ufffd"}']
+    assert all(path.endswith("readings.json") for path in values(rejected, "source_file"))
 
 
 def test_a_redelivered_anomaly_raises_no_second_alert_after_a_restart(spark, warehouse, inbox):

@@ -71,7 +71,7 @@ def test_a_merge_rewrites_only_the_dates_of_the_new_rows(spark, warehouse):
     assert values(table.read(), "server_id") == ["a", "b", "c"]
 
 
-def test_unused_folders_are_those_replaced_or_abandoned_long_enough_ago(spark, warehouse):
+def test_unused_paths_are_those_replaced_or_abandoned_long_enough_ago(spark, warehouse):
     table, rows, yesterday = warehouse.bronze, frame(spark, [reading()]), datetime.now(UTC) - timedelta(days=1)
     for label in ("replaced", "previous"):
         table.publish(table.snapshot(), table.stage(rows, label), table.snapshot().folders)
@@ -81,8 +81,8 @@ def test_unused_folders_are_those_replaced_or_abandoned_long_enough_ago(spark, w
     table.replace(rows)
     table.stage(rows, "underway")
 
-    labels = [path.rpartition("=")[2].partition("-")[0] for path in table.unused_folders(yesterday)]
-    assert labels == ["abandoned", "replaced"]
+    unused = [Path(path).name.partition("-")[0] for path in table.unused_paths(yesterday)]
+    assert unused == ["000000000001.json", "write=abandoned", "write=replaced"]
 
 
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
