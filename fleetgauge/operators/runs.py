@@ -5,10 +5,12 @@ cut into slices of time, and runs are found in each slice on its own. Only a sli
 can go on in a neighbouring slice, and only those two meet the rest of the server's.
 """
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
@@ -50,10 +52,10 @@ def find_runs(
     keep: Column | None = None,
     max_gap: int | None = None,
     peaks: Sequence[str] = (),
-    opening: int = 0,
+    opening: int = 1,
     weight: Column | None = None,
 ) -> DataFrame:
-    """The maximal runs of a server's consecutive instants that agree in the columns `same`.
+    """The maximal runs of a server's consecutive instants that agree in the columns `same`, which are never null.
 
     `instants` has one row per `server_id` and `timestamp`. A run has `started_at`, `ended_at`, its
     number of `instants`, and `next_at`, the server's next timestamp after it, if any.
@@ -61,37 +63,17 @@ def find_runs(
     keep: which runs to return; naming it here spares the others a shuffle.
     max_gap: a longer pause than this, in microseconds, also ends a run.
     peaks: columns whose greatest value in the run is returned.
-    opening: return this many of the run's first timestamps, as the array `opening`.
-    weight: how many instants a row stands for; one by default.
+    opening: how many of the run's first timestamps are returned in the array `opening`.
+    weight: how many instants a row stands for; one by default, and always within a run's opening.
     """
     keep = F.lit(True) if keep is None else keep
-    measures = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("instants").alias("instants"),
-        F.max_by("next_at", "started_at").alias("next_at"),
-        F.bool_or("_opens_slice").alias("_opens_slice"),
-        *[F.max(name).alias(name) for name in peaks],
-    ]
-    if opening:
-        first_parts = F.collect_list(F.when(F.col("_row") - F.col("_run") < opening, F.col("opening")))
-        measures.append(F.slice(F.array_sort(F.flatten(first_parts)), 1, opening).alias("opening"))
-
-    in_order = Window.partitionBy("server_id", "_slice").orderBy("started_at")
-    state = F.struct(*same)
-    continues = state.eqNullSafe(F.lag(state).over(in_order))
+    in_order = _parts_in_order()
+    continues = functools.reduce(operator.and_, [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in same])
     if max_gap is not None:
         continues &= clock.micros_between(F.lag("ended_at").over(in_order), "started_at") <= max_gap
+    following = F.lead("started_at").over(in_order)
 
-    def joined(parts: DataFrame, joins_previous: Column, known: dict[str, Column]) -> DataFrame:
-        numbered = parts.withColumns(
-            {"_row": F.row_number().over(in_order), "_joins": joins_previous, **known}
-        )
-        first_row = F.max(F.when(~F.col("_joins"), F.col("_row")))
-        runs = numbered.withColumn("_run", first_row.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        return runs.groupBy("server_id", "_slice", "_run", *same).agg(*measures)
-
-    single_instants = instants.withColumns(
+    single = instants.withColumns(
         {
             "_slice": clock.period_number("timestamp", slice_length(instants.sparkSession)),
             "started_at": F.col("timestamp"),
@@ -100,15 +82,41 @@ def find_runs(
             "opening": F.array("timestamp"),
         }
     )
-    following = F.lead("started_at").over(in_order)
-    first_in_slice = F.lag("started_at").over(in_order).isNull()
-    in_slices = joined(single_instants, continues, {"next_at": following, "_opens_slice": first_in_slice})
+    links = {"_joins": continues, "next_at": following, "_opens_slice": F.row_number().over(in_order) == 1}
+    in_slices = _join_parts(single, links, same, peaks, opening)
 
     # Runs at the edge of a slice give up their slice to meet each other; those inside are final already.
     at_edge = F.col("_opens_slice") | F.col("next_at").isNull()
     regrouped = in_slices.where(at_edge | keep).withColumn("_slice", F.when(~at_edge, F.col("_slice")))
-    whole = joined(regrouped, continues & F.col("_opens_slice"), {"next_at": F.coalesce("next_at", following)})
-    return whole.where(keep).drop("_slice", "_run", "_opens_slice")
+    links = {"_joins": continues & F.col("_opens_slice"), "next_at": F.coalesce("next_at", following)}
+    return _join_parts(regrouped, links, same, peaks, opening).where(keep).drop("_slice", "_run", "_opens_slice")
+
+
+def _parts_in_order() -> WindowSpec:
+    return Window.partitionBy("server_id", "_slice").orderBy("started_at")
+
+
+def _join_parts(
+    parts: DataFrame, links: dict[str, Column], same: Sequence[str], peaks: Sequence[str], opening: int
+) -> DataFrame:
+    """Within each slice, merge every partial run for which the link `_joins` holds into the one before it."""
+    in_order = _parts_in_order()
+    ahead = F.concat(*[F.coalesce(F.lead("opening", step).over(in_order), F.array()) for step in range(opening)])
+    linked = parts.withColumns(links | {"_ahead": ahead})
+
+    starts_run = ~F.col("_joins")
+    last_start = F.max(F.when(starts_run, F.col("started_at"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    from_start = F.array([F.min(F.when(starts_run, F.get("_ahead", place))) for place in range(opening)])
+    runs = linked.withColumn("_run", last_start).groupBy("server_id", "_slice", "_run", *same)
+    return runs.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("instants").alias("instants"),
+        F.max_by("next_at", "started_at").alias("next_at"),
+        F.slice(from_start, 1, F.least(F.sum("instants"), F.lit(opening)).cast("int")).alias("opening"),
+        F.bool_or("_opens_slice").alias("_opens_slice"),
+        *[F.max(name).alias(name) for name in peaks],
+    )
 
 
 def with_streak(rows: DataFrame, key: str, step: Column) -> DataFrame:

@@ -81,14 +81,14 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
     archive = tmp_path / "archive" / "day=1"
     archive.mkdir(parents=True)
     # These lines are corrupted on purpose.
-    lines += [b'{"cpu_usage": ', b'{"disk_io": "n/a"}', b'{"location": "\xfc"}']
-    (archive / "readings.json").write_bytes(b"\n".join(lines))
+    unreadable = [b'{"cpu_usage": ', b'{"disk_io": "n/a"}', b'{"location": "\xfc"}']
+    (archive / "readings.json").write_bytes(b"\n".join(lines + unreadable))
 
     for _ in range(2):
         ingest.start_json_load(archive_stream(spark, str(archive.parent)), warehouse).awaitTermination()
     assert_same_rows(warehouse.bronze.read(), frame(spark, rows))
     rejected = ingest.rejected_lines(warehouse).read()
-    assert values(rejected, "unreadable_line") == ['{"cpu_usage": ', '{"disk_io": "n/a"}', '{"location": "\ufffd"}']
+    assert values(rejected, "unreadable_line") == unreadable
     assert all(path.endswith("readings.json") for path in values(rejected, "source_file"))
 
 
