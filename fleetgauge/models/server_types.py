@@ -1,11 +1,13 @@
-"""Telling a server's type from its load alone, with Gaussian naive Bayes.
+"""Telling a server's type from its load alone, by linear discriminant analysis.
 
-The model is a count, a sum and a sum of squares per type and feature. Taking a server's own share out of
-them gives the model trained on all other servers, so every prediction is held out without training twice.
-A missing feature is simply left out of the product, where other classifiers would need it made up.
+Training is one aggregation: per type, the sums of products of the features and of flags for their presence.
+Taking a server's own share out of these sums gives the model trained on all other servers, so every
+prediction is held out without training twice. A missing feature is left out instead of being made up.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.models.evaluation import Quality
@@ -13,12 +15,10 @@ from fleetgauge.models.features import PROFILE, server_profiles
 from fleetgauge.schemas import SERVER_TYPES
 from fleetgauge.sources.scratch import materialize
 
-# Added to each sum of squared deviations, so that a type with few or identical servers still admits others.
-PERCENT_SMOOTHING = 100.0
-LOG_VOLUME_SMOOTHING = 0.25
+# Added to each feature's sum of squared deviations, so that few or identical servers still admit others.
+SMOOTHING = (100.0, 100.0, 0.25, 0.25, 0.25)
 
-# The log likelihood of a value under a type in which no other server has shown that feature.
-UNSEEN = -1e6
+_SIZE = len(PROFILE)
 
 
 def infer_types(readings: DataFrame) -> DataFrame:
@@ -27,46 +27,51 @@ def infer_types(readings: DataFrame) -> DataFrame:
     place = F.nullifzero(F.array_position(types, F.col("server_type"))).cast("int")
     known_type = F.when(F.min(place) == F.max(place), F.element_at(types, F.min(place))).alias("known_type")
     servers = materialize(server_profiles(readings, known_type))
-    evidence = _evidence(servers.unpivot(["server_id", "known_type"], list(PROFILE), "feature", "value"))
-
-    def score(kind: str) -> str:
-        of_kind = f"FILTER (WHERE candidate = '{kind}')"
-        return f"coalesce(max(log_prior) {of_kind} + sum(log_likelihood) {of_kind}, {UNSEEN * len(PROFILE)})"
-
-    scores = F.expr(f"array({', '.join(map(score, SERVER_TYPES))}) AS scores")
-    odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores)))"
-    scored = evidence.groupBy("server_id", "known_type").agg(scores)
-    return scored.select(
-        "server_id",
-        "known_type",
-        F.element_at(types, F.expr("int(array_position(scores, array_max(scores)))")).alias("predicted_type"),
-        F.expr(f"1 / {odds} AS confidence"),
-    )
-
-
-def _evidence(values: DataFrame) -> DataFrame:
-    """What each value says for each candidate type, by the sums of all servers but its own."""
-    known = values.where("known_type IS NOT NULL")
-    model = known.groupBy(F.col("known_type").alias("candidate"), "feature").agg(
-        F.expr("count(*) AS servers"),
-        F.expr("count(value) AS present"),
-        F.expr("sum(value) AS total"),
-        F.expr("sum(value * value) AS squares"),
-    )
-    smoothing = f"if(feature LIKE 'log%', {LOG_VOLUME_SMOOTHING}, {PERCENT_SMOOTHING})"
-    # The model has one row per configured type and feature, so 25 at most.
-    return values.join(F.broadcast(model), "feature", "left").selectExpr(
-        "*",
-        "int(candidate <=> known_type) AS own",
-        "try_divide(total - own * value, present - own) AS mean",
-        f"try_divide(squares - own * value * value + {smoothing}, present - own) - mean * mean AS variance",
-        "-(ln(variance) + (value - mean) * (value - mean) / variance) / 2 AS log_density",
-        f"if(value IS NULL, 0, coalesce(log_density, {UNSEEN})) AS log_likelihood",
-        "ln(servers - own + 1) AS log_prior",
-    )
+    predicted = servers.withColumn("prediction", _held_out_prediction(_sums_per_type(servers)))
+    return predicted.select("server_id", "known_type", "prediction.*")
 
 
 def held_out_accuracy(predictions: DataFrame) -> Quality:
     """The share of servers with a known type for which it was predicted."""
     figures = ["count(known_type) AS tested_servers", "avg(int(predicted_type = known_type)) AS accuracy"]
     return predictions.selectExpr(*figures).first().asDict()
+
+
+def _sums_per_type(servers: DataFrame) -> np.ndarray:
+    """One 10 by 10 matrix for each configured type, whatever the size of the fleet."""
+    terms = [f"zeroifnull({name})" for name in PROFILE] + [f"double({name} IS NOT NULL)" for name in PROFILE]
+    known = servers.where("known_type IS NOT NULL").selectExpr("known_type", f"array({', '.join(terms)}) AS terms")
+    lines = known.selectExpr("*", "posexplode(terms) AS (line, term)").groupBy("known_type", "line")
+    products = F.array([F.expr(f"sum(term * terms[{place}])") for place in range(len(terms))])
+
+    sums = np.zeros((len(SERVER_TYPES), len(terms), len(terms)))
+    for kind, line, numbers in lines.agg(products).collect():
+        sums[SERVER_TYPES.index(kind), line] = numbers
+    return sums
+
+
+def _held_out_prediction(sums: np.ndarray) -> Column:
+    """Below, an array's axes are the servers of a batch (s), the types (t) and the features (i, j)."""
+
+    def fit(others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts = np.einsum("stii->sti", others[..., _SIZE:, _SIZE:])
+        means = np.einsum("stii->sti", others[..., :_SIZE, _SIZE:]) / np.maximum(counts, 1)
+        centring = np.eye(_SIZE, 2 * _SIZE) - means[..., np.newaxis] * np.eye(_SIZE, 2 * _SIZE, _SIZE)
+        scatter = (centring @ others @ centring.swapaxes(2, 3)).sum(axis=1) + np.diag(SMOOTHING)
+        sizes = counts.max(axis=2)
+        return sizes, means, scatter / np.maximum(sizes.sum(axis=1), 1)[:, np.newaxis, np.newaxis]
+
+    @F.pandas_udf("predicted_type string, confidence double")
+    def predict(known_type: pd.Series, profiles: pd.DataFrame) -> pd.DataFrame:
+        features, present = profiles.fillna(0).to_numpy(), profiles.notna().to_numpy()
+        terms, is_own = np.hstack([features, present]), known_type.to_numpy()[:, np.newaxis] == SERVER_TYPES
+        sizes, means, covariance = fit(sums - np.einsum("st,si,sj->stij", is_own, terms, terms))
+
+        precision = np.linalg.inv(np.where(np.einsum("si,sj->sij", present, present), covariance, np.eye(_SIZE)))
+        deviations = (features[:, np.newaxis] - means) * present[:, np.newaxis]
+        distances = np.einsum("sti,sij,stj->st", deviations, precision, deviations)
+        scores = np.where(sizes > 0, np.log(np.maximum(sizes, 1)) - distances / 2, np.finfo(float).min)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pd.DataFrame({"predicted_type": np.take(SERVER_TYPES, scores.argmax(axis=1)), "confidence": 1 / odds})
+
+    return predict("known_type", F.struct(*PROFILE))

@@ -17,8 +17,8 @@ Rank = Callable[[Column], Column]
 # The percentiles that reports give: the median and two tails.
 PERCENTILES = (50, 95, 99)
 
-# A group of up to this many rows may be held as one array of numbers: about a megabyte.
-SMALL_GROUP = 100_000
+# A group of up to this many rows may be held as one array; a task keeps at most 128 of them in memory.
+SMALL_GROUP = 20_000
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -96,10 +96,26 @@ def test_server_types_are_inferred_well_from_load_alone(readings):
     servers = predictions.toArrow().to_pandas()
     known = servers.dropna()
     assert servers.predicted_type.isin(SERVER_TYPES).all() and servers.confidence.between(0, 1).all()
-    assert len(known) > 100 and (accuracy := (known.predicted_type == known.known_type).mean()) > 0.9
+    assert len(known) > 100 and (accuracy := (known.predicted_type == known.known_type).mean()) > 0.95
     assert server_types.held_out_accuracy(predictions)["accuracy"] == pytest.approx(accuracy)
 
 
+def test_each_prediction_is_that_of_a_model_fitted_to_the_other_servers(spark):
+    chance, kinds = np.random.default_rng(6), np.arange(30) % 3
+    profiles = chance.uniform(1, 8, (30, 5)) + kinds[:, np.newaxis]
+    metrics = np.hstack([profiles[:, :2], np.expm1(profiles[:, 2:])])
+    rows = [reading(f"{n:02}", server_type=SERVER_TYPES[kinds[n]], **dict(zip(METRICS, metrics[n]))) for n in range(30)]
+    found = values(server_types.infer_types(silver(spark, rows)), "server_id", "predicted_type", "confidence")
+
+    for held_out, (_, predicted_type, confidence) in enumerate(found):
+        others, labels = np.delete(profiles, held_out, axis=0), np.delete(kinds, held_out)
+        means = np.array([others[labels == kind].mean(axis=0) for kind in range(3)])
+        scatter = (others - means[labels]).T @ (others - means[labels]) + np.diag(server_types.SMOOTHING)
+        distances = [gap @ np.linalg.solve(scatter / len(others), gap) for gap in profiles[held_out] - means]
+        odds = np.bincount(labels) * np.exp(-np.array(distances) / 2)
+        assert (predicted_type, confidence) == (SERVER_TYPES[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
+
+
 def test_a_server_is_never_predicted_from_its_own_label(spark):
     rows = [reading(f"web-{n}", cpu_usage=10.0 + n) for n in range(3)]
     rows += [reading("only-cache", server_type="cache", cpu_usage=80.0), reading("only-cache", server_type="Web")]
