@@ -15,7 +15,7 @@ from fleetgauge.sources.scratch import materialize
 
 WORKLOAD_CLASSES = 5
 
-# One start in a few dozen ends in a poor optimum; the best of three practically never does.
+# A start can end in a poor local optimum, so the best of several is kept.
 WORKLOAD_STARTS = 3
 
 # A feature with a smaller standard deviation than this is constant but for rounding noise.

@@ -17,7 +17,7 @@ from fleetgauge.functions import clock
 from fleetgauge.functions.health import HIGH_UTILIZATION, comparable
 from fleetgauge.functions.outliers import MIN_DEVIATION
 from fleetgauge.models.clustering import fit_kmeans
-from fleetgauge.operators.hours import server_hours
+from fleetgauge.operators.hours import per_server_hour, server_hours
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.sources.scratch import materialize
 
@@ -66,14 +66,8 @@ def unusual_stretches(
 
 def load_stretches(readings: DataFrame, hours: int) -> DataFrame:
     """Every run of `hours` adjacent hours with CPU and memory: its first `hour`, its peaks and its shape."""
-
-    def level(resource: str) -> Column:
-        # The hour's highest reading is left out, so that a single spike makes no shape.
-        usage = f"{resource}_usage"
-        return F.expr(f"coalesce(try_divide(sum({usage}) - max({usage}), count({usage}) - 1), max({usage}))")
-
-    levels = readings.groupBy("server_id", clock.period_number("timestamp", clock.HOUR).alias("hour")).agg(
-        *[level(resource).alias(resource) for resource in _RESOURCES],
+    levels = per_server_hour(readings).agg(
+        *[F.avg(f"{resource}_usage").alias(resource) for resource in _RESOURCES],
         *[F.max(f"{resource}_usage").alias(f"peak_{resource}") for resource in _RESOURCES],
     )
     stretch = server_hours().rowsBetween(0, hours - 1)
@@ -98,9 +92,15 @@ def usual_shapes(stretches: DataFrame, shape: list[str]) -> np.ndarray:
 
 
 def _distance_to_nearest(shapes: np.ndarray, columns: list[str]) -> Column:
+    """The hour that fits a shape worst is left out, so that a single spike doesn't make a stretch unusual."""
+    resources, hours = len(_RESOURCES), len(columns) // len(_RESOURCES)
+
     @F.pandas_udf("double")
     def distance(stretches: pd.DataFrame) -> pd.Series:
-        differences = stretches.to_numpy()[:, np.newaxis, :] - shapes
-        return pd.Series(np.sqrt(np.square(differences).mean(axis=2).min(axis=1)))
+        squares = np.square(stretches.to_numpy()[:, np.newaxis, :] - shapes)
+        per_hour = squares.reshape(len(stretches), len(shapes), resources, hours).sum(axis=2)
+        # The factor also takes out the shift that the left-out hour has given the others through the mean.
+        remaining = per_hour.sum(axis=2) - per_hour.max(axis=2) * hours / (hours - 1)
+        return pd.Series(np.sqrt(remaining.min(axis=1).clip(0) / (len(columns) - resources)))
 
     return distance(F.struct(columns))

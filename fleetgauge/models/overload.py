@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.functions import clock
-from fleetgauge.functions.health import MIDDLE_BAND
+from fleetgauge.functions.health import HIGH_UTILIZATION, MIDDLE_BAND
 from fleetgauge.models.evaluation import Quality
-from fleetgauge.operators.hours import hours_so_far, server_hours
+from fleetgauge.operators.hours import hours_so_far, per_server_hour, server_hours
 from fleetgauge.sources.scratch import materialize
 
 # An hour is overloaded when at least this share of its readings are high.
@@ -33,30 +33,35 @@ _LABEL = "double(next_overloaded) AS label"
 
 def hourly_examples(readings: DataFrame) -> DataFrame:
     """Every server-hour with `features` known at its end, and `next_overloaded`, null if no hour follows."""
-    hours = readings.groupBy("server_id", clock.period_number("timestamp", clock.HOUR).alias("hour")).agg(
+    hours = per_server_hour(readings).agg(
         F.expr("count(*) AS readings"),
         F.expr("count_if(is_high_utilization) / count(*) AS high_share"),
+        F.expr(f"count_if(cpu_usage > {HIGH_UTILIZATION} AND memory_usage > {HIGH_UTILIZATION}) AS spikes"),
         F.expr("max(if(is_high_utilization, timestamp, NULL)) <=> max(timestamp) AS ends_high"),
         F.expr(f"coalesce(avg(cpu_usage), {MIDDLE_BAND}) AS cpu"),
         F.expr(f"coalesce(avg(memory_usage), {MIDDLE_BAND}) AS memory"),
     )
 
-    def mean_over(column: str, frame: WindowSpec) -> Column:
-        return F.coalesce(F.avg(column).over(frame), column)
+    def mean_of_hours(first: int, last: int, column: str) -> Column:
+        return F.coalesce(F.avg(column).over(server_hours().rangeBetween(first, last)), column)
 
-    just_before, a_day_before_next = server_hours().rangeBetween(-2, -1), server_hours().rangeBetween(-24, -22)
     features = F.array(
+        # Whether an overload is under way. A passing spike, unlike an overload, hits CPU and memory at once.
         "high_share",
+        F.expr("spikes / readings"),
+        F.expr("double(ends_high)"),
+        mean_of_hours(-2, -1, "high_share"),
+        # How close the server runs to the limit.
         "cpu",
         "memory",
-        F.expr("double(ends_high)"),
-        F.expr("1 / readings"),
         F.expr("greatest(cpu, memory)"),
         F.expr(f"greatest(cpu, memory, {NEAR_LIMIT})"),
-        mean_over("high_share", just_before),
-        mean_over("high_share", a_day_before_next),
-        mean_over("cpu", a_day_before_next),
-        *[mean_over(column, hours_so_far()) for column in ("high_share", "cpu", "memory")],
+        # What the coming hour was like yesterday.
+        mean_of_hours(-24, -22, "high_share"),
+        mean_of_hours(-24, -22, "cpu"),
+        # How often the server is overloaded, and how often a single high reading would be enough for that.
+        F.log(F.expr(f"avg(int(high_share >= {OVERLOADED_SHARE}))").over(hours_so_far()) + 0.01),
+        F.expr(f"avg(int(readings * {OVERLOADED_SHARE} <= 1))").over(hours_so_far()),
     )
     next_share = F.max("high_share").over(server_hours().rangeBetween(1, 1))
     next_overloaded = (next_share >= OVERLOADED_SHARE).alias("next_overloaded")

@@ -4,16 +4,20 @@ Readings collapse into hours on the map side. From there on the calendar bounds
 a year however fast it reports, so windows over one server's hours are safe.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 
 
+def per_server_hour(readings: DataFrame) -> GroupedData:
+    """The readings grouped by `server_id` and `hour`, the number of their clock hour since the epoch."""
+    return readings.groupBy("server_id", clock.period_number("timestamp", clock.HOUR).alias("hour"))
+
+
 def hourly_means(readings: DataFrame, **metrics: str) -> DataFrame:
-    """The named means per `server_id` and `hour` since the epoch, for the hours that have all of them."""
-    hours = readings.groupBy("server_id", clock.period_number("timestamp", clock.HOUR).alias("hour"))
-    means = hours.agg(*[F.avg(metric).alias(name) for name, metric in metrics.items()])
+    """The named means per `server_id` and `hour`, for the hours that have all of them."""
+    means = per_server_hour(readings).agg(*[F.avg(metric).alias(name) for name, metric in metrics.items()])
     return means.where(" AND ".join(f"{name} IS NOT NULL" for name in metrics))
 
 

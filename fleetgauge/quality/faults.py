@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
+from fleetgauge.operators.hours import per_server_hour
 from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.schemas import METRICS
 
@@ -57,9 +58,7 @@ def metric_outages(readings: DataFrame, min_hours: int = MIN_OUTAGE_HOURS) -> Da
 
     A day without CPU or memory has no health score, and such days head the list of the worst servers.
     """
-    hours = readings.groupBy("server_id", clock.period_number("timestamp", clock.HOUR).alias("hour")).agg(
-        *[F.expr(f"count({metric}) > 0 AS {metric}") for metric in METRICS]
-    )
+    hours = per_server_hour(readings).agg(*[F.expr(f"count({metric}) > 0 AS {metric}") for metric in METRICS])
     # The hours of one outage all have the same next hour with a value, or none if it still lasts.
     later = Window.partitionBy("server_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
     next_values = hours.withColumns({name: F.min(F.when(F.col(name), F.col("hour"))).over(later) for name in METRICS})

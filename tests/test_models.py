@@ -170,8 +170,8 @@ def test_an_odd_course_is_ranked_first_though_none_of_its_values_is_extreme(spar
         return 45 + 20 * math.sin((hour + server) * math.tau / 24) + chance.gauss(0, 1)
 
     hours = [(server, hour) for server in range(12) for hour in range(200)]
-    rows = [reading(str(server), at(hours=hour), cpu_usage=cpu(server, hour)) for server, hour in hours * 2]
-    rows.append(reading("7", at(hours=50), cpu_usage=89.0))
+    rows = [reading(str(server), at(hours=hour), cpu_usage=cpu(server, hour)) for server, hour in hours]
+    rows[hours.index((7, 60))]["cpu_usage"] = 89.0
     ranked = load_shapes.unusual_stretches(silver(spark, rows), limit=5)
     first, second, *_ = values(ranked, "position", "server_id", "stretch_start", "has_high_reading", "anomaly_score")
     assert first[1] == "3" and at(hours=96) < first[2] < at(hours=104) and not first[3]
