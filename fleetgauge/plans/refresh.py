@@ -1,6 +1,7 @@
 """The periodic refresh, for any scheduler to call: silver first, then the three gold tables side by side."""
 
 import logging
+import secrets
 import time
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -114,9 +115,8 @@ def _try_twice(name: str, task: Task, warehouse: Warehouse, retry_delay: timedel
 
 
 def _log_rows(warehouse: Warehouse, scheduled_at: datetime, attempts: list[Attempt]) -> DataFrame:
-    rows = pa.Table.from_pylist([{"scheduled_at": scheduled_at, **attempt._asdict()} for attempt in attempts])
-    attempt_id = F.xxhash64("scheduled_at", "task_name", "try_number")
-    return warehouse.spark.createDataFrame(rows).withColumn("attempt_id", attempt_id).coalesce(1)
+    rows = [{"attempt_id": secrets.randbits(63), "scheduled_at": scheduled_at, **row._asdict()} for row in attempts]
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
 # Where each table has the number of high readings and the inbound traffic that one of its rows covers.

@@ -92,20 +92,19 @@ def _alerts(runs: DataFrame) -> DataFrame:
 
 
 def _instants_to_carry(runs: DataFrame) -> DataFrame:
-    """The opening and last instants of unfinished runs; the last one's weight stands for those between.
+    """The opening and last instants of unfinished runs. In a high run, the last stands for those between too.
 
-    A run that only the server's very last instant has ended is unfinished too: another reading of that
-    instant may still turn it high.
+    A run that only the server's very last instant has ended is unfinished as well: another reading of
+    that instant may still turn it high.
     """
     newest = top_per_group(runs, ["server_id"], [F.desc("started_at")], 2)
     reached = newest.withColumn("reached", F.max("ended_at").over(Window.partitionBy("server_id")))
-    unfinished = reached.where("next_at IS NULL OR next_at = reached")
     return (
-        unfinished.withColumn("kept", F.expr("array_union(opening, array(ended_at))"))
+        reached.where("next_at IS NULL OR next_at = reached")
+        .withColumn("kept", F.expr("array_union(opening, array(ended_at))"))
         .withColumn("timestamp", F.explode("kept"))
-        .selectExpr(
-            "server_id", "timestamp", "is_high", "if(timestamp = ended_at, instants - size(kept), 0) + 1 AS weight"
-        )
+        .withColumn("weight", F.expr("1 + if(is_high AND timestamp = ended_at, instants - size(kept), 0)"))
+        .select("server_id", "timestamp", "is_high", "weight")
     )
 
 

@@ -1,5 +1,6 @@
 """Each live table ends up as its definition says, however its input is cut up, interrupted and replayed."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 from fleetgauge.streaming import alerts, live_gold, status, windows
 from tests import awkward_fleet
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import START, at, deliver, reading, values
+from tests.samples import START, at, deliver, reading, values, write_tables
 
 # For each definition: the job, its table, and the column by which its batches must be ordered, if any.
 JOBS = {
@@ -100,3 +101,17 @@ def test_an_alert_opens_clears_and_reopens_when_a_batch_ends_within_an_instant(w
     assert after((2, 95.0), (3, 95.0), (4, 95.0), (5, 95.0), (6, 5.0)) == [(at(days=2), at(days=6), 6)]
     assert after((6, 95.0), (1, 5.0)) == [(at(days=2), None, 7)]
     assert values(alerts.out_of_order_table(warehouse).read(), "timestamp") == [at(days=1)]
+
+
+def test_alerts_are_the_same_wherever_a_batch_ends(warehouse, tmp_path):
+    chance, batches = random.Random(8), [[], [], [], []]
+    for server in range(400):
+        times = sorted(at(minutes=40 * step) for step in [*range(20)] * 2)
+        cuts = sorted(chance.choices(range(len(batches)), k=len(times)))
+        share = chance.random()
+        for time, cut in zip(times, cuts):
+            batches[cut].append(reading(str(server), time, cpu_usage=95.0 if chance.random() < share else 5.0))
+    run(alerts.start_overload_alerts, warehouse, *batches)
+
+    together = write_tables(tmp_path / "together", raw_readings=[row for batch in batches for row in batch])
+    assert_same_rows(alerts.overload_alerts_table(warehouse).read(), run_sql(definition("overload_alerts"), together))
