@@ -60,6 +60,5 @@ def rebuild_gold_dates(
     readings = warehouse.silver.scan(on_dates(silver.folders, dates))
     if reopened := on_dates(archive, dates):
         readings = readings.unionByName(silver_rows(warehouse.archive.scan(reopened)))
-    rebuilt = table.stage(gold.stamped(gold.AGGREGATES[name](readings))) if dates else []
-    table.publish(base, rebuilt, on_dates(base.folders, dates), {SILVER_VERSION: silver.version})
+    table.replace(gold.stamped(gold.AGGREGATES[name](readings)), marks={SILVER_VERSION: silver.version}, dates=dates)
     return dates

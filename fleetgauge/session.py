@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding carries min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task's readings span few dates, so it can write them side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

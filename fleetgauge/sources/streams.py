@@ -46,7 +46,10 @@ def reading_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BA
 
 
 def archive_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Bronze rows that were archived as JSON lines. One that cannot be read comes as its `unreadable_line`."""
+    """Bronze rows that were archived as JSON lines. One that cannot be read comes as its `unreadable_line`.
+
+    Archives are trusted to hold one object per line: unlike in a message, text after it is not noticed.
+    """
     reader = _file_reader(spark, batch_bytes).schema(f"{schemas.BRONZE}, unreadable_line string")
     reader = reader.options(columnNameOfCorruptRecord="unreadable_line", allowSingleQuotes=False, timeZone="UTC")
     return reader.json(_watchable(spark, path)).withColumn("source_file", F.col("_metadata.file_path"))

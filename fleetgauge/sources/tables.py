@@ -3,8 +3,7 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and appending to it twice
 stores them twice. So every write here is a plain Spark write to a new folder, and only then does a small
 numbered JSON file, the snapshot, say which folders make up the table. The snapshot also notes how far
-each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see
-`Table.unused_paths`.
+each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see `Table.unused_paths`.
 """
 
 import contextlib
@@ -85,7 +84,7 @@ def on_dates(folders: Iterable[str], dates: Collection[str]) -> list[str]:
     return [folder for folder in folders if not is_attached(folder) and date_of(folder) in dates]
 
 
-def marks_of(batch: Batch | None) -> Marks:
+def _marks_of(batch: Batch | None) -> Marks:
     """The marks that record a batch as stored."""
     return {batch.writer: batch.number} if batch else {}
 
@@ -190,7 +189,7 @@ class Table:
 
     def add(self, folders: list[str], batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Publish staged folders on top of whatever the table holds by now, unless that includes their batch."""
-        marks = marks_of(batch) | (marks or {})
+        marks = _marks_of(batch) | (marks or {})
         while True:
             base = self.snapshot()
             if base.holds(batch) or (base.version and not folders and not marks):
@@ -198,11 +197,18 @@ class Table:
             with contextlib.suppress(ConcurrentWriteError):
                 return self.publish(base, folders, marks=marks)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
-        """Put `rows` in the place of the whole table, unless their batch did so before."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        marks: Marks | None = None,
+        dates: Collection[str] | None = None,
+    ) -> None:
+        """Put `rows` in the place of the whole table, or of some `dates`, unless their batch did so before."""
         base = self.snapshot()
         if not base.holds(batch):
-            self.publish(base, self.stage(rows), base.folders, marks_of(batch) | (marks or {}))
+            replaced = base.folders if dates is None else on_dates(base.folders, dates)
+            self.publish(base, self.stage(rows), replaced, _marks_of(batch) | (marks or {}))
 
     def merge(
         self, rows: DataFrame, combine: Combine, batch: Batch | None = None, affected: Combine | None = None
@@ -222,7 +228,7 @@ class Table:
             dates = self.dates_in(affected(self.scan(base.folders), self.scan(new)))
         if stored := on_dates(base.folders, dates):
             new = self.stage(combine(self.scan(stored), self.scan(new)))
-        self.publish(base, new, stored, marks_of(batch))
+        self.publish(base, new, stored, _marks_of(batch))
 
     def swap(self, old: Collection[str], new: list[str], marks: Marks | None = None) -> None:
         """Exchange folders for staged ones that bring no new rows. Appends may go on meanwhile."""

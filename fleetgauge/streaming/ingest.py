@@ -21,34 +21,31 @@ from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.runner import Handler, cached, start
 
 
-def _start_consumer(messages: DataFrame, warehouse: Warehouse, store: Handler, every: str | None) -> StreamingQuery:
-    """Decode and stamp each batch once, `store` its accepted deliveries and set the others aside."""
-
-    def handle(deliveries: DataFrame, batch: Batch) -> None:
-        # Only refused payloads are stored, so the others need not be cached.
-        decoded = decode_readings(spread(deliveries)).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        with cached(decoded) as rows:
-            store(accepted(rows), batch)
-            warehouse.rejected_messages.append(refused(rows), batch)
-
-    warehouse.bronze.create()
-    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
-
-
 def start_ingest(
     messages: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
+    store: Handler | None = None,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Append one stamped bronze row per accepted delivery, and call `after_batch` once a batch's are stored."""
+    """Append one stamped bronze row per accepted delivery, and set the other deliveries aside.
+
+    store: what to do with a batch's accepted deliveries instead of simply appending them to bronze.
+    after_batch: called each time a batch has been stored in full.
+    """
+    store = store or warehouse.bronze.append
 
-    def store(readings: DataFrame, batch: Batch) -> None:
-        warehouse.bronze.append(readings, batch)
+    def handle(deliveries: DataFrame, batch: Batch) -> None:
+        # Only refused payloads are stored, so the others need not be cached.
+        decoded = decode_readings(spread(deliveries)).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        with cached(decoded) as rows:
+            store(accepted(rows), batch)
+            warehouse.rejected_messages.append(refused(rows), batch)
         if after_batch:
             after_batch()
 
-    return _start_consumer(messages, warehouse, store, every)
+    warehouse.bronze.create()
+    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
 
 
 def start_silver_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -72,7 +69,7 @@ def start_deduplicating_ingest(messages: DataFrame, warehouse: Warehouse, every:
         # Last, so that a repeated batch finds the same messages new as its first try.
         known.add(new, batch)
 
-    return _start_consumer(messages, warehouse, store, every)
+    return start_ingest(messages, warehouse, every, store)
 
 
 def new_messages(deliveries: DataFrame, known: Table) -> DataFrame:
@@ -83,7 +80,10 @@ def new_messages(deliveries: DataFrame, known: Table) -> DataFrame:
     messages = deliveries.select(known.schema.names).distinct()
     if not known.snapshot().folders:
         return messages
-    return messages.join(known.read(known.dates_in(deliveries)).select("message_id"), "message_id", "left_anti")
+    # With a small batch, the semi join narrows the stored ids where they lie instead of shuffling them.
+    same_dates = known.read(known.dates_in(deliveries)).select("message_id")
+    redelivered = same_dates.join(deliveries.select("message_id").distinct(), "message_id", "left_semi")
+    return messages.join(redelivered, "message_id", "left_anti")
 
 
 def rejected_lines(warehouse: Warehouse) -> Table:

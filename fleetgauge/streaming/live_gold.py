@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge import schemas
 from fleetgauge.operators import gold
 from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources.tables import Batch, Table, dates_of, marks_of, on_dates
+from fleetgauge.sources.tables import Batch, Table, dates_of
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.runner import start
 
@@ -57,9 +57,8 @@ def start_location(rows: DataFrame, warehouse: Warehouse, every: str | None = No
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         servers.merge(gold.LOCATION_SERVERS.build(readings), gold.LOCATION_SERVERS.merge, batch)
-        base, touched = locations.snapshot(), servers.snapshot().appended
-        if not base.holds(batch):
-            rebuilt = locations.stage(gold.stamped(gold.locations_from_servers(servers.scan(touched))))
-            locations.publish(base, rebuilt, on_dates(base.folders, dates_of(touched)), marks_of(batch))
+        touched = servers.snapshot().appended
+        rebuilt = gold.stamped(gold.locations_from_servers(servers.scan(touched)))
+        locations.replace(rebuilt, batch, dates=dates_of(touched))
 
     return start(_aggregated_columns(rows), warehouse.checkpoint("live_gold_location"), handle, every)

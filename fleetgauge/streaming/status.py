@@ -79,7 +79,9 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     extents = new.groupBy("server_id").agg(
         F.expr("min(session_start) AS first_new"), F.expr("max(session_end) AS last_new")
     )
-    return stored.join(extents, "server_id").where(
+    earliest = new.select(F.timestamp_micros(F.unix_micros(F.min("session_start")) - SESSION_GAP))
+    recent = stored.where(F.col("session_end") >= earliest.scalar())
+    return recent.join(extents, "server_id").where(
         (clock.micros_between("session_end", "first_new") <= SESSION_GAP)
         & (clock.micros_between("last_new", "session_start") <= SESSION_GAP)
     )

@@ -18,7 +18,7 @@ MICROSECOND = timedelta(microseconds=1)
 PAUSES = [timedelta(minutes=minutes) for minutes in (0, 1, 15, 15, 30, 60, 60, 180, 24 * 60, 25 * 60)]
 DELAYS = [timedelta(microseconds=micros) for micros in (200, -1900, 9e8, 9e8 + 1000, 2 * 36e8, 3 * 36e8, 2e11)]
 
-# Deliberately corrupted or unusual payloads.
+# Corrupted or unusual payloads, made up for the tests.
 ODD_PAYLOADS = [
     b"",
     b"{}",

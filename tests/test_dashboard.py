@@ -13,6 +13,7 @@ from tests.samples import at, frame, reading, silver, values
 
 FIRST_DAY = date(2025, 3, 1)
 
+# The location that looks like an SQL injection is made up for the tests.
 FLEET = [
     reading("old"),
     reading("web", at(days=1)),

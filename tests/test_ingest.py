@@ -13,7 +13,7 @@ from fleetgauge.streaming import alerts, ingest
 from tests.comparison import assert_same_rows
 from tests.samples import START, at, deliver, frame, message, reading, silver, values
 
-# The second message is corrupted on purpose, and the third is invalid.
+# Made up for the tests: the second message is corrupted on purpose, and the third is invalid.
 FIRST = [message(1, reading("a")), message(2, b'{"server_id": "cut')]
 SECOND = [message(3, reading("b", cpu_usage=-1.0)), *FIRST]
 THIRD = [message(4, reading("a")), message(400, reading("c")), FIRST[0]]
@@ -80,7 +80,7 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
     lines = [json.dumps(row, default=lambda time: time.isoformat()).encode() for row in rows]
     archive = tmp_path / "archive" / "day=1"
     archive.mkdir(parents=True)
-    # These lines are corrupted on purpose.
+    # Corrupted lines, made up for the test.
     unreadable = [b'{"cpu_usage": ', b'{"disk_io": "n/a"}', b'{"location": "\xfc"}']
     (archive / "readings.json").write_bytes(b"\n".join(lines + unreadable))
 

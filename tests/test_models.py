@@ -157,7 +157,7 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, request, folder):
     expected = rows[rows.score > 20.515].groupby(keys).score.max()
 
     found = values(queries.multivariate_anomalies(spark, data_dir), *keys, "anomaly_score")
-    assert [(server, kind, time.replace(tzinfo=None)) for server, kind, time, _ in found] == list(expected.index)
+    assert [row[:-1] for row in found] == list(expected.index)
     assert found and [row[-1] for row in found] == pytest.approx(list(expected), rel=1e-9)
 
 
