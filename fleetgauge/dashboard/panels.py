@@ -79,7 +79,8 @@ def hourly_load(hourly: DataFrame, selection: Selection = DEFAULT_SELECTION) ->
     """Load and traffic per server type and hour. Each server-hour weighs the same, whatever its readings."""
     means = [F.avg(column).alias(name) for name, column in HOURLY_MEANS.items()]
     sums = [F.sum(column).alias(name) for name, column in HOURLY_SUMS.items()]
-    return selection.apply(hourly).groupBy("server_type", "hour_of_day").agg(*means, *sums)
+    keys = ["server_type", "hour_of_day"]
+    return selection.apply(hourly).groupBy(keys).agg(*means, *sums).orderBy(keys)
 
 
 def traffic_long(load: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def traffic_long(load: DataFrame) -> DataFrame:
 
 def location_summary(locations: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Load and high utilization per location and server type; on one date, gold has a row for each."""
-    return selection.apply(locations).selectExpr(
+    in_order = selection.apply(locations).orderBy("location", "server_type")
+    return in_order.selectExpr(
         "location",
         "server_type",
         "avg_cpu_usage AS avg_cpu",

@@ -52,7 +52,7 @@ def archive_expired(warehouse: Warehouse, retained_days: int = RETAINED_DAYS) ->
     archive.publish(latest, expired, remove=set(latest.folders) - set(agreed.folders))
     marks = {ARCHIVE_VERSION: latest.version + 1}
     bronze.swap(leaving, retained, marks)
-    silver.publish(validated, [], on_dates(validated.folders, dates), marks)
+    silver.swap(on_dates(validated.folders, dates), [], marks)
 
 
 def retention_summary(warehouse: Warehouse) -> DataFrame:

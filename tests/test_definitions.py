@@ -10,6 +10,7 @@ from fleetgauge.quality import queries as quality
 from fleetgauge.streaming import queries as streaming
 from tests import awkward_fleet
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import write_tables
 
 DEFINED_QUERIES = {
     plans.silver_rebuild: "valid_readings",
@@ -97,3 +98,10 @@ def test_query_matches_its_definition(spark, folders, concurrently, query, data)
         assert_same_rows(query(spark, folders[data]), expected)
 
     concurrently(check)
+
+
+def test_an_empty_table_still_has_a_profile_of_every_column(spark, tmp_path):
+    empty = write_tables(tmp_path)
+    expected = run_sql(definition("column_profile"), empty)
+    assert expected["total_rows"].to_pylist() == [0] * 11
+    assert_same_rows(quality.raw_column_profile(spark, empty), expected)
