@@ -158,7 +158,8 @@ def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Store every dashboard panel for one selection."""
-    dashboard = export_dashboard(warehouse, Selection(options.types, options.locations, options.date))
+    gold = {name: live_gold.live_table(warehouse, name) for name in schemas.GOLD} if options.live else None
+    dashboard = export_dashboard(warehouse, Selection(options.types, options.locations, options.date), gold)
     print(f"Stored the panels of {dashboard.selection.metric_date}." if dashboard.has_data else "No data.")
 
 
@@ -242,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     selected.add_argument("--types", nargs="*", help="by default all that are not null; with no values, all")
     selected.add_argument("--locations", nargs="*", help="by default all that are not null; with no values, all")
     selected.add_argument("--date", type=date.fromisoformat, help="by default the newest")
+    selected.add_argument("--live", action="store_true", help="read the gold tables that `live` keeps current")
 
     command("live", _live, messages, batched, ongoing).add_argument("table", choices=LIVE_TABLES)
     watched = command("watch-cpu", _watch_cpu, messages, batched, ongoing)

@@ -12,6 +12,7 @@ from fleetgauge.concurrency import side_by_side
 from fleetgauge.dashboard import panels
 from fleetgauge.dashboard.selection import DEFAULT_SELECTION, Selection
 from fleetgauge.operators.joins import union_all
+from fleetgauge.sources.tables import Table
 from fleetgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,10 +48,13 @@ class Dashboard:
         return numbers.select("panel", *_ITEM, "measure", "measure_value", shown_date)
 
 
-def export_dashboard(warehouse: Warehouse, selection: Selection = DEFAULT_SELECTION) -> Dashboard:
-    """Answer every panel from the stored gold tables and replace the tables `dashboard_<panel>`."""
-    health, hourly, locations = (warehouse.gold[f"gold_{name}"].read() for name in ("health", "hourly", "location"))
-    has_data = bool(warehouse.gold["gold_health"].snapshot().folders)
+def export_dashboard(
+    warehouse: Warehouse, selection: Selection = DEFAULT_SELECTION, gold: dict[str, Table] | None = None
+) -> Dashboard:
+    """Answer every panel from the warehouse's gold tables, or from `gold`, and replace `dashboard_<panel>`."""
+    gold = gold or warehouse.gold
+    health, hourly, locations = (gold[name].read() for name in ("gold_health", "gold_hourly", "gold_location"))
+    has_data = bool(gold["gold_health"].snapshot().folders)
     if not has_data:
         log.warning("No data: the gold tables of %s are empty, and so are the panels.", warehouse.root)
     selection = selection.resolve(health)

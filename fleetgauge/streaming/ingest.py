@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,9 +96,13 @@ def start_json_load(archive: DataFrame, warehouse: Warehouse, every: str | None
     rejects = rejected_lines(warehouse)
 
     def handle(lines: DataFrame, batch: Batch) -> None:
-        with cached(lines) as rows:
-            warehouse.bronze.append(rows.where("unreadable_line IS NULL"), batch)
-            rejects.append(rows.where("unreadable_line IS NOT NULL"), batch)
+        # Archives seldom have a bad line, so a batch is read again if it does, instead of being cached.
+        seen = Observation()
+        counted = lines.observe(seen, F.count("unreadable_line").alias("unreadable"))
+        loaded = warehouse.bronze.stage(counted.where("unreadable_line IS NULL"))
+        if seen.get["unreadable"]:
+            rejects.append(lines.where("unreadable_line IS NOT NULL"), batch)
+        warehouse.bronze.add(loaded, batch)
 
     return start(archive.withColumn("loaded_at", F.current_timestamp()), warehouse.checkpoint("json"), handle, every)
 

@@ -56,6 +56,19 @@ def test_a_table_can_be_rebuilt_from_another_data_folder(warehouse, tmp_path, ru
     assert values(warehouse.gold["gold_location"].read(), "num_servers") == [1]
 
 
+def test_curated_tables_alerts_and_an_empty_live_dashboard(warehouse, tmp_path, run, capsys):
+    history = deliver(tmp_path / "history", [reading("a")] * 30 + [reading(None)])
+    inbox = deliver(tmp_path / "inbox", [message(1, reading("a", cpu_usage=80.0))], table="metric_messages")
+    for line in [f"attach --source {history}", "quarantine", "rebuild silver_deduplicated", "dashboard --live"]:
+        assert run(line) == 0, line
+    assert run(f"watch-cpu --messages {inbox}") == 0
+
+    assert values(warehouse.open("silver_quarantine").read(), "failed_columns") == ["server_id"]
+    assert values(warehouse.open("silver_deduplicated").read(), "copies") == [30]
+    assert values(warehouse.open("cpu_alerts").read(), "z_score") == [70.0]
+    assert "No data." in capsys.readouterr().out
+
+
 def test_a_refresh_that_fails_ends_with_a_non_zero_status(tmp_path, run):
     run(f"attach --source {tmp_path / 'missing'}")
     assert run("refresh --retry-delay 0") == 1

@@ -86,6 +86,7 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
 
     for _ in range(2):
         ingest.start_json_load(archive_stream(spark, str(archive.parent)), warehouse).awaitTermination()
+        (archive / "empty.json").touch()
     assert_same_rows(warehouse.bronze.read(), frame(spark, rows))
     rejected = ingest.rejected_lines(warehouse).read()
     assert values(rejected, "unreadable_line") == unreadable
