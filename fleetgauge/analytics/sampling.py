@@ -16,7 +16,8 @@ from fleetgauge.sources.scratch import materialize
 SAMPLE_SIZE = 100
 DEFAULT_SEED = 42
 
-_BUCKETS = 2048
+_BUCKET_BITS = 11
+_BUCKETS = 2**_BUCKET_BITS
 _STRATUM = ("location", "server_type", "metric_date")
 _CONTENT = ("server_id", "server_name", "timestamp", *METRICS)
 
@@ -46,17 +47,18 @@ def _hits() -> Column:
 
 def _drawn_buckets(buckets: DataFrame, size: int, seed: int) -> DataFrame:
     """At most `size` buckets per stratum, each with its `draws`, whose places count from its first row."""
-    strata = buckets.groupBy(*_STRATUM).agg(F.sum("copies").alias("stratum_rows"))
+    earlier = Window.partitionBy(*_STRATUM).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lined_up = buckets.withColumn("before", F.zeroifnull(F.sum("copies").over(earlier)))
+    strata = lined_up.groupBy(*_STRATUM).agg(
+        F.expr("sum(copies) AS stratum_rows"), F.expr("sort_array(collect_list(struct(before, bucket))) AS buckets")
+    )
     draws = strata.select("*", F.posexplode(_distinct_places(size, seed)).alias("draw", "place"))
 
-    # Going backwards, the last bucket end seen at a draw is that of the bucket which holds it.
-    through = F.sum("copies").over(Window.partitionBy(*_STRATUM).orderBy("bucket"))
-    ends = buckets.select(*_STRATUM, through.alias("place"), "bucket", (through - F.col("copies")).alias("before"))
-    backwards = Window.partitionBy(*_STRATUM).orderBy(F.desc("place"))
-    placed = draws.unionByName(ends, allowMissingColumns=True).withColumns(
-        {name: F.min(name).over(backwards) for name in ("bucket", "before")}
-    )
-    hit = placed.where("draw IS NOT NULL").groupBy(*_STRATUM, "bucket", "stratum_rows")
+    # A binary search for the last bucket that begins before the place.
+    steps = ", ".join(str(2**bit) for bit in reversed(range(_BUCKET_BITS)))
+    found = f"aggregate(array({steps}), 0, (at, step) -> if(get(buckets, at + step).before < place, at + step, at))"
+    placed = draws.selectExpr(*_STRATUM, "stratum_rows", "draw", "place", f"inline(array(buckets[{found}]))")
+    hit = placed.groupBy(*_STRATUM, "bucket", "stratum_rows")
     return hit.agg(F.expr("collect_list(struct(draw + 1L AS sample_number, place - before AS place)) AS draws"))
 
 

@@ -16,7 +16,7 @@ from fleetgauge.sources.scratch import materialize
 WORKLOAD_CLASSES = 5
 
 # A start can end in a poor local optimum, so the best of several is kept.
-WORKLOAD_STARTS = 3
+WORKLOAD_STARTS = 5
 
 # A feature with a smaller standard deviation than this is constant but for rounding noise.
 MIN_SPREAD = 1e-9
