@@ -18,7 +18,7 @@ from fleetgauge.plans import backfill, compaction, curation, incremental, rebuil
 from fleetgauge.plans import queries as job_queries
 from fleetgauge.quality import queries as quality_queries
 from fleetgauge.session import build_session
-from fleetgauge.sources import datasets, streams
+from fleetgauge.sources import datasets, files, streams
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming import alerts, ingest, live_gold, status, windows
 from fleetgauge.streaming import queries as stream_queries
@@ -105,6 +105,8 @@ def _load_json(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _attach(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Add existing Parquet readings to bronze without copying them."""
+    # A mistyped path would leave bronze unreadable, so it is tried first.
+    warehouse.bronze.scan([files.qualified(warehouse.spark, options.source)]).first()
     warehouse.bronze.attach([options.source])
 
 

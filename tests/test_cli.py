@@ -4,6 +4,7 @@ import shlex
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetgauge import cli
 from fleetgauge.streaming import status
@@ -69,6 +70,13 @@ def test_curated_tables_alerts_and_an_empty_live_dashboard(warehouse, tmp_path,
     assert "No data." in capsys.readouterr().out
 
 
+def test_a_path_that_cannot_be_read_is_not_attached(warehouse, tmp_path, run):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run(f"attach --source {tmp_path / 'missing'}")
+    assert not warehouse.has("bronze")
+
+
 def test_a_refresh_that_fails_ends_with_a_non_zero_status(tmp_path, run):
-    run(f"attach --source {tmp_path / 'missing'}")
+    run(f"attach --source {deliver(tmp_path / 'history', [reading()])}")
+    (tmp_path / "history" / "0000.parquet").write_bytes(b"Corrupted content, made up for the test.")
     assert run("refresh --retry-delay 0") == 1
