@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 from fleetgauge.operators.hours import per_server_hour
-from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.schemas import METRICS
 
 # A clock that was never set counts from 1970, so anything before this is not a real time.
@@ -40,17 +39,12 @@ def label_variants(health: DataFrame) -> DataFrame:
     Gold groups labels verbatim, so a variant gets rows of its own and a dashboard filter misses its servers.
     """
     labels = health.unpivot(["server_id", "total_metrics"], ["server_type", "location"], "label", "spelling")
-    spellings = (
-        labels.where("spelling IS NOT NULL")
-        .groupBy("label", "spelling")
-        .agg(F.expr("count(DISTINCT server_id) AS servers"), F.expr("sum(total_metrics) AS readings"))
-        .withColumn("meaning", F.lower(F.trim("spelling")))
+    spellings = labels.groupBy("label", "spelling").agg(
+        F.expr("count(DISTINCT server_id) AS servers"), F.expr("sum(total_metrics) AS readings")
     )
-    usual = spellings.groupBy("label", "meaning").agg(
-        F.expr("min_by(spelling, (-readings, spelling)) AS usual_spelling")
-    )
-    variants = join_null_safe(spellings, usual, ["label", "meaning"]).where("spelling != usual_spelling")
-    return variants.select("label", "spelling", "usual_spelling", "servers", "readings")
+    alike = Window.partitionBy("label", F.lower(F.trim("spelling"))).orderBy(F.desc("readings"), "spelling")
+    usual = F.first("spelling").over(alike).alias("usual_spelling")
+    return spellings.select("label", "spelling", usual, "servers", "readings").where("spelling != usual_spelling")
 
 
 def metric_outages(readings: DataFrame, min_hours: int = MIN_OUTAGE_HOURS) -> DataFrame:

@@ -73,7 +73,7 @@ def start_overload_alerts(rows: DataFrame, warehouse: Warehouse, every: str | No
 
 def _runs(past: DataFrame, readings: DataFrame) -> DataFrame:
     """The high runs and the last run of every server, from its carried instants and its new readings."""
-    together = past.unionByName(readings.selectExpr("server_id", "timestamp", "is_high", "1L AS weight"))
+    together = readings.selectExpr("server_id", "timestamp", "is_high", "1L AS weight").unionByName(past)
     merged = together.groupBy("server_id", "timestamp").agg(
         F.expr("any(is_high) AS is_high"), F.expr("max(weight) AS weight")
     )

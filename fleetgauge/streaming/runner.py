@@ -24,8 +24,11 @@ def start(rows: DataFrame, checkpoint: str, handle: Handler, every: str | None =
     """
 
     def identified(batch_rows: DataFrame, number: int) -> None:
+        # The stream has a session of its own. There, a small cached result may shrink to few partitions.
+        session = batch_rows.sparkSession
+        session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         # The id lives and dies with the checkpoint, as the batch numbers do.
-        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch_rows, Batch(f"stream-{query_id}", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

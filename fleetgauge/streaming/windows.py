@@ -107,7 +107,7 @@ def start_closed_hours(rows: DataFrame, warehouse: Warehouse, every: str | None
         arrival = F.greatest(F.unix_micros("ingest_timestamp"), F.lit(before))
         judged = readings.withColumn("is_late", arrival >= closes_at)
 
-        with cached(_SERVER_HOURS.merge(still_open.read(), _SERVER_HOURS.build(judged))) as hours:
+        with cached(_SERVER_HOURS.merge(_SERVER_HOURS.build(judged), still_open.read())) as hours:
             now = hours.agg(F.greatest(F.unix_micros(F.max("last_arrival")), F.lit(before))).first()[0]
             on_time = hours.where("NOT is_late")
             side_by_side(

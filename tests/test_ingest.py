@@ -64,7 +64,8 @@ def test_a_consumer_that_dies_in_mid_batch_resumes_exactly(spark, warehouse, inb
     assert values(ingest.rejects_per_message(warehouse.rejected_messages.read()), "deliveries") == [2]
 
 
-def test_a_running_consumer_takes_up_new_files(warehouse, inbox):
+def test_a_running_consumer_takes_up_new_files_and_leaves_the_session_as_it_was(warehouse, inbox):
+    settings = warehouse.spark.conf.getAll
     query = ingest.start_ingest(inbox(), warehouse, every="0 seconds")
     try:
         inbox(FIRST)
@@ -72,6 +73,7 @@ def test_a_running_consumer_takes_up_new_files(warehouse, inbox):
     finally:
         query.stop()
     assert values(warehouse.bronze.read(), "server_id") == ["a"]
+    assert warehouse.spark.conf.getAll == settings
 
 
 def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path):

@@ -1,6 +1,7 @@
 """Each live table ends up as its definition says, however its input is cut up, interrupted and replayed."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -115,3 +116,21 @@ def test_alerts_are_the_same_wherever_a_batch_ends(warehouse, tmp_path):
 
     together = write_tables(tmp_path / "together", raw_readings=[row for batch in batches for row in batch])
     assert_same_rows(alerts.overload_alerts_table(warehouse).read(), run_sql(definition("overload_alerts"), together))
+
+
+@pytest.mark.parametrize("name", ["reporting_sessions", "closed_hours", "location_performance"])
+def test_many_small_batches_around_midnight_do_not_change_the_result(spark, tmp_path, concurrently, name):
+    def check(name):
+        chance, (start, table, order) = random.Random(9), JOBS[name]
+        rows = [reading(str(n % 150), at(hours=18, minutes=30 * chance.randrange(24))) for n in range(1500)]
+        for row in rows:
+            row["ingest_timestamp"] = row["timestamp"] + timedelta(minutes=30 * chance.randrange(-2, 8))
+        rows.sort(key=lambda row: row.get(order) or START)
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        run(start, warehouse, *[rows[first : first + 300] for first in range(0, len(rows), 300)])
+
+        stored = without_bookkeeping(table(warehouse))
+        expected = run_sql(definition(name), write_tables(tmp_path / f"{name}-together", raw_readings=rows))
+        assert_same_rows(stored, expected.select(stored.columns))
+
+    concurrently(check)
