@@ -9,6 +9,7 @@ from fleetgauge.dashboard.selection import DEFAULT_SELECTION, Selection
 from fleetgauge.functions.health import health_band, usage_band, worst_first
 from fleetgauge.schemas import LABELS, SERVER_TYPES
 
+# How many servers the health panel lists, and how many of the newest dates the date filter offers.
 WORST_SERVERS = 20
 OFFERED_DATES = 10
 

@@ -11,6 +11,7 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# How often silver and gold are meant to be refreshed.
 REFRESH_PERIOD = 15 * MINUTE
 
 

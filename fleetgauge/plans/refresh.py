@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 Task = Callable[[Warehouse], object]
 
+# How long a failed task waits for its second try.
 RETRY_DELAY = timedelta(minutes=5)
 
 # The log's marks hold the time of the last run and, under each task's name, its state in that run.

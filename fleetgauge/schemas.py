@@ -7,7 +7,7 @@ METRICS = (*PERCENT_METRICS, *VOLUME_METRICS)
 READING_FIELDS = (*LABELS, "timestamp", *METRICS)
 BRONZE_COLUMNS = (*READING_FIELDS, "ingest_timestamp")
 
-# The kinds of server that senders are configured with.
+# The kinds of server that senders are configured with, in the alphabetical order of the heatmap's columns.
 SERVER_TYPES = ("application", "cache", "database", "file", "web")
 
 _LABELS = "server_id string, server_name string, server_type string, location string"
