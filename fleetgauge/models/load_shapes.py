@@ -33,10 +33,8 @@ REPORTED_STRETCHES = 50
 _RESOURCES = ("cpu", "memory")
 
 
-def unusual_stretches(
-    readings: DataFrame, hours: int = STRETCH_HOURS, limit: int = REPORTED_STRETCHES
-) -> DataFrame:
-    """The `limit` most unusual stretches with a high reading, and as many without; none of them overlap.
+def unusual_stretches(readings: DataFrame, hours: int = STRETCH_HOURS, limit: int = REPORTED_STRETCHES) -> DataFrame:
+    """The `limit` most unusual stretches with a high reading, and as many without. A server's never overlap.
 
     The two are ranked apart, as overloads would otherwise crowd out what no fixed limit can catch.
     `distance` is a root mean square in percentage points, `anomaly_score` a multiple of the server's median.
@@ -61,7 +59,7 @@ def unusual_stretches(
         "peak_memory",
     )
     order = [comparable("anomaly_score").desc(), F.col("server_id"), F.col("stretch_start")]
-    return top_per_group(peaks, ["has_high_reading"], order, limit)
+    return top_per_group(peaks, ["has_high_reading"], order, limit).select("position", *peaks.columns)
 
 
 def load_stretches(readings: DataFrame, hours: int) -> DataFrame:
