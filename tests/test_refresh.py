@@ -121,6 +121,15 @@ def test_neither_an_interrupted_append_nor_compaction_gives_silver_a_row_twice(s
     assert_same_rows(stored, silver(spark, OLD + NEW).select(stored.columns))
 
 
+def test_tables_built_from_other_rows_are_rebuilt_in_full_when_catching_up(spark, warehouse):
+    warehouse.bronze.append(frame(spark, OLD))
+    incremental.catch_up(warehouse)
+    rebuild.rebuild_silver(frame(spark, NEW), warehouse.silver)
+    rebuild.rebuild_gold(silver(spark, NEW), warehouse, "gold_health")
+    incremental.catch_up(warehouse)
+    assert_gold_covers(warehouse, OLD)
+
+
 def test_an_upsert_equals_a_rebuild_and_its_repetition_changes_nothing(spark, warehouse):
     rebuild.rebuild_gold(silver(spark, OLD), warehouse, "gold_hourly")
     hourly, batch = warehouse.gold["gold_hourly"], Batch("arrivals", 1)

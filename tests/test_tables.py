@@ -85,6 +85,17 @@ def test_unused_paths_are_those_replaced_or_abandoned_long_enough_ago(spark, war
     assert unused == ["000000000001.json", "write=abandoned", "write=replaced"]
 
 
+def test_an_idle_writer_finds_the_newest_state_after_old_snapshots_have_expired(spark, warehouse):
+    idle, busy = warehouse.bronze, Warehouse(spark, warehouse.root).bronze
+    idle.create()
+    for step in range(3):
+        busy.mark({"busy": step})
+    for path in busy.unused_paths(datetime.now(UTC) + timedelta(minutes=1)):
+        Path(path.removeprefix("file:")).unlink()
+    idle.mark({"idle": 1})
+    assert busy.snapshot().marks == {"busy": 2, "idle": 1}
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(frame(spark, [reading()]))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
