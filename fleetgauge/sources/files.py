@@ -73,12 +73,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that readers see whole or not at all. An existing file is never replaced."""
+    """Create a small JSON file, as `create_file` does."""
+    create_file(spark, path, json.dumps(content).encode() + b"\n")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
     with _creating:
