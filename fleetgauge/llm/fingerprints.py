@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import scramble, sliding
-from fleetgauge.llm.tasks import map_texts, ship_package
+from fleetgauge.llm.tasks import map_texts
+from fleetgauge.shipping import ship_package
 
 _SMALLEST_SIZE = 2
 # The size is chosen for half this many pieces up to this many. At twice as many, the last piece takes the rest.
 _PIECES = 64
 # Signatures without a common run of so many characters resemble each other by chance only.
-_COMMON_RUN = 4
+_COMMON_RUN = 6
 _ALPHABET = np.array([base64.b64encode(bytes([value << 2]))[0] for value in range(64)], np.uint8)
 
 

@@ -1,10 +1,6 @@
 """Running this package's Arrow kernels in Spark tasks."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,28 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fleetgauge.llm.arrays import slices
-from fleetgauge.sources import files
-from fleetgauge.sources.scratch import scratch_path
-
-_PACKAGE = Path(__file__).parent.parent
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the application's executors import this library, whether or not it is installed on them."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark, 'package')}.zip"
-        files.create_file(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _shipped_to.add(context.applicationId)
+from fleetgauge.shipping import ship_package
 
 
 def whole_text(column: Column | str = "text") -> Column:
