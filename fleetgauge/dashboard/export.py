@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.dashboard import panels
 from fleetgauge.dashboard.selection import DEFAULT_SELECTION, Selection
+from fleetgauge.functions import clock
 from fleetgauge.operators.joins import union_all
 from fleetgauge.sources.tables import Table
 from fleetgauge.sources.warehouse import Warehouse
@@ -44,7 +45,7 @@ class Dashboard:
 
         gauges = self.panels["kpis"].selectExpr("'kpis' AS panel", "kpi AS measure", "kpi_value AS measure_value")
         numbers = union_all([gauges, *(long_form(*panel) for panel in _PLOTTED_MEASURES.items())])
-        shown_date = F.lit(self.selection.metric_date).cast("date").alias("metric_date")
+        shown_date = clock.date_literal(self.selection.metric_date).alias("metric_date")
         return numbers.select("panel", *_ITEM, "measure", "measure_value", shown_date)
 
 
@@ -77,7 +78,7 @@ def export_dashboard(
         {
             "kpis": partial(panels.kpis, stored["worst_servers"]),
             "traffic": partial(panels.traffic_long, stored["hourly"]),
-            "heatmap": partial(panels.cpu_heatmap, stored["location"]),
+            "heatmap": partial(panels.heatmap_rows, stored["location"]),
         }
     )
     return Dashboard(selection, stored | derived, has_data)

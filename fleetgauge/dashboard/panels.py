@@ -108,6 +108,15 @@ def cpu_heatmap(summary: DataFrame, server_types: Sequence[str] = SERVER_TYPES)
     return shown.groupBy("location").pivot("server_type", list(server_types)).max("avg_cpu")
 
 
+def heatmap_rows(summary: DataFrame) -> DataFrame:
+    """The mean CPU of `location_summary` as a grid for any types: per location, its `cells` in the order of type.
+
+    Types are free text, which column names could not tell apart. A type without readings there has no cell.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("server_type", "avg_cpu")))
+    return summary.groupBy("location").agg(cells.alias("cells"))
+
+
 def health_bands(health: DataFrame) -> DataFrame:
     """Every server-day with the colour that each of the three gauges would show for it."""
     return health.select(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import clock
 from fleetgauge.operators.silver import newest_date
 
 
@@ -20,15 +20,16 @@ class Selection:
 
     server_types: Sequence[str] | None = None
     locations: Sequence[str] | None = None
-    metric_date: date | None = None
+    metric_date: clock.Day | None = None
 
     def resolve(self, rows: DataFrame) -> "Selection":
         """The same selection with an untouched date set to the newest of `rows`, if there are any."""
-        return self if self.metric_date else replace(self, metric_date=newest_date(rows))
+        return replace(self, metric_date=newest_date(rows)) if self.metric_date is None else self
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The selected rows. Of a stored gold table, only the selected date's files are read."""
-        day = F.lit(self.metric_date) if self.metric_date else rows.agg(F.max("metric_date")).scalar()
+        is_untouched = self.metric_date is None
+        day = rows.agg(F.max("metric_date")).scalar() if is_untouched else clock.date_literal(self.metric_date)
         labels = _chosen("server_type", self.server_types) & _chosen("location", self.locations)
         return rows.where((F.col("metric_date") == day) & labels)
 

@@ -2,9 +2,13 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A calendar date. Those found in data are day numbers, as a wrong clock can name years that `date` cannot hold.
+Day = date | np.datetime64
+
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
@@ -34,9 +38,20 @@ def start_of_hour(hour_number: Column) -> Column:
     return F.timestamp_micros(hour_number * HOUR)
 
 
-def first_hour_of(day: date | None) -> Column:
+def date_literal(day: Day | None) -> Column:
+    """The date as a constant column; null without a date."""
+    number = None if day is None else int(np.datetime64(day, "D").astype(int))
+    return F.date_from_unix_date(F.lit(number).cast("int"))
+
+
+def date_text(day: Day) -> str:
+    """The date as Spark writes it: YYYY-MM-DD, with a sign before a longer year."""
+    return f"+{day}" if np.datetime64(day) > np.datetime64(date.max) else str(day)
+
+
+def first_hour_of(day: Day | None) -> Column:
     """The number, since the epoch, of the date's first hour; null without a date."""
-    return F.unix_date(F.lit(day).cast("date")).cast("bigint") * 24
+    return F.unix_date(date_literal(day)).cast("bigint") * 24
 
 
 def utc_date(timestamp: str) -> Column:

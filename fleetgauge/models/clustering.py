@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.concurrency import side_by_side
+from fleetgauge.models.convergence import MAX_STEPS, require_convergence
 from fleetgauge.models.features import PROFILE, server_profiles
 from fleetgauge.sources.scratch import materialize
 
@@ -36,8 +37,11 @@ def fit_kmeans(
     tasks = max(_MIN_TASKS, math.ceil(size / _POINTS_PER_TASK))
     laid_out = points.repartition(tasks, *keys).sortWithinPartitions(*keys).select("features")
     # The block solver fails when there are fewer distinct points than clusters.
-    fits = [partial(kmeans.copy().setParams(seed=seed, solver="row").fit, laid_out) for seed in range(starts)]
-    return min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    seeded = [kmeans.copy().setParams(seed=seed, solver="row", maxIter=MAX_STEPS) for seed in range(starts)]
+    models = side_by_side(points.sparkSession, *[partial(start.fit, laid_out) for start in seeded])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    require_convergence("k-means", best.summary.numIter)
+    return best
 
 
 def workload_classes(readings: DataFrame, classes: int = WORKLOAD_CLASSES) -> DataFrame:
@@ -52,7 +56,7 @@ def workload_classes(readings: DataFrame, classes: int = WORKLOAD_CLASSES) -> Da
 
     scaled = [F.col(name) * (1 / spread if spread > MIN_SPREAD else 0) for name, spread in zip(PROFILE, spreads)]
     points = servers.withColumn("features", array_to_vector(F.array(scaled)))
-    model = fit_kmeans(points, size, ["server_id"], KMeans(k=classes, maxIter=100, tol=1e-2), WORKLOAD_STARTS)
+    model = fit_kmeans(points, size, ["server_id"], KMeans(k=classes, tol=1e-2), WORKLOAD_STARTS)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres]).cast("array<bigint>")

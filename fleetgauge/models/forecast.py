@@ -4,8 +4,6 @@ A forecast is the server's median for that hour of the day, moved by how far the
 above or below those medians. Medians ignore spikes and overloads; the correction follows level shifts.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ MIN_HISTORY_HOURS = 72
 RECENT_HOURS = 48
 
 
-def forecast_day(readings: DataFrame, day: date | None) -> DataFrame:
+def forecast_day(readings: DataFrame, day: clock.Day | None) -> DataFrame:
     """Forecast the hours of `day` from earlier dates only, beside the actual value and the history's mean."""
     first_hour = clock.first_hour_of(day)
     hours = hourly_means(readings, cpu="cpu_usage").where(F.col("hour") < first_hour + 24)

@@ -18,25 +18,22 @@ from fleetgauge.functions.health import HIGH_UTILIZATION, comparable
 from fleetgauge.functions.outliers import MIN_DEVIATION
 from fleetgauge.models.clustering import fit_kmeans
 from fleetgauge.operators.hours import per_server_hour, server_hours
-from fleetgauge.operators.ranking import top_per_group
+from fleetgauge.operators.ranking import with_running_totals
 from fleetgauge.sources.scratch import materialize
 
 STRETCH_HOURS = 6
 LEARNED_SHAPES = 16
-TRAINING_STEPS = 10
 
 # A learned shape is a usual one if it is the nearest for at least this share of all stretches.
 USUAL_SHARE = 0.02
 
-REPORTED_STRETCHES = 50
-
 _RESOURCES = ("cpu", "memory")
 
 
-def unusual_stretches(readings: DataFrame, hours: int = STRETCH_HOURS, limit: int = REPORTED_STRETCHES) -> DataFrame:
-    """The `limit` most unusual stretches with a high reading, and as many without. A server's never overlap.
+def unusual_stretches(readings: DataFrame, hours: int = STRETCH_HOURS) -> DataFrame:
+    """Every stretch that is more unusual than those it overlaps, with its `position` in the ranking.
 
-    The two are ranked apart, as overloads would otherwise crowd out what no fixed limit can catch.
+    Those with a high reading are ranked apart, as overloads would otherwise crowd out what no fixed limit can catch.
     `distance` is a root mean square in percentage points, `anomaly_score` a multiple of the server's median.
     """
     stretches = materialize(load_stretches(readings, hours))
@@ -59,7 +56,8 @@ def unusual_stretches(readings: DataFrame, hours: int = STRETCH_HOURS, limit: in
         "peak_memory",
     )
     order = [comparable("anomaly_score").desc(), F.col("server_id"), F.col("stretch_start")]
-    return top_per_group(peaks, ["has_high_reading"], order, limit).select("position", *peaks.columns)
+    ranked = with_running_totals(materialize(peaks), ["has_high_reading"], order, {"position": F.lit(1)})
+    return ranked.select("position", *peaks.columns)
 
 
 def load_stretches(readings: DataFrame, hours: int) -> DataFrame:
@@ -84,7 +82,7 @@ def usual_shapes(stretches: DataFrame, shape: list[str]) -> np.ndarray:
     if not size:
         return np.zeros((1, len(shape)))
     points = stretches.select("server_id", "hour", array_to_vector(F.array(shape)).alias("features"))
-    model = fit_kmeans(points, size, ["server_id", "hour"], KMeans(k=LEARNED_SHAPES, maxIter=TRAINING_STEPS))
+    model = fit_kmeans(points, size, ["server_id", "hour"], KMeans(k=LEARNED_SHAPES))
     learned = zip(model.clusterCenters(), model.summary.clusterSizes)
     return np.array([centre for centre, members in learned if members >= USUAL_SHARE * size])
 

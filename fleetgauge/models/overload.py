@@ -1,6 +1,6 @@
 """Warning an hour ahead that a server will be overloaded, by one logistic regression for the whole fleet."""
 
-from datetime import date
+import logging
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from fleetgauge.concurrency import side_by_side
 from fleetgauge.functions import clock
 from fleetgauge.functions.health import HIGH_UTILIZATION, MIDDLE_BAND
+from fleetgauge.models.convergence import MAX_STEPS, require_convergence
 from fleetgauge.models.evaluation import Quality
 from fleetgauge.operators.hours import hours_so_far, per_server_hour, server_hours
 from fleetgauge.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # An hour is overloaded when at least this share of its readings are high.
 OVERLOADED_SHARE = 0.5
 
@@ -23,7 +26,6 @@ OVERLOADED_SHARE = 0.5
 NEAR_LIMIT = 75
 
 REGULARIZATION = 1e-3
-TRAINING_STEPS = 20
 
 # Weights are kept to this many decimals. Beyond them the order of summation shows, and reruns would differ.
 WEIGHT_DECIMALS = 5
@@ -68,7 +70,7 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
     return hours.select("server_id", "hour", "high_share", next_overloaded, features.alias("features"))
 
 
-def overload_risks(readings: DataFrame, day: date | None) -> DataFrame:
+def overload_risks(readings: DataFrame, day: clock.Day | None) -> DataFrame:
     """The risk for each server-hour of `day` whose outcome is known, from a model of the earlier dates.
 
     Until the history shows both outcomes, the hour's own share of high readings stands in for a model.
@@ -76,7 +78,7 @@ def overload_risks(readings: DataFrame, day: date | None) -> DataFrame:
     first_hour = clock.first_hour_of(day)
     examples = materialize(hourly_examples(readings).where("next_overloaded IS NOT NULL"))
     training = examples.where(F.col("hour") < first_hour - 1)
-    risk = _learn_risk(training) if _has_both_outcomes(training) else F.col("high_share")
+    risk = _learn_risk(training)
     return examples.where(F.col("hour").between(first_hour, first_hour + 23)).select(
         "server_id",
         clock.start_of_hour(F.col("hour")).alias("hour_start"),
@@ -88,8 +90,12 @@ def overload_risks(readings: DataFrame, day: date | None) -> DataFrame:
 
 def _learn_risk(examples: DataFrame) -> Column:
     """The fitted model, as an expression of an example's features."""
+    if not _has_both_outcomes(examples):
+        log.warning("The history does not show both outcomes, so the risk is just the hour's share of high readings.")
+        return F.col("high_share")
     labelled = examples.select(array_to_vector("features").alias("features"), F.expr(_LABEL))
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=TRAINING_STEPS).fit(labelled)
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_STEPS).fit(labelled)
+    require_convergence("logistic regression", model.summary.totalIterations)
     intercept, *weights = (round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
     log_odds = intercept + sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
     return 1 / (1 + F.exp(-log_odds))

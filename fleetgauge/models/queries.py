@@ -37,5 +37,5 @@ def multivariate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_load_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six-hour stretches whose course is least like any that is usual in the fleet."""
+    """The six-hour stretches, ranked by how unlike their course is to any that is usual in the fleet."""
     return load_shapes.unusual_stretches(read_valid_readings(spark, data_dir))

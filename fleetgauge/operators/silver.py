@@ -1,7 +1,6 @@
 """From bronze rows to validated, enriched readings."""
 
-from datetime import date
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +39,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def newest_date(rows: DataFrame) -> date | None:
+def newest_date(rows: DataFrame) -> np.datetime64 | None:
     """The greatest `metric_date` of silver or gold rows; None without rows."""
-    return rows.agg(F.max("metric_date")).first()[0]
+    number = rows.agg(F.unix_date(F.max("metric_date"))).first()[0]
+    return None if number is None else np.datetime64(number, "D")

@@ -1,8 +1,8 @@
 """Keeping bronze, and with it every refresh, bounded by moving old readings to an archive."""
 
-from datetime import timedelta
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +30,17 @@ def archive_expired(warehouse: Warehouse, retained_days: int = RETAINED_DAYS) ->
     newest = newest_date(silver.scan(validated.folders))
     if newest is None:
         return
-    cutoff = newest - timedelta(days=retained_days - 1)
+    cutoff = newest - (retained_days - 1)
 
     # Rows that arrive from here on have not reached gold, so they wait for the next run.
     source = bronze.snapshot(validated.marks[BRONZE_VERSION])
-    dates = {day for day in dates_of(source.folders + validated.folders) if day < cutoff.isoformat()}
+    dates = {day for day in dates_of(source.folders + validated.folders) - {NO_DATE} if np.datetime64(day) < cutoff}
     attached = [folder for folder in source.folders if is_attached(folder)]
     leaving = on_dates(source.folders, dates | {NO_DATE}) + attached
     if not leaving:
         return
 
-    is_retained = F.col("timestamp") >= clock.midnight(F.lit(cutoff))
+    is_retained = F.col("timestamp") >= clock.midnight(clock.date_literal(cutoff))
     expired, retained = side_by_side(
         warehouse.spark,
         partial(archive.stage, bronze.scan(leaving).where(F.col("timestamp").isNull() | ~is_retained)),

@@ -4,8 +4,6 @@ A warehouse is a data folder too. There, bronze stands for `raw_readings` and th
 `refresh_attempts`, and what is stored in silver or gold is not computed again.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +37,26 @@ def read_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(read_raw_readings(spark, data_dir))
 
 
-def read_gold(spark: SparkSession, data_dir: str, name: str, day: date | None = None) -> DataFrame:
+def read_gold(spark: SparkSession, data_dir: str, name: str, day: clock.Day | None = None) -> DataFrame:
     """The rows of a gold table, or those of one day: as stored if it is, else aggregated on the way."""
     stored = Warehouse(spark, data_dir)
     if stored.has(name):
-        return stored.gold[name].read([day.isoformat()] if day else None)
+        return stored.gold[name].read(None if day is None else [clock.date_text(day)])
     readings = read_valid_readings(spark, data_dir)
-    return gold.AGGREGATES[name](readings.where(clock.falls_on("timestamp", F.lit(day))) if day else readings)
+    if day is not None:
+        readings = readings.where(clock.falls_on("timestamp", clock.date_literal(day)))
+    return gold.AGGREGATES[name](readings)
 
 
-def newest_reading_date(spark: SparkSession, data_dir: str) -> date | None:
+def newest_reading_date(spark: SparkSession, data_dir: str) -> clock.Day | None:
     """The newest date that has a valid reading."""
     readings = read_valid_readings(spark, data_dir)
     if Warehouse(spark, data_dir).has("silver"):
         return newest_date(readings)
     # It is nearly always the newest date of any row. Trying that first scans one column instead of seven.
     last_midnight = read_raw_readings(spark, data_dir).select(clock.midnight(F.max(clock.utc_date("timestamp"))))
-    return newest_date(readings.where(F.col("timestamp") >= last_midnight.scalar())) or newest_date(readings)
+    newest = newest_date(readings.where(F.col("timestamp") >= last_midnight.scalar()))
+    return newest_date(readings) if newest is None else newest
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models beat their naive rivals on held-out data, never see what they predict, and cope with little data."""
 
+import logging
 import math
 import random
 from datetime import date
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.definitions import definition
-from fleetgauge.models import clustering, forecast, load_shapes, overload, queries, server_types
+from fleetgauge.models import clustering, convergence, forecast, load_shapes, overload, queries, server_types
 from fleetgauge.models.evaluation import publish_tested
 from fleetgauge.models.features import PROFILE
 from fleetgauge.schemas import METRICS, SERVER_TYPES, VOLUME_METRICS
@@ -26,7 +27,7 @@ def readings(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def last_day(spark, sample_dir) -> date:
-    return newest_reading_date(spark, sample_dir)
+    return newest_reading_date(spark, sample_dir).item()
 
 
 def overloaded_where(readings, condition):
@@ -172,12 +173,35 @@ def test_an_odd_course_is_ranked_first_though_none_of_its_values_is_extreme(spar
     hours = [(server, hour) for server in range(12) for hour in range(200)]
     rows = [reading(str(server), at(hours=hour), cpu_usage=cpu(server, hour)) for server, hour in hours]
     rows[hours.index((7, 60))]["cpu_usage"] = 89.0
-    ranked = load_shapes.unusual_stretches(silver(spark, rows), limit=5)
+    ranked = load_shapes.unusual_stretches(silver(spark, rows))
     first, second, *_ = values(ranked, "position", "server_id", "stretch_start", "has_high_reading", "anomaly_score")
     assert first[1] == "3" and at(hours=96) < first[2] < at(hours=104) and not first[3]
     assert first[4] > 3 * second[4]
 
 
+def test_every_odd_stretch_is_ranked_however_many_there_are(spark):
+    chance, rows = random.Random(6), []
+    for server in range(70):
+        odd = {hour: chance.uniform(10, 80) for hour in range(50, 56)}
+        rows += [reading(str(server), at(hours=n), cpu_usage=odd.get(n, chance.gauss(45, 1))) for n in range(200)]
+    ranked = values(load_shapes.unusual_stretches(silver(spark, rows)), "position", "server_id", "stretch_start")
+    assert [position for position, *_ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) > 500
+    assert len({server for _, server, start in ranked[:90] if at(hours=44) < start < at(hours=56)}) == 70
+
+
+def test_fits_end_by_convergence_and_one_that_is_cut_short_is_an_error(readings, last_day, caplog, monkeypatch):
+    with caplog.at_level(logging.INFO, convergence.__name__):
+        load_shapes.unusual_stretches(readings)
+        overload.overload_risks(readings, last_day)
+    steps = dict(record.args for record in caplog.records if record.name == convergence.__name__)
+    assert 10 < steps["k-means"] < 1000 and 20 < steps["logistic regression"] < 1000
+
+    for module in (convergence, overload):
+        monkeypatch.setattr(module, "MAX_STEPS", 2)
+    with pytest.raises(convergence.ConvergenceError):
+        overload.overload_risks(readings, last_day)
+
+
 @pytest.mark.parametrize("hours", [0, 1, 100])
 @pytest.mark.parametrize(
     "query",
