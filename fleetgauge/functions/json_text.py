@@ -18,13 +18,26 @@ _PARSER_OPTIONS = {
 }
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
+_JSON_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)(?=\s*+[,}])"
+# Everything from the last match, strings included, up to the next field whose value is a bare number; and that number.
+_NEXT_NUMBER = rf'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_JSON_NUMBER}))*+:\s*+)({_JSON_NUMBER})'
+# How the parser writes a bare number that is read as text.
+_REWRITTEN_NUMBER = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|0|"NaN"|"-?Infinity")\z'
+
+_DATE_TIME = r"\A(?:\d{4}|\+\d{5})-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"(?i)\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)|nan)\z"
 _STRING_MARK = "s"
 
-# How the parser writes a bare non-finite number that is read as text.
-_QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
+# From the other ISO-8601 spellings of a calendar date and time to `_DATE_TIME`: without separators,
+# without minutes or seconds, and with a decimal comma.
+_TO_FULL_DATE_TIME = (
+    (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
+    (r"T(\d\d)(?=[Z+-]|\z)", "T$1:00"),
+    (r"T(\d\d):?(\d\d)(?=[Z+-]|\z)", "T$1:$2:00"),
+    (r"T(\d\d)(\d\d)(\d\d)", "T$1:$2:$3"),
+    (",", "."),
+)
 
 
 def object_with(fields: str) -> str:
@@ -61,15 +74,28 @@ def _has_foreign_infinity(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """The instant that an ISO-8601 date-time names, in UTC if it has no zone; null for any other text."""
-    in_utc = F.when(text.rlike(rf"{_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
-    return in_utc.when(text.rlike(rf"{_DATE_TIME}{_ZONE}\z"), text).try_cast("timestamp")
+    """The instant that an ISO-8601 calendar date and time names, in UTC if it has no zone; null for any other text."""
+    spelled_out = text
+    for pattern, replacement in (*_TO_FULL_DATE_TIME, (rf"{_DATE_TIME}\z", "$0Z")):
+        spelled_out = F.regexp_replace(spelled_out, pattern, replacement)
+    usual = F.when(text.rlike(rf"{_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
+    usual = usual.when(text.rlike(rf"{_DATE_TIME}{_ZONE}\z"), text)
+    return usual.otherwise(F.regexp_extract(spelled_out, rf"{_DATE_TIME}{_ZONE}\z", 0)).try_cast("timestamp")
 
 
 def number(text: Column) -> Column:
     """The number that a field's text spells, or null."""
-    spelled = F.when(text.rlike(_NUMBER), text).when(text.isin(*_QUOTED_NON_FINITE), F.btrim(text, F.lit('"')))
-    return spelled.try_cast("double")
+    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+
+
+def quote_numbers(text: Column) -> Column:
+    """Turn every field that is a bare number into a string, so that it is read exactly as it was written."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
+def may_be_rewritten(field: Column) -> Column:
+    """Whether a field that was read as text could be the parser's own spelling of a bare number."""
+    return field.rlike(_REWRITTEN_NUMBER)
 
 
 def mark_strings(text: Column) -> Column:

@@ -1,36 +1,46 @@
 """From JSON payloads to typed readings. Works alike on batch and streaming DataFrames."""
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import json_text
 from fleetgauge.schemas import LABELS, METRICS
 
-_TEXT_FIELDS = (*LABELS, "timestamp")
+# Why a payload is refused. The first that applies counts.
+REASONS = ("bad_encoding", "bad_json", "bad_timestamp", "bad_metric")
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
-    """Add the ten fields of the reading in the binary column `payload`, and a `reason` if it is refused.
+def decode_readings(messages: DataFrame, time_fields: Sequence[str] = ("timestamp",)) -> DataFrame:
+    """Add the fields of the reading in the binary column `payload`, its `unreadable_metrics` and any `reason`.
 
     A payload is accepted, and `reason` null, when it is valid UTF-8 with exactly one JSON object whose
-    timestamp is an ISO-8601 string and whose metrics are numbers or strings spelling one. Missing fields
+    `time_fields` are ISO-8601 strings and whose metrics are numbers or strings spelling one. Missing fields
     give null and unknown ones are ignored. Ranges are left for silver to check.
     """
     # Reading numbers as text is much slower, so only the payloads that need it are read that way.
-    text, plain, loose = F.col("_text"), F.col("_plain"), F.col("_loose")
-    parsed = _with_object(messages.withColumn("_text", _payload_text()), "_plain", text, _reading_type("double"))
-    parsed = _with_object(parsed, "_loose", F.when(plain.isNull(), text), _reading_type("string"))
-
-    sent = {name: F.expr(f"coalesce(_plain.{name}, _loose.{name})") for name in _TEXT_FIELDS}
+    text, plain, loose, text_fields = F.col("_text"), F.col("_plain"), F.col("_loose"), (*LABELS, *time_fields)
+    needs_text = _any(plain.isNull(), *[json_text.may_be_rewritten(plain[name]) for name in LABELS])
+    parsed = messages.withColumn("_text", _payload_text())
+    parsed = _with_object(parsed, "_plain", text, _reading_type(text_fields, "double"))
+    parsed = parsed.withColumn("_quoted", F.when(needs_text, json_text.quote_numbers(text)))
+    parsed = _with_object(parsed, "_loose", F.col("_quoted"), _reading_type(text_fields, "string"))
+
+    sent = {name: F.expr(f"coalesce(_loose.{name}, _plain.{name})") for name in text_fields}
     metrics = {name: F.coalesce(plain[name], json_text.number(loose[name])) for name in METRICS}
-    reading = sent | {"timestamp": json_text.iso_timestamp(sent["timestamp"])} | metrics
+    reading = sent | {name: json_text.iso_timestamp(sent[name]) for name in time_fields} | metrics
+    unreadable = F.expr(" + ".join(f"int({name} IS NULL AND _loose.{name} IS NOT NULL)" for name in METRICS))
     reason = (
         F.when(text.isNull(), "bad_encoding")
         .when(plain.isNull() & loose.isNull(), "bad_json")
-        .when(F.isnull("timestamp") & sent["timestamp"].isNotNull(), "bad_timestamp")
-        .when(F.expr(" OR ".join(f"({name} IS NULL AND _loose.{name} IS NOT NULL)" for name in METRICS)), "bad_metric")
+        .when(_any(*[F.isnull(name) & sent[name].isNotNull() for name in time_fields]), "bad_timestamp")
+        .when(unreadable > 0, "bad_metric")
     )
-    return parsed.withColumns(reading).select(*messages.columns, _evaluated_once(*reading, reason.alias("reason")))
+    verdict = unreadable.alias("unreadable_metrics"), reason.alias("reason")
+    return parsed.withColumns(reading).select(*messages.columns, _evaluated_once(*reading, *verdict))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -72,8 +82,12 @@ def _payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def _reading_type(metric_type: str) -> str:
-    fields = [f"{name} string" for name in _TEXT_FIELDS] + [f"{name} {metric_type}" for name in METRICS]
+def _any(*conditions: Column) -> Column:
+    return functools.reduce(operator.or_, conditions)
+
+
+def _reading_type(text_fields: Sequence[str], metric_type: str) -> str:
+    fields = [f"{name} string" for name in text_fields] + [f"{name} {metric_type}" for name in METRICS]
     return json_text.object_with(", ".join(fields))
 
 

@@ -30,6 +30,14 @@ ACCEPTED = {
     b'{"timestamp": "2025-03-01T00:00:01.000002Z"}': {"timestamp": at(seconds=1, microseconds=2)},
     b'{"timestamp": "2025-03-01T02:00:00.5+02:00"}': {"timestamp": at(seconds=0.5)},
     b'{"timestamp": "2025-03-09T02:30:00"}': {"timestamp": at(days=8, hours=2.5)},
+    b'{"timestamp": "20250301T100000Z"}': {"timestamp": at(hours=10)},
+    b'{"timestamp": "20250301T1000-0130"}': {"timestamp": at(hours=11.5)},
+    b'{"timestamp": "2025-03-01T10:00:00,5"}': {"timestamp": at(hours=10, seconds=0.5)},
+    b'{"timestamp": "2025-03-01T10:00Z"}': {"timestamp": at(hours=10)},
+    b'{"timestamp": "2025-03-01T10"}': {"timestamp": at(hours=10)},
+    b'{"server_id":1.50, "location": 1e3 , "cpu_usage": 1.50}': dict(server_id="1.50", location="1e3", cpu_usage=1.5),
+    rb'{"server_name": "a\":1,", "server_id": NaN, "x": [2]}': dict(server_name='a":1,', server_id="NaN"),
+    b'{"x": [%s""], "location": -0}' % (b'"k",' * 50_000): {"location": "-0"},
 }
 
 REFUSED = {
@@ -43,7 +51,10 @@ REFUSED = {
         b'{"timestamp": %s, "cpu_usage": "n/a"}' % time
         for time in (b'""', b'"unset"', b'"2025-03-01"', b'"2025-02-30T00:00:00"', b'"2025-03-01T25:00:00"', b"2025")
     ],
-    "bad_metric": [b'{"disk_io": %s}' % sent for sent in (b'"n/a"', b'""', b'"5%"', b'"1f"', b"true", b"[1]", b"{}")],
+    "bad_metric": [
+        b'{"disk_io": %s}' % sent
+        for sent in (b'"n/a"', b'""', b'"5%"', b'"1f"', b"true", b"[1]", b"{}", rb'"\"NaN\""')
+    ],
 }
 
 
@@ -57,7 +68,7 @@ def decoded(spark):
     return decode(spark, [*ACCEPTED, *[payload for payloads in REFUSED.values() for payload in payloads]])
 
 
-@pytest.mark.parametrize("payload", ACCEPTED)
+@pytest.mark.parametrize("payload", ACCEPTED, ids=lambda payload: payload[:80])
 def test_accepted_payload_gives_its_fields_and_nulls_for_the_rest(decoded, payload):
     expected = dict.fromkeys(["reason", *READING_FIELDS]) | ACCEPTED[payload]
     assert {name: decoded[payload][name] for name in expected} == expected
@@ -68,6 +79,9 @@ def test_refused_payload_has_the_first_reason_that_applies(decoded, reason, payl
     assert decoded[payload]["reason"] == reason
 
 
+DATE_TIME = r"\d{4}-\d\d-\d\dT\d\d(:\d\d(:\d\d([.,]\d+)?)?|\d\d(\d\d([.,]\d+)?)?)?([+-]\d\d(:?\d\d)?)?"
+
+
 def reason_by_python(payload: bytes) -> str | None:
     try:
         fields = json.loads(payload.decode())
@@ -79,7 +93,7 @@ def reason_by_python(payload: bytes) -> str | None:
         return "bad_json"
     if (time := fields.get("timestamp")) is not None:
         try:
-            datetime.fromisoformat(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?([+-]\d\d(\d\d)?)?", time)[0])
+            datetime.fromisoformat(re.fullmatch(DATE_TIME, time)[0])
         except (TypeError, ValueError):
             return "bad_timestamp"
     for metric in (fields.get(name) for name in METRICS):
