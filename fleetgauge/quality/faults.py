@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
-from fleetgauge.operators.hours import per_server_hour
+from fleetgauge.operators.hours import hours_so_far, per_server_hour, server_hours
 from fleetgauge.schemas import METRICS
 
 # A clock that was never set counts from 1970, so anything before this is not a real time.
@@ -13,8 +13,16 @@ EARLIEST_REAL_TIME = "TIMESTAMP'2000-01-01 00:00:00Z'"
 # This many readings without a single fraction of a second are no coincidence.
 MIN_COARSE_READINGS = 10
 
+# Synchronized clocks still differ by some milliseconds. One runs ahead if this percentage of its
+# server's readings arrive at least this long before they were taken.
+MIN_LEAD_MS = 1000
+MIN_EARLY_PERCENT = 5
+
 MIN_OUTAGE_HOURS = 3
 
+# A server that is silent for more whole hours than this has stopped reporting, which ends an outage.
+MAX_SILENT_HOURS = 2
+
 
 def clock_faults(readings: DataFrame) -> DataFrame:
     """The servers with a faulty clock, whose readings land in the wrong hour or collapse into one instant.
@@ -24,45 +32,51 @@ def clock_faults(readings: DataFrame) -> DataFrame:
     servers = readings.groupBy("server_id").agg(
         F.expr("count(*) AS readings"),
         F.expr(f"count_if(timestamp < {EARLIEST_REAL_TIME}) AS unset_readings"),
-        F.expr("count_if(processing_delay_ms < 0) AS early_readings"),
+        F.expr(f"count_if(processing_delay_ms <= -{MIN_LEAD_MS}) AS early_readings"),
         F.expr("greatest(-min(processing_delay_ms), 0) AS ahead_by_ms"),
         F.expr(
             f"count(*) >= {MIN_COARSE_READINGS} AND every(timestamp = timestamp_seconds(unix_seconds(timestamp)))"
         ).alias("ticks_in_seconds"),
     )
-    return servers.where("unset_readings > 0 OR early_readings > 0 OR ticks_in_seconds")
+    judged = servers.withColumn("runs_ahead", F.expr(f"100 * early_readings >= {MIN_EARLY_PERCENT} * readings"))
+    return judged.where("unset_readings > 0 OR runs_ahead OR ticks_in_seconds")
 
 
 def label_variants(health: DataFrame) -> DataFrame:
     """From rows of the health table, the misspelled types and locations, each with its `usual_spelling`.
 
     Gold groups labels verbatim, so a variant gets rows of its own and a dashboard filter misses its servers.
+    Of spellings that differ only in case or white space, the usual one is that of most servers, however busy.
     """
     labels = health.unpivot(["server_id", "total_metrics"], ["server_type", "location"], "label", "spelling")
     spellings = labels.groupBy("label", "spelling").agg(
         F.expr("count(DISTINCT server_id) AS servers"), F.expr("sum(total_metrics) AS readings")
     )
-    alike = Window.partitionBy("label", F.lower(F.trim("spelling"))).orderBy(F.desc("readings"), "spelling")
-    usual = F.first("spelling").over(alike).alias("usual_spelling")
-    return spellings.select("label", "spelling", usual, "servers", "readings").where("spelling != usual_spelling")
+    alike = Window.partitionBy("label", F.lower(F.regexp_replace("spelling", r"[\s\p{Z}]", "")))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("servers"), F.desc("readings"), "spelling"))
+    compared = spellings.select("label", "spelling", usual.alias("usual_spelling"), "servers", "readings")
+    return compared.where("spelling != usual_spelling")
 
 
 def metric_outages(readings: DataFrame, min_hours: int = MIN_OUTAGE_HOURS) -> DataFrame:
-    """The runs of a server's reporting hours in which one metric never has a value.
+    """The runs of hours in which a server keeps reporting, but one metric never has a value.
 
     A day without CPU or memory has no health score, and such days head the list of the worst servers.
+    An outage `is_ongoing` if it reaches to the server's last reading.
     """
     hours = per_server_hour(readings).agg(*[F.expr(f"count({metric}) > 0 AS {metric}") for metric in METRICS])
-    # The hours of one outage all have the same next hour with a value, or none if it still lasts.
-    later = Window.partitionBy("server_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
-    next_values = hours.withColumns({name: F.min(F.when(F.col(name), F.col("hour"))).over(later) for name in METRICS})
-    metrics = next_values.unpivot(["server_id", "hour"], list(METRICS), "metric_name", "next_value")
+    is_cut_off = F.col("hour") - F.lag("hour").over(server_hours()) > MAX_SILENT_HOURS + 1
+    hours = hours.withColumns({"is_cut_off": is_cut_off, "is_last": F.lead("hour").over(server_hours()).isNull()})
+    # The hours of one outage all have the same number of values and silences before them.
+    breaks = {name: F.count_if(F.col(name) | F.col("is_cut_off")).over(hours_so_far()) for name in METRICS}
+    numbered = hours.withColumns({name: F.when(~F.col(name), count) for name, count in breaks.items()})
+    metrics = numbered.unpivot(["server_id", "hour", "is_last"], list(METRICS), "metric_name", "outage")
 
-    outages = metrics.where("next_value IS DISTINCT FROM hour").groupBy("server_id", "metric_name", "next_value")
+    outages = metrics.where("outage IS NOT NULL").groupBy("server_id", "metric_name", "outage")
     measured = outages.agg(
         clock.start_of_hour(F.min("hour")).alias("outage_start"),
         clock.start_of_hour(F.max("hour") + 1).alias("outage_end"),
         F.expr("count(*) AS reporting_hours"),
-        F.expr("next_value IS NULL AS is_ongoing"),
+        F.expr("any(is_last) AS is_ongoing"),
     )
-    return measured.where(F.col("reporting_hours") >= min_hours).drop("next_value")
+    return measured.where(F.col("reporting_hours") >= min_hours).drop("outage")
