@@ -20,11 +20,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows, and the stored rows whose key is not among them."""
-    return join_null_safe(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return functools.reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -2,13 +2,12 @@
 
 import itertools
 import math
-from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.sources import files
-from fleetgauge.sources.tables import Table, date_of, dates_of, is_attached, on_dates
+from fleetgauge.sources.tables import Table, dates_of, is_attached, on_dates, split_dates
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -21,14 +20,14 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the dates of a dated table that gained files since their last compaction.
+    """Rewrite the dates of a table that gained files since their last compaction, folding a `FoldedTable`.
 
     Readers see the old files until the new ones are complete and counted. Appends may go on meanwhile.
     """
     old = _fragmented(table.snapshot().folders)
     if not old:
         return
-    rows = table.scan(old)
+    rows = table.content(old)
     rows_per_date = _rows_per_date(table, rows)
     stored_bytes = sum(files.size_of(table.spark, table.locate(folder)) for folder in old)
     rows_per_file = max(1, target_file_bytes * sum(rows_per_date.values()) // max(1, stored_bytes))
@@ -42,9 +41,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
 def _fragmented(folders: list[str]) -> list[str]:
     own = [folder for folder in folders if not is_attached(folder)]
-    split = {date for date, count in Counter(map(date_of, own)).items() if count > 1}
     fresh = dates_of(folder for folder in own if _LABEL not in folder)
-    return [*filter(is_attached, folders), *on_dates(own, split | fresh)]
+    return [*filter(is_attached, folders), *on_dates(own, split_dates(own) | fresh)]
 
 
 def _day_number(table: Table) -> Column:

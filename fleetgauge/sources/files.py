@@ -91,6 +91,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
             raise FileExistsError(path) if file_system.exists(location) else OSError(f"Cannot create {path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for those that the caller has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that is removed again when the application ends."""
     file_system, location = _locate(spark, f"{parent}/fleetgauge-{uuid.uuid4().hex}")

@@ -10,9 +10,6 @@ from fleetgauge.sources import files
 DEFAULT_BATCH_BYTES = 64 * 2**30
 DEFAULT_BATCH_MESSAGES = 100_000_000
 
-# A batch size that takes everything that is waiting.
-ALL_WAITING = 2**62
-
 # Spark otherwise ignores files a week older than the newest it has seen, which would lose backfills.
 _ANY_FILE_AGE = "36500d"
 
@@ -46,13 +43,9 @@ def reading_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BA
 
 
 def archive_stream(spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Bronze rows that were archived as JSON lines. One that cannot be read comes as its `unreadable_line`.
-
-    Archives are trusted to hold one object per line: unlike in a message, text after it is not noticed.
-    """
-    reader = _file_reader(spark, batch_bytes).schema(f"{schemas.BRONZE}, unreadable_line string")
-    reader = reader.options(columnNameOfCorruptRecord="unreadable_line", allowSingleQuotes=False, timeZone="UTC")
-    return reader.json(_watchable(spark, path)).withColumn("source_file", F.col("_metadata.file_path"))
+    """The lines of archived JSON files, each as the bytes of its `payload` and its `source_file`."""
+    lines = _file_reader(spark, batch_bytes).text(_watchable(spark, path), lineSep="\n")
+    return lines.selectExpr("binary(value) AS payload", "_metadata.file_path AS source_file")
 
 
 def kafka_message_stream(

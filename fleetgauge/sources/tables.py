@@ -3,11 +3,13 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and appending to it twice
 stores them twice. So every write here is a plain Spark write to a new folder, and only then does a small
 numbered JSON file, the snapshot, say which folders make up the table. The snapshot also notes how far
-each job has got, which makes a repeated batch harmless. Nothing is ever deleted; see `Table.unused_paths`.
+each job has got, which makes a repeated batch harmless. Replaced folders stay until they are expired.
 """
 
 import contextlib
+import itertools
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -21,6 +23,7 @@ from fleetgauge.functions import clock
 from fleetgauge.sources import files
 
 Marks = dict[str, int | float | str | None]
+Step = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # What Spark calls the partition of rows without a date.
@@ -70,8 +73,8 @@ def is_attached(folder: str) -> bool:
 
 
 def date_of(folder: str) -> str:
-    """The date, as YYYY-MM-DD or `NO_DATE`, whose rows one of a dated table's own folders holds."""
-    return folder.rpartition("=")[2]
+    """The date, as YYYY-MM-DD or `NO_DATE`, whose rows one of a table's own folders holds."""
+    return folder.rpartition("=")[2] if folder.count("/") > 1 else NO_DATE
 
 
 def dates_of(folders: Iterable[str]) -> set[str]:
@@ -79,6 +82,12 @@ def dates_of(folders: Iterable[str]) -> set[str]:
     return {date_of(folder) for folder in folders if not is_attached(folder)}
 
 
+def split_dates(folders: Iterable[str]) -> set[str]:
+    """The dates that have more than one of a table's own folders."""
+    counts = Counter(date_of(folder) for folder in folders if not is_attached(folder))
+    return {date for date, count in counts.items() if count > 1}
+
+
 def on_dates(folders: Iterable[str], dates: Collection[str]) -> list[str]:
     """Those of a dated table's own folders that hold one of the dates."""
     return [folder for folder in folders if not is_attached(folder) and date_of(folder) in dates]
@@ -95,6 +104,7 @@ class Table:
     by_date: a date or timestamp column by whose UTC date the rows are partitioned.
     rebalance: gather each date's rows before writing. Aggregates leave their shuffle with every date in
         every task, and would otherwise write a small file for each.
+    made: where to note the paths that this run creates, which are the only ones that it may remove.
     """
 
     def __init__(
@@ -104,6 +114,7 @@ class Table:
         schema: StructType | str,
         by_date: str | None = None,
         rebalance: bool = False,
+        made: set[str] | None = None,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
@@ -112,6 +123,7 @@ class Table:
         self.rebalance = rebalance
         self._has_date_column = by_date is not None and self.schema[by_date].dataType == DateType()
         self._seen = Snapshot()
+        self._made = set() if made is None else made
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -123,7 +135,9 @@ class Table:
 
     @property
     def date(self) -> Column:
-        """The date by which a row is partitioned."""
+        """The date by which a row is partitioned; null if the table isn't."""
+        if not self.by_date:
+            return F.lit(None).cast("date")
         return F.col(self.by_date) if self._has_date_column else clock.utc_date(self.by_date)
 
     def falls_on(self, dates: Collection[str]) -> Column:
@@ -149,8 +163,12 @@ class Table:
         """The current rows, or those of some dates. Later writes don't affect the result."""
         folders = self.snapshot().folders
         if dates is None:
-            return self.scan(folders)
-        return self.scan([*filter(is_attached, folders), *on_dates(folders, dates)]).where(self.falls_on(dates))
+            return self.content(folders)
+        return self.content([*filter(is_attached, folders), *on_dates(folders, dates)]).where(self.falls_on(dates))
+
+    def content(self, folders: Collection[str]) -> DataFrame:
+        """What the table holds on the dates whose folders these are."""
+        return self.scan(folders)
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -178,6 +196,11 @@ class Table:
         if not self.snapshot().holds(batch):
             self.add(self.stage(rows), batch, marks)
 
+    def append_row(self, row: dict[str, object], batch: Batch | None = None, marks: Marks | None = None) -> None:
+        """Add one row of constants, such as an entry of a log."""
+        constants = [F.lit(value).alias(name) for name, value in row.items()]
+        self.append(self.spark.range(1, numPartitions=1).select(constants), batch, marks)
+
     def attach(self, paths: Iterable[str]) -> None:
         """Add existing Parquet files where they lie, unless the same paths were before. They must not change."""
         folders = [files.qualified(self.spark, path) for path in paths]
@@ -210,23 +233,17 @@ class Table:
             replaced = base.folders if dates is None else on_dates(base.folders, dates)
             self.publish(base, self.stage(rows), replaced, _marks_of(batch) | (marks or {}))
 
-    def merge(
-        self, rows: DataFrame, combine: Combine, batch: Batch | None = None, affected: Combine | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Fold `rows` into a dated table, unless their batch was folded in before.
 
         The stored dates that the new rows fall on become `combine(stored, new)`; other dates are neither
-        read nor written. Where a new row can change stored rows of another date, `affected(stored, new)`
-        must pick those rows, and their dates are the ones rewritten.
+        read nor written. For frequent, small batches, a `FoldedTable` is cheaper.
         """
         base = self.snapshot()
         if base.holds(batch):
             return
         new = self.stage(rows)
-        dates = dates_of(new)
-        if affected and new and base.folders:
-            dates = self.dates_in(affected(self.scan(base.folders), self.scan(new)))
-        if stored := on_dates(base.folders, dates):
+        if stored := on_dates(base.folders, dates_of(new)):
             new = self.stage(combine(self.scan(stored), self.scan(new)))
         self.publish(base, new, stored, _marks_of(batch))
 
@@ -240,6 +257,7 @@ class Table:
     def stage(self, rows: DataFrame, label: str = "rows") -> list[str]:
         """Write rows to new folders, named after `label`, that no reader sees until they are published."""
         folder = f"data/write={label}-{uuid.uuid4().hex}"
+        self._made.add(self.locate(folder))
         casts = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
         rows = rows.selectExpr(*casts)
         if not self.by_date:
@@ -251,6 +269,7 @@ class Table:
             rows = rows.hint("rebalance", partition)
         rows.write.parquet(self.locate(folder), partitionBy=partition)
         written = files.matching(self.spark, f"{self.locate(folder)}/{partition}=*")
+        self._made.update(written)
         return [f"{folder}/{path.rpartition('/')[2]}" for path in written]
 
     def publish(
@@ -275,19 +294,39 @@ class Table:
             files.create_json(self.spark, self._snapshot_path(following.version), asdict(following))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.path) from error
+        self._made.add(self._snapshot_path(following.version))
         self._seen = following
 
-    def unused_paths(self, since: datetime) -> list[str]:
-        """The table's own snapshots and writes that are older than `since` and have not been part of it since.
+    def unused_paths(self, since: datetime, needed_version: int | None = None) -> list[str]:
+        """The table's own snapshots and folders that are older than `since` and have not been part of it since.
 
-        The storage's owner can expire them, provided that no reader or incremental job is further behind.
+        Whatever belongs to `needed_version` or a later one is in use too. A write is listed whole if none
+        of it is in use, and else date by date.
         """
         earlier = files.older_than(self.spark, f"{self.path}/snapshots/*.json", since)
+        if needed_version is not None:
+            earlier = [path for path in earlier if path <= self._snapshot_path(needed_version)]
         first = files.read_json(self.spark, earlier[-1])["version"] if earlier else 0
         snapshots = map(self.snapshot, range(first, self.snapshot().version + 1))
-        used = {folder.split("/")[1] for state in snapshots for folder in state.folders if not is_attached(folder)}
-        written = files.older_than(self.spark, f"{self.path}/data/*", since)
-        return earlier[:-1] + [path for path in written if path.rpartition("/")[2] not in used]
+        used = {self.locate(folder) for state in snapshots for folder in state.folders}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        written = [
+            path
+            for write in files.older_than(self.spark, f"{self.path}/data/*", since)
+            for path in (files.matching(self.spark, f"{write}/*=*") if write in partly_used else [write])
+        ]
+        return earlier[:-1] + [path for path in written if path not in used]
+
+    def expire(self, since: datetime, needed_version: int | None = None) -> None:
+        """Remove those of the `unused_paths` that this run has created. What others wrote is left alone."""
+        unused = self.unused_paths(since, needed_version)
+        snapshots = [path for path in unused if path.endswith(".json")]
+        # Snapshots go oldest first and without gaps, or an idle writer would take one before a gap for the newest.
+        for path in itertools.takewhile(self._made.__contains__, snapshots):
+            files.remove(self.spark, path)
+        for path in self._made.intersection(unused).difference(snapshots):
+            files.remove(self.spark, path)
+        self._made.difference_update(unused)
 
     def locate(self, folder: str) -> str:
         """The full path of one of the table's folders."""
@@ -295,3 +334,34 @@ class Table:
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:012d}.json"
+
+
+class FoldedTable(Table):
+    """A table that is changed by appending, so that a batch costs what it brings and not what is stored.
+
+    `fold` combines appended rows, such as partial sums or versions of a row, and each append must be folded
+    already. Reading folds the dates that have several appends, until compaction stores them as one.
+    `finish` may derive what readers get from the folded rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by_date: str | None,
+        fold: Step,
+        finish: Step | None = None,
+    ):
+        super().__init__(spark, path, schema, by_date, rebalance=True)
+        self._fold, self._finish = fold, finish
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        rows = super().read(dates)
+        return self._finish(rows) if self._finish else rows
+
+    def content(self, folders: Collection[str]) -> DataFrame:
+        if not (unfolded := on_dates(folders, split_dates(folders))):
+            return self.scan(folders)
+        folded = self._fold(self.scan(unfolded)).select(self.schema.names)
+        return folded.union(self.scan(sorted(set(folders).difference(unfolded))))

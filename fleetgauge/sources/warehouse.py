@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.sources.scratch import scratch_path
-from fleetgauge.sources.tables import Table, is_table, tables_in
+from fleetgauge.sources.tables import FoldedTable, Step, Table, is_table, tables_in
 
 
 class Warehouse:
@@ -19,6 +19,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._made: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -29,7 +30,13 @@ class Warehouse:
         self, name: str, schema: StructType | str, by_date: str | None = None, rebalance: bool = False
     ) -> Table:
         """The table of that name; see `Table` for the options."""
-        return Table(self.spark, f"{self.root}/{name}", schema, by_date, rebalance)
+        return Table(self.spark, f"{self.root}/{name}", schema, by_date, rebalance, self._made)
+
+    def folded_table(
+        self, name: str, schema: str, by_date: str | None, fold: Step, finish: Step | None = None
+    ) -> FoldedTable:
+        """The table of that name, stored as `<name>_changes`; see `FoldedTable` for the options."""
+        return FoldedTable(self.spark, f"{self.root}/{name}_changes", schema, by_date, fold, finish)
 
     def has(self, name: str) -> bool:
         """Whether the table of that name has ever been written."""

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.concurrency import side_by_side, spread
 from fleetgauge.functions import outliers, validation
 from fleetgauge.operators.decode import accepted, decode_readings
-from fleetgauge.operators.joins import join_null_safe, upsert
+from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.runs import find_runs
 from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources.tables import Batch, Table
+from fleetgauge.sources.tables import Batch, FoldedTable, Table
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.ingest import new_messages
-from fleetgauge.streaming.runner import cached, start
+from fleetgauge.streaming.runner import Feed, cached, start
 
 # An overload alert opens at this many consecutive high instants.
 INSTANTS_TO_ALERT = 3
@@ -33,9 +33,25 @@ _CPU_ALERTS = """
     baseline_mean double, z_score double, publish_time timestamp"""
 
 
-def overload_alerts_table(warehouse: Warehouse) -> Table:
+def overload_alerts_table(warehouse: Warehouse) -> FoldedTable:
     """One row per alert; `cleared_at` is null while it is open."""
-    return warehouse.table("overload_alerts", _OVERLOAD_ALERTS, by_date="opened_at", rebalance=True)
+    return warehouse.folded_table("overload_alerts", _OVERLOAD_ALERTS, "opened_at", _newest_of_each_alert)
+
+
+def _newest_of_each_alert(alerts: DataFrame) -> DataFrame:
+    """An alert only ever grows or clears, and it grows whenever it opens again."""
+    newest = F.max(F.struct("high_instants", "cleared_at", "high_since")).alias("newest")
+    return alerts.groupBy("server_id", "opened_at").agg(newest).select("server_id", "opened_at", "newest.*")
+
+
+def overload_progress_table(warehouse: Warehouse) -> FoldedTable:
+    """The instants that stand for each server's past, from the last `step` that had readings of it."""
+    return warehouse.folded_table("overload_progress", f"{_INSTANT}, weight bigint, step bigint", None, _last_steps)
+
+
+def _last_steps(carried: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("server_id").orderBy(F.desc("step"))
+    return carried.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
 
 def out_of_order_table(warehouse: Warehouse) -> Table:
@@ -43,32 +59,35 @@ def out_of_order_table(warehouse: Warehouse) -> Table:
     return warehouse.table("overload_out_of_order", _INSTANT, by_date="timestamp")
 
 
-def start_overload_alerts(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_overload_alerts(rows: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Open an alert at a server's third high instant in a row, and clear it at its next one that isn't high.
 
     Within a batch the order is free, and a batch may end in the middle of an instant. Between batches a
     server's past is carried as at most five weighted instants, which simply join its new ones.
     """
     alerts, out_of_order = overload_alerts_table(warehouse), out_of_order_table(warehouse)
-    progress = warehouse.table("overload_progress", f"{_INSTANT}, weight bigint")
-    by_alert = partial(upsert, keys=["server_id", "opened_at"])
+    progress = overload_progress_table(warehouse)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        carried = progress.read()
-        reached = carried.groupBy("server_id").agg(F.max("timestamp").alias("reached"))
+        stored = progress.snapshot()
+        servers = readings.select("server_id").distinct()
+        past = _last_steps(progress.scan(stored.folders).join(servers, "server_id", "left_semi")).drop("step")
+        reached = past.groupBy("server_id").agg(F.max("timestamp").alias("reached"))
         compared = join_null_safe(readings, reached, ["server_id"], "left")
-        past = carried.join(readings.select("server_id").distinct(), "server_id", "left_semi")
         with cached(_runs(past, compared.where("reached IS NULL OR timestamp >= reached"))) as runs:
             side_by_side(
                 warehouse.spark,
-                partial(alerts.merge, _alerts(runs), by_alert, batch),
+                partial(alerts.append, _alerts(runs), batch),
                 partial(out_of_order.append, compared.where("timestamp < reached"), batch),
             )
             # Last, so that a repeated batch starts from the same past as its first try.
-            progress.replace(upsert(carried, _instants_to_carry(runs), ["server_id"]), batch)
+            progress.append(_instants_to_carry(runs).withColumn("step", F.lit(stored.version)), batch)
+
+    return start(rows.transform(_high_flags), warehouse.checkpoint("overload_alerts"), handle, every)
+
 
-    readings = valid_readings(rows).selectExpr("server_id", "timestamp", "is_high_utilization AS is_high")
-    return start(readings, warehouse.checkpoint("overload_alerts"), handle, every)
+def _high_flags(rows: DataFrame) -> DataFrame:
+    return valid_readings(rows).selectExpr("server_id", "timestamp", "is_high_utilization AS is_high")
 
 
 def _runs(past: DataFrame, readings: DataFrame) -> DataFrame:

@@ -3,49 +3,91 @@
 Input that cannot become a row goes to a reject table with its reason, so it never blocks the stream.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
 from fleetgauge.concurrency import spread
-from fleetgauge.operators.decode import accepted, decode_readings, refused, with_arrival_time
+from fleetgauge.functions import clock
+from fleetgauge.operators.decode import REASONS, accepted, decode_readings, refused, with_arrival_time
 from fleetgauge.plans import refresh
+from fleetgauge.plans.curation import ReconciliationError
 from fleetgauge.plans.incremental import append_to_silver
 from fleetgauge.sources.tables import Batch, Table
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming.runner import Handler, cached, start
+from fleetgauge.streaming.runner import Feed, Handler, cached, start
+
+log = logging.getLogger(__name__)
+
+# The length of the periods of publish time that batch reports are added up by.
+REPORT_PERIOD = 6 * clock.HOUR
+
+_BATCH_COUNTS = {
+    "deliveries": "count(*)",
+    "accepted_deliveries": "count_if(reason IS NULL)",
+    "refused_deliveries": "count(reason)",
+    **{reason: f"count_if(reason = '{reason}')" for reason in REASONS},
+}
 
 
 def start_ingest(
-    messages: DataFrame,
+    messages: Feed,
     warehouse: Warehouse,
     every: str | None = None,
     store: Handler | None = None,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Append one stamped bronze row per accepted delivery, and set the other deliveries aside.
+    """Append one stamped bronze row per accepted delivery, set the others aside, and report each batch.
 
     store: what to do with a batch's accepted deliveries instead of simply appending them to bronze.
     after_batch: called each time a batch has been stored in full.
     """
-    store = store or warehouse.bronze.append
+    store, rejects, reports = store or warehouse.bronze.append, warehouse.rejected_messages, batch_reports(warehouse)
 
     def handle(deliveries: DataFrame, batch: Batch) -> None:
         # Only refused payloads are stored, so the others need not be cached.
         decoded = decode_readings(spread(deliveries)).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        seen, measures = Observation(), _BATCH_COUNTS | {"first_publish_time": "unix_micros(min(publish_time))"}
         with cached(decoded) as rows:
             store(accepted(rows), batch)
-            warehouse.rejected_messages.append(refused(rows), batch)
+            counted = rows.observe(seen, *[F.expr(measure).alias(name) for name, measure in measures.items()])
+            rejects.add(rejects.stage(refused(counted)), batch)
+        _report(reports, batch, seen.get)
         if after_batch:
             after_batch()
 
     warehouse.bronze.create()
-    return start(with_arrival_time(messages), warehouse.checkpoint("ingest"), handle, every)
+    return start(messages.transform(with_arrival_time), warehouse.checkpoint("ingest"), handle, every)
+
+
+def batch_reports(warehouse: Warehouse) -> Table:
+    """One row per ingested batch, with its deliveries, the accepted ones, and the refused ones by reason."""
+    counts = ", ".join(f"{name} bigint" for name in _BATCH_COUNTS)
+    schema = f"batch_number bigint, ended_at timestamp, first_publish_time timestamp, {counts}"
+    return warehouse.table("ingest_batches", schema, by_date="ended_at")
+
+
+def _report(reports: Table, batch: Batch, seen: dict[str, int | None]) -> None:
+    log.info("Batch %d: %d accepted, %d refused", batch.number, seen["accepted_deliveries"], seen["refused_deliveries"])
+    published = F.timestamp_micros(F.lit(seen["first_publish_time"]).cast("bigint"))
+    identity = {"batch_number": batch.number, "ended_at": F.current_timestamp(), "first_publish_time": published}
+    reports.append_row(seen | identity, batch)
+
+
+def reports_per_period(reports: DataFrame) -> DataFrame:
+    """The reports of a plain ingest, added up by the period in which each batch begins, and how bronze grew."""
+    start_of_period = F.timestamp_micros(clock.period_number("first_publish_time", REPORT_PERIOD) * REPORT_PERIOD)
+    periods = reports.where("deliveries > 0").groupBy(start_of_period.alias("period_start"))
+    sums = periods.agg(F.count("*").alias("batches"), *[F.sum(name).alias(name) for name in _BATCH_COUNTS])
+    # The calendar bounds this window, at four rows a day.
+    so_far = F.sum("stored_rows").over(Window.orderBy("period_start"))
+    return sums.withColumnRenamed("accepted_deliveries", "stored_rows").withColumn("bronze_rows", so_far)
 
 
 def start_silver_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -92,24 +134,32 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 
 def start_json_load(archive: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append archived JSON lines to bronze with their original ingest time. No file is loaded twice."""
+    """Append archived JSON lines to bronze with their original ingest time. No file is loaded twice.
+
+    Lines are read as strictly as messages. Each one, even if blank, gives exactly one bronze row or one reject.
+    """
     rejects = rejected_lines(warehouse)
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         # Archives seldom have a bad line, so a batch is read again if it does, instead of being cached.
-        seen = Observation()
-        counted = lines.observe(seen, F.count("unreadable_line").alias("unreadable"))
-        loaded = warehouse.bronze.stage(counted.where("unreadable_line IS NULL"))
-        if seen.get["unreadable"]:
-            rejects.append(lines.where("unreadable_line IS NOT NULL"), batch)
+        seen, decoded = Observation(), decode_readings(lines, ("timestamp", "ingest_timestamp"))
+        counted = decoded.observe(seen, F.count("*").alias("lines"), F.count("reason").alias("unreadable"))
+        loaded = warehouse.bronze.stage(accepted(counted))
+        unreadable = refused(decoded).withColumnRenamed("payload", "unreadable_line")
+        set_aside = rejects.stage(unreadable) if seen.get["unreadable"] else []
+        sizes = warehouse.bronze.scan(loaded).count(), rejects.scan(set_aside).count()
+        if sum(sizes) != seen.get["lines"]:
+            raise ReconciliationError(f"{seen.get['lines']} lines gave {sizes[0]} rows and {sizes[1]} rejects.")
+        log.info("Batch %d: %d lines loaded, %d set aside", batch.number, *sizes)
+        rejects.add(set_aside, batch)
         warehouse.bronze.add(loaded, batch)
 
     return start(archive.withColumn("loaded_at", F.current_timestamp()), warehouse.checkpoint("json"), handle, every)
 
 
-def readings_of(messages: DataFrame) -> DataFrame:
-    """The bronze rows that a stream of messages gives, for the live tables to work on."""
-    return with_arrival_time(accepted(decode_readings(messages))).select(*schemas.BRONZE_COLUMNS)
+def readings_of(messages: DataFrame, *kept: str) -> DataFrame:
+    """The bronze rows that messages give, with any `kept` columns of these, for the live tables to work on."""
+    return with_arrival_time(accepted(decode_readings(messages))).select(*schemas.BRONZE_COLUMNS, *kept)
 
 
 def drain_to_gold(

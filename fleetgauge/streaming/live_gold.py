@@ -4,20 +4,41 @@ They are tables of their own, `live_gold_*`: a refresh and a stream that wrote t
 each add the same readings.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.operators import gold
 from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources.tables import Batch, Table, dates_of
+from fleetgauge.sources.tables import Batch, FoldedTable
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming.runner import start
+from fleetgauge.streaming.runner import Feed, start
+
+
+def _stamped(rollup: gold.Rollup) -> gold.Rollup:
+    """The same aggregate with the time of the last batch that has changed it."""
+    return replace(rollup, maxima=rollup.maxima | {"gold_processing_timestamp": "current_timestamp()"})
 
 
-def live_table(warehouse: Warehouse, name: str) -> Table:
+# What a batch appends to each table. Location totals are kept per server, so that server counts stay exact.
+_PARTIAL_TOTALS = {
+    "gold_hourly": _stamped(gold.HOURLY),
+    "gold_health": _stamped(gold.HEALTH),
+    "gold_location": gold.LOCATION_SERVERS,
+}
+
+
+def live_table(warehouse: Warehouse, name: str) -> FoldedTable:
     """The streamed counterpart of the gold table `name`."""
-    return warehouse.table(f"live_{name}", schemas.GOLD[name], by_date="metric_date", rebalance=True)
+    schema, finish = (schemas.LOCATION_SERVERS, _per_location) if name == "gold_location" else (schemas.GOLD[name], None)
+    return warehouse.folded_table(f"live_{name}", schema, "metric_date", _PARTIAL_TOTALS[name].merge, finish)
+
+
+def _per_location(servers: DataFrame) -> DataFrame:
+    return gold.stamped(gold.locations_from_servers(servers)).select(StructType.fromDDL(schemas.GOLD_LOCATION).names)
 
 
 def _aggregated_columns(rows: DataFrame) -> DataFrame:
@@ -26,39 +47,25 @@ def _aggregated_columns(rows: DataFrame) -> DataFrame:
     return valid_readings(rows).selectExpr(*kept)
 
 
-def _start_rollup(
-    rows: DataFrame, warehouse: Warehouse, name: str, rollup: gold.Rollup, every: str | None
-) -> StreamingQuery:
+def _start_rollup(rows: Feed, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     table = live_table(warehouse, name)
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return gold.stamped(rollup.merge(stored, new))
-
     def handle(readings: DataFrame, batch: Batch) -> None:
-        table.merge(gold.stamped(rollup.build(readings)), add_up, batch)
+        table.append(_PARTIAL_TOTALS[name].build(readings), batch)
 
-    return start(_aggregated_columns(rows), warehouse.checkpoint(f"live_{name}"), handle, every)
+    return start(rows.transform(_aggregated_columns), warehouse.checkpoint(f"live_{name}"), handle, every)
 
 
-def start_hourly(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_hourly(rows: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep load and traffic per server and hour current, including the hour under way."""
-    return _start_rollup(rows, warehouse, "gold_hourly", gold.HOURLY, every)
+    return _start_rollup(rows, warehouse, "gold_hourly", every)
 
 
-def start_health(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_health(rows: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each server's daily health score current."""
-    return _start_rollup(rows, warehouse, "gold_health", gold.HEALTH, every)
-
+    return _start_rollup(rows, warehouse, "gold_health", every)
 
-def start_location(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the location figures current. Totals are stored per server, so that server counts stay exact."""
-    servers = warehouse.table("live_location_servers", schemas.LOCATION_SERVERS, "metric_date", rebalance=True)
-    locations = live_table(warehouse, "gold_location")
-
-    def handle(readings: DataFrame, batch: Batch) -> None:
-        servers.merge(gold.LOCATION_SERVERS.build(readings), gold.LOCATION_SERVERS.merge, batch)
-        touched = servers.snapshot().appended
-        rebuilt = gold.stamped(gold.locations_from_servers(servers.scan(touched)))
-        locations.replace(rebuilt, batch, dates=dates_of(touched))
 
-    return start(_aggregated_columns(rows), warehouse.checkpoint("live_gold_location"), handle, every)
+def start_location(rows: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the location figures current, with exact server counts."""
+    return _start_rollup(rows, warehouse, "gold_location", every)

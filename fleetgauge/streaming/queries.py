@@ -6,11 +6,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.functions import clock, validation
 from fleetgauge.schemas import LABELS
-from fleetgauge.sources.datasets import dataset_path, read_valid_readings, trial_warehouse
-from fleetgauge.sources.streams import ALL_WAITING, message_stream, reading_stream
+from fleetgauge.sources.backlog import DEFAULT_BATCH_ROWS, Backlog, ordered_backlog
+from fleetgauge.sources.datasets import (
+    dataset_path,
+    read_messages,
+    read_raw_readings,
+    read_valid_readings,
+    trial_warehouse,
+)
+from fleetgauge.sources.scratch import scratch_path
+from fleetgauge.sources.streams import message_stream, reading_stream
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
-from fleetgauge.streaming import alerts, ingest, live_gold, status, windows
+from fleetgauge.streaming import alerts, ingest, live_gold, replay, status, windows
+from fleetgauge.streaming.runner import Feed
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +31,15 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_stream(spark, dataset_path(data_dir, "raw_readings"))
 
 
-def _ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For jobs that need their batches in order. Stored files follow none, so they make one batch."""
-    return reading_stream(spark, dataset_path(data_dir, "raw_readings"), ALL_WAITING)
+def _ordered_readings(spark: SparkSession, data_dir: str, by: str, batch_rows: int) -> Backlog:
+    """For jobs that need their batches in an order, which stored files don't follow."""
+    readings = read_raw_readings(spark, data_dir).where(validation.is_valid()).dropna(subset=by)
+    return ordered_backlog(readings, by, scratch_path(spark, "backlog"), batch_rows)
 
 
-def _drained(start: Callable[[DataFrame, Warehouse], StreamingQuery], stream: DataFrame) -> Warehouse:
-    warehouse = Warehouse.temporary(stream.sparkSession)
-    start(stream, warehouse).awaitTermination()
+def _drained(start: Callable[[Feed, Warehouse], StreamingQuery], feed: Feed) -> Warehouse:
+    warehouse = Warehouse.temporary(feed.spark if isinstance(feed, Backlog) else feed.sparkSession)
+    start(feed, warehouse).awaitTermination()
     return warehouse
 
 
@@ -44,6 +55,21 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rejects_per_message(warehouse.rejected_messages.read())
 
 
+def ingest_batch_report(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """The rows stored and the deliveries refused per six hours of publish time, from the batches' own reports."""
+    period = clock.period_number("publish_time", ingest.REPORT_PERIOD)
+    messages, folder = read_messages(spark, data_dir), scratch_path(spark, "backlog")
+    warehouse = _drained(ingest.start_ingest, ordered_backlog(messages, "publish_time", folder, batch_rows, period))
+    return ingest.reports_per_period(ingest.batch_reports(warehouse).read())
+
+
+def rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a second, more lenient try recovers from the messages that ingest sets aside."""
+    warehouse = _drained(ingest.start_ingest, _messages(spark, data_dir))
+    replay.replay_rejects(warehouse)
+    return replay.recovered_readings(warehouse).read().drop("ingest_timestamp")
+
+
 def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily server health after the waiting messages have joined bronze and all tables were rebuilt."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -88,15 +114,15 @@ def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_bookkeeping(windows.sliding_load_table(warehouse))
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hours(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """The final server-hours, each published once its two-hour grace period is over."""
-    warehouse = _drained(windows.start_closed_hours, _ordered_readings(spark, data_dir))
+    warehouse = _drained(windows.start_closed_hours, _ordered_readings(spark, data_dir, "ingest_timestamp", batch_rows))
     return windows.closed_hours_table(warehouse).read()
 
 
-def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overload_alerts(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """One alert for each time a server stayed highly utilized, with when it opened and cleared."""
-    warehouse = _drained(alerts.start_overload_alerts, _ordered_readings(spark, data_dir))
+    warehouse = _drained(alerts.start_overload_alerts, _ordered_readings(spark, data_dir, "timestamp", batch_rows))
     return alerts.overload_alerts_table(warehouse).read()
 
 

@@ -1,8 +1,8 @@
 """Running a stream whose batches are stored exactly once.
 
 Readings may be days late and must still count, so no watermark could ever release a state store: it would
-grow with the whole history. The streams keep their state in dated tables instead. A batch is aggregated on
-the map side, whatever its busiest server sent, and then touches only the dates it concerns.
+grow with the whole history. The streams keep their state in tables instead. A batch is aggregated on
+the map side, whatever its busiest server sent, and appends only what it changes.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,17 +11,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.sources.backlog import Backlog
 from fleetgauge.sources.tables import Batch
 
+Feed = DataFrame | Backlog
 Handler = Callable[[DataFrame, Batch], None]
 
 
-def start(rows: DataFrame, checkpoint: str, handle: Handler, every: str | None = None) -> StreamingQuery:
+def start(rows: Feed, checkpoint: str, handle: Handler, every: str | None = None) -> StreamingQuery:
     """Start passing each micro-batch to `handle`; it counts as consumed only once `handle` returns.
 
     After a stop, the last batch may come again with the same `Batch`, by which tables recognize it.
     Without `every`, such as "1 minute", the stream works off what is waiting and then ends.
     """
+    is_backlog = isinstance(rows, Backlog)
 
     def identified(batch_rows: DataFrame, number: int) -> None:
         # The stream has a session of its own. There, a small cached result may shrink to few partitions.
@@ -29,10 +32,12 @@ def start(rows: DataFrame, checkpoint: str, handle: Handler, every: str | None =
         session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         # The id lives and dies with the checkpoint, as the batch numbers do.
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, Batch(f"stream-{query_id}", number))
+        handle(rows.batch(session, number) if is_backlog else batch_rows, Batch(f"stream-{query_id}", number))
 
+    # A backlog has a checkpoint of its own, so that the same job can go on with a live stream afterwards.
+    stream, checkpoint = (rows.tickets(), f"{checkpoint}-backlog") if is_backlog else (rows, checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(identified).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(identified).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge import schemas
 from fleetgauge.functions import clock
 from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources.tables import Batch, Table
+from fleetgauge.sources.tables import Batch, FoldedTable
 from fleetgauge.sources.warehouse import Warehouse
 from fleetgauge.streaming.runner import start
 
@@ -17,12 +17,13 @@ SESSION_GAP = clock.HOUR
 # Which of a server's readings is the newest: the greatest by these columns, in this order.
 _RECENCY = ("timestamp", "ingest_timestamp", "server_name", "server_type", "location", *schemas.METRICS)
 
+_LATEST_STATE = f"{schemas.BRONZE}, is_high_utilization boolean"
 _SESSIONS = "server_id string, session_start timestamp, session_end timestamp, readings bigint"
 
 
-def latest_state_table(warehouse: Warehouse) -> Table:
+def latest_state_table(warehouse: Warehouse) -> FoldedTable:
     """Every server's newest reading."""
-    return warehouse.table("latest_state", f"{schemas.BRONZE}, is_high_utilization boolean")
+    return warehouse.folded_table("latest_state", _LATEST_STATE, None, newest_readings)
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
@@ -32,19 +33,19 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 
 
 def start_latest_state(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the status table current. A late or repeated reading never displaces a newer one."""
+    """Upsert each batch's newest readings into the status table. A late or repeated one displaces no newer one."""
     table = latest_state_table(warehouse)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        table.replace(newest_readings(table.read().unionByName(readings)), batch)
+        table.append(newest_readings(readings), batch)
 
     readings = valid_readings(rows).select(table.schema.names)
     return start(readings, warehouse.checkpoint("latest_state"), handle, every)
 
 
-def sessions_table(warehouse: Warehouse) -> Table:
+def sessions_table(warehouse: Warehouse) -> FoldedTable:
     """The periods in which each server kept reporting."""
-    return warehouse.table("reporting_sessions", _SESSIONS, by_date="session_end", rebalance=True)
+    return warehouse.folded_table("reporting_sessions", _SESSIONS, None, _join_spans)
 
 
 def reporting_sessions(readings: DataFrame) -> DataFrame:
@@ -74,28 +75,12 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     return sessions.drop("session")
 
 
-def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored sessions that new ones may extend or join."""
-    extents = new.groupBy("server_id").agg(
-        F.expr("min(session_start) AS first_new"), F.expr("max(session_end) AS last_new")
-    )
-    earliest = new.select(F.timestamp_micros(F.unix_micros(F.min("session_start")) - SESSION_GAP))
-    recent = stored.where(F.col("session_end") >= earliest.scalar())
-    return recent.join(extents, "server_id").where(
-        (clock.micros_between("session_end", "first_new") <= SESSION_GAP)
-        & (clock.micros_between("last_new", "session_start") <= SESSION_GAP)
-    )
-
-
 def start_sessions(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the sessions current. A late reading may extend a stored session or join two."""
     table = sessions_table(warehouse)
 
-    def rejoin(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _join_spans(stored.unionByName(new))
-
     def handle(readings: DataFrame, batch: Batch) -> None:
-        table.merge(reporting_sessions(readings), rejoin, batch, affected=_within_reach)
+        table.append(reporting_sessions(readings), batch)
 
     readings = valid_readings(rows).select("server_id", "timestamp")
     return start(readings, warehouse.checkpoint("reporting_sessions"), handle, every)

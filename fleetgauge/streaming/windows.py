@@ -11,9 +11,9 @@ from fleetgauge.concurrency import side_by_side
 from fleetgauge.functions import clock
 from fleetgauge.operators.gold import HIGH_READINGS, USAGE_TOTALS, Rollup, mean_of
 from fleetgauge.operators.silver import valid_readings
-from fleetgauge.sources.tables import Batch, Table
+from fleetgauge.sources.tables import Batch, FoldedTable, Table
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming.runner import cached, start
+from fleetgauge.streaming.runner import Feed, cached, start
 
 WINDOW_LENGTH = 15 * clock.MINUTE
 WINDOW_STEP = 5 * clock.MINUTE
@@ -54,9 +54,9 @@ _SERVER_HOURS = Rollup(
 )
 
 
-def sliding_load_table(warehouse: Warehouse) -> Table:
+def sliding_load_table(warehouse: Warehouse) -> FoldedTable:
     """Each location's load per sliding window."""
-    return warehouse.table("sliding_load", _SLIDING_LOAD, by_date="window_start", rebalance=True)
+    return warehouse.folded_table("sliding_load", _SLIDING_LOAD, "window_start", _LOAD.merge)
 
 
 def sliding_load(readings: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def start_sliding_load(rows: DataFrame, warehouse: Warehouse, every: str | None
     table = sliding_load_table(warehouse)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        table.merge(sliding_load(readings), _LOAD.merge, batch)
+        table.append(sliding_load(readings), batch)
 
     used = ["location", "timestamp", "cpu_usage", "memory_usage", "is_high_utilization"]
     return start(valid_readings(rows).select(used), warehouse.checkpoint("sliding_load"), handle, every)
@@ -91,7 +91,7 @@ def late_readings_table(warehouse: Warehouse) -> Table:
     return warehouse.table("late_readings", schemas.BRONZE, by_date="ingest_timestamp")
 
 
-def start_closed_hours(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_closed_hours(rows: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Publish each server-hour once, two hours after its end by the clock of the ingest times.
 
     Lateness is judged by each reading's own ingest time, so batch boundaries don't matter as long as
@@ -118,6 +118,9 @@ def start_closed_hours(rows: DataFrame, warehouse: Warehouse, every: str | None
             # Last, so that a repeated batch starts from the same open hours as its first try.
             still_open.replace(on_time.where(closes_at > now), batch, {_CLOSED_UNTIL: now})
 
+    return start(rows.transform(_arrivals), warehouse.checkpoint("closed_hours"), handle, every)
+
+
+def _arrivals(rows: DataFrame) -> DataFrame:
     arrived = valid_readings(rows).where("ingest_timestamp IS NOT NULL")
-    in_hours = arrived.withColumn("hour_start", clock.hour_start("timestamp"))
-    return start(in_hours, warehouse.checkpoint("closed_hours"), handle, every)
+    return arrived.withColumn("hour_start", clock.hour_start("timestamp"))

@@ -1,16 +1,18 @@
 """The consumers store every delivery exactly once, across batches, crashes and restarts."""
 
 import json
+import logging
 import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.definitions import definition
 from fleetgauge.schemas import BRONZE_COLUMNS
 from fleetgauge.sources.streams import archive_stream, message_stream, messages_from_kafka
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming import alerts, ingest
-from tests.comparison import assert_same_rows
+from fleetgauge.streaming import alerts, ingest, queries, replay
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import START, at, deliver, frame, message, reading, silver, values
 
 # Made up for the tests: the second message is corrupted on purpose, and the third is invalid.
@@ -50,7 +52,7 @@ def test_a_consumer_that_dies_in_mid_batch_resumes_exactly(spark, warehouse, inb
         raise OSError("made to fail")
 
     doomed = Warehouse(spark, warehouse.root)
-    doomed.rejected_messages.append = die
+    doomed.rejected_messages.add = die
     with pytest.raises(StreamingQueryException, match="made to fail"):
         start(inbox(SECOND, FIRST + THIRD), doomed).awaitTermination()
     assert warehouse.bronze.read().count() == 2
@@ -62,6 +64,8 @@ def test_a_consumer_that_dies_in_mid_batch_resumes_exactly(spark, warehouse, inb
     assert values(warehouse.bronze.read(), "server_id") == list(bronze_ids)
     assert values(warehouse.silver.read(), "server_id") == list(silver_ids)
     assert values(ingest.rejects_per_message(warehouse.rejected_messages.read()), "deliveries") == [2]
+    reports = values(ingest.batch_reports(warehouse).read(), "batch_number", "accepted_deliveries", "bad_json")
+    assert reports == [(0, 2, 1), (1, 4, 1)]
 
 
 def test_a_running_consumer_takes_up_new_files_and_leaves_the_session_as_it_was(warehouse, inbox):
@@ -84,6 +88,7 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
     archive.mkdir(parents=True)
     # Corrupted lines, made up for the test.
     unreadable = [b'{"cpu_usage": ', b'{"disk_io": "n/a"}', b'{"location": "\xfc"}']
+    unreadable += [b"", b"[]", b"[{}, {}]", b"{} junk", b'{"server_id":"a"}{"server_id":"b"}', b'{"timestamp":"2025"}']
     (archive / "readings.json").write_bytes(b"\n".join(lines + unreadable))
 
     for _ in range(2):
@@ -91,7 +96,7 @@ def test_archived_lines_load_losslessly_and_only_once(spark, warehouse, tmp_path
         (archive / "empty.json").touch()
     assert_same_rows(warehouse.bronze.read(), frame(spark, rows))
     rejected = ingest.rejected_lines(warehouse).read()
-    assert values(rejected, "unreadable_line") == unreadable
+    assert values(rejected, "unreadable_line") == sorted(unreadable)
     assert all(path.endswith("readings.json") for path in values(rejected, "source_file"))
 
 
@@ -109,3 +114,42 @@ def test_kafka_records_become_deliveries_with_distinct_ids(spark):
     columns = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
     deliveries = messages_from_kafka(spark.createDataFrame(records, columns))
     assert values(deliveries, *deliveries.columns) == [(7, START, "a", b"{}"), (2**48 + 7, START, None, b"")]
+
+
+@pytest.mark.parametrize("batch_rows", [40, 10_000])
+def test_every_batch_is_reported_and_stays_within_its_period(spark, awkward_dir, caplog, batch_rows):
+    with caplog.at_level(logging.INFO, ingest.__name__):
+        report = queries.ingest_batch_report(spark, awkward_dir, batch_rows)
+    assert_same_rows(report.drop("batches"), run_sql(definition("deliveries_per_period"), awkward_dir))
+    assert all(batches * batch_rows >= rows for batches, rows in values(report, "batches", "deliveries"))
+    assert caplog.text.count(" refused") == sum(values(report, "batches"))
+
+
+# Refused payloads, made up for the test, with the server, time and unreadable metrics of what can be recovered.
+REPAIRS = {
+    b'{"server_id": "L\xfcfter"}': [("Lüfter", None, 0)],
+    b' [{"server_id": "a"} , {"server_id": "}{", "cpu_usage": "n/a", "disk_io": true}]': [("a", None, 0), ("}{", None, 2)],
+    b'{"timestamp": 1740787200001}\n{}{}': [(None, at(milliseconds=1), 0), (None, None, 0), (None, None, 0)],
+    **dict.fromkeys([b"", b"[]", b"[{},]", b"[{}{}]", b"{},{}", b"[{}][{}]", b"[{}, 1]", b"{} done", b'{}{"a": '], []),
+    **{b'{}{"timestamp": %s}' % time: [] for time in (b'"1740787200001"', b"1740787200", b"1740787200001.0")},
+}
+
+
+def test_a_replay_recovers_whole_messages_once_even_if_it_is_interrupted(spark, warehouse, inbox):
+    def die(*_) -> None:
+        raise OSError("made to fail")
+
+    sent = [message(*numbered) for numbered in enumerate(REPAIRS)]
+    ingest.start_ingest(inbox([*sent, *sent, message(99, reading("fine"))]), warehouse).awaitTermination()
+    doomed = Warehouse(spark, warehouse.root)
+    doomed.bronze.append = die
+    with pytest.raises(OSError, match="made to fail"):
+        replay.replay_rejects(doomed)
+    for _ in range(2):
+        replay.replay_rejects(warehouse)
+
+    expected = [(n, place, *row) for n, rows in enumerate(REPAIRS.values()) for place, row in enumerate(rows, start=1)]
+    recovered = replay.recovered_readings(warehouse).read()
+    assert values(recovered, "message_id", "reading_number", "server_id", "timestamp", "nulled_metrics") == expected
+    assert warehouse.bronze.read().where("ingest_timestamp IS NOT NULL").count() == len(expected) + 1
+    assert values(replay.still_rejected(warehouse), "payload") == sorted([key for key in REPAIRS if not REPAIRS[key]] * 2)

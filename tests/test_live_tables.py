@@ -4,17 +4,20 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge.definitions import definition
+from fleetgauge.plans.compaction import compact
+from fleetgauge.sources.backlog import ordered_backlog
 from fleetgauge.sources.streams import reading_stream
 from fleetgauge.sources.tables import Table
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
-from fleetgauge.streaming import alerts, live_gold, status, windows
+from fleetgauge.streaming import alerts, live, live_gold, queries, status, windows
 from tests import awkward_fleet
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import START, at, deliver, reading, values, write_tables
+from tests.samples import START, at, deliver, frame, message, reading, values, write_tables
 
 # For each definition: the job, its table, and the column by which its batches must be ordered, if any.
 JOBS = {
@@ -37,7 +40,12 @@ class CrashingWarehouse(Warehouse):
     """Its tables make the job die just after they have published a change."""
 
     def table(self, *arguments, **options) -> Table:
-        table = super().table(*arguments, **options)
+        return self._doomed(super().table(*arguments, **options))
+
+    def folded_table(self, *arguments, **options) -> Table:
+        return self._doomed(super().folded_table(*arguments, **options))
+
+    def _doomed(self, table: Table) -> Table:
         publish = table.publish
 
         def publish_and_die(*arguments, **options) -> None:
@@ -54,7 +62,7 @@ def run(start, warehouse: Warehouse, *batches: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_path, concurrently, name):
+def test_batches_a_crash_and_compaction_do_not_change_the_result(spark, awkward_dir, tmp_path, concurrently, name):
     def check(name):
         start, table, order = JOBS[name]
         rows = sorted(awkward_fleet.readings(), key=lambda row: row.get(order) or START)
@@ -64,6 +72,8 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
         run(start, warehouse, first)
         with pytest.raises(StreamingQueryException, match="made to fail"):
             run(start, CrashingWarehouse(spark, warehouse.root), second)
+        for folded in live.folded_tables(warehouse).values():
+            compact(folded)
         run(start, warehouse, [], third)
 
         stored = without_bookkeeping(table(warehouse))
@@ -134,3 +144,53 @@ def test_many_small_batches_around_midnight_do_not_change_the_result(spark, tmp_
         assert_same_rows(stored, expected.select(stored.columns))
 
     concurrently(check)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"closed_hours"}))
+def test_a_batch_of_one_server_writes_nothing_of_the_others(spark, tmp_path, concurrently, name):
+    def check(name):
+        (start, table, _), warehouse = JOBS[name], Warehouse(spark, str(tmp_path / name))
+        run(start, warehouse, [reading(str(n % 500), at(seconds=n), cpu_usage=95.0, location=str(n)) for n in range(2000)])
+        stored = set(Path(warehouse.root).rglob("*.parquet"))
+        run(start, warehouse, [reading("7", at(minutes=40), cpu_usage=95.0)])
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in {*Path(warehouse.root).rglob("*.parquet")} - stored) <= 6
+
+        before = without_bookkeeping(table(warehouse))
+        compact(table(warehouse))
+        assert_same_rows(without_bookkeeping(table(warehouse)), before)
+
+    concurrently(check)
+
+
+def test_a_backlog_has_every_row_once_in_bounded_ascending_batches(spark, tmp_path):
+    rows = [reading(str(n), at(minutes=0 if n % 3 == 0 else n * 37 % 500)) for n in range(600)]
+    backlog = ordered_backlog(frame(spark, rows), "timestamp", str(tmp_path), batch_rows=100)
+    assert ordered_backlog(frame(spark, []), "timestamp", str(tmp_path)) == backlog
+
+    count = len(list(tmp_path.glob("*/ticket-*")))
+    batches = [values(backlog.batch(spark, number), "timestamp") for number in range(count)]
+    assert max(map(len, batches)) <= 100 and sum(batches, []) == sorted(row["timestamp"] for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("query", "name"), [(queries.stream_closed_hours, "closed_hours"), (queries.stream_overload_alerts, "overload_alerts")]
+)
+def test_unordered_files_give_the_same_rows_in_many_batches(spark, awkward_dir, tmp_path, concurrently, query, name):
+    def check(query, name):
+        rows, folder = awkward_fleet.readings(), tmp_path / name
+        folder.mkdir()
+        deliver(folder / "raw_readings.parquet", rows[::3], rows[1::3], rows[2::3])
+        assert_same_rows(query(spark, str(folder), batch_rows=len(rows) // 3), run_sql(definition(name), awkward_dir))
+
+    concurrently(check)
+
+
+def test_waiting_messages_are_put_in_order_before_later_ones_are_followed(warehouse, tmp_path):
+    def watch(*minutes: int) -> list[tuple]:
+        sent = [[message(minute, reading("a", at(minutes=minute), cpu_usage=95.0))] for minute in minutes]
+        live.watch_overloads(warehouse, deliver(tmp_path / "in box", *sent, table="metric_messages"), 2, batch_bytes=1)
+        return values(alerts.overload_alerts_table(warehouse).read(), "opened_at", "high_instants")
+
+    assert watch(3, 1, 2) == [(at(minutes=3), 3)]
+    assert watch(4) == [(at(minutes=3), 4)]
+    assert alerts.out_of_order_table(warehouse).read().isEmpty()

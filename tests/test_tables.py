@@ -100,3 +100,13 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(frame(spark, [reading()]))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
     assert values(stored, "server_id") == ["a"]
+
+
+def test_replaced_dates_of_a_write_expire_on_their_own_and_only_by_their_writer(spark, warehouse):
+    table, soon = warehouse.bronze, datetime.now(UTC) + timedelta(minutes=1)
+    table.append(frame(spark, [reading("replaced"), reading("kept", at(days=1))]))
+    table.replace(frame(spark, [reading("new")]), dates=["2025-03-01"])
+    Warehouse(spark, warehouse.root).bronze.expire(soon)
+    assert [Path(path).name for path in table.unused_paths(soon)] == ["000000000001.json", "timestamp_date=2025-03-01"]
+    table.expire(soon)
+    assert table.unused_paths(soon) == [] and values(table.read(), "server_id") == ["kept", "new"]
