@@ -8,7 +8,6 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +63,24 @@ def refresh(
     tasks: Mapping[str, Task] = TASKS,
     scheduled_at: datetime | None = None,
 ) -> dict[str, str]:
-    """Run the tasks, record every try in `refresh_attempts` and return each task's final state.
+    """Run the tasks, record every try in `refresh_attempts` as it ends, and return each task's final state.
 
     A failed task is tried once more after `retry_delay`. Only silver holds up other tasks.
     Raises `RefreshError` at the end if any task has not succeeded.
     """
     scheduled_at = scheduled_at or datetime.now(UTC)
     warehouse.refresh_attempts.mark({_SCHEDULED_AT: scheduled_at.isoformat()} | dict.fromkeys(tasks, "scheduled"))
-    runs = {name: partial(_try_twice, name, task, warehouse, retry_delay) for name, task in tasks.items()}
-    attempts = runs.pop("silver")() if "silver" in runs else []
-    if attempts and attempts[-1].run_state != "success":
-        attempts += [Attempt(name, 0, "upstream_failed") for name in runs]
+    record = partial(_record, warehouse, scheduled_at)
+    runs = {
+        name: partial(_try_twice, name, partial(task, warehouse), record, retry_delay) for name, task in tasks.items()
+    }
+    last_tries = [runs.pop("silver")()] if "silver" in runs else []
+    if last_tries and last_tries[0].run_state != "success":
+        last_tries += [record(Attempt(name, 0, "upstream_failed")) for name in runs]
     else:
-        attempts += [attempt for tries in side_by_side(warehouse.spark, *runs.values()) for attempt in tries]
+        last_tries += side_by_side(warehouse.spark, *runs.values())
 
-    outcomes = {attempt.task_name: attempt.run_state for attempt in attempts}
-    if attempts:
-        warehouse.refresh_attempts.append(_log_rows(warehouse, scheduled_at, attempts), marks=outcomes)
+    outcomes = {attempt.task_name: attempt.run_state for attempt in last_tries}
     if any(state != "success" for state in outcomes.values()):
         raise RefreshError(outcomes)
     return outcomes
@@ -96,28 +96,32 @@ def resume(
     return refresh(warehouse, retry_delay, unfinished, scheduled_at)
 
 
-def _try_twice(name: str, task: Task, warehouse: Warehouse, retry_delay: timedelta) -> list[Attempt]:
+def _try_twice(
+    name: str, task: Callable[[], object], record: Callable[[Attempt], Attempt], retry_delay: timedelta
+) -> Attempt:
+    """Run a task, again if it fails, and return its last try."""
+
     def attempt(try_number: int) -> Attempt:
-        started_at = datetime.now(UTC)
+        started_at, state = datetime.now(UTC), "success"
         try:
-            task(warehouse)
+            task()
         except Exception:
             log.exception("Try %d of task %s failed", try_number, name)
-            return Attempt(name, try_number, "failed", started_at, datetime.now(UTC))
-        # Noted at once, so that the task isn't repeated if the run is killed later on.
-        warehouse.refresh_attempts.mark({name: "success"})
-        return Attempt(name, try_number, "success", started_at, datetime.now(UTC))
+            state = "failed"
+        return record(Attempt(name, try_number, state, started_at, datetime.now(UTC)))
 
     first = attempt(1)
     if first.run_state == "success":
-        return [first]
+        return first
     time.sleep(retry_delay.total_seconds())
-    return [first, attempt(2)]
+    return attempt(2)
 
 
-def _log_rows(warehouse: Warehouse, scheduled_at: datetime, attempts: list[Attempt]) -> DataFrame:
-    rows = [{"attempt_id": secrets.randbits(63), "scheduled_at": scheduled_at, **row._asdict()} for row in attempts]
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+def _record(warehouse: Warehouse, scheduled_at: datetime, attempt: Attempt) -> Attempt:
+    """Publish a try's log row and its task's state in one step, so that a kill can lose neither without the other."""
+    row = {"attempt_id": secrets.randbits(63), "scheduled_at": scheduled_at, **attempt._asdict()}
+    warehouse.refresh_attempts.append_row(row, marks={attempt.task_name: attempt.run_state})
+    return attempt
 
 
 # Where each table has the number of high readings and the inbound traffic that one of its rows covers.

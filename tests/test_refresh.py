@@ -8,6 +8,7 @@ from fleetgauge import schemas
 from fleetgauge.operators import gold
 from fleetgauge.plans import incremental, rebuild, refresh
 from fleetgauge.plans.compaction import compact
+from fleetgauge.quality.timeliness import refresh_freshness
 from fleetgauge.sources.tables import Batch, on_dates
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 from tests.comparison import assert_same_rows
@@ -72,6 +73,10 @@ def test_a_killed_refresh_is_resumed_with_the_task_that_was_cut_off(spark, wareh
         refresh.refresh(warehouse, NO_DELAY, recorded_tasks([]) | {"gold_hourly": killed})
     assert refresh.resume(Warehouse(spark, warehouse.root), NO_DELAY, recorded_tasks([])) == {"gold_hourly": "success"}
 
+    logged = warehouse.refresh_attempts.read()
+    assert values(logged, "task_name", "run_state") == sorted((name, "success") for name in refresh.TASKS)
+    assert set(values(refresh_freshness(silver(spark, OLD), logged), "pending_readings")) == {0}
+
 
 def test_a_failed_gold_task_keeps_its_last_table_and_holds_up_no_other(spark, warehouse):
     warehouse.bronze.append(frame(spark, OLD))
