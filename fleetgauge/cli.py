@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,13 @@ from fleetgauge.dashboard import queries as dashboard_queries
 from fleetgauge.dashboard.export import export_dashboard
 from fleetgauge.dashboard.selection import Selection
 from fleetgauge.models import queries as model_queries
-from fleetgauge.plans import backfill, compaction, curation, incremental, rebuild, refresh, retention
+from fleetgauge.plans import backfill, compaction, curation, expiry, incremental, purge, rebuild, refresh, retention
 from fleetgauge.plans import queries as job_queries
 from fleetgauge.quality import queries as quality_queries
 from fleetgauge.session import build_session
 from fleetgauge.sources import datasets, files, streams
 from fleetgauge.sources.warehouse import Warehouse
-from fleetgauge.streaming import alerts, ingest, live_gold, status, windows
+from fleetgauge.streaming import alerts, ingest, live, live_gold, replay
 from fleetgauge.streaming import queries as stream_queries
 
 log = logging.getLogger(__name__)
@@ -34,17 +35,6 @@ REPORTS = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 
-LIVE_TABLES = {
-    "gold_hourly": live_gold.start_hourly,
-    "gold_health": live_gold.start_health,
-    "gold_location": live_gold.start_location,
-    "sliding_load": windows.start_sliding_load,
-    "closed_hours": windows.start_closed_hours,
-    "latest_state": status.start_latest_state,
-    "reporting_sessions": status.start_sessions,
-    "overload_alerts": alerts.start_overload_alerts,
-}
-
 _CURATED_TABLES = {
     "silver_deduplicated": curation.rebuild_deduplicated,
     "server_identity_history": curation.rebuild_identity_history,
@@ -55,10 +45,13 @@ _APPENDED_TABLES = (
     "bronze_messages",
     "silver",
     "rejected_messages",
+    "recovered_readings",
+    "ingest_batches",
     "refresh_attempts",
     "closed_hours",
     "late_readings",
     "cpu_alerts",
+    *live.FOLDED_TABLES,
 )
 
 
@@ -115,6 +108,16 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     backfill.backfill(warehouse.spark.read.schema(schemas.MESSAGES).parquet(options.source), warehouse.bronze)
 
 
+def _replay_rejects(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Repair the refused messages that still hold readings, and append these to bronze."""
+    replay.replay_rejects(warehouse)
+
+
+def _purge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Delete the servers that a Parquet table lists from bronze, silver and gold."""
+    purge.purge_servers(warehouse, warehouse.spark.read.parquet(options.source))
+
+
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create or wholly replace one table."""
     spark, source, table = warehouse.spark, options.source or warehouse.root, options.table
@@ -138,12 +141,18 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     tasks = incremental.TASKS if options.incremental else refresh.TASKS
     run = refresh.resume if options.resume else refresh.refresh
     log.info("Refreshed: %s", run(warehouse, options.retry_delay, tasks))
+    while options.repeat:
+        expiry.expire_own_writes(warehouse, options.grace)
+        time.sleep(-time.time() % options.repeat.total_seconds())
+        log.info("Refreshed: %s", refresh.refresh(warehouse, options.retry_delay, tasks))
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite the small files of bronze and the other growing tables into few large ones per date."""
-    for name in filter(warehouse.has, options.tables):
-        compaction.compact(warehouse.open(name), options.file_bytes)
+    """Rewrite the small files of the growing tables into few large ones per date, folding the live tables."""
+    folded = live.folded_tables(warehouse)
+    for name in options.tables:
+        if name in folded or warehouse.has(name):
+            compaction.compact(folded.get(name) or warehouse.open(name), options.file_bytes)
 
 
 def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -152,9 +161,8 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the files and folders that a table has not used for some days. Nothing is deleted."""
-    since = datetime.now(UTC) - timedelta(days=options.days)
-    for path in warehouse.open(options.table).unused_paths(since):
+    """List the files and folders that a table has not used for some days and no job needs. Nothing is deleted."""
+    for path in expiry.unused_paths(warehouse, options.table, timedelta(days=options.days)):
         print(path)
 
 
@@ -167,8 +175,11 @@ def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep one live table current from the messages."""
-    readings = ingest.readings_of(_messages(warehouse.spark, options))
-    LIVE_TABLES[options.table](readings, warehouse, options.every).awaitTermination()
+    if options.table == "overload_alerts" and options.messages:
+        live.watch_overloads(warehouse, options.messages, options.batch_messages, options.batch_bytes, options.every)
+    else:
+        readings = ingest.readings_of(_messages(warehouse.spark, options))
+        live.JOBS[options.table](readings, warehouse, options.every).awaitTermination()
 
 
 def _watch_cpu(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -186,6 +197,8 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a Spark SQL query on the warehouse's tables."""
     warehouse.create_views()
+    for name, table in live.folded_tables(warehouse).items():
+        table.read().createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(options.query), options)
 
 
@@ -211,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = messages.add_mutually_exclusive_group(required=True)
     origin.add_argument("--messages", metavar="PATH", help="Parquet files of deliveries")
     origin.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="needs Spark's Kafka connector")
-    messages.add_argument("--batch-messages", type=int, default=streams.DEFAULT_BATCH_MESSAGES, help="from Kafka")
+    messages.add_argument("--batch-messages", type=int, default=streams.DEFAULT_BATCH_MESSAGES, help="per batch")
     ongoing.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, end once caught up")
     retried.add_argument("--retry-delay", type=_seconds, default=refresh.RETRY_DELAY, metavar="SECONDS")
     loaded.add_argument("--source", required=True, metavar="PATH")
@@ -224,6 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load-json", _load_json, loaded, batched)
     command("attach", _attach, loaded)
     command("backfill", _backfill, loaded)
+    command("replay-rejects", _replay_rejects)
+    command("purge", _purge, loaded)
 
     rebuilt = command("rebuild", _rebuild)
     rebuilt.add_argument("table", choices=["silver", *schemas.GOLD, *_CURATED_TABLES])
@@ -232,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     refreshed = command("refresh", _refresh, retried)
     refreshed.add_argument("--incremental", action="store_true", help="handle only new rows and the dates they touch")
     refreshed.add_argument("--resume", action="store_true", help="run only what the last refresh left unfinished")
+    refreshed.add_argument("--repeat", type=_seconds, metavar="SECONDS", help="keep running, and free what is replaced")
+    refreshed.add_argument("--grace", type=_seconds, default=expiry.GRACE_PERIOD, metavar="SECONDS", help="for readers")
 
     compacted = command("compact", _compact)
     compacted.add_argument("--tables", nargs="+", choices=_APPENDED_TABLES, default=_APPENDED_TABLES)
@@ -247,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     selected.add_argument("--date", type=date.fromisoformat, help="by default the newest")
     selected.add_argument("--live", action="store_true", help="read the gold tables that `live` keeps current")
 
-    command("live", _live, messages, batched, ongoing).add_argument("table", choices=LIVE_TABLES)
+    command("live", _live, messages, batched, ongoing).add_argument("table", choices=live.JOBS)
     watched = command("watch-cpu", _watch_cpu, messages, batched, ongoing)
     watched.add_argument("--relearn", action="store_true", help="replace the stored baselines first")
     reported = command("report", _report, shown)

@@ -4,8 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans import backfill, curation, rebuild, refresh, retention
-from fleetgauge.sources.datasets import read_messages, read_raw_readings, read_valid_readings, trial_warehouse
+from fleetgauge.plans import backfill, curation, incremental, purge, rebuild, refresh, retention
+from fleetgauge.sources.datasets import (
+    read_fleet_servers,
+    read_messages,
+    read_raw_readings,
+    read_valid_readings,
+    trial_warehouse,
+)
 from fleetgauge.sources.warehouse import Warehouse, without_bookkeeping
 
 
@@ -57,6 +63,17 @@ def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_summary(warehouse)
 
 
+def server_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each layer's rows per date before and after the unregistered senders were deleted from it."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.bronze.append(read_raw_readings(spark, data_dir))
+    incremental.catch_up(warehouse)
+    before = purge.layer_rows(warehouse)
+    unregistered = purge.unregistered_servers(warehouse.bronze.read(), read_fleet_servers(spark, data_dir))
+    purge.purge_servers(warehouse, unregistered)
+    return purge.purge_summary(before, purge.layer_rows(warehouse))
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that validation drops, each with the columns at fault."""
     return curation.rebuild_with_quarantine(trial_warehouse(spark, data_dir))

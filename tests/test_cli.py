@@ -32,6 +32,8 @@ def test_from_messages_and_archives_to_dashboard_and_report(warehouse, tmp_path,
         f"drain --messages {inbox} --batch-bytes 1000",
         f"ingest --messages {inbox}",
         f"backfill --source {replay}",
+        "replay-rejects",
+        f"purge --source {deliver(tmp_path / 'unwanted', [reading('unknown')])}",
         "compact",
         "refresh --incremental",
         "archive",
@@ -39,7 +41,7 @@ def test_from_messages_and_archives_to_dashboard_and_report(warehouse, tmp_path,
         f"live latest_state --messages {inbox}",
         f"report health_trend --output {tmp_path / 'trend'}",
         "unused bronze --days 0",
-        "sql 'SELECT reason FROM rejected_messages'",
+        "sql 'SELECT reason, server_name FROM rejected_messages, latest_state'",
     ]:
         assert run(line) == 0, line
 

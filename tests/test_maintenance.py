@@ -1,13 +1,17 @@
-"""Compaction, retention, backfill and quarantine neither lose a row nor store one twice."""
+"""Compaction, retention, backfill, quarantine, purges and expiry neither lose a row nor store one twice."""
 
 import math
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from fleetgauge.plans import compaction, curation, incremental, refresh, retention
+from fleetgauge.plans import compaction, curation, expiry, incremental, purge, refresh, retention
 from fleetgauge.plans.backfill import backfill
+from fleetgauge.sources.tables import on_dates
 from tests.comparison import assert_same_rows
 from tests.samples import at, deliver, frame, message, reading, values
+from tests.test_refresh import assert_gold_covers
 
 HISTORY = [reading("a", at(days=day)) for day in (0, 1, 2, 11)] + [
     reading("undated", None),
@@ -108,3 +112,61 @@ def test_silver_and_quarantine_that_do_not_add_up_are_not_published(spark, wareh
     with pytest.raises(curation.ReconciliationError):
         curation.rebuild_with_quarantine(warehouse)
     assert not warehouse.has("silver") and not warehouse.has("silver_quarantine")
+
+
+def test_a_purge_reaches_every_layer_spares_other_dates_and_can_be_completed(spark, warehouse, monkeypatch):
+    def die(*_, **__) -> None:
+        raise OSError("made to fail")
+
+    def folders() -> list[list[str]]:
+        return [table.snapshot().folders for table in (warehouse.bronze, warehouse.silver, *warehouse.gold.values())]
+
+    unwanted = [reading("", cpu_usage=95.0), reading("", at(days=11), location="moon"), reading("", None)]
+    warehouse.bronze.append(frame(spark, HISTORY + unwanted))
+    retention.archive_expired(warehouse)
+    warehouse.bronze.append(frame(spark, [reading("", at(days=11)), reading(None)]))
+    listed, before = frame(spark, [reading(""), reading(None)]), folders()
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made to fail"):
+        broken.setattr(warehouse.gold["gold_hourly"], "replace", die)
+        purge.purge_servers(warehouse, listed)
+    purge.purge_servers(warehouse, listed)
+
+    assert_same_rows(warehouse.bronze.read().union(warehouse.archive.read()), frame(spark, [*HISTORY, reading(None)]))
+    assert_gold_covers(warehouse, HISTORY)
+    purged = folders()
+    assert [on_dates(own, ["2025-03-03"]) for own in purged] == [on_dates(own, ["2025-03-03"]) for own in before]
+    purge.purge_servers(warehouse, listed)
+    assert folders() == purged
+
+    warehouse.bronze.append(frame(spark, [reading("late")]))
+    incremental.catch_up(warehouse)
+    assert_gold_covers(warehouse, [*HISTORY, reading("late")])
+
+
+NO_GRACE = timedelta(seconds=-5)
+
+
+def test_repeated_refreshes_take_no_more_storage_once_their_grace_is_over(spark, warehouse, tmp_path):
+    def stored_paths() -> int:
+        return sum(1 for name in ("silver", *warehouse.gold) for _ in Path(warehouse.root, name).rglob("*"))
+
+    warehouse.bronze.attach([deliver(tmp_path / "attached", HISTORY)])
+    sizes = []
+    for grace in (NO_GRACE, expiry.GRACE_PERIOD, NO_GRACE):
+        refresh.refresh(warehouse)
+        expiry.expire_own_writes(warehouse, grace)
+        sizes.append(stored_paths())
+    assert sizes[0] == sizes[2] < sizes[1]
+    assert_gold_covers(warehouse, HISTORY)
+    assert_same_rows(warehouse.bronze.read(), frame(spark, HISTORY))
+
+
+def test_expiry_keeps_what_an_incremental_job_has_yet_to_read(spark, warehouse):
+    warehouse.bronze.append(frame(spark, HISTORY))
+    incremental.catch_up(warehouse)
+    warehouse.bronze.append(frame(spark, [reading("new")]))
+    compaction.compact(warehouse.bronze)
+    compaction.compact(warehouse.silver)
+    expiry.expire_own_writes(warehouse, NO_GRACE)
+    incremental.catch_up(warehouse)
+    assert_gold_covers(warehouse, [*HISTORY, reading("new")])
