@@ -74,6 +74,23 @@ def hourly_load(selections: DataFrame, hourly: DataFrame) -> DataFrame:
     return join_null_safe(requests, answers, ["request"]).drop("request", "selected_date")
 
 
+def cpu_heatmap(selections: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The heatmap of every selection, one row per cell of the grid of the locations and types that it matches."""
+    totals = F.expr("sum(num_metrics) AS readings"), F.expr("try_divide(sum(cpu_sum), sum(cpu_count)) AS avg_cpu")
+    requests, matches = _match(selections, hourly.groupBy(*_CELL).agg(*totals))
+    cells = materialize(matches.select("request", "location", "server_type", "readings", "avg_cpu"))
+
+    def axis(label: str, position: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("request").orderBy(label))
+        return cells.select("request", label).distinct().withColumn(position, number.cast("bigint"))
+
+    grids = axis("location", "row_position").join(axis("server_type", "column_position"), "request")
+    answers = join_null_safe(grids, cells, ["request", "location", "server_type"], "left").fillna(0, ["readings"])
+    return join_null_safe(requests, answers, ["request"]).select(
+        "selection_id", "row_position", "column_position", "location", "server_type", "readings", "avg_cpu"
+    )
+
+
 def overview(selections: DataFrame, health: DataFrame) -> DataFrame:
     """For every selection: its date, whether it has data, and the servers and readings it covers.
 

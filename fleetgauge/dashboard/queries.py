@@ -82,6 +82,11 @@ def selections_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk.hourly_load(read_panel_selections(spark, data_dir), read_gold(spark, data_dir, "gold_hourly"))
 
 
+def selections_cpu_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap for every recorded dashboard request, with a column for each selected type that has readings."""
+    return bulk.cpu_heatmap(read_panel_selections(spark, data_dir), read_gold(spark, data_dir, "gold_hourly"))
+
+
 def selections_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every recorded dashboard request, its date and how much of the fleet it covers."""
     return bulk.overview(read_panel_selections(spark, data_dir), _health(spark, data_dir))

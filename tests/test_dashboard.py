@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from fleetgauge.dashboard import panels, queries
+from fleetgauge.dashboard import bulk, panels, queries
 from fleetgauge.dashboard.export import export_dashboard
 from fleetgauge.dashboard.selection import Selection
 from fleetgauge.operators import gold
@@ -78,7 +78,7 @@ def test_the_export_stores_every_panel_for_one_selection(spark, warehouse):
     assert all(warehouse.open(f"dashboard_{name}").read().columns == stored[name].columns for name in stored)
     assert values(stored["worst_servers"], "server_name") == ["name-old"]
     assert values(stored["hourly"], "total_net_in") == [400.0]
-    assert values(stored["heatmap"], "location", "web", "cache") == [("asia", 10.0, None)]
+    assert stored["heatmap"].collect() == [("asia", [("web", 10.0)])]
 
     read_files = queries.panel_location_summary(spark, warehouse.root).inputFiles()
     assert read_files and all("gold_location" in path and "2025-03-02" in path for path in read_files)
@@ -88,3 +88,40 @@ def test_the_export_of_an_empty_warehouse_reports_no_data(warehouse, caplog):
     dashboard = export_dashboard(warehouse)
     assert not dashboard.has_data and "No data" in caplog.text
     assert dashboard.plotted_numbers().isEmpty()
+
+
+def test_the_stored_heatmap_has_every_selected_type(spark, warehouse):
+    loads = {"gpu": 1.0, "Web": 2.0, "web": 3.0, "cache": 4.0}
+    warehouse.bronze.append(frame(spark, [reading(kind, server_type=kind, cpu_usage=cpu) for kind, cpu in loads.items()]))
+    catch_up(warehouse)
+    heatmap = export_dashboard(warehouse, Selection(server_types=["gpu", "web", "Web"])).panels["heatmap"]
+    assert heatmap.collect() == [("asia", [("Web", 2.0), ("gpu", 1.0), ("web", 3.0)])]
+
+
+def test_a_table_of_requests_is_answered_as_by_hand(spark):
+    readings = silver(
+        spark,
+        [
+            reading("moved", cpu_usage=20.0),
+            reading("moved", location="europe", cpu_usage=60.0),
+            reading("hot", server_type="gpu", cpu_usage=95.0),
+            reading("untyped", server_type=None),
+        ],
+    )
+    settings = [{}, {"server_types": ["web", "web"], "locations": ["europe"]}, {"server_types": [None]}]
+    requests = frame(spark, [{"selection_id": n} | chosen for n, chosen in enumerate(settings)], "panel_selections")
+    health, hourly = gold.server_health(readings), gold.hourly_metrics(readings)
+
+    worst = values(bulk.worst_servers(requests, health, limit=2), "selection_id", "position", "server_health_score")
+    assert worst == [(0, 1, 34.0), (0, 2, 68.0), (1, 1, 68.0)]
+    load = values(bulk.hourly_load(requests, hourly), "selection_id", "server_type", "avg_cpu", "total_net_in")
+    assert load == [(0, "gpu", 95.0, 400.0), (0, "web", 40.0, 800.0), (1, "web", 60.0, 400.0)]
+    covered = values(bulk.overview(requests, health), "selection_id", "num_servers", "num_readings", "high_readings")
+    assert covered == [(0, 2, 3, 1), (1, 1, 1, 0), (2, 0, 0, 0)]
+    assert sorted(bulk.cpu_heatmap(requests, hourly).collect()) == [
+        (0, 1, 1, "asia", "gpu", 1, 95.0),
+        (0, 1, 2, "asia", "web", 1, 20.0),
+        (0, 2, 1, "europe", "gpu", 0, None),
+        (0, 2, 2, "europe", "web", 1, 60.0),
+        (1, 1, 1, "europe", "web", 1, 60.0),
+    ]
