@@ -1,13 +1,13 @@
-"""Whether servers have the right size, and when their memory will run out."""
+"""Whether servers have the right size, when their memory will run out, and whether they could absorb a failure."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
-from fleetgauge.functions.health import MIDDLE_BAND, TOP_BAND
+from fleetgauge.functions.health import HIGH_UTILIZATION, MIDDLE_BAND, TOP_BAND, comparable
 from fleetgauge.operators import ranking
 from fleetgauge.operators.hours import hourly_means
-from fleetgauge.operators.ranking import PERCENTILES, SMALL_GROUP, percentile_rank
+from fleetgauge.operators.ranking import PERCENTILES, percentile_rank
 from fleetgauge.sources.scratch import materialize
 
 # The memory trend is fitted to a server's last week, and needs two days' worth of hours in it.
@@ -19,18 +19,28 @@ MIN_GROWTH = 0.5
 
 _RESOURCES = ("cpu", "memory")
 
+# Percentages have few distinct values, so wide bands stay small.
+_BANDS_PER_FACTOR_E = 16
 
-def usage_percentiles(readings: DataFrame, small_server: int = SMALL_GROUP) -> DataFrame:
+
+def usage_percentiles(readings: DataFrame) -> DataFrame:
     """Exact CPU and memory percentiles of each server's whole history, and the size they call for.
 
-    Servers with up to `small_server` readings have their values sorted as one array. Those of larger
-    servers are searched band by band across the cluster.
+    One scan counts each server's distinct values, which are then searched band by band across the cluster.
     """
+    keys = ["server_id", "resource"]
     usage = readings.selectExpr("server_id", *[f"{name}_usage AS {name}" for name in _RESOURCES])
-    small, large = ranking.split_by_size(usage, ["server_id"], small_server)
-    servers = _by_sorting(small)
-    if large is not None:
-        servers = servers.unionByName(_by_searching(large))
+    values = usage.unpivot("server_id", list(_RESOURCES), "resource", "value")
+    counted = materialize(ranking.count_values(values, keys))
+    ranks = {f"p{percent}": percentile_rank(percent) for percent in PERCENTILES}
+    found = ranking.values_at_ranks(counted, keys, ranks, {"readings": F.lit(True)}, _BANDS_PER_FACTOR_E)
+    servers = found.groupBy("server_id", "readings").agg(
+        *[
+            F.expr(f"max({rank}) FILTER (WHERE resource = '{name}') AS {name}_{rank}")
+            for name in _RESOURCES
+            for rank in ranks
+        ]
+    )
 
     busier = F.greatest("cpu_p95", "memory_p95")
     sizing = (
@@ -42,31 +52,6 @@ def usage_percentiles(readings: DataFrame, small_server: int = SMALL_GROUP) -> D
     return servers.withColumn("sizing", sizing)
 
 
-def _by_sorting(usage: DataFrame) -> DataFrame:
-    def percentile(name: str, percent: int) -> Column:
-        rank = percentile_rank(percent)(F.size(name).cast("bigint"))
-        return F.get(name, (rank - 1).cast("int")).alias(f"{name}_p{percent}")
-
-    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in _RESOURCES]
-    servers = usage.groupBy("server_id").agg(F.count("*").alias("readings"), *in_order)
-    percentiles = [percentile(name, percent) for name in _RESOURCES for percent in PERCENTILES]
-    return servers.select("server_id", "readings", *percentiles)
-
-
-def _by_searching(usage: DataFrame) -> DataFrame:
-    keys = ["server_id", "resource"]
-    values = usage.unpivot("server_id", list(_RESOURCES), "resource", "value")
-    counted = materialize(ranking.count_values(values, keys))
-    ranks = {f"p{percent}": percentile_rank(percent) for percent in PERCENTILES}
-    found = ranking.values_at_ranks(counted, keys, ranks, tallies={"readings": F.lit(True)})
-    percentiles = [
-        F.expr(f"max({rank}) FILTER (WHERE resource = '{name}') AS {name}_{rank}")
-        for name in _RESOURCES
-        for rank in ranks
-    ]
-    return found.groupBy("server_id", "readings").agg(*percentiles)
-
-
 def memory_growth(readings: DataFrame) -> DataFrame:
     """The servers whose hourly memory rises along a fitted line, and the days until that line reaches 100."""
     hours = hourly_means(readings, memory="memory_usage")
@@ -80,3 +65,22 @@ def memory_growth(readings: DataFrame) -> DataFrame:
     )
     growing = lines.where((F.col("hours_used") >= MIN_TREND_HOURS) & (F.col("growth_per_day") >= MIN_GROWTH))
     return growing.withColumn("days_to_full", F.expr("greatest((100 - fitted_memory) / growth_per_day, 0)"))
+
+
+def failover_headroom(readings: DataFrame) -> DataFrame:
+    """Per location, server type and day, the hour in which losing the location would have loaded the rest most.
+
+    `projected_cpu` spreads the hour's whole load of that type evenly over its servers in the other locations.
+    """
+    known = readings.dropna(subset=["cpu_usage", "server_type", "location"])
+    site = ["location", "server_type", "metric_date"]
+    loads = known.groupBy(*site, clock.hour_start("timestamp").alias("worst_hour"), "server_id")
+    sites = loads.agg(F.avg("cpu_usage").alias("cpu")).groupBy(*site, "worst_hour")
+    hours = sites.agg(F.count("*").alias("lost_servers"), F.sum("cpu").alias("cpu"))
+
+    everywhere = Window.partitionBy("server_type", "worst_hour")
+    hours = hours.withColumn("surviving_servers", F.sum("lost_servers").over(everywhere) - F.col("lost_servers"))
+    hours = hours.withColumn("projected_cpu", F.try_divide(F.sum("cpu").over(everywhere), "surviving_servers"))
+    level = comparable("projected_cpu")
+    worst = ranking.top_per_group(hours, site, [level.desc_nulls_first(), F.col("worst_hour")], 1)
+    return worst.drop("cpu", "position").withColumn("can_absorb", (level <= HIGH_UTILIZATION).eqNullSafe(True))

@@ -9,6 +9,7 @@ from fleetgauge.analytics import (
     fleet,
     health,
     machines,
+    peers,
     sampling,
     series,
     sketches,
@@ -132,3 +133,13 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of readings from every location, server type and day."""
     return sampling.stratified_sample(read_valid_readings(spark, data_dir))
+
+
+def co_moving_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each server, the three whose CPU leaves its daily rhythm at most nearly the same times."""
+    return peers.co_moving_servers(read_valid_readings(spark, data_dir))
+
+
+def location_failover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, server type and day, whether the other locations could have carried its CPU load."""
+    return capacity.failover_headroom(read_valid_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.quality import bronze, faults, messages, senders, timeliness
+from fleetgauge.quality import bronze, drift, faults, messages, senders, timeliness
 from fleetgauge.sources.datasets import (
     read_fleet_servers,
     read_gold,
@@ -59,13 +59,23 @@ def refresh_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.refresh_freshness(read_valid_readings(spark, data_dir), attempts)
 
 
+def refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshes that failed even after their retry, ran too long or never started."""
+    return timeliness.refresh_runs(read_refresh_attempts(spark, data_dir))
+
+
+def metric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each metric's daily distribution has moved from the past week's, per server type."""
+    return drift.distribution_drift(read_valid_readings(spark, data_dir))
+
+
 def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The servers whose clock is unset, runs ahead or ticks in whole seconds."""
     return faults.clock_faults(read_valid_readings(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The server types and locations that differ from a more common one only in case or padding."""
+    """The server types and locations that differ from a more common one only in case or white space."""
     return faults.label_variants(read_gold(spark, data_dir, "gold_health"))
 
 

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import clock
 from fleetgauge.operators.ranking import PERCENTILES, count_values, percentile_rank, values_at_ranks
+from fleetgauge.schemas import GOLD
 from fleetgauge.sources.scratch import materialize
 
+_REFRESH_TASKS = ("silver", *GOLD)
+
 
 def ingest_delay_percentiles(readings: DataFrame) -> DataFrame:
     """Exact delay percentiles per location and ingest date, with the early and the late arrivals.
@@ -32,6 +35,36 @@ def ingest_delay_percentiles(readings: DataFrame) -> DataFrame:
     return found.selectExpr(*keys, "value_count AS readings", *ranks, *tallies)
 
 
+def refresh_runs(attempts: DataFrame) -> DataFrame:
+    """Per run of the refresh: its outcome, retries and duration, and how many runs never started before it."""
+    tasks = attempts.where(F.col("task_name").isin(*_REFRESH_TASKS)).groupBy("scheduled_at", "task_name").agg(
+        F.expr("max(struct(try_number, attempt_id, run_state)) AS last_try"),
+        F.expr("count_if(try_number > 1) AS retries"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+    )
+    has_failed = F.expr("last_try.run_state = 'failed' AND last_try.try_number >= 2")
+    runs = tasks.groupBy("scheduled_at").agg(
+        F.array_join(F.sort_array(F.collect_list(F.when(has_failed, F.col("task_name")))), ",").alias("failed"),
+        F.expr(f"count_if(last_try.run_state = 'success') = {len(_REFRESH_TASKS)} AS is_complete"),
+        F.expr("sum(retries) AS retries"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+    )
+    # The schedule bounds this window, at 96 rows a day.
+    previous_mark = F.lag(clock.period_number("scheduled_at", clock.REFRESH_PERIOD)).over(Window.orderBy("scheduled_at"))
+    mark_before = clock.period_number("timestamp_micros(unix_micros(scheduled_at) - 1)", clock.REFRESH_PERIOD)
+    return runs.select(
+        "scheduled_at",
+        F.expr("CASE WHEN failed != '' THEN 'failed' WHEN is_complete THEN 'success' ELSE 'unfinished' END run_outcome"),
+        F.expr("nullif(failed, '') AS failed_tasks"),
+        "retries",
+        (clock.micros_between("started_at", "ended_at") / clock.SECOND).alias("duration_seconds"),
+        (clock.micros_between("scheduled_at", "ended_at") > clock.REFRESH_PERIOD).eqNullSafe(True).alias("overran"),
+        F.zeroifnull(mark_before - previous_mark).alias("missed_before"),
+    )
+
+
 def refresh_freshness(readings: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per ingest hour, how long readings waited until a refresh published them, and how many still wait.
 

@@ -20,6 +20,7 @@ DEFINED_QUERIES = {
     plans.scheduled_refresh: "control_totals",
     plans.bronze_backfill_merge: "backfilled_readings",
     plans.bronze_retention: "retention_summary",
+    plans.server_purge: "purged_layers",
     plans.silver_deduplicated: "deduplicated_readings",
     plans.silver_quarantine: "quarantined_rows",
     plans.server_identity_history: "identity_versions",
@@ -48,6 +49,7 @@ DEFINED_QUERIES = {
     dashboard.health_bands: "health_bands",
     dashboard.selections_worst_servers: "worst_servers_per_selection",
     dashboard.selections_hourly_load: "hourly_load_per_selection",
+    dashboard.selections_cpu_heatmap: "cpu_heatmap_per_selection",
     dashboard.selections_overview: "coverage_per_selection",
     quality.validation_report: "validation_report",
     quality.raw_column_profile: "column_profile",
@@ -56,6 +58,8 @@ DEFINED_QUERIES = {
     quality.fleet_coverage: "fleet_coverage",
     quality.ingest_delay_percentiles: "ingest_delay_percentiles",
     quality.refresh_freshness: "refresh_freshness",
+    quality.refresh_run_report: "refresh_runs",
+    quality.metric_distribution_drift: "distribution_drift",
     quality.reporting_gaps: "reporting_gaps",
     quality.stuck_sensors: "stuck_sensors",
     quality.sender_clock_faults: "clock_faults",
@@ -80,6 +84,7 @@ DEFINED_QUERIES = {
     analytics.smoothed_cpu: "smoothed_hours",
     analytics.logical_server_groups: "logical_groups",
     analytics.robust_cpu_baseline: "robust_baselines",
+    analytics.location_failover_headroom: "failover_headroom",
 }
 
 

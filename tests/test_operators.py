@@ -32,7 +32,7 @@ SPLIT_UP = {
     "high_utilization_duration": utilization.daily_duration,
     "stuck_sensors": senders.stuck_sensors,
     "rolling_anomalies": anomalies.rolling_anomalies,
-    "server_usage_percentiles": lambda readings: capacity.usage_percentiles(readings, small_server=25),
+    "server_usage_percentiles": capacity.usage_percentiles,
     "robust_baselines": lambda readings: baseline.robust_baselines(readings, small_server=3),
 }
 

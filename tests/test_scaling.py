@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.analytics import capacity
 from fleetgauge.analytics import queries as analytics
 from fleetgauge.concurrency import spread
 from fleetgauge.dashboard import queries as dashboard
@@ -60,6 +61,8 @@ def test_filters_on_decoded_messages_do_not_repeat_the_parsing(spark, sample_dir
         dashboard.selections_worst_servers,
         dashboard.selections_hourly_load,
         dashboard.selections_overview,
+        dashboard.selections_cpu_heatmap,
+        quality.metric_distribution_drift,
         quality.refresh_freshness,
         quality.fleet_coverage,
         quality.message_delivery_audit,
@@ -93,3 +96,16 @@ def test_only_inputs_with_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in operators(spread(spark.range(100, numPartitions=cores)))
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == min(cores, 4)
+
+
+def test_usage_percentiles_read_every_reading_once(spark, awkward_dir):
+    readings, seen = read_valid_readings(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    usage = readings.select("server_id", "cpu_usage", "memory_usage")
+    assert capacity.usage_percentiles(usage.mapInArrow(count, usage.schema)).collect()
+    assert seen.value == readings.count()
