@@ -34,7 +34,7 @@ BRONZE_MESSAGES = f"message_id bigint, publish_time timestamp, {BRONZE}"
 
 REJECTED_MESSAGES = f"{MESSAGES}, reason string, ingest_timestamp timestamp"
 
-REJECTED_LINES = "source_file string, unreadable_line binary, loaded_at timestamp"
+REJECTED_LINES = "source_file string, unreadable_line binary, reason string, loaded_at timestamp"
 
 QUARANTINE = f"{BRONZE}, failed_columns string"
 
