@@ -139,7 +139,8 @@ def learn_languages(
 
     sample = top_per_group(labelled.drop("text"), ["lang"], [F.xxhash64("doc_id")], examples_per_language)
     examples = labelled.join(F.broadcast(sample), ["doc_id", "lang"], "left_semi")
-    counted = map_batches(examples.select("lang", whole_text().alias("text")), count, "lang string, gram long, uses long")
+    examples = examples.select("lang", whole_text().alias("text"))
+    counted = map_batches(examples, count, "lang string, gram bigint, uses bigint")
     counted = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     frequent = top_per_group(counted, ["lang"], [F.desc("uses"), F.col("gram")], max_grams // len(languages))
     statistics = frequent.drop("position").toArrow()

@@ -142,11 +142,11 @@ def _remaining_tiles(blocks: DataFrame, postings: DataFrame, candidates: DataFra
     # Parties are matched before blocks, so that the pairs inside a settled party are not even enumerated.
     facing = join_null_safe(listed, others.drop("other_block").distinct(), ["value"])
     facing = facing.where("party < other_party OR party = other_party AND NOT settled")
-    pairs = join_null_safe(facing, others, ["value", "other_party"]).where("party < other_party OR block <= other_block")
-    tiles = pairs.select("block", "other_block").distinct()
-    tiles = tiles.selectExpr("xxhash64(block, other_block) AS tile", "array_distinct(array(block, other_block)) AS both")
+    pairs = join_null_safe(facing, others, ["value", "other_party"])
+    pairs = pairs.where("party < other_party OR block <= other_block")
+    tiles = pairs.selectExpr("array_distinct(array(block, other_block)) AS both").distinct()
     members = blocks.join(candidates.select("doc_id", "text"), "doc_id")
-    seats = tiles.select("tile", F.explode("both").alias("block"))
+    seats = tiles.select(F.xxhash64("both").alias("tile"), F.explode("both").alias("block"))
     return join_null_safe(members, seats, ["block"]).select("tile", "component", "text")
 
 

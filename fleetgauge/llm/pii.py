@@ -100,7 +100,8 @@ def learn_detector(documents: DataFrame, examples: int = 6000) -> Detector:
     """Train without annotations, on invented entities in passages of at most `examples` documents chosen by a hash."""
     draw = F.xxhash64("doc_id")
     start = F.pmod(draw, F.greatest(F.length("text") - _PROSE_CHARACTERS, F.lit(1))).cast("int") + 1
-    passages = documents.select(draw.alias("draw"), whole_text(F.substring("text", start, _PROSE_CHARACTERS)).alias("text"))
+    passage = whole_text(F.substring("text", start, _PROSE_CHARACTERS))
+    passages = documents.select(draw.alias("draw"), passage.alias("text"))
     prose = [row.text for row in passages.orderBy("draw", "text").limit(examples).collect()] or [""]
     return fit_detector(list(map(planted_example, itertools.cycle(prose), range(examples))))
 

@@ -70,7 +70,8 @@ def planted_example(prose: str, seed: int) -> tuple[str, list[Span]]:
         if kind:
             spans.append(Span(kind, len(text) + filled.index("<"), len(text) + filled.index(">") - 1))
         text += re.sub("[<>]", "", filled) + " "
-    return text[:-1] + draw.choice([" ", " ", " ", ", ", ". ", "\n"]) + " ".join(around[draw.choice([8, 8, 16]) :]), spans
+    text = text[:-1] + draw.choice([" ", " ", " ", ", ", ". ", "\n"])
+    return text + " ".join(around[draw.choice([8, 8, 16]) :]), spans
 
 
 def _fill(template: str, words: Sequence[str], draw: random.Random) -> str:

@@ -115,7 +115,8 @@ def _describe(token: str) -> tuple[int, ...]:
         shape, detail = "code", min(len(token) // 5, 4)
     else:
         shape, detail = token, ""
-    hashes = [zlib.crc32(part.encode()) for part in (word, f"{shape} {detail}", shape, detail if detail in CUES else "")]
+    cue = detail if detail in CUES else ""
+    hashes = [zlib.crc32(part.encode()) for part in (word, f"{shape} {detail}", shape, cue)]
     return *hashes, len(digits), not is_octet(digits), luhn_sum(digits), luhn_sum(digits + "0")
 
 

@@ -31,7 +31,10 @@ def _digits(text: str) -> str:
 # which the test then fails. That finds the same spans, without trying again from each character of a long run.
 _RULES = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda found: "@" in found),
-    "ip": (re.compile(r"[0-9]+(?:(?:\.[0-9]+){3})?"), lambda found: "." in found and all(map(is_octet, found.split(".")))),
+    "ip": (
+        re.compile(r"[0-9]+(?:(?:\.[0-9]+){3})?"),
+        lambda found: "." in found and all(map(is_octet, found.split("."))),
+    ),
     "card": (
         re.compile(r"[0-9](?:[ -]?[0-9])++"),
         lambda found: 16 <= len(_digits(found)) <= 19 and luhn_sum(_digits(found)) == 0,

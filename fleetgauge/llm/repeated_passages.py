@@ -70,8 +70,11 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, sizes: T
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
 
     def with_replies(replies: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        def apply(rows: pa.Table, mail: pa.Table) -> pa.Table:
+            return step(_Block(rows, min_bytes, shards), mail.sort_by("shard"))
+
         both = blocks.toDF(*blocks.columns).groupBy("block").cogroup(replies.groupBy("block"))
-        return both.applyInArrow(lambda rows, mail: step(_Block(rows, min_bytes, shards), mail.sort_by("shard")), schema)
+        return both.applyInArrow(apply, schema)
 
     address = "shard bigint, block bigint"
     keys = map_groups(

@@ -51,7 +51,8 @@ def test_every_source_gets_its_target(planned):
     for rows, total, target in zip(sources, totals, reshared(totals, [5, 2, 1, 5, 2, 1, 5])):
         assert all(row.source_size == total and row.target == pytest.approx(target) for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= 0.5
-        assert all(row.taken <= 3 * row.size and abs(row.taken / row.size - target / total) < 1 for row in rows if row.size)
+        assert all(row.taken <= 3 * row.size for row in rows)
+        assert all(abs(row.taken / row.size - target / total) < 1 for row in rows if row.size)
 
 
 def test_every_prefix_of_the_schedule_keeps_the_proportions(planned):

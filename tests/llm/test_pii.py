@@ -114,7 +114,8 @@ def test_odd_rows_stay_as_they_are(spark, detector):
     masked = mask_personal_data(documents, detector)
     assert masked.dtypes == documents.dtypes and masked.collect()[:-2] == documents.collect()[:-2]
     assert [row[:3] for row in masked.tail(2)] == [(None, "to [EMAIL]", 10)] * 2
-    assert [row.spans for row in with_personal_data(documents, detector).collect()] == [[]] * 10 + [[("email", 3, 17)]] * 2
+    spans = [row.spans for row in with_personal_data(documents, detector).collect()]
+    assert spans == [[]] * 10 + [[("email", 3, 17)]] * 2
 
 
 def test_no_documents(no_documents):

@@ -24,7 +24,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         results.append(materialize(stage(spark, results[-1], folder)))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
 
-    given, harmless, distinct, masked, mixed = (Counter(tuple(row[:2]) for row in rows.collect()) for rows in results[:-1])
+    given, harmless, distinct, masked, mixed = (Counter(row[:2] for row in rows.collect()) for rows in results[:-1])
     assert list(given - harmless) == [planted[0]]
     assert set(harmless - distinct) == {planted[1], clean[20], (None, "no id")}
     assert list(distinct - masked) == [planted[2]] and list(masked - distinct) == [(103, "ask [EMAIL]")]

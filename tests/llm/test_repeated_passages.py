@@ -47,7 +47,7 @@ def overlapping_rows() -> list[tuple]:
 SIZES = {"one block": TaskSizes(), "many blocks": TaskSizes(30_000, 200), "hot keys": TaskSizes(30_000, 1000, 100)}
 
 
-@pytest.mark.parametrize(("window", "sizes"), [(50, "one block"), (50, "many blocks"), (50, "hot keys"), (8, "hot keys")])
+@pytest.mark.parametrize(("window", "sizes"), [*((50, name) for name in SIZES), (8, "hot keys")])
 def test_removal_equals_looking_up_every_window(spark, window, sizes):
     rows = overlapping_rows()
     found = remove_repeated_passages(frame(spark, rows), window, SIZES[sizes]).collect()
@@ -65,7 +65,8 @@ def test_levels_stay_few_and_sorted():
 
 
 def test_texts_too_short_for_a_repeat_and_no_documents(spark, no_documents):
-    assert by_id(remove_repeated_passages(frame(spark, [(1, None), (2, "")]))) == {1: (1, 0, b"", []), 2: (2, 0, b"", [])}
+    found = by_id(remove_repeated_passages(frame(spark, [(1, None), (2, "")])))
+    assert found == {1: (1, 0, b"", []), 2: (2, 0, b"", [])}
     assert remove_repeated_passages(no_documents).isEmpty()
 
 

@@ -35,7 +35,8 @@ def test_odd_vectors(spark):
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3e-300, 4e-300]), (23, [3.0, 4.0, 0.0])]
     # The cosine of these two is exactly 0.9.
     tied = [(30, [1.0, 0.0, 0.0, 0.0]), (31, [9.0, 3.0, 3.0, 1.0]), (32, [8.9999999, -3.0, -3.0, -1.0])]
-    found = by_id(similar_vector_groups(frame(spark, [*enumerate(unusable), *usable, *tied, (None, [3.0, 4.0])], SCHEMA)))
+    rows = [*enumerate(unusable), *usable, *tied, (None, [3.0, 4.0])]
+    found = by_id(similar_vector_groups(frame(spark, rows, SCHEMA)))
     linked = {20: (2, 20), 21: (2, 20), 22: (2, 20), 30: (1, 30), 31: (1, 30)}
     assert {key: row[1:3] for key, row in found.items()} == {key: (0, key) for key in [*range(12), 23, 32]} | linked
 
