@@ -1,7 +1,8 @@
 -- The worst hour for losing each location, per server type and day.
 -- Uses: valid_readings
 WITH loads AS (
-  SELECT server_id, server_type, location, metric_date, date_trunc('hour', timestamp) AS worst_hour, avg(cpu_usage) AS cpu
+  SELECT
+    server_id, server_type, location, metric_date, date_trunc('hour', timestamp) AS worst_hour, avg(cpu_usage) AS cpu
   FROM valid_readings
   WHERE cpu_usage IS NOT NULL AND server_type IS NOT NULL AND location IS NOT NULL
   GROUP BY ALL

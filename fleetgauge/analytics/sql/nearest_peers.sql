@@ -1,7 +1,8 @@
 -- Each server's three most similar peers, from the cosines of all pairs.
 -- Uses: hourly_cpu_means
 WITH residuals AS (
-  SELECT *, hourly_cpu - avg(hourly_cpu) OVER (PARTITION BY server_id, hour(hour_start)) AS residual FROM hourly_cpu_means
+  SELECT *, hourly_cpu - avg(hourly_cpu) OVER (PARTITION BY server_id, hour(hour_start)) AS residual
+  FROM hourly_cpu_means
 ),
 norms AS (
   SELECT server_id, sqrt(sum(residual * residual)) AS norm

@@ -88,8 +88,9 @@ def layer_rows(warehouse: Warehouse) -> DataFrame:
         "gold_health": (warehouse.gold["gold_health"], F.col("high_utilization_minutes")),
         "gold_location": (warehouse.gold["gold_location"], F.col("high_utilization_count")),
     }
+    columns = ("table_name", "metric_date", "high_readings")
     return union_all(
-        table.read().select(F.lit(name), table.date, high.cast("bigint")).toDF("table_name", "metric_date", "high_readings")
+        table.read().select(F.lit(name), table.date, high.cast("bigint")).toDF(*columns)
         for name, (table, high) in covered.items()
     )
 

@@ -49,7 +49,7 @@ def distribution_drift(readings: DataFrame, baseline_days: int = BASELINE_DAYS)
     widest = searched.groupBy(*_GROUP, "day_values", "baseline_values").agg(
         F.expr("min(struct(-gap AS rank, value, gap)) AS widest")
     )
-    drift = F.expr("double(widest.gap) / double(CAST(day_values AS decimal(18)) * CAST(baseline_values AS decimal(18)))")
+    drift = F.col("widest.gap").cast("double") / _gap(F.col("day_values"), F.lit(0)).cast("double")
     return widest.withColumns({"drift": drift, "at_value": F.col("widest.value")}).drop("widest")
 
 

@@ -16,7 +16,8 @@ compared AS (
 ),
 started AS (
   SELECT
-    *, max(if(continues, NULL, hour_start)) OVER (PARTITION BY server_id, metric_name ORDER BY hour_start) AS outage_start
+    *,
+    max(if(continues, NULL, hour_start)) OVER (PARTITION BY server_id, metric_name ORDER BY hour_start) AS outage_start
   FROM compared
   WHERE present = 0
 )

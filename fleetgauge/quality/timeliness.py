@@ -52,11 +52,12 @@ def refresh_runs(attempts: DataFrame) -> DataFrame:
         F.expr("max(ended_at) AS ended_at"),
     )
     # The schedule bounds this window, at 96 rows a day.
-    previous_mark = F.lag(clock.period_number("scheduled_at", clock.REFRESH_PERIOD)).over(Window.orderBy("scheduled_at"))
+    in_order = Window.orderBy("scheduled_at")
+    previous_mark = F.lag(clock.period_number("scheduled_at", clock.REFRESH_PERIOD)).over(in_order)
     mark_before = clock.period_number("timestamp_micros(unix_micros(scheduled_at) - 1)", clock.REFRESH_PERIOD)
     return runs.select(
         "scheduled_at",
-        F.expr("CASE WHEN failed != '' THEN 'failed' WHEN is_complete THEN 'success' ELSE 'unfinished' END run_outcome"),
+        F.expr("if(failed != '', 'failed', if(is_complete, 'success', 'unfinished')) AS run_outcome"),
         F.expr("nullif(failed, '') AS failed_tasks"),
         "retries",
         (clock.micros_between("started_at", "ended_at") / clock.SECOND).alias("duration_seconds"),

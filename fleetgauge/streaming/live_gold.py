@@ -33,7 +33,9 @@ _PARTIAL_TOTALS = {
 
 def live_table(warehouse: Warehouse, name: str) -> FoldedTable:
     """The streamed counterpart of the gold table `name`."""
-    schema, finish = (schemas.LOCATION_SERVERS, _per_location) if name == "gold_location" else (schemas.GOLD[name], None)
+    schema, finish = schemas.GOLD[name], None
+    if name == "gold_location":
+        schema, finish = schemas.LOCATION_SERVERS, _per_location
     return warehouse.folded_table(f"live_{name}", schema, "metric_date", _PARTIAL_TOTALS[name].merge, finish)
 
 

@@ -61,7 +61,7 @@ def repaired_readings(messages: DataFrame) -> DataFrame:
 
     objects = messages.select("message_id", F.posexplode(split("payload")))
     decoded = decode_readings(objects.selectExpr("message_id", "pos + 1 AS reading_number", "col.*"))
-    is_repaired = F.expr("reason IS NULL OR reason = 'bad_metric' OR reason = 'bad_timestamp' AND epoch_millis IS NOT NULL")
+    is_repaired = F.expr("if(reason = 'bad_timestamp', epoch_millis IS NOT NULL, NOT reason <=> 'bad_json')")
     judged = decoded.withColumns(
         {
             "timestamp": F.coalesce("timestamp", F.timestamp_millis("epoch_millis")),

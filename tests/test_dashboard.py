@@ -92,7 +92,8 @@ def test_the_export_of_an_empty_warehouse_reports_no_data(warehouse, caplog):
 
 def test_the_stored_heatmap_has_every_selected_type(spark, warehouse):
     loads = {"gpu": 1.0, "Web": 2.0, "web": 3.0, "cache": 4.0}
-    warehouse.bronze.append(frame(spark, [reading(kind, server_type=kind, cpu_usage=cpu) for kind, cpu in loads.items()]))
+    rows = [reading(kind, server_type=kind, cpu_usage=cpu) for kind, cpu in loads.items()]
+    warehouse.bronze.append(frame(spark, rows))
     catch_up(warehouse)
     heatmap = export_dashboard(warehouse, Selection(server_types=["gpu", "web", "Web"])).panels["heatmap"]
     assert heatmap.collect() == [("asia", [("Web", 2.0), ("gpu", 1.0), ("web", 3.0)])]

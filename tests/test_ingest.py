@@ -128,7 +128,7 @@ def test_every_batch_is_reported_and_stays_within_its_period(spark, awkward_dir,
 # Refused payloads, made up for the test, with the server, time and unreadable metrics of what can be recovered.
 REPAIRS = {
     b'{"server_id": "L\xfcfter"}': [("Lüfter", None, 0)],
-    b' [{"server_id": "a"} , {"server_id": "}{", "cpu_usage": "n/a", "disk_io": true}]': [("a", None, 0), ("}{", None, 2)],
+    b' [{} , {"server_id": "}{", "cpu_usage": "n/a", "disk_io": true}]': [(None, None, 0), ("}{", None, 2)],
     b'{"timestamp": 1740787200001}\n{}{}': [(None, at(milliseconds=1), 0), (None, None, 0), (None, None, 0)],
     **dict.fromkeys([b"", b"[]", b"[{},]", b"[{}{}]", b"{},{}", b"[{}][{}]", b"[{}, 1]", b"{} done", b'{}{"a": '], []),
     **{b'{}{"timestamp": %s}' % time: [] for time in (b'"1740787200001"', b"1740787200", b"1740787200001.0")},
@@ -152,4 +152,5 @@ def test_a_replay_recovers_whole_messages_once_even_if_it_is_interrupted(spark,
     recovered = replay.recovered_readings(warehouse).read()
     assert values(recovered, "message_id", "reading_number", "server_id", "timestamp", "nulled_metrics") == expected
     assert warehouse.bronze.read().where("ingest_timestamp IS NOT NULL").count() == len(expected) + 1
-    assert values(replay.still_rejected(warehouse), "payload") == sorted([key for key in REPAIRS if not REPAIRS[key]] * 2)
+    hopeless = [payload for payload, rows in REPAIRS.items() if not rows]
+    assert values(replay.still_rejected(warehouse), "payload") == sorted(hopeless * 2)

@@ -150,10 +150,12 @@ def test_many_small_batches_around_midnight_do_not_change_the_result(spark, tmp_
 def test_a_batch_of_one_server_writes_nothing_of_the_others(spark, tmp_path, concurrently, name):
     def check(name):
         (start, table, _), warehouse = JOBS[name], Warehouse(spark, str(tmp_path / name))
-        run(start, warehouse, [reading(str(n % 500), at(seconds=n), cpu_usage=95.0, location=str(n)) for n in range(2000)])
+        fleet = [reading(str(n % 500), at(seconds=n), cpu_usage=95.0, location=str(n)) for n in range(2000)]
+        run(start, warehouse, fleet)
         stored = set(Path(warehouse.root).rglob("*.parquet"))
         run(start, warehouse, [reading("7", at(minutes=40), cpu_usage=95.0)])
-        assert 0 < sum(pq.read_metadata(path).num_rows for path in {*Path(warehouse.root).rglob("*.parquet")} - stored) <= 6
+        written = set(Path(warehouse.root).rglob("*.parquet")) - stored
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 6
 
         before = without_bookkeeping(table(warehouse))
         compact(table(warehouse))
@@ -173,7 +175,8 @@ def test_a_backlog_has_every_row_once_in_bounded_ascending_batches(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("query", "name"), [(queries.stream_closed_hours, "closed_hours"), (queries.stream_overload_alerts, "overload_alerts")]
+    ("query", "name"),
+    [(queries.stream_closed_hours, "closed_hours"), (queries.stream_overload_alerts, "overload_alerts")],
 )
 def test_unordered_files_give_the_same_rows_in_many_batches(spark, awkward_dir, tmp_path, concurrently, query, name):
     def check(query, name):

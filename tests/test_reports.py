@@ -33,7 +33,8 @@ def test_jitter_and_a_single_stray_reading_do_not_make_a_clock_run_ahead(spark):
 
 
 def test_the_usual_spelling_is_that_of_most_servers_and_any_white_space_is_a_variant(spark):
-    rows = [reading("a"), reading("b"), reading("tab", server_type="\tweb\n"), *[reading("busy", server_type="Web ")] * 9]
+    rows = [reading("a"), reading("b"), reading("tab", server_type="\tweb\n")]
+    rows += [reading("busy", server_type="Web ")] * 9
     variants = faults.label_variants(gold.server_health(silver(spark, rows)))
     assert values(variants, "spelling", "usual_spelling", "readings") == [("\tweb\n", "web", 1), ("Web ", "web", 9)]
 
@@ -45,13 +46,14 @@ def test_a_silence_ends_an_outage(spark):
 
 
 def attempt(minute: int, task: str, state: str = "success", number: int = 1, lasts: int = 5) -> dict:
-    times = {"scheduled_at": at(minutes=minute), "started_at": at(minutes=minute), "ended_at": at(minutes=minute + lasts)}
+    times = dict.fromkeys(["scheduled_at", "started_at"], at(minutes=minute)) | {"ended_at": at(minutes=minute + lasts)}
     return times | {"attempt_id": number, "task_name": task, "try_number": number, "run_state": state}
 
 
 def test_a_reading_waits_for_the_first_run_that_reads_and_publishes_it(spark):
     runs = [(15, "success", 45), (30, "success", 5), (45, "failed", 5)]
-    log = [row for n, state, lasts in runs for row in (attempt(n, "silver"), attempt(n, "gold_health", state, 1, lasts))]
+    log = [attempt(minute, "gold_health", state, lasts=lasts) for minute, state, lasts in runs]
+    log += [attempt(minute, "silver") for minute, *_ in runs]
     arrivals = silver(spark, [reading(ingest_timestamp=at(minutes=minute)) for minute in (10, 30, 31)])
     waits = timeliness.refresh_freshness(arrivals, frame(spark, log, "refresh_attempts"))
     assert values(waits, *waits.columns) == [(at(), 3, 1, 15 * 60, 25 * 60)]
@@ -77,7 +79,8 @@ def test_a_rolling_baseline_reaches_back_exactly_one_day(spark):
 
 
 def test_a_level_shift_needs_ten_points_and_a_day_on_either_side(spark):
-    levels = {"shifted": [20.0] * 30 + [30.0] * 24, "slight": [20.0] * 30 + [29.0] * 24, "short": [0.0] * 24 + [90.0] * 23}
+    levels = {"shifted": [20.0] * 30 + [30.0] * 24, "slight": [20.0] * 30 + [29.0] * 24}
+    levels["short"] = [0.0] * 24 + [90.0] * 23
     rows = [reading(name, at(hours=hour), cpu_usage=cpu) for name in levels for hour, cpu in enumerate(levels[name])]
     (found,) = values(series.level_shifts(silver(spark, rows)), "server_id", "shift_hour", "mean_before", "mean_after")
     assert found == ("shifted", at(hours=30), pytest.approx(20), pytest.approx(30))
@@ -98,7 +101,8 @@ def test_drift_sees_a_change_that_leaves_the_mean_alone(spark):
 
 def test_a_location_can_be_absorbed_up_to_the_limit_and_never_without_survivors(spark):
     rows = [reading("a", cpu_usage=60.0), reading("b", location="europe", cpu_usage=30.0), reading("a", at(hours=1))]
-    found = values(capacity.failover_headroom(silver(spark, rows)), "location", "worst_hour", "projected_cpu", "can_absorb")
+    headroom = capacity.failover_headroom(silver(spark, rows))
+    found = values(headroom, "location", "worst_hour", "projected_cpu", "can_absorb")
     assert found == [("asia", at(hours=1), None, False), ("europe", at(), 90.0, True)]
 
 
@@ -127,8 +131,9 @@ def test_a_reading_of_the_year_10000_stops_no_job(spark, warehouse):
     shown = dashboard.dashboard_export(spark, warehouse.root).selectExpr("string(metric_date)")
     assert set(values(shown, "metric_date")) == {"+10000-01-01"}
     assert values(dashboard.panel_worst_servers(spark, warehouse.root), "server_name") == ["name-far"]
-    assert models.cpu_forecast(spark, warehouse.root).isEmpty() and models.overload_risk(spark, warehouse.root).isEmpty()
+    assert models.cpu_forecast(spark, warehouse.root).isEmpty()
+    assert models.overload_risk(spark, warehouse.root).isEmpty()
 
     retention.archive_expired(warehouse)
-    assert (values(warehouse.bronze.read(), "server_id"), values(warehouse.archive.read(), "server_id")) == (["far"], ["now"])
+    assert [values(table.read(), "server_id") for table in (warehouse.bronze, warehouse.archive)] == [["far"], ["now"]]
     assert values(dashboard.panel_worst_servers(spark, warehouse.root), "server_name") == ["name-far"]
