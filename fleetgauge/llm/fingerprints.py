@@ -1,11 +1,12 @@
 """Fuzzy fingerprints by context-triggered piecewise hashing (Kornblum, 2006).
 
 A rolling hash of the last seven bytes decides where a text is cut, so an edit moves only the cuts next to it. Each
-piece gives one character of a signature. A fingerprint, `size:signature:signature`, has the signatures for pieces
-of about `size` bytes and of twice that, so texts of somewhat different lengths still have a size in common.
+distinct piece gives one character of a signature, so a repeated line cannot crowd out the rest of a text. A
+fingerprint, `size:signature:signature`, has the signatures for pieces of about `size` bytes and of twice that, so
+texts of somewhat different lengths still have a size in common.
 """
 
-import base64
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,11 +19,13 @@ from fleetgauge.llm.tasks import map_texts
 from fleetgauge.shipping import ship_package
 
 _SMALLEST_SIZE = 2
-# The size is chosen for half this many pieces up to this many. At twice as many, the last piece takes the rest.
+# The size is chosen for half this many pieces up to this many.
 _PIECES = 64
+# Should there be more pieces than this, the last character stands for all the rest.
+_LONGEST_SIGNATURE = 2 * _PIECES
 # Signatures without a common run of so many characters resemble each other by chance only.
 _COMMON_RUN = 6
-_ALPHABET = np.array([base64.b64encode(bytes([value << 2]))[0] for value in range(64)], np.uint8)
+_ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 
 def fingerprint_of(data: bytes) -> str:
@@ -43,8 +46,10 @@ def _cuts(rolling: np.ndarray, size: int) -> np.ndarray:
 def _signature(rolling: np.ndarray, cuts: np.ndarray) -> str:
     if not len(rolling):
         return ""
-    piece_hashes = np.add.reduceat(rolling, np.concatenate([[0], cuts[: 2 * _PIECES - 1]]))
-    return _ALPHABET[piece_hashes % 65521 % 64].tobytes().decode()
+    pieces = list(dict.fromkeys(np.add.reduceat(rolling, np.concatenate([[0], cuts])).tolist()))
+    if len(pieces) > _LONGEST_SIGNATURE:
+        pieces[_LONGEST_SIGNATURE - 1 :] = [sum(pieces[_LONGEST_SIGNATURE - 1 :])]
+    return "".join([_ALPHABET[piece % 64] for piece in pieces])
 
 
 def likeness_of(first: str | None, second: str | None) -> float | None:

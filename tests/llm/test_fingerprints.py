@@ -23,10 +23,10 @@ def signature(data: bytes, size: int) -> str:
     for byte in data:
         window = window[1:] + bytes([byte])
         rolling = int(scramble(np.frombuffer(b"\xff" + window, "<u8"))[0])
-        pieces += [0] * (is_cut and len(pieces) < 128)
+        pieces += [0] * is_cut
         pieces[-1] = (pieces[-1] + rolling) % 2**64
         is_cut = rolling * size < 2**64
-    return "".join(ALPHABET[piece % 65521 % 64] for piece in pieces)
+    return "".join(ALPHABET[piece % 64] for piece in dict.fromkeys(pieces))
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:-1], prose(900, 1), "the same line again\n" * 300], ids=range(10))
@@ -57,6 +57,11 @@ def test_likeness_follows_the_share_in_common(length):
     assert not any(likeness(*pair) for pair in pairs)
 
 
+def test_a_much_repeated_line_does_not_hide_what_follows_it():
+    line, ending = prose(60, 1) + "\n", prose(3000, 2)
+    assert likeness(line * 300 + ending, prose(60, 3) * 300 + ending) > 0.7
+
+
 def test_odd_rows(spark):
     rows = [(None, text, text or "") for text in ODD_TEXTS * 2]
     printed = with_fingerprints(frame(spark, rows, "doc_id bigint, text string, later string"), ["later"]).collect()
