@@ -1,13 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage works on everything that the one before it kept. All but the last return documents.
+Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm import mixing, near_duplicates, packing, pii, toxicity
 from fleetgauge.llm.corpus import in_fold, read_documents, read_labels
 from fleetgauge.llm.tokenization import Vocabulary
+from fleetgauge.session import build_session
 from fleetgauge.sources.scratch import materialize
 
 
@@ -52,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the packed pieces of a data folder's documents to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
