@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.health import comparable
 from fleetgauge.operators.hours import hourly_means
 from fleetgauge.operators.joins import join_null_safe
-from fleetgauge.operators.ranking import top_per_group
+from fleetgauge.operators.ranking import hash_sample, top_per_group
 from fleetgauge.shipping import ship_package
 from fleetgauge.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def co_moving_servers(readings: DataFrame, peers: int = PEERS, list_servers: int
     ship_package(readings.sparkSession)
     vectors = materialize(residual_vectors(readings))
     lists = min(MAX_CENTRES, math.ceil(vectors.count() / list_servers))
-    centres = vectors.orderBy(F.xxhash64("server_id"), "server_id").limit(lists).toArrow()["series"].combine_chunks()
+    centres = hash_sample(vectors, "server_id", lists).toArrow()["series"].combine_chunks()
     probes = math.ceil(3 * math.sqrt(lists))
 
     @F.arrow_udf("array<bigint>")

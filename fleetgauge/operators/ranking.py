@@ -39,6 +39,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return first.withColumn("position", F.col("position").cast("bigint"))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose `key` has the smallest hash.
+
+    A plain top-k would send that many rows from every task to one place. Here nearly all are ruled out before.
+    """
+    draw = F.xxhash64(key)
+    return rows.where(draw <= hash_bound(size, rows.count())).orderBy(draw, *rows.columns).limit(size)
+
+
+def hash_bound(size: int, population: int) -> int:
+    """A 64-bit hash that `size` of so many distinct keys all but certainly stay below, and not very many more."""
+    return min(2**64 * (2 * size + 50) // max(population, 1), 2**64 - 1) - 2**63
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: dict[str, Column]
 ) -> DataFrame:

@@ -59,6 +59,12 @@ def test_running_totals_carry_across_the_pieces_of_a_group(spark):
     assert values(totalled, "key", "n", "sum", "sum_total") == expected
 
 
+@pytest.mark.parametrize("size", [0, 1, 300, 20_000])
+def test_a_hash_sample_equals_the_top_of_all_hashes(spark, size):
+    rows = spark.range(10_000)
+    assert ranking.hash_sample(rows, "id", size).collect() == rows.orderBy(F.xxhash64("id")).take(size)
+
+
 def test_values_at_ranks_equal_those_of_a_sorted_list(spark):
     chance = random.Random(2)
     groups = {
