@@ -49,7 +49,7 @@ class TaskSizes:
     """How the work is divided. The result does not depend on it."""
 
     block_bytes: int = 4 << 20
-    batch_windows: int = 1 << 16
+    batch_windows: int = 1 << 17
     hot_windows: int = 1 << 19
 
 
@@ -231,19 +231,15 @@ def _find_repeats(messages: pa.Table, window: int, sizes: TaskSizes) -> pa.Table
     """A shard's replies in the second exchange: for each window, whether an earlier document has it."""
     lengths, bounds = flatten(messages["lengths"], np.uint32)
     doc_ids, window_counts = flatten(messages["doc_ids"], np.int64)[0], lengths.astype(np.int64) - window + 1
-    by_document = np.argsort(doc_ids, kind="stable")
-    fragments = binary_rows(flatten(messages["text"])[0], offsets_of(lengths)).take(by_document).dictionary_encode()
-    text, offsets = flatten(fragments.dictionary)
-    copy_of = np.empty_like(by_document)
-    copy_of[by_document] = fragments.indices.to_numpy()
-    owners = np.full(len(offsets) - 1, _LAST_ID)
-    np.minimum.at(owners, copy_of, doc_ids)
-
-    index, suffixes = SuffixLevels(text, window), ranges(offsets[:-1], np.diff(offsets) - window + 1)
-    first_owner_at = np.repeat(owners, np.diff(offsets))
+    # Suffixes enter the index in the order of their documents, so the earliest match is in the smallest one.
+    starts, by_document = offsets_of(lengths)[:-1], np.argsort(doc_ids)
+    suffixes = ranges(starts[by_document], window_counts[by_document])
+    index = SuffixLevels(flatten(messages["text"])[0], window)
+    document_at = np.repeat(np.unique(doc_ids, return_inverse=True)[1].astype(np.int32), lengths)
+    starts_repeat = np.zeros(len(document_at), bool)
     for batch in np.split(suffixes, range(sizes.batch_windows, len(suffixes), sizes.batch_windows)):
-        first_owner_at[batch] = first_owner_at[index.add(batch)]
+        starts_repeat[batch] = document_at[index.add(batch)] < document_at[batch]
 
-    is_repeat = first_owner_at[ranges(offsets[copy_of], window_counts)] < np.repeat(doc_ids, window_counts)
+    is_repeat = starts_repeat[ranges(starts, window_counts)]
     repeats = binary_rows(is_repeat, offsets_of(window_counts)[bounds])
     return messages.select(["shard", "block"]).append_column("repeats", repeats)

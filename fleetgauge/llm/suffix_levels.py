@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from fleetgauge.llm.arrays import find_sorted, run_openings, sliding
+from fleetgauge.llm.arrays import run_openings, sliding
 
 
 class SuffixLevels:
@@ -25,20 +25,29 @@ class SuffixLevels:
         is_first = run_openings(prefixes)
         suffix_array, prefixes = suffix_array[is_first], prefixes[is_first]
 
-        # Batch and level are both in order, so one scan through each level finds all its matches.
+        # In a merge with a level, a suffix that the level has comes right after its match.
         earliest = suffix_array.copy()
         for level in self.levels:
-            places, matched = find_sorted(self._prefixes[level], prefixes)
-            earliest[matched] = level[places[matched]]
+            before = level[self._merge_scan(level, prefixes) - 1]
+            matched = self._prefixes[before] == prefixes
+            earliest[matched] = before[matched]
         self._push(suffix_array[earliest == suffix_array])
 
         found = np.empty_like(positions)
         found[order] = earliest[np.cumsum(is_first) - 1]
         return found
 
+    def _merge_scan(self, level: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+        """For each of some ascending prefixes, how many suffixes of the level are not greater.
+
+        The stable sort finds the two ascending runs and merges them in one pass.
+        """
+        merged = np.argsort(np.concatenate([self._prefixes[level], prefixes]), kind="stable")
+        return np.flatnonzero(merged >= len(level)) - np.arange(len(prefixes))
+
     def _push(self, level: np.ndarray) -> None:
         while self.levels and len(self.levels[-1]).bit_length() <= len(level).bit_length():
             older = self.levels.pop()
-            level = np.insert(older, np.searchsorted(self._prefixes[older], self._prefixes[level]), level)
+            level = np.insert(older, self._merge_scan(older, self._prefixes[level]), level)
         if len(level):
             self.levels.append(level)
