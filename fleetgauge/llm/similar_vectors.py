@@ -22,6 +22,7 @@ from fleetgauge.llm.components import local_roots, smallest_reachable, with_comp
 from fleetgauge.llm.corpus import one_row_per_id
 from fleetgauge.llm.tasks import map_batches, map_groups
 from fleetgauge.operators.joins import join_null_safe
+from fleetgauge.operators.ranking import hash_sample
 from fleetgauge.sources.scratch import materialize
 
 # Bounds are widened by these margins, so that rounding cannot lose a pair: angles, and single-precision cosines.
@@ -95,9 +96,7 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
 
 def _choose_pivots(rows: DataFrame, count: int, radius: float) -> np.ndarray:
     """Up to `count` sampled directions, more than `radius` apart. Those with the most close copies come first."""
-    sample_size = max(_ROWS_AT_ONCE, _PIVOT_SAMPLE_FACTOR * count)
-    drawn = F.broadcast(rows.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(sample_size))
-    sample = rows.join(drawn, "vec_id", "left_semi").limit(sample_size).toArrow().sort_by("vec_id")
+    sample = hash_sample(rows, "vec_id", max(_ROWS_AT_ONCE, _PIVOT_SAMPLE_FACTOR * count)).toArrow()
     matrix = _as_matrix(sample["embedding"].combine_chunks())
     candidates = _directions(matrix[matrix.any(axis=1)])
     if not len(candidates):

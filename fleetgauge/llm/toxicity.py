@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import slices
 from fleetgauge.llm.tasks import map_batches, map_texts, whole_text
+from fleetgauge.operators.ranking import hash_sample
 from fleetgauge.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -147,7 +148,7 @@ def learn_lexicon(
     examples the result is `start`.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS is_toxic"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = F.broadcast(hash_sample(known, "doc_id", max_examples))
     examples = documents.select("doc_id", "text").join(sample, "doc_id").select("is_toxic", whole_text().alias("text"))
     uses = map_batches(examples, _word_uses, "term string, toxic_context binary, clean bigint")
     counts = materialize(
