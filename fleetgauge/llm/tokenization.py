@@ -19,7 +19,7 @@ from fleetgauge.llm.arrays import binary_rows, flatten, offsets_of, slices
 ID_TYPE = np.dtype("<u4")
 
 # How much text to encode at once. Every call looks through all remembered words, so it should not be little.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _TOKENIZED_BYTES = 32 << 10
@@ -90,6 +90,8 @@ class _WordEncoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         new_ids = [self._tokenize(new[part]) for part in slices(new, _TOKENIZED_BYTES)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        # Arrow's allocator would otherwise keep every outgrown copy of the remembered words.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
