@@ -20,6 +20,7 @@ from fleetgauge.llm.pii_features import MAX_ENTITY_TOKENS, SIGNS, Stretch, Token
 from fleetgauge.llm.pii_patterns import Span, pattern_spans
 from fleetgauge.llm.semi_crf import Entity, SemiMarkovCrf
 from fleetgauge.llm.tasks import map_texts, whole_text
+from fleetgauge.operators.ranking import hash_sample
 
 _TRAINED_AT_ONCE = 32
 _DECODED_AT_ONCE = 64
@@ -98,11 +99,9 @@ def _entities(stretch: Stretch, spans: Sequence[Span], kinds: list[str]) -> list
 
 def learn_detector(documents: DataFrame, examples: int = 6000) -> Detector:
     """Train without annotations, on invented entities in passages of at most `examples` documents chosen by a hash."""
-    draw = F.xxhash64("doc_id")
-    start = F.pmod(draw, F.greatest(F.length("text") - _PROSE_CHARACTERS, F.lit(1))).cast("int") + 1
-    passage = whole_text(F.substring("text", start, _PROSE_CHARACTERS))
-    passages = documents.select(draw.alias("draw"), passage.alias("text"))
-    prose = [row.text for row in passages.orderBy("draw", "text").limit(examples).collect()] or [""]
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _PROSE_CHARACTERS, F.lit(1))).cast("int") + 1
+    passages = documents.select("doc_id", whole_text(F.substring("text", start, _PROSE_CHARACTERS)).alias("text"))
+    prose = [row.text for row in hash_sample(passages, "doc_id", examples).collect()] or [""]
     return fit_detector(list(map(planted_example, itertools.cycle(prose), range(examples))))
 
 
