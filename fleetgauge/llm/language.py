@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import find_sorted, flatten, row_sums, run_offsets, slices, sliding
 from fleetgauge.llm.corpus import unused_name
 from fleetgauge.llm.tasks import map_batches, map_texts, whole_text
-from fleetgauge.operators.ranking import top_per_group
+from fleetgauge.operators.ranking import hash_bound, top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -123,7 +123,7 @@ def learn_languages(
     if not 0 <= order <= 6:
         raise ValueError("Contexts can have up to 6 bytes.")
     labelled = documents.select("doc_id", "lang", "text").dropna().where("text != ''")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
+    languages = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} values of lang.")
     if not languages:
@@ -137,7 +137,9 @@ def learn_languages(
                     grams, uses = pa.array(byte_grams(texts[part], order)[0]).value_counts().flatten()
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "uses": uses})
 
-    sample = top_per_group(labelled.drop("text"), ["lang"], [F.xxhash64("doc_id")], examples_per_language)
+    draw, bounds = F.xxhash64("doc_id"), [hash_bound(examples_per_language, rows) for rows in languages.values()]
+    drawn = labelled.drop("text").where(draw <= F.map_from_arrays(F.lit(list(languages)), F.lit(bounds))[F.col("lang")])
+    sample = top_per_group(drawn, ["lang"], [draw], examples_per_language)
     examples = labelled.join(F.broadcast(sample), ["doc_id", "lang"], "left_semi")
     examples = examples.select("lang", whole_text().alias("text"))
     counted = map_batches(examples, count, "lang string, gram bigint, uses bigint")
