@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import find_sorted, flatten, row_sums, run_offsets, slices, sliding
+from fleetgauge.llm.arrays import SLICE_BYTES, find_sorted, flatten, row_sums, run_offsets, sliding
 from fleetgauge.llm.corpus import unused_name
 from fleetgauge.llm.tasks import map_batches, map_texts, whole_text
 from fleetgauge.operators.ranking import hash_bound, top_per_group
@@ -26,12 +26,19 @@ MAX_LANGUAGES = 500
 _BEFORE_TEXT = 0xFF
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the `order` bytes before it, as one big-endian number, and the texts' offsets."""
+def byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the `order` bytes before it, as one big-endian number.
+
+    They come in parts of bounded size, however long a text is, each with the offsets of the texts' shares of it.
+    """
     padding = bytes([_BEFORE_TEXT]) * 7
     padded, _ = flatten(pc.binary_join_element_wise(padding, texts.cast(pa.binary()), b""))
-    grams = sliding(padded, ">i8")[padded[7:] != _BEFORE_TEXT]
-    return grams & _mask(order), flatten(texts)[1]
+    _, offsets = flatten(texts)
+    for start in range(0, len(padded), SLICE_BYTES):
+        part = padded[start : start + SLICE_BYTES + len(padding)]
+        grams = sliding(part, ">i8")[part[len(padding) :] != _BEFORE_TEXT]
+        yield grams & _mask(order), offsets.clip(0, len(grams))
+        offsets = offsets - len(grams)
 
 
 def _mask(order: int) -> int:
@@ -91,12 +98,14 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) costs in each language (columns)."""
-        grams, offsets = byte_grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        uses = ranks[encoded.indices.to_numpy()]
-        lengths = [row_sums(tree.code_lengths(distinct)[uses], offsets, float) for tree in self.trees.values()]
-        return np.stack(lengths, axis=1)
+        bits = np.zeros((len(texts), len(self.trees)))
+        for grams, offsets in byte_grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+            uses = ranks[encoded.indices.to_numpy()]
+            for language, tree in enumerate(self.trees.values()):
+                bits[:, language] += row_sums(tree.code_lengths(distinct)[uses], offsets, float)
+        return bits
 
     def predict(self, texts: pa.Array) -> list[tuple[str, float]]:
         """Per text, the likeliest language and its probability if all are equally likely beforehand."""
@@ -133,8 +142,8 @@ def learn_languages(
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for part in slices(texts):
-                    grams, uses = pa.array(byte_grams(texts[part], order)[0]).value_counts().flatten()
+                for part, _ in byte_grams(texts, order):
+                    grams, uses = pa.array(part).value_counts().flatten()
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "uses": uses})
 
     draw, bounds = F.xxhash64("doc_id"), [hash_bound(examples_per_language, rows) for rows in languages.values()]

@@ -41,7 +41,8 @@ def code_length(text: str, examples: list[str], order: int) -> float:
 
 
 @pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_are_exact(spark, order):
+def test_code_lengths_are_exact_wherever_texts_are_divided(spark, monkeypatch, order):
+    monkeypatch.setattr("fleetgauge.llm.language.SLICE_BYTES", 100)
     models = learn_languages(frame(spark, EXAMPLES, SCHEMA), order)
     texts = ["", "z", EXAMPLES[0][1], prose(80, 77, "abcdéx\0"), ""]
     for text, lengths in zip(texts, models.code_lengths(pa.array(texts))):
