@@ -51,7 +51,8 @@ HARMLESS = [
     "ISBN 978-#-##-######-#", "#.######", "9##.{octet}.{octet}.4##", "{count} {Word}", "{count} {word} street",
     "{word}#", "{word}#{word}", "{Word}##", "{A}##", "#x#", "{Given}", "{Given} {word}", "{Given}. {Word}",
     "the name of", "the password is required", "a token of", "the key is {word}", "secret {word}", "by phone",
-    "born in {Word}", "dot {word}", "miss {word}", "@{word}", "{word}@@@",
+    "born in {Word}", "dot {word}", "miss {word}", "@{word}", "{word}@@@", "{A}{A} #####-####", "2#########", "+####", "{rule} {count}",
+    "the key raises {Word}{Word}", 'a "{Word}{Word}" token', *["{count}{noise}", "{noise} key {noise}"] * 4,
 ]
 
 
@@ -65,7 +66,7 @@ def planted_example(prose: str, seed: int) -> tuple[str, list[Span]]:
 
     text, spans = "".join(f"{word} " for word in around[: draw.choice([0, 3, 8, 8])]), []
     for _ in range(draw.choice([1, 1, 1, 2, 3])):
-        kind = draw.choice([*TEMPLATES, "name", "secret"]) if draw.random() < 0.55 else None
+        kind = draw.choice([*TEMPLATES, "name", "secret"]) if draw.random() < 0.5 else None
         filled = _fill(draw.choice(TEMPLATES[kind] if kind else HARMLESS), plain, draw)
         if kind:
             spans.append(Span(kind, len(text) + filled.index("<"), len(text) + filled.index(">") - 1))
@@ -100,9 +101,11 @@ def _fill(template: str, words: Sequence[str], draw: random.Random) -> str:
         "hex": lambda: of(string.hexdigits[:16], 3, 4, 4),
         "mm": lambda: f"{draw.randint(1, 12):02d}",
         "Month": lambda: draw.choice(VOCABULARY["month"].split()).title(),
+        "noise": lambda: "".join(draw.choices([*"[[]](){}+-*/=:;,.'\"_|0123    ", *words[:8]], k=draw.randint(2, 12))),
         "not_card": lambda: card(draw.randint(1, 9)),
         "octet": lambda: str(draw.randrange(draw.choice([10, 256, 256, 256]))),
         "quoted": lambda: draw.choice(["<{}>", '"<{}>"', "'<{}>'"]).format(code()),
+        "rule": lambda: draw.choice("-=.:*") * draw.randint(3, 30),
         "Street": lambda: draw.choice(VOCABULARY["street"].split()).title(),
         "Title": lambda: draw.choice(["Dr", "Mr", "Mrs", "Ms", "Prof"]),
         "word": lambda: draw.choice(words),

@@ -68,6 +68,7 @@ class Token(NamedTuple):
     shape: int
     cue: int
     digits: int
+    is_word: int
     is_above_octet: int
     luhn_if_last: int
     luhn_if_shifted: int
@@ -112,12 +113,12 @@ def _describe(token: str) -> tuple[int, ...]:
         shape = "capital" if token.istitle() else "upper" if token.isupper() else "lower" if token == word else "mixed"
         detail = _CLASSES.get(word, len(token) == 1)
     elif token.isalnum():
-        shape, detail = "code", min(len(token) // 5, 4)
+        shape, detail = "code", (min(len(token) // 5, 4), token.isupper())
     else:
         shape, detail = token, ""
     cue = detail if detail in CUES else ""
     hashes = [zlib.crc32(part.encode()) for part in (word, f"{shape} {detail}", shape, cue)]
-    return *hashes, len(digits), not is_octet(digits), luhn_sum(digits), luhn_sum(digits + "0")
+    return *hashes, len(digits), token.isalnum(), not is_octet(digits), luhn_sum(digits), luhn_sum(digits + "0")
 
 
 def describe_spans(batch: Sequence[Stretch]) -> Spans:
@@ -146,6 +147,7 @@ def describe_spans(batch: Sequence[Stretch]) -> Spans:
         )
         allowed = allowed & (last.is_free > 0)
         templates = [
+            (np.full_like(cue, min(length, 2)),),
             (classes,),
             (shapes, above_octet),
             (shapes, cue),
@@ -159,7 +161,7 @@ def describe_spans(batch: Sequence[Stretch]) -> Spans:
             (before.word, first.shape),
         ]
         hashed = [_mix(*parts, np.uint32(number)) >> (32 - FEATURE_BITS) for number, parts in enumerate(templates)]
-        by_length.append([*hashed, allowed])
+        by_length.append([*hashed, allowed & (last.is_word > 0)])
     *features, allowed = (np.stack(arrays, axis=2) for arrays in zip(*by_length))
     return Spans(features, allowed)
 

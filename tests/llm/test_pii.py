@@ -87,6 +87,7 @@ def test_dynamic_programming_equals_trying_every_segmentation(seed):
         ('set token = "9f8e7d6c5b4a39281706f5e4" first', 'set token = "[SECRET]" first'),
         ("write to jo at example dot org or (202) 555-0143", "write to [SPELLED_EMAIL] or [PHONE_NUMBER]"),
         ("so +1 (202) 555-0143 4111111111111111 then", "so [PHONE_NUMBER] [CARD_NUMBER] then"),
+        ("set lists = [[3], [5], [7]] with [sign][z][0] up to 2147483647", None),
         ("Licensed under the Apache License, Version 2.0.", None),
         ("General Public License, version 3. In 2019 it cost $1,250.00, or 12% more.", None),
     ],
