@@ -24,7 +24,9 @@ _LINKS_IN_MEMORY = 1_000_000
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """From links between a `node` and a smaller `root`, the smallest `root` that each of these nodes reaches."""
     while True:
-        links = materialize(map_batches(_large_star(_small_star(links)), _merge_in_task, LINKS).distinct())
+        # In order, so that a task which is run again after a loss merges the very same links.
+        moved = _large_star(_small_star(links)).sortWithinPartitions("node", "root")
+        links = materialize(map_batches(moved, _merge_in_task, LINKS).distinct())
         if _are_stars(links):
             return links
 
