@@ -51,8 +51,9 @@ HARMLESS = [
     "ISBN 978-#-##-######-#", "#.######", "9##.{octet}.{octet}.4##", "{count} {Word}", "{count} {word} street",
     "{word}#", "{word}#{word}", "{Word}##", "{A}##", "#x#", "{Given}", "{Given} {word}", "{Given}. {Word}",
     "the name of", "the password is required", "a token of", "the key is {word}", "secret {word}", "by phone",
-    "born in {Word}", "dot {word}", "miss {word}", "@{word}", "{word}@@@", "{A}{A} #####-####", "2#########", "+####", "{rule} {count}",
-    "the key raises {Word}{Word}", 'a "{Word}{Word}" token', *["{count}{noise}", "{noise} key {noise}"] * 4,
+    "born in {Word}", "dot {word}", "miss {word}", "@{word}", "{word}@@@", "{A}{A} #####-####", "2#########",
+    "+####", "{rule} {count}", "the key raises {Word}{Word}", 'a "{Word}{Word}" token',
+    *["{count}{noise}", "{noise} key {noise}"] * 4,
 ]
 
 
