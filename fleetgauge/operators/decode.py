@@ -39,8 +39,8 @@ def decode_readings(messages: DataFrame, time_fields: Sequence[str] = ("timestam
         .when(_any(*[F.isnull(name) & sent[name].isNotNull() for name in time_fields]), "bad_timestamp")
         .when(unreadable > 0, "bad_metric")
     )
-    verdict = unreadable.alias("unreadable_metrics"), reason.alias("reason")
-    return parsed.withColumns(reading).select(*messages.columns, _evaluated_once(*reading, *verdict))
+    faults = unreadable.alias("unreadable_metrics"), reason.alias("reason")
+    return parsed.withColumns(reading).select(*messages.columns, _evaluated_once(*reading, *faults))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- The deliveries of every six hours of publish time by their verdict, and the accepted ones so far.
+-- The deliveries of every six hours of publish time by their outcome, and the accepted ones so far.
 -- Uses: decoded_messages
 SELECT
   time_bucket(INTERVAL 6 HOUR, decoded_messages.publish_time) AS period_start,

@@ -1,6 +1,8 @@
 """The commands, run one after the other as an operator would."""
 
 import shlex
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,3 +84,19 @@ def test_a_refresh_that_fails_ends_with_a_non_zero_status(tmp_path, run):
     run(f"attach --source {deliver(tmp_path / 'history', [reading()])}")
     (tmp_path / "history" / "0000.parquet").write_bytes(b"Corrupted content, made up for the test.")
     assert run("refresh --retry-delay 0") == 1
+
+
+def test_a_repeating_refresh_frees_the_tables_that_it_has_replaced(warehouse, tmp_path, run, monkeypatch):
+    pauses = []
+
+    def pause(seconds: float) -> None:
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(cli, "time", SimpleNamespace(sleep=pause, time=lambda: 1000))
+    run(f"attach --source {deliver(tmp_path / 'history', [reading()])}")
+    with pytest.raises(KeyboardInterrupt):
+        run("refresh --repeat 900 --grace 0")
+    assert pauses == [800, 800] and len(list(Path(warehouse.root).glob("silver/data/*"))) == 1
+    assert values(warehouse.silver.read(), "server_id") == ["a"]
