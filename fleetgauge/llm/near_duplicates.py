@@ -2,7 +2,8 @@
 
 1. A sketch retains the smallest values of one hash function. Of documents with equal sets, only the first goes on.
 2. Inverted lists of retained values tell which documents overlap. Near copies share many values, so a document is
-   listed only under its rarest ones (prefix filtering). Boilerplate thus forms no long lists, and no pair is lost.
+   listed only under its rarest ones (prefix filtering). Lists that are still long, of pages that are mostly one
+   template, are refined by the same filter on their documents' whole sets. That is sharper, and loses no pair.
 3. Overlapping documents meet in *tiles* of bounded size. There the union-sketch estimate filters, and the exact
    Jaccard similarity verifies. Tiles return spanning links, never all pairs.
 
@@ -10,6 +11,8 @@ Tiles are formed twice. The first pass takes linear work and connects what is de
 there are. The second covers every overlap that the first has left open, and skips those inside one component.
 """
 
+import sys
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,17 +41,18 @@ def near_duplicate_groups(
     task holds two blocks of about `block_documents` at a time; the result does not depend on that number.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), _version().alias("version"), "text")
-    sketch = map_texts(
-        "text",
-        lambda batch: shingles.sketch(batch, resemblance),
-        "struct<n_shingles: bigint, digest: binary, sketch: array<bigint>>",
-    )
-    sketches = materialize(texts.withColumn("set", sketch).select("doc_id", "version", "set.*"))
+    sketches = materialize(_sketched(texts, resemblance, resemblance.sketch_size))
     members = materialize(_with_originals(one_row_per_id(sketches.drop("sketch"), "doc_id", "version")))
     originals = members.where("doc_id = original").drop("original")
 
-    postings = materialize(_rarest_values(_of_documents(sketches.drop("n_shingles"), originals), resemblance))
+    distinct = _of_documents(sketches.drop("n_shingles"), originals)
+    postings = materialize(_rarest_values(distinct, resemblance.percent, resemblance.needed_matches))
     candidates = materialize(_of_documents(texts, _neighbourhoods(postings, originals, block_documents)))
+    if not (crowded := candidates.where("is_crowded")).isEmpty():
+        postings = materialize(_refined(postings, crowded, resemblance, block_documents))
+        remaining = _neighbourhoods(postings, originals, block_documents)
+        candidates = materialize(_of_documents(candidates.select(texts.columns), remaining))
+
     dense = smallest_reachable(_compare(_first_tiles(candidates), resemblance))
     placed = with_component(candidates.drop("text"), "doc_id", dense, "component")
     blocks = materialize(_blocks(placed, block_documents))
@@ -75,6 +79,16 @@ def _of_documents(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
 
 
+def _sketched(texts: DataFrame, resemblance: Resemblance, size: int) -> DataFrame:
+    """In place of each text, its `n_shingles`, the `digest` of its set and the `sketch` of the smallest values."""
+    sketch = map_texts(
+        "text",
+        lambda batch: shingles.sketch(batch, resemblance.shingle_words, size),
+        "struct<n_shingles: bigint, digest: binary, sketch: array<bigint>>",
+    )
+    return texts.withColumn("set", sketch).select("doc_id", "version", "set.*")
+
+
 def _with_originals(sets: DataFrame) -> DataFrame:
     """Add `original`, the first document with the same non-empty set."""
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
@@ -82,12 +96,12 @@ def _with_originals(sets: DataFrame) -> DataFrame:
     return joined.selectExpr("doc_id", "version", "n_shingles", "coalesce(original, doc_id) AS original")
 
 
-def _rarest_values(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _rarest_values(sketches: DataFrame, percent: int, needed_matches: int) -> DataFrame:
     """The entries of the inverted lists, as `value` and `doc_id`.
 
     If two sketches share n values, the rarest of these is not among the n - 1 most frequent values of either.
     """
-    needed = F.expr(f"least((n_shingles * {resemblance.percent} + 99) div 100, {resemblance.needed_matches})")
+    needed = F.expr(f"least((n_shingles * {percent} + 99) div 100, {needed_matches})")
     retained = sketches.select("doc_id", needed.alias("needed"), F.explode("sketch").alias("value"))
     frequencies = retained.groupBy("value").count().where("count > 1")
     most_frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "value")
@@ -96,15 +110,28 @@ def _rarest_values(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     return ranked.where("place >= needed").select("value", "doc_id")
 
 
+def _shared_lists(postings: DataFrame, block_documents: int) -> DataFrame:
+    """The entries of lists with several, each with the list's smallest hashed id and whether it exceeds a block."""
+    lists = postings.groupBy("value").agg(F.min(F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("entries"))
+    lists = lists.where("entries > 1").withColumn("is_crowded", F.col("entries") > block_documents)
+    return join_null_safe(postings, lists, ["value"])
+
+
+def _refined(postings: DataFrame, crowded: DataFrame, resemblance: Resemblance, block_documents: int) -> DataFrame:
+    """The postings, with the crowded lists replaced by lists of the rarest values of their documents' whole sets."""
+    whole_sets = materialize(_sketched(crowded, resemblance, sys.maxsize))
+    short_lists = _shared_lists(postings, block_documents).where("NOT is_crowded").select(postings.columns)
+    return short_lists.union(_rarest_values(whole_sets, resemblance.percent, sys.maxsize))
+
+
 def _neighbourhoods(postings: DataFrame, originals: DataFrame, block_documents: int) -> DataFrame:
     """The documents that share a list, each with its `room`, its `neighbourhood` and the `tiles` that this fills.
 
     A neighbourhood is named by the smallest hashed id in any of the document's lists, which near copies mostly share.
     """
-    lists = postings.groupBy("value").agg(F.min(F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("entries"))
-    listed = join_null_safe(postings, lists.where("entries > 1"), ["value"])
-    placed = listed.groupBy("doc_id").agg(F.min("leader").alias("neighbourhood")).join(originals, "doc_id")
-    placed = placed.withColumn("room", F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT))
+    listed = _shared_lists(postings, block_documents).groupBy("doc_id")
+    placed = listed.agg(F.min("leader").alias("neighbourhood"), F.max("is_crowded").alias("is_crowded"))
+    placed = placed.join(originals, "doc_id").withColumn("room", F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT))
     sizes = placed.groupBy("neighbourhood").agg(F.ceil(F.sum("room") / block_documents).alias("tiles"))
     return join_null_safe(placed, sizes, ["neighbourhood"])
 

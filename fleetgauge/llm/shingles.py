@@ -59,10 +59,10 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [shingles[run_openings(shingles)] for shingles in in_order]
 
 
-def sketch(texts: pa.Array, resemblance: Resemblance) -> pa.StructArray:
-    """Per text, the size of its set, a digest of the whole set, and the set's smallest hashes."""
-    sets = shingle_sets(texts, resemblance.shingle_words)
-    smallest = [shingles[: resemblance.sketch_size].view(np.int64) for shingles in sets]
+def sketch(texts: pa.Array, shingle_words: int, size: int) -> pa.StructArray:
+    """Per text, the size of its set, a digest of the whole set, and the set's `size` smallest hashes."""
+    sets = shingle_sets(texts, shingle_words)
+    smallest = [shingles[:size].view(np.int64) for shingles in sets]
     return pa.StructArray.from_arrays(
         [
             pa.array(map(len, sets), pa.int64()),

@@ -39,11 +39,11 @@ def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, gr
     assert sum(map(sum, passes)) <= 2 * 2000 and max(passes[0]) < 80
 
 
-def test_documents_that_share_only_boilerplate_are_never_compared(spark, group_sizes):
+def test_pages_that_share_only_a_template_are_hardly_compared(spark, group_sizes):
     passes = group_sizes(near_duplicates)
-    pages = frame(spark, [(number, f"{prose(20, 0)} {prose(100, number)}") for number in range(1, 1001)])
-    assert near_duplicates.near_duplicate_groups(pages).where("kept").count() == 1000
-    assert passes == [[], []]
+    pages = frame(spark, [(n, f"{prose(100, 0)} {prose(30 + n % 200, n)}") for n in range(1, 1001)])
+    assert near_duplicates.near_duplicate_groups(pages, block_documents=20).where("kept").count() == 1000
+    assert sum(map(sum, passes)) < 200
 
 
 def test_close_copies_of_a_vector_are_counted_without_being_compared(spark, group_sizes):
