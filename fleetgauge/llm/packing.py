@@ -4,7 +4,6 @@ Only documents that are longer than a sequence are cut. Their pieces are dealt t
 source, and each shard streams its pieces, longest first, through a fixed number of open sequences.
 """
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -19,10 +18,10 @@ from fleetgauge.llm.tasks import map_batches, whole_text
 from fleetgauge.llm.tokenization import ENCODED_BYTES, Vocabulary
 
 SEQUENCE_LENGTH = 2048
-OPEN_SEQUENCES = 8192
+OPEN_SEQUENCES = 4096
 
 # Each shard ends with a few sequences that are not full. With this many documents, they hardly count.
-_SHARD_DOCUMENTS = 20_000
+_SHARD_DOCUMENTS = 10_000
 
 
 class OpenBins:
@@ -120,10 +119,9 @@ def place_pieces(
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins_of = functools.lru_cache(maxsize=1)(lambda shard: OpenBins(sequence_length, open_sequences))
+        bins = OpenBins(sequence_length, open_sequences)
         for batch in batches:
-            first_ids, lengths = batch["sequence_id"].to_numpy(), batch["length"].to_numpy()
-            places = [bins_of(shard).place(length) for shard, length in zip(first_ids.tolist(), lengths.tolist())]
+            first_ids, places = batch["sequence_id"].to_numpy(), list(map(bins.place, batch["length"].to_pylist()))
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             placed = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(first_ids + numbers))
             yield placed.append_column("offset", pa.array(offsets))
@@ -131,7 +129,8 @@ def place_pieces(
     # Until a piece is placed, its `sequence_id` is the first one of its shard.
     draw = F.xxhash64("doc_id", "piece")
     dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.shiftleft(F.pmod(draw, F.lit(shards)), 32))
-    longest_first = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), draw)
+    one_task_each = dealt.repartitionById(shards, F.shiftright("sequence_id", 32).cast("int"))
+    longest_first = one_task_each.sortWithinPartitions(F.desc("length"), draw)
     return map_batches(longest_first, place, f"{dealt.schema.toDDL()}, `offset` bigint")
 
 
