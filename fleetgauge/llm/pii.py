@@ -6,6 +6,7 @@ forms or run together with others. Whole texts are searched where they lie; noth
 """
 
 import itertools
+import random
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -74,17 +75,16 @@ def _masked(text: str, spans: Iterable[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def fit_detector(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 4) -> Detector:
+def fit_detector(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 2) -> Detector:
     """Train on texts with all their spans. A span that is not a few whole tokens of one line counts as plain text."""
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     labelled = [(stretch, _entities(stretch, spans, kinds)) for text, spans in examples for stretch in stretches(text)]
     labelled.sort(key=lambda item: len(item[0].tokens))
-    batches = [
-        (describe_spans([stretch for stretch, _ in batch]), [entities for _, entities in batch])
-        for batch in _batched(labelled, _TRAINED_AT_ONCE)
-    ]
+    batches = [tuple(zip(*batch)) for batch in _batched(labelled, _TRAINED_AT_ONCE)]
+    random.Random(0).shuffle(batches)
     crf = SemiMarkovCrf(len(kinds) + 1)
-    crf.fit([batches[place] for place in np.random.default_rng(0).permutation(len(batches))], epochs)
+    # Features take far more memory than tokens, so they are made anew in each epoch.
+    crf.fit((describe_spans(batch), entities) for batch, entities in batches * epochs)
     return Detector(kinds, crf)
 
 

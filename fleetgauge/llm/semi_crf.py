@@ -5,7 +5,7 @@ between their labels. Label 0 is for single tokens outside any entity. Arrays of
 first token and length less one; the last of these bounds the length of an entity.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,10 +64,10 @@ class SemiMarkovCrf:
             found.append(entities[::-1])
         return found
 
-    def fit(self, batches: Sequence[tuple[Spans, Sequence[Sequence[Entity]]]], epochs: int, rate: float = 0.5) -> None:
-        """Raise the conditional likelihood of the given entities, by AdaGrad over the batches."""
+    def fit(self, batches: Iterable[tuple[Spans, Sequence[Sequence[Entity]]]], rate: float = 0.5) -> None:
+        """Raise the conditional likelihood of the given entities, by one AdaGrad step for each batch."""
         weight_history, transition_history = np.ones_like(self.weights), np.ones_like(self.transitions)
-        for spans, entities in list(batches) * epochs:
+        for spans, entities in batches:
             span_errors, transition_errors = self.marginals(spans)
             _subtract_truth(span_errors, transition_errors, entities)
             matters = np.abs(span_errors).max(axis=3) > _NEGLIGIBLE
