@@ -95,7 +95,7 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(rows: DataFrame, count: int, radius: float) -> np.ndarray:
-    """Up to `count` sampled directions, more than `radius` apart. Those with the most close copies come first."""
+    """Up to `count` centres of sampled vectors within `radius` of one. Those with the most close copies come first."""
     sample = hash_sample(rows, "vec_id", max(_ROWS_AT_ONCE, _PIVOT_SAMPLE_FACTOR * count)).toArrow()
     matrix = _as_matrix(sample["embedding"].combine_chunks())
     candidates = _directions(matrix[matrix.any(axis=1)])
@@ -106,9 +106,10 @@ def _choose_pivots(rows: DataFrame, count: int, radius: float) -> np.ndarray:
     copies = np.concatenate([(part @ candidates.T >= math.cos(radius / 2)).sum(axis=1) for part in parts])
     candidates, pivots = candidates[np.argsort(-copies, kind="stable")], []
     while len(candidates) and len(pivots) < count:
-        pivots.append(candidates[0].copy())
-        candidates = candidates[1:][candidates[1:] @ candidates[0] < math.cos(radius)]
-    return np.array(pivots)
+        is_near = candidates @ candidates[0] > max(math.cos(radius) - _COSINE_MARGIN, 0)
+        pivots.append(candidates[is_near].sum(axis=0))
+        candidates = candidates[~is_near]
+    return _directions(np.array(pivots))
 
 
 def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.RecordBatch:

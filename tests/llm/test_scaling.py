@@ -48,7 +48,7 @@ def test_pages_that_share_only_a_template_are_hardly_compared(spark, group_sizes
 
 def test_close_copies_of_a_vector_are_counted_without_being_compared(spark, group_sizes):
     passes = group_sizes(similar_vectors)
-    vectors = spark.range(3000).selectExpr("id AS vec_id", "array(1d, id / 1e5, 0d) AS embedding")
+    vectors = spark.range(3000).selectExpr("id AS vec_id", "array(6d, sin(id), cos(id)) AS embedding")
     groups = similar_vectors.similar_vector_groups(vectors, block_vectors=50)
     assert groups.select("n_links", "component_id").distinct().collect() == [(2999, 0)] and passes == [[]]
 
