@@ -1,9 +1,8 @@
 """Fuzzy fingerprints by context-triggered piecewise hashing (Kornblum, 2006).
 
 A rolling hash of the last seven bytes decides where a text is cut, so an edit moves only the cuts next to it. Each
-distinct piece gives one character of a signature, so a repeated line cannot crowd out the rest of a text. A
-fingerprint, `size:signature:signature`, has the signatures for pieces of about `size` bytes and of twice that, so
-texts of somewhat different lengths still have a size in common.
+piece gives one character of a signature. A fingerprint, `size:signature:signature`, has the signatures for pieces
+of about `size` bytes and of twice that, so texts of somewhat different lengths still have a size in common.
 """
 
 import string
@@ -21,6 +20,8 @@ from fleetgauge.shipping import ship_package
 _SMALLEST_SIZE = 2
 # The size is chosen for half this many pieces up to this many.
 _PIECES = 64
+# Equal pieces count only this often, so that a much repeated line does not crowd out the rest of a text.
+_COUNTED_REPEATS = 8
 # Should there be more pieces than this, the last character stands for all the rest.
 _LONGEST_SIGNATURE = 2 * _PIECES
 # Signatures without a common run of so many characters resemble each other by chance only.
@@ -46,7 +47,11 @@ def _cuts(rolling: np.ndarray, size: int) -> np.ndarray:
 def _signature(rolling: np.ndarray, cuts: np.ndarray) -> str:
     if not len(rolling):
         return ""
-    pieces = list(dict.fromkeys(np.add.reduceat(rolling, np.concatenate([[0], cuts])).tolist()))
+    pieces, repeats = [], {}
+    for piece in np.add.reduceat(rolling, np.concatenate([[0], cuts])).tolist():
+        repeats[piece] = repeats.get(piece, 0) + 1
+        if repeats[piece] <= _COUNTED_REPEATS:
+            pieces.append(piece)
     if len(pieces) > _LONGEST_SIGNATURE:
         pieces[_LONGEST_SIGNATURE - 1 :] = [sum(pieces[_LONGEST_SIGNATURE - 1 :])]
     return "".join([_ALPHABET[piece % 64] for piece in pieces])

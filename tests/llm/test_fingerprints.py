@@ -26,7 +26,7 @@ def signature(data: bytes, size: int) -> str:
         pieces += [0] * is_cut
         pieces[-1] = (pieces[-1] + rolling) % 2**64
         is_cut = rolling * size < 2**64
-    return "".join(ALPHABET[piece % 64] for piece in dict.fromkeys(pieces))
+    return "".join(ALPHABET[piece % 64] for place, piece in enumerate(pieces) if pieces[:place].count(piece) < 8)
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:-1], prose(900, 1), "the same line again\n" * 300], ids=range(10))
