@@ -1,7 +1,8 @@
 """Packing documents into training sequences by bounded-space online best-fit.
 
 Only documents that are longer than a sequence are cut. Their pieces are dealt to shards by a hash, whatever their
-source, and each shard streams its pieces, longest first, through a fixed number of open sequences.
+source, and each shard streams its pieces, longest first, through a fixed number of open sequences. The copies of
+an upsampled document go to different shards, so that a model never finds the text it predicts earlier in its context.
 """
 
 import itertools
@@ -22,6 +23,10 @@ OPEN_SEQUENCES = 4096
 
 # Each shard ends with a few sequences that are not full. With this many documents, they hardly count.
 _SHARD_DOCUMENTS = 10_000
+# Beyond this many tasks, shards grow instead. They are streamed, so that takes no more memory.
+_MOST_SHARDS = 200_000
+# A small corpus gets up to this many shards just to keep copies apart.
+_SHARDS_FOR_COPIES = 16
 
 
 class OpenBins:
@@ -70,14 +75,21 @@ def _lowest_bit(bits: int) -> int:
 
 
 def pack_documents(documents: DataFrame, vocabulary: Vocabulary, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The rows of `cut_into_pieces`, each with the `sequence_id` and `offset` that `place_pieces` gives it."""
-    pieces = cut_into_pieces(documents, vocabulary, sequence_length)
-    return place_pieces(pieces, shards_for(documents), sequence_length)
+    """The rows of `cut_into_pieces`, each with its `copy` and the `sequence_id` and `offset` of `place_pieces`.
+
+    Rows with the same id and text are copies, numbered from 0. They are tokenized once and packed as often as they
+    occur. Up to 16 of them, and more in a large corpus, never share a sequence. No documents give no rows.
+    """
+    distinct = _texts(documents).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    rows, most_copies = documents.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    pieces = _cut(distinct, vocabulary, sequence_length)
+    pieces = pieces.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))")).drop("copies")
+    return place_pieces(pieces, max(shards_for(rows), min(most_copies, _SHARDS_FOR_COPIES)), sequence_length)
 
 
-def shards_for(documents: DataFrame) -> int:
-    """How many shards to pack these documents in."""
-    return max(1, math.ceil(documents.count() / _SHARD_DOCUMENTS))
+def shards_for(documents: int) -> int:
+    """How many shards to pack so many documents in."""
+    return min(max(1, math.ceil(documents / _SHARD_DOCUMENTS)), _MOST_SHARDS)
 
 
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -86,6 +98,16 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, sequence_lengt
     All pieces of a document but the first fill a sequence. A null or empty text is just the end id. Every row
     is cut, also if its id is null or repeated, as in an upsampled corpus. Other columns are ignored.
     """
+    return _cut(_texts(documents), vocabulary, sequence_length)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+
+
+def _cut(texts: DataFrame, vocabulary: Vocabulary, sequence_length: int) -> DataFrame:
+    """The pieces of `doc_id` and `text`, each followed by the further columns of its row."""
+    further = texts.drop("doc_id", "text").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], ENCODED_BYTES)):
@@ -102,11 +124,12 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, sequence_lengt
                     "start": offsets[:-1] - document_offsets[owners],
                     "length": lengths,
                     "ids": binary_rows(ids, offsets),
+                    **{name: rows[name].take(owners) for name in further.names},
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    piece = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_batches(texts, cut, ", ".join(filter(None, [piece, further.toDDL()])))
 
 
 def place_pieces(
@@ -115,7 +138,8 @@ def place_pieces(
     """Add `sequence_id` and `offset`, in place of any such columns, to rows with `doc_id`, `piece` and `length`.
 
     The pieces of a sequence follow each other from offset 0 without gaps. Pieces of equal length are taken in
-    the order of a hash, so the result does not depend on how the input is partitioned.
+    the order of a hash, so the result does not depend on how the input is partitioned. If there is a column
+    `copy`, each copy of a piece goes to the shard after that of the one before.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +150,14 @@ def place_pieces(
             placed = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(first_ids + numbers))
             yield placed.append_column("offset", pa.array(offsets))
 
+    # The content is hashed too, which spreads different texts that have the same id or none.
+    unplaced = pieces.drop("sequence_id", "offset")
+    draw = F.xxhash64(*[F.col(f"`{name}`") for name in unplaced.columns if name != "copy"])
+    copy = F.col("copy") if "copy" in pieces.columns else F.lit(0).cast("bigint")
     # Until a piece is placed, its `sequence_id` is the first one of its shard.
-    draw = F.xxhash64("doc_id", "piece")
-    dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.shiftleft(F.pmod(draw, F.lit(shards)), 32))
+    dealt = unplaced.withColumn("sequence_id", F.shiftleft((F.pmod(draw, F.lit(shards)) + copy) % shards, 32))
     one_task_each = dealt.repartitionById(shards, F.shiftright("sequence_id", 32).cast("int"))
-    longest_first = one_task_each.sortWithinPartitions(F.desc("length"), draw)
+    longest_first = one_task_each.sortWithinPartitions(F.desc("length"), F.xxhash64(draw, copy))
     return map_batches(longest_first, place, f"{dealt.schema.toDDL()}, `offset` bigint")
 
 

@@ -34,7 +34,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     pieces = packing.cut_into_pieces(documents, Vocabulary("byte_bpe_50k.json", end_id=0))
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(digested, packing.shards_for(documents))
+    return packing.place_pieces(digested, packing.shards_for(documents.count()))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 # Names that the operators use for their own working or result columns.
 CLASHING = (
-    "block", "component", "count", "ids", "kept", "length", "offset", "root", "score", "shard", "size", "spans",
-    "tile", "toxic", "value", "version",
+    "block", "component", "copies", "copy", "count", "ids", "kept", "length", "offset", "root", "score", "shard",
+    "size", "spans", "tile", "toxic", "value", "version",
 )
 
 

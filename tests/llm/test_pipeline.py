@@ -31,6 +31,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(mixed) < set(masked) and max(mixed.values()) == 3
     first_pieces = Counter(row.doc_id for row in results[-1].where("piece = 0").collect())
     assert first_pieces == {doc_id: copies for (doc_id, _), copies in mixed.items()}
+    assert results[-1].groupBy("sequence_id", "doc_id").count().where("count > 1").isEmpty()
 
 
 def test_no_documents(spark, tmp_path):

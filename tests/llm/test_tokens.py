@@ -92,6 +92,21 @@ def test_packed_odd_rows_give_back_every_token(spark):
     assert all(sequences[piece.sequence_id].ids.startswith(piece.ids, 4 * piece.offset) for piece in pieces)
 
 
+def test_copies_of_a_document_are_numbered_and_share_no_sequence(spark):
+    rows = [(number, prose(3 + number % 9, number)) for number in range(200) for _ in range(1 + number % 3)]
+    pieces = pack_documents(frame(spark, rows), Vocabulary(BYTES, 0), sequence_length=256).collect()
+    expected = [(number, copy) for number in range(200) for copy in range(1 + number % 3)]
+    assert sorted((piece.doc_id, piece["copy"]) for piece in pieces) == expected
+    assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) == len(rows)
+    assert assert_gapless(pieces, 256) <= sum(piece.length for piece in pieces) / 256 + 4
+
+
+def test_documents_without_an_id_are_spread_over_the_shards(spark):
+    pieces = spark.range(2000).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "9 AS length", "id AS ids_crc32")
+    shards = Counter(piece.sequence_id >> 32 for piece in place_pieces(pieces, shards=10).collect())
+    assert max(shards.values()) < 300
+
+
 def test_shards_share_no_sequence_whatever_the_partitioning(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "id % 7 * 9 + 1 AS length")
     placed = by_id(place_pieces(pieces, shards=20, sequence_length=64, open_sequences=4))
