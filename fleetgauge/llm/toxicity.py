@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 A text is folded, so that look-alike letters and digit substitutions cannot hide a term, and one Aho-Corasick
-pass finds all terms and exception phrases in it. Terms match whole words. Scoring shuffles nothing.
+pass finds all terms and exception phrases in it. Terms match whole words; a stem, written with a final `*`, may be
+followed by a short ending. Scoring shuffles nothing.
 """
 
 import math
@@ -24,6 +25,10 @@ from fleetgauge.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
+# The most letters that may follow a stem, and the fewest that a learned stem has.
+LONGEST_ENDING = 2
+_SHORTEST_STEM = 5
+
 # Common English insults with the share of their uses that are abusive, and phrases in which they are harmless.
 INSULTS = {
     "asshole": 1.0, "bastard": 0.8, "bitch": 0.9, "clown": 0.5, "cretin": 1.0, "disgusting": 0.6, "dumbass": 1.0,
@@ -55,6 +60,8 @@ _PURITY = 0.95
 _UNKNOWN_LOG_ODDS = -7.0
 _LISTED_LOG_ODDS = 5.0
 _LEAST_WEIGHT = 0.25
+# A word with these log-odds is proven on its own, and tells nothing about the rare forms of its stem.
+_PROVEN_LOG_ODDS = 4.0
 
 
 def folded_words(text: str) -> list[bytes]:
@@ -79,9 +86,13 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode()} "
 
 
+def _folded_term(term: str) -> str:
+    return _spaced(folded_words(term)).strip() + "*" * term.endswith("*")
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and phrases with weights, usually up to 1, and the phrases inside which they do not count."""
+    """Words, stems and phrases with weights, usually up to 1, and the phrases inside which they do not count."""
 
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Sequence[str] = HARMLESS_PHRASES
@@ -93,7 +104,8 @@ class Lexicon:
         automaton = ahocorasick.Automaton()
         for phrase, weight in [*self.weights.items(), *dict.fromkeys(self.exceptions).items()]:
             if words := folded_words(phrase):
-                automaton.add_word(_spaced(words), (_spaced(words), weight))
+                pattern = _spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)
+                automaton.add_word(pattern, (len(pattern), weight))
         automaton.make_automaton()
         return automaton
 
@@ -102,18 +114,24 @@ class Lexicon:
         if not len(self._automaton):
             return 0.0
         words = folded_words(text)
-        folded = _spaced(words)
-        readings = [folded.replace("1", letter) for letter in "1il"] if "1" in folded else [folded]
-        matches = {match for reading in readings for match in self._automaton.iter(reading)}
-        excused = {end - back for end, (phrase, weight) in matches if weight is None for back in range(len(phrase))}
-        hits = Counter(
-            (term, weight)
-            for end, (term, weight) in matches
-            if not excused.issuperset(range(end - len(term) + 1, end))
-        )
-        evidence = math.fsum(weight * math.sqrt(count) for (_, weight), count in hits.items())
+        evidence = math.fsum(weight * math.sqrt(count) for (weight, _), count in self._hits(_spaced(words)).items())
         return 1 - math.exp(-evidence / math.sqrt(1 + len(words) / self.tolerant_length))
 
+    def _hits(self, folded: str) -> Counter[tuple[float, str]]:
+        """How often each wording is matched outside the exception phrases, with the greatest weight that it has."""
+        strongest: dict[range, tuple[float, str]] = {}
+        excused: set[int] = set()
+        for reading in [folded.replace("1", letter) for letter in "1il"] if "1" in folded else [folded]:
+            for end, (length, weight) in self._automaton.iter(reading):
+                # This is empty for a stem whose word goes on for too long.
+                span = range(end - length + 1, reading.find(" ", end, end + LONGEST_ENDING + 2) + 1)
+                if weight is None:
+                    excused.update(span)
+                elif span:
+                    hit = weight, reading[span.start : span.stop]
+                    strongest[span] = max(hit, strongest.get(span, hit))
+        return Counter(hit for span, hit in strongest.items() if not excused.issuperset(span))
+
 
 def with_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Every row, repeated ones too, with the `score` of its whole text, in place of any column of that name.
@@ -144,8 +162,8 @@ def learn_lexicon(
     It learns from at most `max_examples` labelled documents, chosen by a hash, and adds at most the `max_terms`
     strongest words. A word's weight is the probability that it is a toxic term, times the share of its uses that
     are toxic. Toxic uses between the same two neighbours count once, so that many copies of one toxic document
-    cannot condemn its harmless words. Null labels teach nothing; of repeated ones the toxic one holds. Without
-    examples the result is `start`.
+    cannot condemn its harmless words. Forms that are too rare to be proven pool their uses under their stems. Null
+    labels teach nothing; of repeated ones the toxic one holds. Without examples the result is `start`.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS is_toxic"))
     sample = F.broadcast(hash_sample(known, "doc_id", max_examples))
@@ -158,7 +176,7 @@ def learn_lexicon(
     if not all_toxic or not all_clean:
         return start
 
-    listed = {_spaced(folded_words(term)).strip(): weight for term, weight in start.weights.items()}
+    listed = {_folded_term(term): weight for term, weight in start.weights.items()}
     usual_share = all_toxic / (all_toxic + all_clean)
     purity = max(_PURITY, (1 + usual_share) / 2)
     toxic, clean, is_listed = F.col("toxic"), F.col("clean"), F.col("term").isin(list(listed))
@@ -167,13 +185,24 @@ def learn_lexicon(
         + toxic * math.log(purity / usual_share)
         + clean * math.log((1 - purity) / (1 - usual_share))
     )
-    weighed = counts.withColumn("weight", toxic / (toxic + clean) / (1 + F.exp(-log_odds)))
+    terms = counts.unionByName(_stems(counts.where(log_odds < _PROVEN_LOG_ODDS)))
+    weighed = terms.withColumn("weight", toxic / (toxic + clean) / (1 + F.exp(-log_odds)))
     strongest = weighed.where(is_listed | (F.col("weight") >= _LEAST_WEIGHT))
     strongest = strongest.orderBy(~is_listed, F.desc("weight"), "term").limit(len(listed) + max_terms)
     weights = listed | {row.term: row.weight for row in strongest.collect()}
     return Lexicon(weights, start.exceptions, start.tolerant_length)
 
 
+def _stems(counts: DataFrame) -> DataFrame:
+    """The summed counts of the words of each stem that toxic documents use in several forms."""
+    stem_lengths = f"sequence(greatest({_SHORTEST_STEM}, length(term) - {LONGEST_ENDING}), length(term))"
+    forms = counts.where(F.length("term") >= _SHORTEST_STEM).withColumn("letters", F.explode(F.expr(stem_lengths)))
+    stems = forms.groupBy(F.expr("concat(left(term, letters), '*') AS term")).agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.expr("count_if(toxic > 0) AS forms")
+    )
+    return stems.where("forms > 1").drop("forms")
+
+
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word, the number of clean documents that use it, and its neighbours at one use in each toxic one."""
     for examples in (batch[part] for batch in batches for part in slices(batch["text"])):

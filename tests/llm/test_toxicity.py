@@ -25,6 +25,13 @@ def test_terms_are_whole_words_outside_exception_phrases():
     assert lexicon.score("trash can trash") == lexicon.score("that is trash") == lexicon.score("oh shut\nup") > 0
 
 
+def test_a_stem_takes_short_endings_and_a_word_counts_once():
+    lexicon = Lexicon({"idiot*": 0.5, "idiots": 1}, ["idiot proof", "idiotia"])
+    assert lexicon.score("idiot") == lexicon.score("1diotas") == Lexicon({"x": 0.5}).score("x")
+    assert lexicon.score("idiots") == Lexicon({"x": 1}).score("x")
+    assert lexicon.score("idiotype antidiot idiotia idiot proof") == 0
+
+
 def test_scores_equal_counting_every_term_by_hand():
     weights = {term: (number % 4 + 1) / 4 for number, term in enumerate(set(words(30, 1, "abc")))}
     for seed in range(20):
@@ -47,6 +54,15 @@ def test_learning_finds_new_terms_and_is_not_misled_by_copies(spark):
     assert set(learned.weights) - set(Lexicon().weights) == set(insults)
 
 
+def test_rare_forms_teach_their_stem_unless_a_common_form_is_harmless(spark):
+    forms = [f"{stem}{ending}" for stem in ("zorblat", "wuxelm") for ending in ("a", "as", "o", "os", "e", "en", "i")]
+    texts = [f"{prose(20, seed)} {form} {prose(5, -seed)}" for seed, form in enumerate(forms + ["wuxelmu"] * 100)]
+    labels = spark.createDataFrame([(number, int(number < 14)) for number in range(114)], "doc_id bigint, toxic int")
+    learned = learn_lexicon(frame(spark, enumerate(texts)), labels, Lexicon({"Kryn*": 0.5}))
+    assert learned.score("zorblatum zorblaty") > THRESHOLD and learned.score("wuxelmu wuxelma") == 0
+    assert learned.weights["kryn*"] == 0.5
+
+
 def test_odd_rows_are_scored_and_kept(spark):
     documents = frame(spark, [*enumerate(ODD_TEXTS), (None, "fine"), (50, "stupid moron"), (50, "stupid moron")])
     assert sorted(row.score > 0 for row in with_toxicity(documents).collect()) == [False] * 11 + [True] * 2
