@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by an exact range join in the metric of angles.
 
 Pivots divide the vectors into cells. A vector also visits the cells in which the triangle inequality cannot rule
-out a partner, and then every cell is joined on its own, in tiles of bounded size. Each pair meets at most once, and
-tiles return counts and spanning links, never the pairs.
+out a partner, and then every cell is joined on its own. Cells are grouped into *districts* (Lu et al., VLDB 2012), so
+that a vector travels once to a district, however many of its cells it visits. Districts are cut into tiles of bounded
+size. Each pair meets at most once, and tiles return counts and spanning links, never the pairs.
 
 The vectors within half the linking angle of a pivot form a cell of their own, its *core*. They are all linked with
 each other, so they are counted instead of compared: a huge group of close copies takes linear work. How much else
@@ -30,8 +31,13 @@ _ANGLE_MARGIN = 1e-6
 _COSINE_MARGIN = 1e-3
 
 _ROWS_AT_ONCE = 256
+_HOSTS_AT_ONCE = 4096
 _PIVOT_SAMPLE_FACTOR = 4
+# A district has at most so many cells, and about so many components of vectors.
+_DISTRICT_CELLS = 16
+_DISTRICT_VALUES = 1 << 22
 _CELL = ["dimensions", "cell"]
+_DISTRICT = ["dimensions", "district"]
 
 
 def similar_vector_groups(
@@ -49,22 +55,24 @@ def similar_vector_groups(
         rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     radius = math.acos(min_cosine)
     pivots = _choose_pivots(rows, min(max_pivots, 1 + rows.count() // block_vectors), radius)
+    district_cells = _cells_per_district(pivots, block_vectors, rows.sparkSession.sparkContext.defaultParallelism)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = 8 * _ROWS_AT_ONCE
         for batch in batches:
-            yield from (_place(batch[start : start + step], pivots, radius) for start in range(0, len(batch), step))
+            for start in range(0, len(batch), step):
+                yield _place(batch[start : start + step], pivots, radius, district_cells)
 
     vectors = one_row_per_id(rows, "vec_id", F.xxhash64("embedding"))
-    schema = f"{vectors.schema.toDDL()}, dimensions bigint, cell bigint, visits array<bigint>"
+    schema = f"{vectors.schema.toDDL()}, dimensions bigint, cell bigint, visits array<struct<district: int, cells: int>>"
     placed = materialize(map_batches(vectors, place, schema))
     usable = placed.where("cell IS NOT NULL")
     cells = usable.groupBy(*_CELL).agg(F.count("*").alias("hosts"), F.min("vec_id").alias("first_host"))
     in_cores = join_null_safe(usable, cells.where("cell % 2 = 0"), _CELL)
     in_tiles = map_groups(
-        _tiles(usable, cells, block_vectors),
+        _tiles(usable, district_cells, district_cells * block_vectors),
         "tile",
-        lambda tile: _join_tile(tile, min_cosine),
+        lambda tile: _join_tile(tile, min_cosine, district_cells),
         "vec_id bigint, links bigint, root bigint",
     )
     found = materialize(in_tiles.union(in_cores.select("vec_id", F.col("hosts") - 1, "first_host")))
@@ -102,7 +110,7 @@ def _choose_pivots(rows: DataFrame, count: int, radius: float) -> np.ndarray:
     if not len(candidates):
         return np.ones((1, 1))
 
-    parts = np.split(candidates, range(_ROWS_AT_ONCE, len(candidates), _ROWS_AT_ONCE))
+    parts = _parts(candidates, _ROWS_AT_ONCE)
     copies = np.concatenate([(part @ candidates.T >= math.cos(radius / 2)).sum(axis=1) for part in parts])
     candidates, pivots = candidates[np.argsort(-copies, kind="stable")], []
     while len(candidates) and len(pivots) < count:
@@ -112,8 +120,18 @@ def _choose_pivots(rows: DataFrame, count: int, radius: float) -> np.ndarray:
     return _directions(np.array(pivots))
 
 
-def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.RecordBatch:
-    """Add each usable vector's `cell` and the cells that it `visits`. Pivot p has core 2p and outer cell 2p + 1."""
+def _cells_per_district(pivots: np.ndarray, block_vectors: int, cores: int) -> int:
+    """As many as fit a task, but few enough that the pairs of districts keep all cores busy."""
+    count, dimensions = pivots.shape
+    fitting = _DISTRICT_VALUES // (block_vectors * dimensions)
+    return max(1, min(_DISTRICT_CELLS, fitting, count // math.ceil(math.sqrt(2 * cores))))
+
+
+def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float, district_cells: int) -> pa.RecordBatch:
+    """Add each usable vector's `cell` and its `visits`: districts, each with one bit for every cell visited there.
+
+    Pivot p has core 2p and outer cell 2p + 1. Likewise, even districts hold cores and odd ones outer cells.
+    """
     directions = _directions(_as_matrix(rows["embedding"], pivots.shape[1]))
     is_usable = directions.any(axis=1)
     cosines = directions[:, : pivots.shape[1]] @ pivots.T
@@ -128,54 +146,76 @@ def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.Record
     reach = math.sin(min(radius, math.pi / 2))
     is_near = (angles - at_home <= 2 * radius + _ANGLE_MARGIN) & is_usable[:, None]
     is_near &= np.take_along_axis(cosines, home, axis=1) - cosines <= reach * gaps + _ANGLE_MARGIN
-    # Outer cells visit cores. Between two cells of a kind only one visits the other, and which one alternates.
-    is_visitor = ((home + others) % 2 == 1) ^ (home > others)
+    # Outer cells visit cores. Between two districts of a kind, or two cells of one, only one visits the other.
+    here, there = home // district_cells, others // district_cells
+    is_visitor = np.where(here == there, _goes_to(home, others), _goes_to(here, there))
     visits_core = is_near & (angles <= 1.5 * radius + _ANGLE_MARGIN) & (~in_core | is_visitor)
     visits_outer = is_near & ~in_core & (is_visitor | (home == others))
 
-    visits = np.stack([visits_core, visits_outer], axis=2).reshape(len(rows), -1)
+    bits = np.stack([visits_core, visits_outer], axis=2) << (others % district_cells).astype(np.int32)[:, None]
+    masks = np.bitwise_or.reduceat(bits, others[::district_cells], axis=1).reshape(len(rows), -1)
+    districts = np.nonzero(masks)[1].astype(np.int32)
+    visits = pa.StructArray.from_arrays([districts, masks[masks > 0]], ["district", "cells"])
     columns = {
         "dimensions": rows["embedding"].value_lengths().cast(pa.int64()),
         "cell": pa.array((2 * home + ~in_core)[:, 0], mask=~is_usable),
-        "visits": pa.ListArray.from_arrays(offsets_of(visits.sum(axis=1)).astype(np.int32), np.nonzero(visits)[1]),
+        "visits": pa.ListArray.from_arrays(offsets_of((masks > 0).sum(axis=1)).astype(np.int32), visits),
     }
     return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)
 
 
-def _tiles(placed: DataFrame, cells: DataFrame, block_vectors: int) -> DataFrame:
-    """The vectors of every tile: one block of a cell's own vectors, its hosts, and one block of its guests."""
-    vector = ["vec_id", "embedding", "dimensions"]
-    hosts = placed.select(*vector, "cell", F.lit(True).alias("is_host"), F.lit(True).alias("is_home"))
-    guests = placed.select(*vector, F.col("cell").alias("home"), F.explode("visits").alias("cell"))
-    guests = guests.selectExpr(*vector, "cell", "false AS is_host", "cell = home AS is_home")
-    grids = cells.join(guests.groupBy(*_CELL).agg(F.count("*").alias("guests")), _CELL).select(
-        *_CELL, *[F.ceil(F.col(f"{side}s") / block_vectors).alias(f"{side}_blocks") for side in ("host", "guest")]
+def _goes_to(visitor: np.ndarray, host: np.ndarray) -> np.ndarray:
+    """True for exactly one order of two different numbers. Which one alternates, so that all get equally many."""
+    return ((visitor + host) % 2 == 1) ^ (visitor > host)
+
+
+def _tiles(placed: DataFrame, district_cells: int, side: int) -> DataFrame:
+    """The vectors of every tile: about `side` of a district's own, its hosts, and as many of its guests."""
+    vector = ["vec_id", "embedding", "dimensions", "cell"]
+    hosts = placed.selectExpr(*vector, f"int(cell div {2 * district_cells} * 2 + cell % 2) AS district", "0 AS cells")
+    both = hosts.union(placed.selectExpr(*vector, "inline(visits)")).withColumn("is_host", F.col("cells") == 0)
+    sizes = both.groupBy(*_DISTRICT).agg(F.expr("count_if(is_host) AS hosts"), F.expr("count_if(!is_host) AS guests"))
+    grids = sizes.where("hosts > 0 AND guests > 0").selectExpr(
+        *_DISTRICT, *[f"greatest(1L, bigint(round({role}s / {side}))) AS {role}_blocks" for role in ("host", "guest")]
     )
-    seated = join_null_safe(hosts.union(guests), materialize(grids), _CELL).selectExpr(
+    seated = join_null_safe(both, materialize(grids), _DISTRICT).selectExpr(
         "*",
         "pmod(xxhash64(vec_id), if(is_host, host_blocks, guest_blocks)) AS own",
         "explode(sequence(0L, if(is_host, guest_blocks, host_blocks) - 1)) AS other",
     )
-    tile = F.expr("struct(dimensions, cell, if(is_host, own, other) AS hosts, if(is_host, other, own) AS guests)")
-    return seated.select(tile.alias("tile"), "vec_id", "embedding", "is_host", "is_home")
+    tile = F.expr("struct(dimensions, district, if(is_host, own, other) AS hosts, if(is_host, other, own) AS guests)")
+    return seated.select(tile.alias("tile"), "vec_id", "embedding", "cell", "cells")
 
 
-def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per vector with links between the tile's hosts and guests: their number, and the smallest id they lead to."""
-    tile = tile.sort_by("vec_id")
-    ids, is_host, is_home = (tile[name].to_numpy() for name in ("vec_id", "is_host", "is_home"))
-    matrix = _as_matrix(tile["embedding"].combine_chunks())
-    squares, rough = (matrix * matrix).sum(axis=1), _directions(matrix).astype(np.float32)
-    all_hosts, all_guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-    rough_hosts = rough[all_hosts].T
+def _parts(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _close_rows(tile: pa.RecordBatch, min_cosine: float, district_cells: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell by cell, a few guests and hosts at a time among which single precision cannot rule out a link."""
+    homes, visited = tile["cell"].to_numpy(), tile["cells"].to_numpy()
+    matrices = (_as_matrix(tile["embedding"].take(rows)) for rows in _parts(np.arange(len(tile)), _HOSTS_AT_ONCE))
+    rough = np.concatenate([_directions(matrix).astype(np.float32) for matrix in matrices])
+    for cell in np.unique(homes[visited == 0]):
+        all_guests = np.flatnonzero(visited >> (cell // 2 % district_cells) & 1)
+        for hosts in _parts(np.flatnonzero((visited == 0) & (homes == cell)), _HOSTS_AT_ONCE):
+            rough_hosts = rough[hosts].T
+            for guests in _parts(all_guests, _ROWS_AT_ONCE):
+                is_close = rough[guests] @ rough_hosts >= min_cosine - _COSINE_MARGIN
+                if (has_partner := is_close.any(axis=1)).any():
+                    yield guests[has_partner], hosts[is_close[has_partner].any(axis=0)]
 
+
+def _join_tile(rows: pa.Table, min_cosine: float, district_cells: int) -> pa.Table:
+    """Per vector with links between the tile's hosts and guests: their number, and the smallest id they lead to."""
+    (tile,) = rows.sort_by("vec_id").combine_chunks().to_batches()
+    ids, homes = tile["vec_id"].to_numpy(), tile["cell"].to_numpy()
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for guests in np.split(all_guests, range(_ROWS_AT_ONCE, len(all_guests), _ROWS_AT_ONCE)):
-        is_close = rough[guests] @ rough_hosts >= min_cosine - _COSINE_MARGIN
-        guests, hosts = guests[is_close.any(axis=1)], all_hosts[is_close.any(axis=0)]
-        is_linked = matrix[guests] @ matrix[hosts].T / np.sqrt(np.outer(squares[guests], squares[hosts])) >= min_cosine
+    for guests, hosts in _close_rows(tile, min_cosine, district_cells):
+        ours, theirs = _as_matrix(tile["embedding"].take(guests)), _as_matrix(tile["embedding"].take(hosts))
+        is_linked = ours @ theirs.T / np.sqrt(np.outer((ours**2).sum(axis=1), (theirs**2).sum(axis=1))) >= min_cosine
         # Within its own cell, a vector is both host and guest.
-        is_linked &= ~is_home[guests, None] | (ids[guests, None] < ids[hosts])
+        is_linked &= (homes[guests, None] != homes[hosts[0]]) | (ids[guests, None] < ids[hosts])
         links[guests] += is_linked.sum(axis=1)
         links[hosts] += is_linked.sum(axis=0)
         of_guests, of_hosts = np.nonzero(is_linked & (roots[guests, None] != roots[hosts]))

@@ -53,6 +53,18 @@ def test_close_copies_of_a_vector_are_counted_without_being_compared(spark, grou
     assert groups.select("n_links", "component_id").distinct().collect() == [(2999, 0)] and passes == [[]]
 
 
+def test_evenly_spread_vectors_travel_once_per_district_and_not_once_per_cell(spark, group_sizes, monkeypatch):
+    passes = group_sizes(similar_vectors)
+    embedding = "transform(sequence(1, 32), place -> double(xxhash64(id div 2, place)))"
+    vectors = spark.range(3000).selectExpr("id AS vec_id", f"{embedding} AS embedding")
+    for cells in (1, 16):
+        monkeypatch.setattr(similar_vectors, "_cells_per_district", lambda *_, cells=cells: cells)
+        groups = similar_vectors.similar_vector_groups(vectors, block_vectors=25)
+        assert groups.where("n_links = 1 AND component_id = vec_id div 2 * 2").count() == 3000
+    by_cell, by_district = passes
+    assert sum(by_district) < sum(by_cell) / 8 and max(by_district) < 4 * 16 * 25
+
+
 def test_a_phrase_in_every_document_swamps_no_shard(spark, group_sizes):
     passes = group_sizes(repeated_passages, "sum(octet_length(text))", column="lengths")
     pages = frame(spark, [(n, f"{prose(10, n)} {prose(7, 0)} {prose(10, n + 5000)}") for n in range(1, 2000)])
