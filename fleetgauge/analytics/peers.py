@@ -2,10 +2,12 @@
 
 This is a nearest-neighbour search over an inverted file. Every server is filed under the most similar of some
 sampled centres, and searches the lists of its own most similar ones. Lists are searched in tiles of bounded
-size, each of which returns only its best few peers per server.
+size, each of which returns only its best few peers per server. How many lists a server must search depends on the
+fleet, so it is measured: some trial servers are compared with all the others first.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +30,28 @@ MIN_RESIDUAL = 1e-6
 LIST_SERVERS = 2000
 MAX_CENTRES = 4096
 
+# A peer is good enough if its similarity is this close to that of the true one. The search is made wide enough to
+# find such a peer in this share of the trial servers' rows.
+TOLERANCE = 0.05
+TRIAL_RECALL = 0.97
+TRIAL_SERVERS = 400
+
 _RANKED_AT_ONCE = 1000
 
 
 def co_moving_servers(readings: DataFrame, peers: int = PEERS, list_servers: int = LIST_SERVERS) -> DataFrame:
     """Each server's most similar `peers`, by the exact cosine of their hourly departures from their daily rhythm.
 
-    Of n lists, 3 * sqrt(n) are searched. Beyond nine lists a peer may therefore stand in for a more similar one.
+    Of n lists, 3 * sqrt(n) are searched, or more if `needed_probes` says so. Beyond nine lists a peer may therefore
+    stand in for a more similar one, but seldom for one that is more similar by over `TOLERANCE`.
     """
     ship_package(readings.sparkSession)
     vectors = materialize(residual_vectors(readings))
     lists = min(MAX_CENTRES, math.ceil(vectors.count() / list_servers))
     centres = hash_sample(vectors, "server_id", lists).toArrow()["series"].combine_chunks()
     probes = math.ceil(3 * math.sqrt(lists))
+    if probes < lists:
+        probes = max(probes, needed_probes(vectors, centres, peers))
 
     @F.arrow_udf("array<bigint>")
     def nearest_lists(series: pa.Array) -> pa.Array:
@@ -64,6 +75,31 @@ def co_moving_servers(readings: DataFrame, peers: int = PEERS, list_servers: int
     return best.select("server_id", "position", "peer_id", "similarity")
 
 
+def needed_probes(vectors: DataFrame, centres: pa.ListArray, peers: int) -> int:
+    """The fewest lists to search so that the trial servers reach `TRIAL_RECALL`, against their true peers."""
+    trial = hash_sample(vectors.withColumn("draw", F.xxhash64("server_id")), "draw", TRIAL_SERVERS).toArrow()
+    trial_ids, trial_series = trial["server_id"].to_numpy(), trial["series"].combine_chunks()
+    probes_to_list = 1 + np.argsort(_best(_cosines(trial_series, centres), len(centres)), axis=1)
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[at : at + LIST_SERVERS] for batch in batches for at in range(0, len(batch), LIST_SERVERS)):
+            is_other = trial_ids[:, None] != rows["server_id"].to_numpy(zero_copy_only=False)
+            cosines = np.where(is_other, _cosines(trial_series, rows["series"]), -np.inf)
+            # The true peers are at least as similar as the best of these rows.
+            bar = np.sort(cosines, axis=1)[:, -peers, None] if len(rows) >= peers else -np.inf
+            asking, found = np.nonzero(is_other & (cosines >= bar - TOLERANCE))
+            probes = probes_to_list[asking, _best(_cosines(rows["series"], centres), 1)[found, 0]]
+            yield pa.record_batch({"trial": asking, "similarity": cosines[asking, found], "probes": probes})
+
+    found = materialize(vectors.mapInArrow(contenders, "trial bigint, similarity double, probes bigint"))
+    true = top_per_group(found, ["trial"], [F.desc("similarity")], peers)
+    bars = true.selectExpr("trial", "position AS place", f"similarity - {TOLERANCE} AS bar")
+    # The k-th place is filled well enough once k servers above its bar are within reach.
+    good = found.join(bars, "trial").where("similarity >= bar")
+    reached = top_per_group(good, ["trial", "place"], [F.col("probes")], peers).where("position = place")
+    return math.ceil(reached.agg(F.percentile("probes", TRIAL_RECALL)).first()[0])
+
+
 def residual_vectors(readings: DataFrame) -> DataFrame:
     """Per server with enough hours, the `series` of its hourly CPU less its own mean at that time of day."""
     hours = hourly_means(readings, cpu="cpu_usage").repartition("server_id")

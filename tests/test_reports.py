@@ -125,6 +125,16 @@ def test_searching_some_of_many_lists_finds_nearly_the_true_peers(spark, tmp_pat
     assert (both.similarity_x - both.similarity_y).between(-1e-9, 0.05).mean() > 0.95
 
 
+def test_the_search_widens_where_peers_are_filed_far_apart(spark):
+    # Made-up pairs of servers share a faint cause, which the centres know nothing of.
+    cpu = "50 + (xxhash64(id) + 0.7 * xxhash64(id div 600, id % 300)) / 1e18"
+    readings = spark.range(1200 * 300).selectExpr(
+        "string(id div 300) AS server_id", "timestamp_seconds(id % 300 * 3600) AS timestamp", f"{cpu} AS cpu_usage"
+    )
+    found = peers.co_moving_servers(readings, peers=1, list_servers=25).collect()
+    assert sum(int(row.server_id) ^ 1 == int(row.peer_id) for row in found) > 0.9 * 1200
+
+
 def test_a_reading_of_the_year_10000_stops_no_job(spark, warehouse):
     sent = [reading("now"), reading("far") | {"timestamp": "9999-12-31T23:59:59-05:00"}]
     warehouse.bronze.append(readings_of(frame(spark, [message(1, row) for row in sent], "metric_messages")))
