@@ -1,5 +1,6 @@
 """Comparing a Spark result with the rows of a DuckDB statement over the same data folder."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 INPUT_TABLES = ("raw_readings", "metric_messages", "fleet_servers", "panel_selections", "refresh_attempts")
 
 
-def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
+def run_sql(sql: str, data_dir: Path | str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """The statement's result, with the folder's Parquet files or folders as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
