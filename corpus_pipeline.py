@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage works on everything that the one before it kept. All but the last return documents.
+Each stage works on everything that the one before it kept. All but the last return documents, with
+any further columns unchanged whatever their names. Texts of any length are taken whole, and no documents give no rows.
 Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
@@ -16,28 +17,48 @@ from fleetgauge.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that a lexicon learned from the folder's labels rejects. A third stays held out."""
+    """Leave out the documents that a lexicon learned from the folder's labels rejects. A third stays held out.
+
+    Each row is judged by its text alone, also if its id is null or repeated. Null and empty texts stay, and a score
+    right at the threshold goes. Without labels, the starting lexicon applies.
+    """
     labels = read_labels(spark, sf_dir).where(~in_fold(1, 3))
     return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by 80% of their five-word shingles."""
+    """Keep the first document of each group that is linked by 80% of their five-word shingles.
+
+    Null, empty and blank texts are linked with nothing and stay. Rows without an id go, and of those with the same
+    id one stays. Exactly 80% is a link.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders."""
+    """Replace personal data and secrets by placeholders, and bring `n_chars` up to date.
+
+    Every row stays, also if its id is null or repeated. Null and empty texts are unchanged, and spans that overlap
+    share one placeholder.
+    """
     return pii.mask_personal_data(docs, pii.learn_detector(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents, up to three times, until the sources weigh 5, 2 and 1 in turn."""
+    """Sample and repeat documents, up to three times, until the sources weigh 5, 2 and 1 in turn.
+
+    A null source is the last one. Rows without words or without an id go, and those with the same id count as one.
+    A hash of the id decides between documents, so reruns agree.
+    """
     return mixing.mixed_documents(docs, mixing.plan_mix(docs, mixing.repeating_weights(5, 2, 1)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its place in a sequence of at most 2048."""
+    """The token ids of every piece of every document, with its place in a sequence of at most 2048.
+
+    Every row is packed, also without an id; a null or empty text is just the end id. Repeated rows are numbered in
+    `copy` and go to different sequences. A hash orders pieces of equal length. Only `doc_id` and `text` are read.
+    """
     return packing.pack_documents(docs, Vocabulary("byte_bpe_50k.json", end_id=0))
 
 

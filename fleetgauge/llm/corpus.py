@@ -1,7 +1,8 @@
 """The corpus tables, and what all operators agree on about their rows.
 
 `documents` has `doc_id`, `text`, `lang`, `source` and `n_chars`; `labels` has `doc_id` and `toxic`;
-`embeddings` has `vec_id` and `embedding`. Any of them may have more columns.
+`embeddings` has `vec_id` and `embedding`. Any of them may have more columns. Every operator takes texts of any
+length whole, and gives no rows for a table without any.
 """
 
 import uuid

@@ -112,6 +112,7 @@ def with_fingerprints(documents: DataFrame, versions: Sequence[str] = ()) -> Dat
 
     `versions` names columns with other texts, such as a later crawl of the page. Each adds `<name>_fingerprint`
     and `near_<name>`, its likeness to the text. Columns of these names are replaced. Nothing is shuffled.
+    A null text counts as empty, and an empty table gives no rows.
     """
     sources = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in versions}
     printed = documents.withColumns({name: fingerprint(source) for name, source in sources.items()})

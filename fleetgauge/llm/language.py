@@ -167,7 +167,7 @@ def with_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """Every row, repeated ones too, with `lang_pred` and its `score` from 0 to 1, in place of any such columns.
 
     Only the text is read, and all of it. If it is null or has no letter, or no language was learned, the result
-    is `und` with score 0. Of languages that tie, the first by code point wins.
+    is `und` with score 0. Of languages that tie, the first by code point wins. An empty table gives no rows.
     """
     name = unused_name()
     predicted = documents.withColumn(name, map_texts("text", models.predict, "struct<lang: string, score: double>"))

@@ -74,7 +74,7 @@ def plan_mix(
 
     Words are separated by ASCII white space. Nothing is taken from a null or empty text, or from a source without a
     weight. A null source is a source like any other. Rows without an id are left out, and rows with the same id
-    are one document, chosen by a hash of its source and text. Other columns are ignored.
+    are one document, chosen by a hash of its source and text. Other columns are ignored. An empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     sized = documents.select("doc_id", F.col("source").cast("string"), size.alias("size"), _version().alias("version"))

@@ -39,6 +39,7 @@ def near_duplicate_groups(
     Texts are compared whole. A null, empty or blank one is linked with nothing. Rows without an id are left out,
     and rows with the same id are one document, whose text is chosen by its hash. Other columns are ignored. A
     task holds two blocks of about `block_documents` at a time; the result does not depend on that number.
+    An empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), _version().alias("version"), "text")
     sketches = materialize(_sketched(texts, resemblance, resemblance.sketch_size))

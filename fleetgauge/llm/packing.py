@@ -97,6 +97,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, sequence_lengt
 
     All pieces of a document but the first fill a sequence. A null or empty text is just the end id. Every row
     is cut, also if its id is null or repeated, as in an upsampled corpus. Other columns are ignored.
+    An empty table gives no rows.
     """
     return _cut(_texts(documents), vocabulary, sequence_length)
 

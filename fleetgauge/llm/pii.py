@@ -108,7 +108,7 @@ def learn_detector(documents: DataFrame, examples: int = 6000) -> Detector:
 def with_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     """Every row, repeated ones too, with the `spans` that `Detector.find` gives, in place of any such column.
 
-    Each has `kind`, `start` and `end`, in code points. A null or empty text has none.
+    Each has `kind`, `start` and `end`, in code points. A null or empty text has none. An empty table gives no rows.
     """
     spans = map_texts("text", detector.find, "array<struct<kind: string, start: bigint, end: bigint>>")
     return documents.withColumn("spans", spans)

@@ -59,7 +59,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, sizes: T
     Each row gives one row of `doc_id`, `n_bytes`, `kept` (the remaining bytes; a cut may split a character) and
     `removed`, the maximal removed runs as byte offsets `start` and `end`. Strings are judged on the input and never
     cross documents. A null text is empty. Rows with the same id remove nothing from each other, and rows without
-    one come last. Other columns are ignored.
+    one come last. Other columns are ignored. An empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("A repeat must have at least 8 bytes.")

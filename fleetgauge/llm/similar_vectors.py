@@ -49,6 +49,7 @@ def similar_vector_groups(
     `min_cosine`. One that is null, empty or zero, or has a null or non-finite component, is linked with nothing.
     Rows without an id are left out, and rows with the same id are one vector, chosen by its hash. Other columns are
     ignored. Pivots come from a sample of four times `max_pivots`; neither they nor `block_vectors` affect the result.
+    An empty table gives no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     if rows.dtypes[1][1] != "array<float>":

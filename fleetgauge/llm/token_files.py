@@ -38,6 +38,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
 
     A null or empty text is just the end id. Every row is stored: those without an id first, and those with the
     same id in the order of their texts. Other columns are ignored. There is one shard per shuffle partition.
+    An empty table gives a folder that reads back without rows.
     """
     spark = documents.sparkSession
     folder = files.qualified(spark, folder)

@@ -136,7 +136,7 @@ class Lexicon:
 def with_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Every row, repeated ones too, with the `score` of its whole text, in place of any column of that name.
 
-    A null or empty text scores 0. No other column is read.
+    A null or empty text scores 0. No other column is read. An empty table gives no rows.
     """
     return documents.withColumn("score", _score(lexicon))
 
