@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from fleetgauge.sources import files
 # The folder made in each shared folder by each application.
 _working_folders: dict[tuple[str, str], str] = {}
 
+# What `materialize` has written for the steps that this thread is running, oldest first.
+_stored_by_steps: ContextVar[list[str]] = ContextVar("stored_by_steps")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -40,4 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
+    _stored_by_steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, and `materialize` each result for the next.
+
+    Once a result is stored, all that the steps have materialized before it is removed. So the job needs the space
+    of its largest step, not that of all steps together. A step must keep no rows for later but those it returns.
+    """
+    stored: list[str] = []
+    outside = _stored_by_steps.set(stored)
+    try:
+        for step in steps:
+            rows = materialize(step(rows))
+            while len(stored) > 1:
+                files.remove(rows.sparkSession, stored.pop(0))
+    finally:
+        _stored_by_steps.reset(outside)
+    _stored_by_steps.get([]).extend(stored)
+    return rows
