@@ -6,6 +6,7 @@ Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from fleetgauge.llm import mixing, near_duplicates, packing, pii, toxicity
 from fleetgauge.llm.corpus import in_fold, read_documents, read_labels
 from fleetgauge.llm.tokenization import Vocabulary
 from fleetgauge.session import build_session
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,11 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next.
+
+    A stage's working files, and the result that it has read, are removed as soon as its own result is stored.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_steps(read_documents(spark, sf_dir), steps)
 
 
 def main() -> None:
