@@ -5,7 +5,7 @@ cut into blocks of equally many words. Slot i of the schedule goes to the source
 weights the i-th van der Corput point falls, and a source's k-th slot gets its k-th block. So the whole mix meets
 the targets to the word, and every prefix of it keeps their proportions to within a few blocks.
 
-Only sizes are shuffled, never texts, and a source of any size is spread over range partitions.
+Planning shuffles only sizes, never texts, and a source of any size is spread over range partitions.
 """
 
 import itertools
@@ -32,6 +32,8 @@ BLOCK_WORDS = 2048
 # The table of sources is broadcast, so more than this many are refused.
 MAX_SOURCES = 1_000_000
 
+_SPACE = r"\x20\x09-\x0D"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -76,7 +78,7 @@ def plan_mix(
     weight. A null source is a source like any other. Rows without an id are left out, and rows with the same id
     are one document, chosen by a hash of its source and text. Other columns are ignored. An empty table gives no rows.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("bigint")
     sized = documents.select("doc_id", F.col("source").cast("string"), size.alias("size"), _version().alias("version"))
     sized = materialize(one_row_per_id(sized, "doc_id", "version").drop("version"))
     sources = _plan_sources(sized, weights, share, max_epochs, block_words)
@@ -104,6 +106,31 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(chosen_id, copies, copy)
 
 
+def scheduled_passages(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The mix to the word: each row of its `schedule`, with the `text` that it takes from the planned documents.
+
+    Read in the order of `slot` and `position`, the sources keep their proportions wherever training stops. Every word
+    keeps the white space after it. Null and empty texts give no rows, and other columns are ignored. A text is
+    shuffled and split once, however many passages are cut from it.
+    """
+    fields = [name for name in mix.schedule.columns if name != "doc_id"]
+    wanted = mix.schedule.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("parts"))
+    texts = documents.select("doc_id", "text", _version().alias("version"))
+    joined = one_row_per_id(texts, "doc_id", "version").join(wanted, "doc_id")
+
+    def cut(words: Column) -> Column:
+        def with_text(part: Column) -> Column:
+            taken = F.slice(words, part.first_word.cast("int") + 1, part.words.cast("int"))
+            return part.withField("text", F.array_join(taken, ""))
+
+        return F.transform("parts", with_text)
+
+    # As the argument of a function, the words are computed once instead of again for each part.
+    words = F.regexp_extract_all("text", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
+    passages = joined.select("doc_id", F.inline(F.transform(F.array(words), cut)[0]))
+    return passages.select(*mix.schedule.columns, "text")
+
+
 def _version() -> Column:
     """Tells apart different documents that have the same id."""
     return F.xxhash64("source", "text")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fleetgauge.llm.mixing import capped_targets, mixed_documents, plan_mix, repeating_weights
+from fleetgauge.llm.mixing import capped_targets, mixed_documents, plan_mix, repeating_weights, scheduled_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -84,10 +84,27 @@ def test_mixed_documents_are_whole_rows_repeated(planned):
     assert Counter(row.doc_id for row in rows) == Counter(expected)
 
 
+def test_passages_hold_the_scheduled_words(planned):
+    documents, mix = planned
+    words = {doc_id: (text or "").encode().split() for doc_id, text, _ in corpus()}
+    passages = scheduled_passages(documents, mix).collect()
+    assert sorted(row[:-1] for row in passages) == sorted(mix.schedule.collect())
+    assert all(row.text.encode().split() == words[row.doc_id][row.first_word :][: row.words] for row in passages)
+
+
+def test_the_passages_of_one_epoch_add_up_to_the_texts(spark):
+    documents = frame(spark, [(number, text, None) for number, text in enumerate(ODD_TEXTS)], SCHEMA)
+    passages = scheduled_passages(documents, plan_mix(documents, {None: 1}, block_words=7))
+    in_order = itertools.groupby(passages.orderBy("doc_id", "first_word").collect(), lambda row: row.doc_id)
+    expected = {number: text for number, text in enumerate(ODD_TEXTS) if text and not text.isspace()}
+    assert {doc_id: "".join(row.text for row in rows) for doc_id, rows in in_order} == expected
+
+
 def test_sources_without_a_weight_give_nothing(planned):
     mix = plan_mix(planned[0], {"a": 1}, share=0.1)
     assert {row.doc_id for row in mix.documents.where("taken > 0").collect()} <= set(range(300, 450))
 
 
 def test_no_documents(no_documents):
-    assert plan_mix(no_documents, repeating_weights(1)).documents.isEmpty()
+    mix = plan_mix(no_documents, repeating_weights(1))
+    assert mix.documents.isEmpty() and scheduled_passages(no_documents, mix).isEmpty()
