@@ -1,13 +1,16 @@
 """Servers whose CPU leaves its daily rhythm at the same times, which points to a shared cause.
 
 This is a nearest-neighbour search over an inverted file. Every server is filed under the most similar of some
-sampled centres, and searches the lists of its own most similar ones. Lists are searched in tiles of bounded
-size, each of which returns only its best few peers per server. How many lists a server must search depends on the
-fleet, so it is measured: some trial servers are compared with all the others first.
+sampled centres, and searches the lists of its own most similar ones. How many lists a server must search depends on
+the fleet, so it is measured: some trial servers are compared with all the others first.
+
+For the search, the fleet is dealt into a few shares of bounded size. In each tile one share searches what another
+has of every list. So a series travels once per share and role, however many lists it searches.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import comparable
 from fleetgauge.operators.hours import hourly_means
-from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.operators.ranking import hash_sample, top_per_group
 from fleetgauge.shipping import ship_package
 from fleetgauge.sources.scratch import materialize
@@ -30,6 +32,9 @@ MIN_RESIDUAL = 1e-6
 LIST_SERVERS = 2000
 MAX_CENTRES = 4096
 
+# The hourly values of the share that a task keeps in memory, at 16 bytes each.
+SHARE_VALUES = 2**24
+
 # A peer is good enough if its similarity is this close to that of the true one. The search is made wide enough to
 # find such a peer in this share of the trial servers' rows.
 TOLERANCE = 0.05
@@ -58,18 +63,9 @@ def co_moving_servers(readings: DataFrame, peers: int = PEERS, list_servers: int
         parts = (series[start : start + _RANKED_AT_ONCE] for start in range(0, len(series), _RANKED_AT_ONCE))
         return pa.array([row for part in parts for row in _best(_cosines(part, centres), probes)], pa.list_(pa.int64()))
 
-    def search(tile: pa.Table) -> pa.Table:
-        filed = tile.filter(tile["is_filed"]).sort_by("server_id")
-        asking = tile.filter(~tile["is_filed"].to_numpy())
-        cosines = _cosines(asking["series"].combine_chunks(), filed["series"].combine_chunks())
-        # One more than is wanted, as a server may find itself.
-        best = _best(cosines, peers + 1)
-        rows = np.repeat(np.arange(len(best)), best.shape[1])
-        found = {"server_id": asking["server_id"].take(rows), "peer_id": filed["server_id"].take(best.ravel())}
-        return pa.table(found | {"similarity": cosines[rows, best.ravel()]})
-
-    tiles = _tiles(materialize(vectors.withColumn("lists", nearest_lists("series"))), list_servers)
-    found = tiles.groupBy("tile").applyInArrow(search, "server_id string, peer_id string, similarity double")
+    tiles = _tiles(vectors.withColumn("lists", nearest_lists("series")), _share_count(vectors))
+    search = partial(_search_tile, peers=peers, block_servers=list_servers)
+    found = tiles.mapInArrow(search, "server_id string, peer_id string, similarity double")
     order = [comparable("similarity").desc(), F.col("peer_id")]
     best = top_per_group(found.where("peer_id != server_id"), ["server_id"], order, peers)
     return best.select("server_id", "position", "peer_id", "similarity")
@@ -111,21 +107,88 @@ def residual_vectors(readings: DataFrame) -> DataFrame:
     return servers.where("qualifies").drop("qualifies")
 
 
-def _tiles(vectors: DataFrame, block_servers: int) -> DataFrame:
-    """The servers of every tile: one block of those filed in a list, and one block of those that search it."""
-    filed = vectors.selectExpr("server_id", "series", "lists[0] AS list", "true AS is_filed")
-    both = filed.union(vectors.selectExpr("server_id", "series", "explode(lists)", "false"))
-    grids = both.groupBy("list").agg(
-        F.expr(f"ceil(count_if(is_filed) / {block_servers}) AS filed_blocks"),
-        F.expr(f"ceil(count_if(NOT is_filed) / {block_servers}) AS asking_blocks"),
-    )
-    seated = join_null_safe(both, grids.where("filed_blocks > 0"), ["list"]).selectExpr(
-        "*",
-        "pmod(xxhash64(server_id), if(is_filed, filed_blocks, asking_blocks)) AS own",
-        "explode(sequence(0L, if(is_filed, asking_blocks, filed_blocks) - 1)) AS other",
+def _share_count(vectors: DataFrame) -> int:
+    """The fewest shares that give every core a tile and hold about `SHARE_VALUES` at most."""
+    values = vectors.agg(F.sum(F.size("series"))).first()[0] or 0
+    return math.ceil(max(math.sqrt(vectors.sparkSession.sparkContext.defaultParallelism), values / SHARE_VALUES))
+
+
+def _tiles(vectors: DataFrame, shares: int) -> DataFrame:
+    """A partition for every pair of shares: first the servers of one, list by list, then those that search them."""
+    seats = vectors.selectExpr(
+        "server_id",
+        "series.hour AS hours",
+        "series.residual AS residuals",
+        "lists",
+        f"pmod(hash(server_id), {shares}) AS own",
+        f"explode(sequence(0, {2 * shares - 1})) AS seat",
+    ).withColumn("is_filed", F.col("seat") < shares)
+    tile = F.expr(f"if(is_filed, own * {shares} + seat, (seat - {shares}) * {shares} + own)")
+    tiles = seats.repartitionById(shares * shares, tile)
+    return tiles.sortWithinPartitions(F.desc("is_filed"), F.col("lists")[0], "server_id").drop("own", "seat")
+
+
+class _Block:
+    """Some servers with their series scaled to length 1. Hours without a value take no room."""
+
+    def __init__(self, servers: pa.RecordBatch):
+        self.ids = servers["server_id"].to_numpy(zero_copy_only=False)
+        hours, residuals = servers["hours"].flatten().dictionary_encode(), servers["residuals"].flatten().to_numpy()
+        rows = np.repeat(np.arange(len(servers)), servers["hours"].value_lengths())
+        self.hours = hours.dictionary.to_numpy()
+        self._cells = rows * len(self.hours) + hours.indices.to_numpy()
+        self._values = residuals / np.sqrt(np.bincount(rows, residuals**2))[rows]
+
+    def matrix(self) -> np.ndarray:
+        """A row for each of `ids` and a column for each of `hours`."""
+        cells = np.zeros(len(self.ids) * len(self.hours))
+        cells[self._cells] = self._values
+        return cells.reshape(len(self.ids), len(self.hours))
+
+
+def _search_tile(batches: Iterable[pa.RecordBatch], peers: int, block_servers: int) -> Iterator[pa.RecordBatch]:
+    """Keep the filed servers of a tile, and stream the asking ones past them."""
+    filed: list[tuple[int, _Block]] = []
+    for batch in batches:
+        is_filed = batch["is_filed"].to_numpy(zero_copy_only=False)
+        lists = batch["lists"].flatten().to_numpy().reshape(len(batch), -1)
+        for number in np.unique(lists[is_filed, 0]):
+            members = batch.filter(is_filed & (lists[:, 0] == number))
+            starts = range(0, len(members), block_servers)
+            filed += [(number, _Block(members[start : start + block_servers])) for start in starts]
+        for start in range(is_filed.sum(), len(batch), LIST_SERVERS):
+            part = slice(start, start + LIST_SERVERS)
+            # One more than is wanted, as a server may find itself.
+            yield _nearest_filed(_Block(batch[part]), lists[part], filed, peers + 1)
+
+
+def _nearest_filed(asking: _Block, lists: np.ndarray, filed: list[tuple[int, _Block]], count: int) -> pa.RecordBatch:
+    """For each asking server, the `count` most similar ones filed in its `lists`. Ties go to the smaller id."""
+    directions = asking.matrix()
+    similarities = np.full((len(asking.ids), count), -np.inf)
+    peer_ids = np.full(similarities.shape, "", object)
+    for number, block in filed:
+        rows = np.flatnonzero((lists == number).any(axis=1))
+        if not len(rows):
+            continue
+        _, own, other = np.intersect1d(asking.hours, block.hours, assume_unique=True, return_indices=True)
+        cosines = directions[rows].take(own, axis=1) @ block.matrix().take(other, axis=1).T
+        contested = cosines.max(axis=1).round(9) >= similarities[rows, -1].round(9)
+        rows, cosines = rows[contested], cosines[contested]
+        best = _best_few(cosines, count)
+        merged = np.hstack([similarities[rows], np.take_along_axis(cosines, best, axis=1)])
+        merged_ids = np.hstack([peer_ids[rows], block.ids[best]])
+        kept = np.lexsort((merged_ids, -merged.round(9)))[:, :count]
+        similarities[rows] = np.take_along_axis(merged, kept, axis=1)
+        peer_ids[rows] = np.take_along_axis(merged_ids, kept, axis=1)
+    rows, places = np.nonzero(np.isfinite(similarities))
+    return pa.record_batch(
+        {
+            "server_id": pa.array(asking.ids[rows], pa.string()),
+            "peer_id": pa.array(peer_ids[rows, places], pa.string()),
+            "similarity": np.clip(similarities[rows, places], -1, 1),
+        }
     )
-    tile = "struct(list, if(is_filed, own, other) AS filed, if(is_filed, other, own) AS asking) AS tile"
-    return seated.selectExpr(tile, "server_id", "series", "is_filed")
 
 
 def _cosines(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
@@ -144,3 +207,13 @@ def _cosines(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
 def _best(cosines: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's greatest cosines. Rounding keeps the order of summation from breaking ties."""
     return np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :count].copy()
+
+
+def _best_few(cosines: np.ndarray, count: int) -> np.ndarray:
+    """What `_best` returns, without sorting the whole rows."""
+    left = cosines.round(9)
+    best = np.empty((len(left), min(count, left.shape[1])), np.intp)
+    for place in range(best.shape[1]):
+        best[:, place] = left.argmax(axis=1)
+        left[np.arange(len(left)), best[:, place]] = -np.inf
+    return best

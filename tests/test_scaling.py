@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.analytics import capacity
+from fleetgauge.analytics import capacity, peers
 from fleetgauge.analytics import queries as analytics
 from fleetgauge.concurrency import spread
 from fleetgauge.dashboard import queries as dashboard
@@ -17,6 +17,9 @@ from fleetgauge.operators.decode import accepted, decode_readings
 from fleetgauge.operators.joins import join_null_safe
 from fleetgauge.quality import queries as quality
 from fleetgauge.sources.datasets import read_messages, read_valid_readings
+from tests.comparison import assert_same_rows
+from tests.samples import values
+from tests.task_metrics import usage_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -109,3 +112,33 @@ def test_usage_percentiles_read_every_reading_once(spark, awkward_dir):
     usage = readings.select("server_id", "cpu_usage", "memory_usage")
     assert capacity.usage_percentiles(usage.mapInArrow(count, usage.schema)).collect()
     assert seen.value == readings.count()
+
+
+def hourly_noise(spark, servers: int, patterns: int) -> DataFrame:
+    """Four made-up days of CPU values per server. Servers whose numbers are `patterns` apart have the same ones."""
+    return spark.range(servers * 96).selectExpr(
+        "format_string('%04d', id div 96) AS server_id",
+        "timestamp_seconds(id % 96 * 3600) AS timestamp",
+        f"50 + xxhash64(id % {patterns * 96}) / 1e18 AS cpu_usage",
+    )
+
+
+def test_the_shuffle_of_the_peer_search_grows_like_the_fleet(spark, tmp_path):
+    def shuffled(servers):
+        def search():
+            found = peers.co_moving_servers(hourly_noise(spark, servers, servers), list_servers=50)
+            assert len(found.collect()) == 3 * servers
+
+        return usage_of(spark, tmp_path / str(servers), search).shuffled_bytes
+
+    assert shuffled(450) < 1.2 * 4.5 * shuffled(100)
+
+
+def test_peers_do_not_depend_on_shares_or_batches_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+    expected = peers.co_moving_servers(hourly_noise(spark, 120, 10), list_servers=5).toArrow()
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(peers, "SHARE_VALUES", 24 * 96)
+    found = peers.co_moving_servers(hourly_noise(session, 120, 10), list_servers=5)
+    assert_same_rows(found, expected)
+    assert values(found.where("server_id = '0010'"), "position", "peer_id") == [(1, "0000"), (2, "0020"), (3, "0030")]
