@@ -2,13 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Results never depend on these settings; they only affect speed and file layout.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding carries min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task's readings span few dates, so it can write them side by side instead of sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One that meets more than a month of them sorts the rest, as every open file has its own buffers.
+    _OPEN_FILES: "32",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,3 +26,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let any session keep a file open per partition, unless its owner has set how many it may.
+
+    By default, a task of a partitioned write gathers and sorts all its rows first. The setting is not taken back:
+    that would break a write which another thread has already planned without the sort.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fleetgauge.functions import clock
+from fleetgauge.session import write_partitions_unsorted
 from fleetgauge.sources import files
 
 Marks = dict[str, int | float | str | None]
@@ -267,6 +268,7 @@ class Table:
         rows = rows.withColumn(partition, self.date)
         if self.rebalance:
             rows = rows.hint("rebalance", partition)
+        write_partitions_unsorted(rows.sparkSession)
         rows.write.parquet(self.locate(folder), partitionBy=partition)
         written = files.matching(self.spark, f"{self.locate(folder)}/{partition}=*")
         self._made.update(written)

@@ -33,6 +33,14 @@ def spark(tmp_path_factory):
     return build_session("local[*]", TEST_SETTINGS | checkpoints)
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session that leaves partitioned writes to Spark's default, like one that `build_session` has not made."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two weeks of telemetry from about two hundred servers."""

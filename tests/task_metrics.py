@@ -1,6 +1,7 @@
 """What the tasks of a job have used, according to the session's event log."""
 
 import json
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -9,12 +10,16 @@ from pyspark.sql import SparkSession
 
 
 class Usage(NamedTuple):
-    """The bytes that all tasks shuffled and wrote, and the most memory and shuffled rows that one of them took."""
+    """The bytes that all tasks shuffled and wrote, and the most memory and shuffled rows that one of them took.
+
+    sorted_writes: how many writes were planned to sort their rows first.
+    """
 
     shuffled_bytes: int
     written_bytes: int
     task_memory: int
     task_rows: int
+    sorted_writes: int
 
 
 def usage_of(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Usage:
@@ -33,11 +38,13 @@ def usage_of(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
     finally:
         core.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    events = [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
+    plans = [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     return Usage(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
         max(task["Peak Execution Memory"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        sum(bool(re.search(r"WriteFiles \(\d+\)\W+Sort", plan)) for plan in plans),
     )
