@@ -34,3 +34,10 @@ def test_retention_sorts_no_rows_to_write_them(plain_spark, data_dir, tmp_path):
         assert sum(values(queries.bronze_retention(plain_spark, data_dir), "archived_rows")) == 2 * (DAYS - 10) + 1
 
     assert usage_of(plain_spark, tmp_path / "log", run).sorted_writes == 0
+
+
+def test_the_quarantine_job_sorts_no_rows_to_write_them(plain_spark, data_dir, tmp_path):
+    def run():
+        assert values(queries.silver_quarantine(plain_spark, data_dir), "server_id") == ["undated"]
+
+    assert usage_of(plain_spark, tmp_path / "log", run).sorted_writes == 0
