@@ -41,3 +41,10 @@ def test_the_quarantine_job_sorts_no_rows_to_write_them(plain_spark, data_dir, t
         assert values(queries.silver_quarantine(plain_spark, data_dir), "server_id") == ["undated"]
 
     assert usage_of(plain_spark, tmp_path / "log", run).sorted_writes == 0
+
+
+def test_rebuilding_silver_gathers_no_rows_in_memory(plain_spark, data_dir, tmp_path):
+    def run():
+        assert len(queries.silver_rebuild(plain_spark, data_dir).collect()) == 2 * DAYS
+
+    assert usage_of(plain_spark, tmp_path / "log", run).task_memory == 0
