@@ -1,5 +1,7 @@
 """From bronze rows to validated, enriched readings."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,10 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import clock, health, validation
 from fleetgauge.schemas import READING_FIELDS
 
+# About how many rows one task searches for copies, and how many of them are drawn to plan that.
+TASK_ROWS = 250_000
+_DRAWN_PER_TASK = 200
+
 
 def valid_readings(bronze: DataFrame) -> DataFrame:
     """Keep the valid rows, repeats included, and derive delay, high utilization, date and hour."""
@@ -30,8 +36,26 @@ def invalid_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~validation.is_valid()).withColumn("failed_columns", validation.failed_columns())
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading however often it was delivered, with its first and last arrival."""
+def distinct_readings(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """One row per reading however often it was delivered, with its first and last arrival.
+
+    Nearly all readings come once, so merging before the shuffle would only hold a whole input split in memory.
+    They are dealt to tasks of about `task_rows` first. Just those with enough copies to flood a task are merged
+    where they are read. A sample picks the number of tasks and each reading's route; no result depends on it.
+    """
+    fingerprint, share = F.xxhash64(*READING_FIELDS), min(1.0, _DRAWN_PER_TASK / task_rows)
+    drawn = readings.sample(share, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+    flood = F.when(F.col("count") > share * task_rows / 4, F.col("fingerprint"))
+    drawn_rows, floods = drawn.agg(F.sum("count"), F.collect_list(flood)).first()
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((drawn_rows or 0) / share / task_rows))
+
+    is_flood = fingerprint.isin(floods) if floods else F.lit(False)
+    dealt = readings.where(~is_flood).repartition(tasks, *READING_FIELDS)
+    return _merge_copies(dealt).union(_merge_copies(readings.where(is_flood)))
+
+
+def _merge_copies(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*READING_FIELDS).agg(
         F.min("ingest_timestamp").alias("ingest_timestamp"),
         F.max("ingest_timestamp").alias("last_ingest_timestamp"),

@@ -15,10 +15,12 @@ from fleetgauge.dashboard import queries as dashboard
 from fleetgauge.operators import gold
 from fleetgauge.operators.decode import accepted, decode_readings
 from fleetgauge.operators.joins import join_null_safe
+from fleetgauge.operators.silver import distinct_readings
 from fleetgauge.quality import queries as quality
 from fleetgauge.sources.datasets import read_messages, read_valid_readings
+from fleetgauge.sources.scratch import materialize
 from tests.comparison import assert_same_rows
-from tests.samples import values
+from tests.samples import reading, values
 from tests.task_metrics import usage_of
 
 
@@ -142,3 +144,28 @@ def test_peers_do_not_depend_on_shares_or_batches_and_ties_go_to_the_smaller_id(
     found = peers.co_moving_servers(hourly_noise(session, 120, 10), list_servers=5)
     assert_same_rows(found, expected)
     assert values(found.where("server_id = '0010'"), "position", "peer_id") == [(1, "0000"), (2, "0020"), (3, "0030")]
+
+
+def one_split(spark, rows: int, second: str = "id") -> DataFrame:
+    """Made-up stored readings in one partition, which differ only by the `second` in which they were taken."""
+    fields = {name: F.lit(value) for name, value in reading().items()}
+    fields["timestamp"] = F.timestamp_seconds(F.expr(second))
+    return materialize(spark.range(rows).withColumns(fields)).coalesce(1)
+
+
+def test_a_larger_split_takes_no_more_memory_to_merge_its_copies(spark, tmp_path):
+    def memory(rows):
+        def merge():
+            distinct_readings(one_split(spark, rows), task_rows=10_000).write.format("noop").mode("append").save()
+
+        return usage_of(spark, tmp_path / str(rows), merge).task_memory
+
+    assert memory(400_000) < 1.5 * memory(100_000)
+
+
+def test_a_flood_of_copies_is_counted_whole_but_sent_to_no_single_task(spark, tmp_path):
+    def merge():
+        merged = distinct_readings(one_split(spark, 60_000, "if(id < 20000, 0, id div 2)"), task_rows=4000)
+        assert values(merged.groupBy("copies").count(), "copies", "count") == [(2, 20_000), (20_000, 1)]
+
+    assert usage_of(spark, tmp_path / "log", merge).task_rows < 6000
