@@ -12,7 +12,6 @@ from fleetgauge.sources.tables import Table, dates_of, is_attached, on_dates, sp
 TARGET_FILE_BYTES = 256 * 2**20
 
 _LABEL = "compacted"
-_NO_DAY = -(2**31)
 
 
 class CompactionError(RuntimeError):
@@ -45,20 +44,16 @@ def _fragmented(folders: list[str]) -> list[str]:
     return [*filter(is_attached, folders), *on_dates(own, split_dates(own) | fresh)]
 
 
-def _day_number(table: Table) -> Column:
-    return F.coalesce(F.unix_date(table.date), F.lit(_NO_DAY))
-
-
 def _rows_per_date(table: Table, rows: DataFrame) -> dict[int, int]:
     """One number per calendar day."""
-    return dict(rows.groupBy(_day_number(table)).count().collect())
+    return dict(rows.groupBy(table.day_number).count().collect())
 
 
 def _one_task_per_file(table: Table, rows: DataFrame, files_per_date: dict[int, int]) -> DataFrame:
     """Deal each date's rows out to its files in turn, so they fill evenly whatever the rows contain."""
 
     def per_date(numbers: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files_per_date)), F.lit(numbers))[_day_number(table)]
+        return F.map_from_arrays(F.lit(list(files_per_date)), F.lit(numbers))[table.day_number]
 
     counts = list(files_per_date.values())
     *first_files, total = itertools.accumulate(counts, initial=0)

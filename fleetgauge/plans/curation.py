@@ -29,7 +29,9 @@ def rebuild_with_quarantine(warehouse: Warehouse) -> DataFrame:
     rows = warehouse.bronze.scan(source.folders)
 
     passed, failed = side_by_side(
-        warehouse.spark, partial(silver.stage, silver_rows(rows)), partial(quarantine.stage, invalid_rows(rows))
+        warehouse.spark,
+        lambda: silver.stage(silver.gather_rare_dates(silver_rows(rows))),
+        partial(quarantine.stage, invalid_rows(rows)),
     )
     total, valid, invalid = side_by_side(
         warehouse.spark, rows.count, silver.scan(passed).count, quarantine.scan(failed).count

@@ -28,7 +28,7 @@ def append_to_silver(bronze: Table, silver: Table) -> DataFrame:
 
     versions = range(base.marks[BRONZE_VERSION] + 1, bronze.snapshot().version + 1)
     arrived = [folder for version in versions for folder in bronze.snapshot(version).appended]
-    appended = silver.stage(silver_rows(bronze.scan(arrived))) if arrived else []
+    appended = silver.stage(silver.gather_rare_dates(silver_rows(bronze.scan(arrived)))) if arrived else []
     if versions:
         silver.publish(base, appended, marks={BRONZE_VERSION: versions[-1]})
     return silver.scan(appended)

@@ -66,7 +66,7 @@ def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer's rows per date before and after the unregistered senders were deleted from it."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.bronze.append(read_raw_readings(spark, data_dir))
+    warehouse.bronze.append(warehouse.bronze.gather_rare_dates(read_raw_readings(spark, data_dir)))
     incremental.catch_up(warehouse)
     before = purge.layer_rows(warehouse)
     unregistered = purge.unregistered_servers(warehouse.bronze.read(), read_fleet_servers(spark, data_dir))

@@ -25,7 +25,7 @@ def silver_marks(bronze: Snapshot) -> Marks:
 
 def rebuild_silver(rows: DataFrame, silver: Table, source: Snapshot | None = None) -> None:
     """Create or wholly replace silver with the valid ones of any bronze rows, or of bronze as of `source`."""
-    silver.replace(silver_rows(rows), marks=silver_marks(source or Snapshot()))
+    silver.replace(silver.gather_rare_dates(silver_rows(rows)), marks=silver_marks(source or Snapshot()))
 
 
 def revalidate_bronze(bronze: Table, silver: Table) -> None:

@@ -1,7 +1,5 @@
 """Keeping bronze, and with it every refresh, bounded by moving old readings to an archive."""
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +39,11 @@ def archive_expired(warehouse: Warehouse, retained_days: int = RETAINED_DAYS) ->
         return
 
     is_retained = F.col("timestamp") >= clock.midnight(clock.date_literal(cutoff))
+    is_expired = F.col("timestamp").isNull() | ~is_retained
     expired, retained = side_by_side(
         warehouse.spark,
-        partial(archive.stage, bronze.scan(leaving).where(F.col("timestamp").isNull() | ~is_retained)),
-        partial(bronze.stage, bronze.scan(attached).where(is_retained)),
+        lambda: archive.stage(archive.gather_rare_dates(bronze.scan(leaving).where(is_expired))),
+        lambda: bronze.stage(bronze.gather_rare_dates(bronze.scan(attached).where(is_retained))),
     )
 
     # A run that died between the next two steps left rows in both tables; its copies are dropped here.

@@ -28,6 +28,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.getOrCreate()
 
 
+def open_file_limit(spark: SparkSession) -> int:
+    """At how many open files a task of a dated write turns to sorting its remaining rows; 0 if it always sorts."""
+    return int(spark.conf.get(_OPEN_FILES, SETTINGS[_OPEN_FILES]))
+
+
 def write_partitions_unsorted(spark: SparkSession) -> None:
     """Let any session keep a file open per partition, unless its owner has set how many it may.
 

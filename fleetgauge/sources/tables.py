@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fleetgauge.functions import clock
-from fleetgauge.session import write_partitions_unsorted
+from fleetgauge.session import open_file_limit, write_partitions_unsorted
 from fleetgauge.sources import files
 
 Marks = dict[str, int | float | str | None]
@@ -29,6 +29,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # What Spark calls the partition of rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_NO_DAY = -(2**31)
 
 
 class Batch(NamedTuple):
@@ -141,6 +142,11 @@ class Table:
             return F.lit(None).cast("date")
         return F.col(self.by_date) if self._has_date_column else clock.utc_date(self.by_date)
 
+    @property
+    def day_number(self) -> Column:
+        """A row's `date` in days since 1970. Rows without one share a number of their own."""
+        return F.coalesce(F.unix_date(self.date), F.lit(_NO_DAY))
+
     def falls_on(self, dates: Collection[str]) -> Column:
         """Whether a row belongs to one of the dates, which are given in the form of `date_of`."""
         days = F.lit([day for day in dates if day != NO_DATE]).cast("array<date>")
@@ -188,6 +194,24 @@ class Table:
         days = rows.select(self.date.alias("day")).distinct().selectExpr("string(day)")
         return {day or NO_DATE for (day,) in days.collect()}
 
+    def gather_rare_dates(self, rows: DataFrame) -> DataFrame:
+        """The same rows, laid out so that writing them sorts no input split, however many dates they have.
+
+        A task that runs out of open files sorts all its remaining rows, and a few wrong clocks suffice for that.
+        So only the busiest dates of such tasks are written where they are read. The others are shuffled by date
+        into tasks of bounded size. `rows` are read several times, so this is for rows from stored files.
+        """
+        if not (open_files := open_file_limit(rows.sparkSession)):
+            return rows
+        days = rows.select(F.spark_partition_id().alias("task"), self.day_number.alias("day"))
+        crowded = days.groupBy("task").agg(F.collect_set("day").alias("days")).where(F.size("days") >= open_files)
+        if not (competing := crowded.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]):
+            return rows
+        sizes = Counter(dict(rows.where(self.day_number.isin(competing)).groupBy(self.day_number).count().collect()))
+        is_rare = self.day_number.isin([day for day, _ in sizes.most_common()[open_files - 1 :]])
+        gathered = rows.where(is_rare).withColumn("_day", self.day_number).hint("rebalance", "_day").drop("_day")
+        return rows.where(~is_rare).union(gathered)
+
     def create(self) -> None:
         """Bring the table into being, without rows, unless it exists."""
         self.add([])

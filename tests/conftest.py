@@ -8,7 +8,7 @@ import pytest
 
 from fleetgauge.session import build_session
 from fleetgauge.sources.warehouse import Warehouse
-from tests import awkward_fleet
+from tests import awkward_fleet, wrong_clocks
 
 # The session's zone is deliberately not UTC, and changes to summer time within the sample data's dates.
 # The other settings cut the fixed cost of the thousands of tiny jobs that the tests run.
@@ -53,6 +53,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_fleet.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def wrong_clocks_dir(tmp_path_factory) -> str:
+    """Two made-up days of readings, with more wrong dates among them than a task may have open files."""
+    return wrong_clocks.write(tmp_path_factory.mktemp("wrong-clocks"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

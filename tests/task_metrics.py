@@ -13,6 +13,7 @@ class Usage(NamedTuple):
     """The bytes that all tasks shuffled and wrote, and the most memory and shuffled rows that one of them took.
 
     sorted_writes: how many writes were planned to sort their rows first.
+    writer_memory: the most that a writing task took. Unlike `task_memory`, it includes sorts that were not planned.
     """
 
     shuffled_bytes: int
@@ -20,6 +21,7 @@ class Usage(NamedTuple):
     task_memory: int
     task_rows: int
     sorted_writes: int
+    writer_memory: int
 
 
 def usage_of(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Usage:
@@ -41,10 +43,12 @@ def usage_of(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
     events = [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
     plans = [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
     return Usage(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
         max(task["Peak Execution Memory"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         sum(bool(re.search(r"WriteFiles \(\d+\)\W+Sort", plan)) for plan in plans),
+        max((task["Peak On Heap Execution Memory"] for task in writers), default=0),
     )

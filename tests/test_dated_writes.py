@@ -4,8 +4,10 @@ import pytest
 
 from fleetgauge.plans import queries
 from fleetgauge.sources.warehouse import Warehouse
+from tests.comparison import assert_same_rows
 from tests.samples import at, frame, reading, values, write_tables
 from tests.task_metrics import usage_of
+from tests.wrong_clocks import UNSORTED_MEMORY, VALID_READINGS
 
 DAYS = 20
 
@@ -48,3 +50,18 @@ def test_rebuilding_silver_gathers_no_rows_in_memory(plain_spark, data_dir, tmp_
         assert len(queries.silver_rebuild(plain_spark, data_dir).collect()) == 2 * DAYS
 
     assert usage_of(plain_spark, tmp_path / "log", run).task_memory == 0
+
+
+def test_rows_stay_where_they_are_if_every_task_has_few_dates(spark, warehouse):
+    rows = spark.range(90, numPartitions=3).selectExpr("timestamp_seconds(id * 86400) AS timestamp")
+    assert warehouse.bronze.gather_rare_dates(rows) is rows
+
+
+@pytest.mark.parametrize("undated", [0, 1, 3])
+def test_gathering_rare_dates_keeps_every_row_and_sorts_none(plain_spark, tmp_path, undated):
+    plain_spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 4)
+    bronze, times = Warehouse.temporary(plain_spark).bronze, [None] * undated + [at(days=day) for day in range(4)] * 2
+    rows = frame(plain_spark, [reading("a", time) for time in times]).coalesce(1)
+    usage = usage_of(plain_spark, tmp_path / "log", lambda: bronze.append(bronze.gather_rare_dates(rows)))
+    assert usage.writer_memory == 0
+    assert_same_rows(bronze.read(), rows)
