@@ -65,3 +65,10 @@ def test_gathering_rare_dates_keeps_every_row_and_sorts_none(plain_spark, tmp_pa
     usage = usage_of(plain_spark, tmp_path / "log", lambda: bronze.append(bronze.gather_rare_dates(rows)))
     assert usage.writer_memory == 0
     assert_same_rows(bronze.read(), rows)
+
+
+def test_wrong_clocks_do_not_make_the_quarantine_job_sort_its_input(plain_spark, wrong_clocks_dir, tmp_path):
+    def run():
+        assert values(queries.silver_quarantine(plain_spark, wrong_clocks_dir), "server_id") == ["undated"]
+
+    assert usage_of(plain_spark, tmp_path / "log", run).writer_memory < UNSORTED_MEMORY
