@@ -72,3 +72,10 @@ def test_wrong_clocks_do_not_make_the_quarantine_job_sort_its_input(plain_spark,
         assert values(queries.silver_quarantine(plain_spark, wrong_clocks_dir), "server_id") == ["undated"]
 
     assert usage_of(plain_spark, tmp_path / "log", run).writer_memory < UNSORTED_MEMORY
+
+
+def test_wrong_clocks_do_not_make_a_rebuild_sort_its_input(plain_spark, wrong_clocks_dir, tmp_path):
+    def run():
+        assert queries.silver_rebuild(plain_spark, wrong_clocks_dir).count() == VALID_READINGS
+
+    assert usage_of(plain_spark, tmp_path / "log", run).writer_memory < UNSORTED_MEMORY
