@@ -28,6 +28,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.getOrCreate()
 
 
+def table_codec(spark: SparkSession) -> str:
+    """How tables are compressed: by Zstandard, unless the session's owner has chosen a codec.
+
+    A large fleet's ids outgrow Parquet's dictionaries and are then stored row by row, which Snappy barely shrinks.
+    """
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def open_file_limit(spark: SparkSession) -> int:
     """At how many open files a task of a dated write turns to sorting its remaining rows; 0 if it always sorts."""
     return int(spark.conf.get(_OPEN_FILES, SETTINGS[_OPEN_FILES]))

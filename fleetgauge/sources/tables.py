@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fleetgauge.functions import clock
-from fleetgauge.session import open_file_limit, write_partitions_unsorted
+from fleetgauge.session import open_file_limit, table_codec, write_partitions_unsorted
 from fleetgauge.sources import files
 
 Marks = dict[str, int | float | str | None]
@@ -284,16 +284,16 @@ class Table:
         folder = f"data/write={label}-{uuid.uuid4().hex}"
         self._made.add(self.locate(folder))
         casts = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        rows = rows.selectExpr(*casts)
+        rows, codec = rows.selectExpr(*casts), table_codec(rows.sparkSession)
         if not self.by_date:
-            (rows.hint("rebalance") if self.rebalance else rows).write.parquet(self.locate(folder))
+            (rows.hint("rebalance") if self.rebalance else rows).write.parquet(self.locate(folder), compression=codec)
             return [folder]
         partition = self.by_date if self._has_date_column else f"{self.by_date}_date"
         rows = rows.withColumn(partition, self.date)
         if self.rebalance:
             rows = rows.hint("rebalance", partition)
         write_partitions_unsorted(rows.sparkSession)
-        rows.write.parquet(self.locate(folder), partitionBy=partition)
+        rows.write.parquet(self.locate(folder), partitionBy=partition, compression=codec)
         written = files.matching(self.spark, f"{self.locate(folder)}/{partition}=*")
         self._made.update(written)
         return [f"{folder}/{path.rpartition('/')[2]}" for path in written]
